@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def count_of(v: pd.Series) -> float:
     return float(v.count())
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def sum_of(v: pd.Series) -> float:
     return float(v.sum())
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def sum_of_squares(v: pd.Series) -> float:
     return float((v * v).sum())

@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc_lower(s: pd.Series) -> pd.Series:
     """NFKC-normalise and lower-case text (full-width forms become ASCII).
 
