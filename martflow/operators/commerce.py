@@ -252,7 +252,8 @@ def allocate_payment(pairs: DataFrame, orders: DataFrame) -> DataFrame:
     for alias, c in cents.items():
         j = j.withColumn(alias, (F.col(c) * 100).cast("decimal(38,0)"))
     j = j.withColumn("_num", (F.col("_lc") * F.col("_tc")).cast("decimal(38,0)"))
-    share = (_half_up_div("_num", "_oc").cast("decimal(38,0)") / F.lit(100)).cast("decimal(18,2)")
+    share = F.when(F.col("_oc") != 0, (_half_up_div("_num", "_oc").cast("decimal(38,0)")
+                                        / F.lit(100)).cast("decimal(18,2)"))
     j = j.withColumn("_share", share)
     earlier = F.coalesce(F.sum("_share").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                          F.lit(0).cast("decimal(18,2)"))

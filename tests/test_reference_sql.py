@@ -63,13 +63,18 @@ JOBS = {
 SQL = reference_sql.all_sql()
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """sf0.01, and the small copy of the tables with nulls, repeats and repeated keys."""
+    import os
+
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference(name, spark, sf001, con):
-    got = rows_of_spark(JOBS[name](spark, sf001))
+def test_job_matches_reference(name, spark, folder):
+    path, con = folder
+    got = rows_of_spark(JOBS[name](spark, path))
     want = rows_of_duck(con, SQL[name])
     assert_same_rows(got, want, name)
