@@ -5,8 +5,6 @@ import random
 import re
 import unicodedata
 
-from pyspark.sql import functions as F
-
 from martflow.operators import keywords, txns
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -121,4 +119,3 @@ def test_search_words_split_on_ascii_space_only(spark):
     ph = spark.createDataFrame([(BASE, "a  b　c a")], "kafka_ts timestamp, item string")
     got = sorted((r.word, r.ct) for r in keywords.search_word_counts(ph).collect())
     assert got == [("a", 2), ("b　c", 1)]
-    assert F is not None
