@@ -1,0 +1,140 @@
+"""Streaming forms of the app-log jobs.
+
+Parsing is stateless except for the repeat filter, which remembers line texts for a
+bounded arrival delay. First visits and bounces keep per-key state and decide a row
+only when the watermark guarantees that no earlier event can still arrive. Disorder
+therefore never changes an emitted answer. Late rows behind the watermark are
+dropped by Spark.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from martflow.functions import layouts
+from martflow.operators import applog
+
+BOUNCE_FIELDS = ["kafka_partition", "kafka_offset", "mid", "ts", "page_id", "ar", "ch", "vc", "is_new"]
+BOUNCE_SCHEMA = ("kafka_partition int, kafka_offset bigint, mid string, ts timestamp, page_id string, "
+                 "ar string, ch string, vc string, is_new string")
+VISIT_FIELDS = ["mid", "dt", "ts", "uid", "ar", "ch", "vc", "is_new", "page_id"]
+VISIT_SCHEMA = ("mid string, dt date, ts timestamp, uid string, ar string, ch string, vc string, "
+                "is_new string, page_id string")
+
+
+def parse_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Valid events of a stream of log lines, with an event-time watermark of
+    ``delay`` on ``ts``. A line text seen again within the watermark is dropped
+    (repeated delivery). Downstream stateful operators share this watermark."""
+    ev = (lines.where(F.col("line").isNotNull())
+          .select("kafka_partition", "kafka_offset", "kafka_ts", "line",
+                  F.from_json("line", layouts.APP_LOG_EVENT).alias("_ev")))
+    ev = ev.where(F.col("_ev.common.mid").isNotNull() & (F.length("_ev.common.mid") > 0)
+                  & F.col("_ev.ts").isNotNull())
+    ev = ev.select(
+        "kafka_partition", "kafka_offset", "kafka_ts", "line",
+        *[F.col(f"_ev.common.{c}").alias(c) for c in applog.DEVICE_FIELDS],
+        F.timestamp_millis(F.col("_ev.ts")).alias("ts"),
+        F.when(F.col("_ev.start").isNotNull(), F.lit("start")).otherwise(F.lit("page")).alias("kind"),
+        *[F.col(f"_ev.page.{c}").alias(c) for c in applog.PAGE_FIELDS],
+        F.col("_ev.displays").alias("displays"))
+    return ev.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["line"]).drop("line")
+
+
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000) if ts is not None else None
+
+
+def _bounce_fn(within_ms: int):
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        buf = json.loads(state.get[0]) if state.exists else []
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                r["ts"] = _ms(r["ts"])
+                buf.append({k: (None if (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()})
+        buf.sort(key=lambda r: (r["ts"], r["kafka_partition"], r["kafka_offset"]))
+        wm = state.getCurrentWatermarkMs()
+        out, keep, pending = [], [], []
+        for i, r in enumerate(buf):
+            if not r.get("_entry"):
+                continue
+            deadline = r["ts"] + within_ms
+            nxt = buf[i + 1] if i + 1 < len(buf) else None
+            if nxt is not None and nxt["ts"] < deadline:
+                continue  # cancelled by a next page in time; final once that page exists
+            if wm >= deadline:
+                if nxt is None or nxt["ts"] >= deadline:
+                    out.append(r)
+            else:
+                pending.append(r)
+        # Keep undecided entries with the events after them, and every event a
+        # later-arriving entry (never behind the watermark) could still need.
+        keep_from = min([r["ts"] for r in pending] + [wm + 1])
+        keep = [r for r in buf if r["ts"] >= keep_from]
+        if keep:
+            state.update((json.dumps(keep),))
+            due = (min(r["ts"] for r in pending) + within_ms) if pending else max(r["ts"] for r in keep) + 1
+            state.setTimeoutTimestamp(max(due, wm + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            df = pd.DataFrame(out)
+            df["ts"] = pd.to_datetime(df["ts"], unit="ms")
+            yield df[BOUNCE_FIELDS]
+    return fn
+
+
+def bounce_stream(pages: DataFrame, within_seconds: int = 10, delay: str | None = None) -> DataFrame:
+    """Bounces of a stream of page events, per device with event-time state.
+
+    An entry is decided once the watermark passes its time plus ``within``: it
+    bounces when no page event of the device follows within that time. The state of
+    a device holds only its undecided entries and the events after them. Pass
+    ``delay`` only when the input has no event-time watermark yet.
+    """
+    if delay:
+        pages = pages.withWatermark("ts", delay)
+    rows = pages.select(*BOUNCE_FIELDS, applog.is_entry().alias("_entry"))
+    return rows.groupBy("mid").applyInPandasWithState(
+        _bounce_fn(within_seconds * 1000), BOUNCE_SCHEMA, "buf string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def _visit_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    best = json.loads(state.get[0]) if state.exists else None
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            r["ts"] = _ms(r["ts"])
+            r["dt"] = str(r["dt"])
+            r = {k: (None if (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()}
+            if best is None or (r["ts"], r["kafka_partition"], r["kafka_offset"]) < (
+                    best["ts"], best["kafka_partition"], best["kafka_offset"]):
+                best = r
+    day_end = int(pd.Timestamp(best["dt"]).value // 1_000_000) + 86_400_000
+    if state.getCurrentWatermarkMs() >= day_end or state.hasTimedOut:
+        state.remove()
+        df = pd.DataFrame([best])
+        df["ts"] = pd.to_datetime(df["ts"], unit="ms")
+        df["dt"] = pd.to_datetime(df["dt"]).dt.date
+        yield df[VISIT_FIELDS]
+    else:
+        state.update((json.dumps(best),))
+        state.setTimeoutTimestamp(day_end)
+
+
+def unique_visit_stream(pages: DataFrame, delay: str | None = None) -> DataFrame:
+    """First session entry per device and UTC day of a stream of page events. The
+    earliest entry wins; a day is emitted once the watermark passes its end."""
+    if delay:
+        pages = pages.withWatermark("ts", delay)
+    entries = (pages.where(applog.is_entry())
+               .select("kafka_partition", "kafka_offset", "mid", F.to_date("ts").alias("dt"), "ts",
+                       "uid", "ar", "ch", "vc", "is_new", "page_id"))
+    return entries.groupBy("mid", "dt").applyInPandasWithState(
+        _visit_fn, VISIT_SCHEMA, "best string", "append", GroupStateTimeout.EventTimeTimeout)
