@@ -231,15 +231,23 @@ def table_changes(changes: DataFrame, table: str) -> DataFrame:
             .withColumn("id", to_id(F.col("data")["id"])).where(F.col("id").isNotNull()))
 
 
-def first_insert_per_id(changes: DataFrame, table: str) -> DataFrame:
-    """Insert images of a table, one per id at the lowest (partition, offset).
+def first_inserts(changes: DataFrame) -> DataFrame:
+    """Insert images of every table, one per (table, id) at the lowest (partition,
+    offset). Columns: table, id, data, kafka_ts (arrival of the kept copy), ts.
 
-    Columns: id, data, kafka_ts (arrival of the kept copy), ts.
+    One grouped aggregate serves all fact tables of a job: each table is a filter on
+    its result, so the change table is shuffled once, not once per table.
     """
     keep = F.min_by(F.struct("data", "kafka_ts", "ts"), F.struct("kafka_partition", "kafka_offset"))
-    return (table_changes(changes, table).where(F.col("op") == "insert")
-            .groupBy("id").agg(keep.alias("_k"))
-            .select("id", "_k.data", "_k.kafka_ts", "_k.ts"))
+    ins = (changes.where(F.col("op") == "insert")
+           .withColumn("id", to_id(F.col("data")["id"])).where(F.col("id").isNotNull()))
+    return (ins.groupBy("table", "id").agg(keep.alias("_k"))
+            .select("table", "id", "_k.data", "_k.kafka_ts", "_k.ts"))
+
+
+def first_insert_per_id(changes: DataFrame, table: str) -> DataFrame:
+    """Insert images of one table, one per id (see ``first_inserts``)."""
+    return first_inserts(changes).where(F.col("table") == table).drop("table")
 
 
 def route_by_table(changes: DataFrame) -> DataFrame:

@@ -1,94 +1,129 @@
 """Shared inputs of the jobs: the cleaned layers every job starts from.
 
-Each function takes the session and the folder holding the raw tables and returns a
-lazy DataFrame. Jobs that need several layers call these functions, and Spark reuses
-identical exchanges within one plan.
+``Layers`` builds each layer once per job from the raw tables in ``base_dir``. A job
+with many branches over the same layer (the product rollup reads eight feeds of
+the change table) asks for ``shared=True``. The parsed change table and the parsed
+app log are then written once with a reliable ``checkpoint()`` to the cluster's
+shared checkpoint folder, and every branch reads that copy instead of parsing the
+raw JSON again. This is the in-job form of the warehouse's cleaned-detail layer.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.functions.casting import money, to_id
 from martflow.operators import applog, changes, commerce, dims
-from martflow.session import pin_utc
+from martflow.session import pin_utc, shared_dir
 from martflow.sources import tables
 
 # Date at which user ages are computed.
 AGE_AS_OF = "2026-03-09"
 
 
-def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed app-log events (with the internal display and launch columns)."""
-    pin_utc(spark)
-    return applog.parse_events(tables.log_lines(spark, base_dir))
-
-
-def fixed_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed events with the corrected new-visitor flag."""
-    return applog.fix_new_flag(events(spark, base_dir))
-
+class Layers:
+    def __init__(self, spark: SparkSession, base_dir: str, shared: bool = False,
+                 as_of: str = AGE_AS_OF):
+        pin_utc(spark)
+        self.spark, self.base_dir, self.shared, self.as_of = spark, base_dir, shared, as_of
 
-def change_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    pin_utc(spark)
-    return changes.normalize_changes(tables.db_messages(spark, base_dir))
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.shared:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
+    def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        return tables.read_table(self.spark, self.base_dir, name, columns)
 
-def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.order_facts(change_table(spark, base_dir))
+    # App log -------------------------------------------------------------------
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """Parsed app-log events (with the internal display and launch columns)."""
+        return self._keep(applog.parse_events(tables.log_lines(self.spark, self.base_dir)))
 
-def lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.order_lines(change_table(spark, base_dir))
+    @cached_property
+    def fixed_events(self) -> DataFrame:
+        """Parsed events with the corrected new-visitor flag."""
+        return applog.fix_new_flag(self.events)
 
+    # Change data ---------------------------------------------------------------
 
-def flat_sku(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = lambda n: tables.read_table(spark, base_dir, n)
-    return dims.flatten_sku(r("sku_info"), r("spu_info"), r("base_trademark"), r("base_category3"))
+    @cached_property
+    def changes(self) -> DataFrame:
+        return self._keep(changes.normalize_changes(tables.db_messages(self.spark, self.base_dir)))
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        return commerce.order_facts(self.changes)
 
-def current_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    users = tables.read_table(spark, base_dir, "user_info")
-    return dims.upsert_user_dimension(users, change_table(spark, base_dir))
+    @cached_property
+    def lines(self) -> DataFrame:
+        return commerce.order_lines(self.changes)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return commerce.payments(self.changes)
 
-def provinces(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.read_table(spark, base_dir, "base_province")
+    @cached_property
+    def flat_sku(self) -> DataFrame:
+        return dims.flatten_sku(self.table("sku_info"), self.table("spu_info"),
+                                self.table("base_trademark"), self.table("base_category3"))
 
+    @cached_property
+    def current_users(self) -> DataFrame:
+        return dims.upsert_user_dimension(self.table("user_info"), self.changes)
 
-def order_wide(spark: SparkSession, base_dir: str, as_of: str = AGE_AS_OF) -> DataFrame:
-    """Order-wide rows with the internal ``create_ts`` and arrival columns."""
-    return commerce.order_wide(orders(spark, base_dir), lines(spark, base_dir),
-                               current_users(spark, base_dir), provinces(spark, base_dir),
-                               flat_sku(spark, base_dir), as_of)
+    @cached_property
+    def provinces(self) -> DataFrame:
+        return self.table("base_province")
 
+    @cached_property
+    def order_wide(self) -> DataFrame:
+        """Order-wide rows with the internal ``create_ts`` and arrival columns."""
+        return commerce.order_wide(self.orders, self.lines, self.current_users, self.provinces,
+                                   self.flat_sku, self.as_of)
 
-def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    pays = commerce.payments(change_table(spark, base_dir))
-    return commerce.payment_wide(pays, order_wide(spark, base_dir))
+    @cached_property
+    def payment_wide(self) -> DataFrame:
+        return commerce.payment_wide(self.payments, self.order_wide)
 
+    @cached_property
+    def carts(self) -> DataFrame:
+        return commerce.simple_inserts(self.changes, "cart_info")
 
-def carts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.simple_inserts(change_table(spark, base_dir), "cart_info")
+    @cached_property
+    def favors(self) -> DataFrame:
+        return commerce.simple_inserts(self.changes, "favor_info")
 
+    @cached_property
+    def comments(self) -> DataFrame:
+        return commerce.simple_inserts(self.changes, "comment_info",
+                                       {"appraise": None, "order_id": to_id})
 
-def favors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.simple_inserts(change_table(spark, base_dir), "favor_info")
+    @cached_property
+    def refunds(self) -> DataFrame:
+        return commerce.simple_inserts(self.changes, "order_refund_info",
+                                       {"order_id": to_id, "refund_amount": money})
 
+    @cached_property
+    def lines_with_user(self) -> DataFrame:
+        """Order lines with the ``user_id`` of their order (null when it is missing)."""
+        o = self.orders.select(F.col("id").alias("_oid"), "user_id")
+        return self.lines.join(o, F.col("order_id") == F.col("_oid"), "left").drop("_oid")
 
-def comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.simple_inserts(change_table(spark, base_dir), "comment_info",
-                                   {"appraise": None, "order_id": to_id})
 
+def events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).events
 
-def refunds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.simple_inserts(change_table(spark, base_dir), "order_refund_info",
-                                   {"order_id": to_id, "refund_amount": money})
 
+def fixed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).fixed_events
 
-def lines_with_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order lines with the ``user_id`` of their order (null when the order is missing)."""
-    from pyspark.sql import functions as F
 
-    o = orders(spark, base_dir).select(F.col("id").alias("_oid"), "user_id")
-    return lines(spark, base_dir).join(o, F.col("order_id") == F.col("_oid"), "left").drop("_oid")
+def change_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).changes

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from martflow.functions.casting import money
 from martflow.functions.timefmt import time_bucket
 from martflow.operators import applog, changes, commerce, dims, relational, reports, rollups
-from martflow.plans import inputs
+from martflow.plans.inputs import AGE_AS_OF, Layers
 from martflow.plans.traffic import DASHBOARD_DAY
 from martflow.session import pin_utc
 from martflow.sources import tables
 
 
 def normalize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.change_table(spark, base_dir).select(*changes.CHANGE_COLUMNS)
+    L = Layers(spark, base_dir)
+    return L.changes.select(*changes.CHANGE_COLUMNS)
 
 
 def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,12 +27,14 @@ def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.orders(spark, base_dir).select(*commerce.ORDER_FACT_COLUMNS)
+    L = Layers(spark, base_dir)
+    return L.orders.select(*commerce.ORDER_FACT_COLUMNS)
 
 
 def route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     rules = tables.read_table(spark, base_dir, "table_process")
-    return changes.route_by_rules(inputs.change_table(spark, base_dir), rules)
+    return changes.route_by_rules(L.changes, rules)
 
 
 def route_with_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,57 +44,68 @@ def route_with_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.route_by_table(inputs.change_table(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return changes.route_by_table(L.changes)
 
 
 def upsert_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.current_users(spark, base_dir)
+    L = Layers(spark, base_dir)
+    return L.current_users
 
 
 def current_sku_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     skus = tables.read_table(spark, base_dir, "sku_info")
-    return dims.current_sku_dimension(skus, inputs.change_table(spark, base_dir))
+    return dims.current_sku_dimension(skus, L.changes)
 
 
 def flatten_sku(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.flat_sku(spark, base_dir)
+    L = Layers(spark, base_dir)
+    return L.flat_sku
 
 
 def enrich_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.enrich_lines(inputs.lines(spark, base_dir), inputs.flat_sku(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return commerce.enrich_lines(L.lines, L.flat_sku)
 
 
-def enrich_orders(spark: SparkSession, base_dir: str, as_of: str = inputs.AGE_AS_OF) -> DataFrame:
-    return commerce.enrich_orders(inputs.orders(spark, base_dir), inputs.provinces(spark, base_dir),
-                                  inputs.current_users(spark, base_dir), as_of)
+def enrich_orders(spark: SparkSession, base_dir: str, as_of: str = AGE_AS_OF) -> DataFrame:
+    L = Layers(spark, base_dir, shared=True)
+    return commerce.enrich_orders(L.orders, L.provinces,
+                                  L.current_users, as_of)
 
 
 def first_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     status = tables.read_table(spark, base_dir, "user_status")
-    return commerce.first_orders(inputs.orders(spark, base_dir), status)
+    return commerce.first_orders(L.orders, status)
 
 
 def order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.order_wide(spark, base_dir).select(*commerce.ORDER_WIDE_COLUMNS)
+    L = Layers(spark, base_dir, shared=True)
+    return L.order_wide.select(*commerce.ORDER_WIDE_COLUMNS)
 
 
 def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.payment_wide(spark, base_dir).drop("pay_ts")
+    L = Layers(spark, base_dir, shared=True)
+    return L.payment_wide.drop("pay_ts")
 
 
 def product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = inputs.events(spark, base_dir)
+    L = Layers(spark, base_dir, shared=True)
+    ev = L.events
     impressions = applog.product_impressions(applog.split_display_log(ev))
     clicks = applog.product_clicks(ev)
     return rollups.product_stats(
-        impressions, clicks, inputs.favors(spark, base_dir), inputs.carts(spark, base_dir),
-        inputs.order_wide(spark, base_dir), inputs.payment_wide(spark, base_dir),
-        inputs.refunds(spark, base_dir), inputs.comments(spark, base_dir),
-        inputs.flat_sku(spark, base_dir))
+        impressions, clicks, L.favors, L.carts,
+        L.order_wide, L.payment_wide,
+        L.refunds, L.comments,
+        L.flat_sku)
 
 
 def province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.province_stats(inputs.order_wide(spark, base_dir), inputs.provinces(spark, base_dir))
+    L = Layers(spark, base_dir, shared=True)
+    return rollups.province_stats(L.order_wide, L.provinces)
 
 
 def gmv_of_day(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
@@ -115,23 +129,27 @@ def province_revenue(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DA
 
 
 def daily_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = inputs.fixed_events(spark, base_dir)
-    return reports.daily_overview(product_stats(spark, base_dir), inputs.order_wide(spark, base_dir),
+    L = Layers(spark, base_dir, shared=True)
+    ev = L.fixed_events
+    return reports.daily_overview(product_stats(spark, base_dir), L.order_wide,
                                   applog.daily_unique_visits(ev), applog.page_events(ev))
 
 
 def sliding_window_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commerce.sliding_window_order_join(inputs.orders(spark, base_dir), inputs.lines(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return commerce.sliding_window_order_join(L.orders, L.lines)
 
 
 def buffered_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = commerce.buffered_order_join(inputs.orders(spark, base_dir), inputs.lines(spark, base_dir))
+    L = Layers(spark, base_dir)
+    j = commerce.buffered_order_join(L.orders, L.lines)
     return j.select("order_id", "detail_id", "order_arrival", "line_arrival")
 
 
 def _allocated(spark: SparkSession, base_dir: str) -> DataFrame:
-    o = inputs.orders(spark, base_dir)
-    pairs = commerce.buffered_order_join(o, inputs.lines(spark, base_dir))
+    L = Layers(spark, base_dir, shared=True)
+    o = L.orders
+    pairs = commerce.buffered_order_join(o, L.lines)
     return commerce.allocate_payment(pairs, o)
 
 
@@ -140,7 +158,8 @@ def allocate_payment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.brand_revenue(_allocated(spark, base_dir), inputs.flat_sku(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return rollups.brand_revenue(_allocated(spark, base_dir), L.flat_sku)
 
 
 def lake_hourly_ingest(spark: SparkSession, base_dir: str, delay_seconds: int = 60,
@@ -149,9 +168,10 @@ def lake_hourly_ingest(spark: SparkSession, base_dir: str, delay_seconds: int =
     whether the hour's end plus ``delay`` is at or before the watermark (largest
     change time minus ``watermark_delay``). The landing itself is
     ``martflow.sources.sinks.write_hourly``."""
+    L = Layers(spark, base_dir)
     from martflow.sources.sinks import hourly_partition_columns
 
-    ch = hourly_partition_columns(inputs.change_table(spark, base_dir))
+    ch = hourly_partition_columns(L.changes)
     per_hour = ch.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"),
                                           F.max("ts").alias("_max_ts"),
                                           F.min(F.date_trunc("hour", "ts")).alias("_hour"))
@@ -164,12 +184,13 @@ def lake_hourly_ingest(spark: SparkSession, base_dir: str, delay_seconds: int =
 def compact_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lands the change table hourly, compacts every landed partition into a new
     location, and reads back the compacted rows."""
+    L = Layers(spark, base_dir)
     from martflow.session import fresh_dir
     from martflow.sources import sinks
 
     root = fresh_dir(spark, "change-lake")
     landed = f"{root}/landed"
-    sinks.write_hourly(inputs.change_table(spark, base_dir), landed)
+    sinks.write_hourly(L.changes, landed)
     parts = [tuple(r) for r in spark.read.parquet(landed).select("dt", "hr").distinct().collect()]
     compacted = f"{root}/compacted"
     sinks.compact_partitions(spark, landed, compacted, parts)
@@ -179,11 +200,13 @@ def compact_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cart_skus(spark, base_dir):
-    return inputs.carts(spark, base_dir).where(F.col("sku_id").isNotNull())
+    L = Layers(spark, base_dir)
+    return L.carts.where(F.col("sku_id").isNotNull())
 
 
 def _line_skus(spark, base_dir):
-    return inputs.lines(spark, base_dir).where(F.col("sku_id").isNotNull())
+    L = Layers(spark, base_dir)
+    return L.lines.where(F.col("sku_id").isNotNull())
 
 
 def skus_carted_and_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,46 +214,54 @@ def skus_carted_and_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skus_carted_never_ordered(spark: SparkSession, base_dir: str) -> DataFrame:
-    return relational.except_distinct(_cart_skus(spark, base_dir), inputs.lines(spark, base_dir), ["sku_id"])
+    L = Layers(spark, base_dir)
+    return relational.except_distinct(_cart_skus(spark, base_dir), L.lines, ["sku_id"])
 
 
 def skus_with_interest(spark: SparkSession, base_dir: str) -> DataFrame:
-    clicks = applog.product_clicks(inputs.events(spark, base_dir))
-    frames = [clicks, inputs.carts(spark, base_dir), inputs.favors(spark, base_dir)]
+    L = Layers(spark, base_dir, shared=True)
+    clicks = applog.product_clicks(L.events)
+    frames = [clicks, L.carts, L.favors]
     return relational.union_distinct([f.where(F.col("sku_id").isNotNull()) for f in frames], ["sku_id"])
 
 
 def cart_order_pairs_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    return relational.intersect_all_counts(inputs.carts(spark, base_dir),
-                                           inputs.lines_with_user(spark, base_dir),
+    L = Layers(spark, base_dir, shared=True)
+    return relational.intersect_all_counts(L.carts,
+                                           L.lines_with_user,
                                            ["user_id", "sku_id"])
 
 
 def uncarted_order_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    return relational.except_all_counts(inputs.lines_with_user(spark, base_dir),
-                                        inputs.carts(spark, base_dir), ["user_id", "sku_id"])
+    L = Layers(spark, base_dir, shared=True)
+    return relational.except_all_counts(L.lines_with_user,
+                                        L.carts, ["user_id", "sku_id"])
 
 
 def distinct_price_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = relational.distinct_sum(inputs.lines(spark, base_dir), ["sku_id"], "order_price",
+    L = Layers(spark, base_dir)
+    out = relational.distinct_sum(L.lines, ["sku_id"], "order_price",
                                   "price_sum", "lines")
     return out.select("sku_id", F.col("price_sum").cast("decimal(18,2)"), "lines")
 
 
 def largest_orders_page(spark: SparkSession, base_dir: str, offset: int = 20, n: int = 10) -> DataFrame:
+    L = Layers(spark, base_dir)
     order = [F.col("total_amount").desc_nulls_last(), F.col("id").asc()]
-    page = relational.page_rows(inputs.orders(spark, base_dir), order, offset, n)
+    page = relational.page_rows(L.orders, order, offset, n)
     return page.select("rank", "id", "user_id", "total_amount")
 
 
 def province_user_revenue(spark: SparkSession, base_dir: str, province_id: int = 1) -> DataFrame:
-    o = inputs.orders(spark, base_dir).where(F.col("province_id") == province_id)
+    L = Layers(spark, base_dir)
+    o = L.orders.where(F.col("province_id") == province_id)
     return o.groupBy("user_id").agg(F.sum("total_amount").cast("decimal(18,2)").alias("revenue"),
                                     F.count(F.lit(1)).alias("orders"))
 
 
 def order_status_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.order_status_totals(inputs.change_table(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return changes.order_status_totals(L.changes)
 
 
 ORDER_STATE = {"user_id": commerce.to_id, "province_id": commerce.to_id,
@@ -239,46 +270,53 @@ ORDER_STATE = {"user_id": commerce.to_id, "province_id": commerce.to_id,
 
 
 def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return changes.current_rows(inputs.change_table(spark, base_dir), "order_info", ORDER_STATE)
+    L = Layers(spark, base_dir)
+    return changes.current_rows(L.changes, "order_info", ORDER_STATE)
 
 
 def payment_running_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    pays = commerce.payments(inputs.change_table(spark, base_dir))
+    L = Layers(spark, base_dir)
+    pays = commerce.payments(L.changes)
     out = changes.running_changelog(pays, ["user_id"], ["create_time", "id"], "total_amount",
                                     time_bucket("pay_ts", 86400))
     return out.select("user_id", "seq", "row_kind", F.col("total").cast("decimal(18,2)").alias("total"))
 
 
 def orders_soon_after_signup(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir, shared=True)
     users = tables.read_table(spark, base_dir, "user_info")
-    regs = commerce.registrations(users, inputs.change_table(spark, base_dir))
-    return commerce.orders_soon_after_signup(inputs.orders(spark, base_dir), regs)
+    regs = commerce.registrations(users, L.changes)
+    return commerce.orders_soon_after_signup(L.orders, regs)
 
 
 def orders_by_known_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     status = tables.read_table(spark, base_dir, "user_status", ["user_id"])
-    o = inputs.orders(spark, base_dir)
+    o = L.orders
     return (o.join(status.withColumnRenamed("user_id", "_su"), F.col("user_id") == F.col("_su"), "left_semi")
             .select("id", "user_id", "total_amount"))
 
 
 def unseen_order_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     status = tables.read_table(spark, base_dir, "user_status", ["user_id"])
-    o = inputs.orders(spark, base_dir)
+    o = L.orders
     return (o.join(status.withColumnRenamed("user_id", "_su"), F.col("user_id") == F.col("_su"), "left_anti")
             .select("id", "user_id", "create_ts"))
 
 
 def sku_price_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    L = Layers(spark, base_dir)
     skus = tables.read_table(spark, base_dir, "sku_info")
-    return commerce.sku_price_as_of(inputs.lines(spark, base_dir), skus, inputs.change_table(spark, base_dir))
+    return commerce.sku_price_as_of(L.lines, skus, L.changes)
 
 
 def lookup_current_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment with the user row current when the job runs (left lookup; a miss
     keeps the payment). The streaming form re-reads the dimension every batch."""
-    pays = commerce.payments(inputs.change_table(spark, base_dir))
-    users = inputs.current_users(spark, base_dir).select(
+    L = Layers(spark, base_dir, shared=True)
+    pays = commerce.payments(L.changes)
+    users = L.current_users.select(
         F.col("id").alias("_uid"), "login_name", "user_level", "gender", "birthday")
     return (pays.join(users, F.col("user_id") == F.col("_uid"), "left")
             .select(F.col("id").alias("payment_id"), "order_id", "user_id", "total_amount",

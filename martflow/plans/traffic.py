@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import applog, keywords, reports, rollups
-from martflow.plans import inputs
+from martflow.plans.inputs import Layers
 from martflow.session import pin_utc
 from martflow.sources import tables
 
@@ -17,7 +17,8 @@ DASHBOARD_DAY = "2026-03-05"
 
 def parse_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid app-log events, one per distinct line (invalid lines: ``quarantine``)."""
-    return inputs.events(spark, base_dir).select(*applog.PARSED_COLUMNS)
+    L = Layers(spark, base_dir)
+    return L.events.select(*applog.PARSED_COLUMNS)
 
 
 def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,52 +28,63 @@ def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fix_new_flag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.fixed_events(spark, base_dir).select(
+    L = Layers(spark, base_dir)
+    return L.fixed_events.select(
         "kafka_partition", "kafka_offset", "mid", "ts", "is_new")
 
 
 def split_start_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.split_start_log(inputs.fixed_events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.split_start_log(L.fixed_events)
 
 
 def split_page_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.split_page_log(inputs.fixed_events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.split_page_log(L.fixed_events)
 
 
 def split_display_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.split_display_log(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.split_display_log(L.events)
 
 
 def pages_with_displays_outer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.pages_with_displays_outer(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.pages_with_displays_outer(L.events)
 
 
 def daily_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.daily_unique_visits(inputs.fixed_events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.daily_unique_visits(L.fixed_events)
 
 
 def bounce_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.bounce_entries(inputs.fixed_events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.bounce_entries(L.fixed_events)
 
 
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.daily_active_devices(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.daily_active_devices(L.events)
 
 
 def first_seen_devices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return applog.first_seen_devices(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return applog.first_seen_devices(L.events)
 
 
 def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second visitor rollup by version, channel, area and corrected new flag."""
-    ev = inputs.fixed_events(spark, base_dir)
+    L = Layers(spark, base_dir, shared=True)
+    ev = L.fixed_events
     pages = applog.page_events(ev)
     m = rollups.visitor_measures(pages, applog.daily_unique_visits(ev), applog.bounce_entries(ev))
     return rollups.visitor_stats(m)
 
 
 def extract_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
-    phrases = applog.search_phrases(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    phrases = applog.search_phrases(L.events)
     return keywords.extract_keywords(phrases, tables.read_table(spark, base_dir, "keyword_dict"))
 
 
@@ -81,21 +93,25 @@ def keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keywords.search_word_counts(applog.search_phrases(inputs.events(spark, base_dir)))
+    L = Layers(spark, base_dir)
+    return keywords.search_word_counts(applog.search_phrases(L.events))
 
 
 def daily_distinct_devices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.daily_distinct_devices(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return rollups.daily_distinct_devices(L.events)
 
 
 def segmented_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.segmented_uv(inputs.events(spark, base_dir))
+    L = Layers(spark, base_dir)
+    return rollups.segmented_uv(L.events)
 
 
 def hourly_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views and exact distinct devices per hour (the batch form of the
     continuously upserted hourly table)."""
-    return rollups.hourly_pv_uv(applog.page_events(inputs.events(spark, base_dir)))
+    L = Layers(spark, base_dir)
+    return rollups.hourly_pv_uv(applog.page_events(L.events))
 
 
 def archive_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
