@@ -3,9 +3,12 @@
 ``Layers`` builds each layer once per job from the raw tables in ``base_dir``. A job
 with many branches over the same layer (the product rollup reads eight feeds of
 the change table) asks for ``shared=True``. The parsed change table and the parsed
-app log are then written once with a reliable ``checkpoint()`` to the cluster's
-shared checkpoint folder, and every branch reads that copy instead of parsing the
-raw JSON again. This is the in-job form of the warehouse's cleaned-detail layer.
+app log are then written once as Parquet tables to a new folder under the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``), and every branch reads
+that copy instead of parsing the raw JSON again. The change table is partitioned by
+source table, so each fact branch reads only its own partition and only the columns
+it uses. This is the in-job form of the warehouse's cleaned-detail layer, and it
+cuts the lineage, so a lost executor never forces the raw parse to run again.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.casting import money, to_id
 from martflow.operators import applog, changes, commerce, dims
-from martflow.session import pin_utc, shared_dir
+from martflow.session import fresh_dir, pin_utc
 from martflow.sources import tables
 
 # Date at which user ages are computed.
@@ -30,11 +33,16 @@ class Layers:
         pin_utc(spark)
         self.spark, self.base_dir, self.shared, self.as_of = spark, base_dir, shared, as_of
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Writes a layer once to a fresh shared folder and reads it back."""
         if not self.shared:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = fresh_dir(self.spark, f"layer-{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return tables.read_table(self.spark, self.base_dir, name, columns)
@@ -44,7 +52,7 @@ class Layers:
     @cached_property
     def events(self) -> DataFrame:
         """Parsed app-log events (with the internal display and launch columns)."""
-        return self._keep(applog.parse_events(tables.log_lines(self.spark, self.base_dir)))
+        return self._keep(applog.parse_events(tables.log_lines(self.spark, self.base_dir)), "events")
 
     @cached_property
     def fixed_events(self) -> DataFrame:
@@ -55,7 +63,8 @@ class Layers:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return self._keep(changes.normalize_changes(tables.db_messages(self.spark, self.base_dir)))
+        return self._keep(changes.normalize_changes(tables.db_messages(self.spark, self.base_dir)),
+                          "changes", partition_by="table")
 
     @cached_property
     def orders(self) -> DataFrame:
