@@ -21,7 +21,8 @@ def normalize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.changes.select(*changes.CHANGE_COLUMNS)
 
 
-def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change messages that are not valid changes, with partition, offset and text."""
     pin_utc(spark)
     return changes.quarantined_changes(tables.db_messages(spark, base_dir))
 

@@ -21,7 +21,7 @@ def parse_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.events.select(*applog.PARSED_COLUMNS)
 
 
-def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """App-log messages that are not valid events."""
     pin_utc(spark)
     return applog.quarantined_lines(tables.log_lines(spark, base_dir))
