@@ -70,3 +70,23 @@ def distinct_sum(df: DataFrame, keys: list[str], col: str, name: str,
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     return df.groupBy(*keys).agg(*aggs)
+
+
+def merge_wide_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Fills each null field of a left row from the right row with the same key;
+    fields only the right side has are added."""
+    shared = [c for c in left.columns if c in right.columns and c != key]
+    r = right.select(F.col(key), *[F.col(c).alias(f"_r_{c}") for c in right.columns if c != key])
+    j = left.join(r, key, "left")
+    out = [F.col(key)]
+    for c in left.columns:
+        if c == key:
+            continue
+        out.append(F.coalesce(F.col(c), F.col(f"_r_{c}")).alias(c) if c in shared else F.col(c))
+    out += [F.col(f"_r_{c}").alias(c) for c in right.columns if c != key and c not in left.columns]
+    return j.select(*out)
+
+
+def filter_by_tag(docs: DataFrame, array_col: str, text: str, sep: str = ",") -> DataFrame:
+    """Keeps rows whose string array, joined with ``sep``, contains ``text``."""
+    return docs.where(F.array_join(F.col(array_col), sep).contains(text))

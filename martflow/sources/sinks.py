@@ -135,3 +135,28 @@ def archive_lines(df: DataFrame, path: str, day_col: str = "dt", text_col: str =
          .partitionBy(day_col).text(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, exclude: list[str] = (),
+                properties: dict | None = None, batch_size: int = 1000) -> None:
+    """Appends rows to a database table in batches, leaving out helper columns."""
+    w = (df.drop(*exclude).write.format("jdbc").mode("append").option("url", url)
+         .option("dbtable", table).option("batchsize", batch_size))
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.save()
+
+
+def write_topic(df: DataFrame, topic: str | None = None, servers: str | None = None,
+                path: str | None = None, topic_col: str | None = None) -> None:
+    """Publishes each row as one JSON message: to Kafka when ``servers`` is given
+    (``topic`` or a per-row ``topic_col``), otherwise as JSON lines under ``path``,
+    one folder per topic."""
+    cols = [c for c in df.columns if c != topic_col]
+    value = F.to_json(F.struct(*cols)).alias("value")
+    if servers:
+        out = df.select((F.col(topic_col) if topic_col else F.lit(topic)).alias("topic"), value)
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        return
+    out = df.select((F.col(topic_col) if topic_col else F.lit(topic)).alias("topic"), value)
+    out.write.mode("append").partitionBy("topic").text(path)

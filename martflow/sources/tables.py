@@ -41,3 +41,32 @@ def db_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "account_txns",
                       ["txn_id", "account_id", "amount", "transaction_time", "channel"])
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str, sep: str = ",",
+                   header: bool = False) -> DataFrame:
+    """A folder of delimited files with a declared schema (no inference)."""
+    return spark.read.schema(schema).option("sep", sep).option("header", header).csv(path)
+
+
+def write_csv_table(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
+    df.write.mode("errorifexists").option("sep", sep).option("header", header).csv(path)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
+              properties: dict | None = None, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None,
+              num_partitions: int | None = None) -> DataFrame:
+    """A database table, or a query pushed down to the database. A numeric
+    ``partition_column`` with bounds splits the read into parallel range scans."""
+    reader = spark.read.format("jdbc").option("url", url)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if query:
+        return reader.option("query", query).load()
+    reader = reader.option("dbtable", table)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    return reader.load()

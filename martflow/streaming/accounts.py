@@ -1,0 +1,60 @@
+"""Streaming form of the fraud alert: per-account state, transactions processed in
+event-time order once the watermark passes them."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ALERT_FIELDS = ["txn_id", "account_id", "small_txn_id", "amount", "transaction_time"]
+ALERT_SCHEMA = ("txn_id bigint, account_id bigint, small_txn_id bigint, amount double, "
+                "transaction_time timestamp")
+
+
+def _fraud_fn(small: float, large: float, within_ms: int):
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        st = json.loads(state.get[0]) if state.exists else {"last": None, "held": []}
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                st["held"].append({"txn_id": int(r["txn_id"]), "account_id": int(r["account_id"]),
+                                   "amount": float(r["amount"]),
+                                   "t": int(pd.Timestamp(r["transaction_time"]).value // 1000)})
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready = sorted((r for r in st["held"] if r["t"] < wm_us), key=lambda r: (r["t"], r["txn_id"]))
+        st["held"] = [r for r in st["held"] if r["t"] >= wm_us]
+        out = []
+        for r in ready:
+            last = st["last"]
+            if (last is not None and r["amount"] > large and last["amount"] < small
+                    and r["t"] - last["t"] <= within_ms * 1000):
+                out.append({"txn_id": r["txn_id"], "account_id": r["account_id"],
+                            "small_txn_id": last["txn_id"], "amount": r["amount"],
+                            "transaction_time": r["t"]})
+            st["last"] = r
+        if st["held"] or st["last"] is not None:
+            state.update((json.dumps(st),))
+            if st["held"]:
+                state.setTimeoutTimestamp(min(r["t"] for r in st["held"]) // 1000 + 1)
+        if out:
+            df = pd.DataFrame(out)
+            df["transaction_time"] = pd.to_datetime(df["transaction_time"], unit="us")
+            yield df[ALERT_FIELDS]
+    return fn
+
+
+def fraud_alert_stream(txns: DataFrame, small: float = 1.0, large: float = 500.0,
+                       within_seconds: int = 60, delay: str = "1 minute") -> DataFrame:
+    """Alerts of a transaction stream: a charge over ``large`` directly after one
+    under ``small`` on the same account at most ``within`` earlier. Repeated copies
+    of a transaction are dropped within the watermark. Only the previous
+    transaction is kept once the watermark has passed, so state per account stays
+    small."""
+    t = (txns.withWatermark("transaction_time", delay).dropDuplicatesWithinWatermark(["txn_id"])
+         .select("txn_id", "account_id", "amount", "transaction_time"))
+    return t.groupBy("account_id").applyInPandasWithState(
+        _fraud_fn(small, large, within_seconds * 1000), ALERT_SCHEMA, "st string", "append",
+        GroupStateTimeout.EventTimeTimeout)

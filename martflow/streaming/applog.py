@@ -31,7 +31,9 @@ VISIT_SCHEMA = ("mid string, dt date, ts timestamp, uid string, ar string, ch st
 def parse_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Valid events of a stream of log lines, with an event-time watermark of
     ``delay`` on ``ts``. A line text seen again within the watermark is dropped
-    (repeated delivery). Downstream stateful operators share this watermark."""
+    (repeated delivery): the stream keeps the first copy to arrive, where the batch
+    job keeps the lowest (partition, offset). Downstream stateful operators share
+    this watermark."""
     ev = (lines.where(F.col("line").isNotNull())
           .select("kafka_partition", "kafka_offset", "kafka_ts", "line",
                   F.from_json("line", layouts.APP_LOG_EVENT).alias("_ev")))
@@ -138,3 +140,53 @@ def unique_visit_stream(pages: DataFrame, delay: str | None = None) -> DataFrame
                        "uid", "ar", "ch", "vc", "is_new", "page_id"))
     return entries.groupBy("mid", "dt").applyInPandasWithState(
         _visit_fn, VISIT_SCHEMA, "best string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+FLAG_FIELDS = ["kafka_partition", "kafka_offset", "mid", "ts", "is_new"]
+FLAG_SCHEMA = "kafka_partition int, kafka_offset bigint, mid string, ts timestamp, is_new string"
+DAY_MS = 86_400_000
+
+
+def _flag_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    st = json.loads(state.get[0]) if state.exists else {"d0": None, "held": []}
+    out = []
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            r = {k: (None if (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()}
+            r["ts"] = _ms(r["ts"])
+            if r["is_new"] == "1":
+                st["held"].append(r)
+            else:
+                out.append(r)
+    wm = state.getCurrentWatermarkMs()
+    # A '1' is decided once the watermark reaches the start of its day: no event of an
+    # earlier day can arrive any more, so the device's first flagged day is known.
+    ready = sorted((r for r in st["held"] if (r["ts"] // DAY_MS) * DAY_MS <= wm),
+                   key=lambda r: r["ts"])
+    st["held"] = [r for r in st["held"] if (r["ts"] // DAY_MS) * DAY_MS > wm]
+    for r in ready:
+        day = r["ts"] // DAY_MS
+        if st["d0"] is None:
+            st["d0"] = day
+        r["is_new"] = "1" if day == st["d0"] else "0"
+        out.append(r)
+    if st["held"] or st["d0"] is not None:
+        state.update((json.dumps(st),))
+        if st["held"]:
+            first_day = min(r["ts"] // DAY_MS for r in st["held"]) * DAY_MS
+            state.setTimeoutTimestamp(max(first_day, wm + 1))
+    if out:
+        df = pd.DataFrame(out)
+        df["ts"] = pd.to_datetime(df["ts"], unit="ms")
+        yield df[FLAG_FIELDS]
+
+
+def fix_new_flag_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
+    """Corrected new-visitor flags of an event stream, with per-device state holding
+    the first flagged day. ``'0'`` events pass at once; ``'1'`` events wait until the
+    watermark reaches the start of their day. The device state never expires, since
+    a device stays known."""
+    if delay:
+        events = events.withWatermark("ts", delay)
+    return events.select(*FLAG_FIELDS).groupBy("mid").applyInPandasWithState(
+        _flag_fn, FLAG_SCHEMA, "st string", "append", GroupStateTimeout.EventTimeTimeout)

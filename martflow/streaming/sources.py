@@ -37,3 +37,9 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str | None = None,
     return reader.load().select(
         "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias(text_col))
+
+
+def watch_text(spark: SparkSession, path: str) -> DataFrame:
+    """UTF-8 lines of new files appearing in a folder (existing files are read once,
+    later changes to a file are not seen)."""
+    return spark.readStream.text(path)

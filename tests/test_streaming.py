@@ -74,8 +74,8 @@ def test_bounce_and_visit_streams_equal_batch(spark, replay):
                 .trigger(availableNow=True).start())
 
     _run_twice(spark, os.path.join(work, "b"), parts, bounces)
-    got = sorted((r.kafka_partition, r.kafka_offset) for r in spark.read.parquet(out).collect())
-    want = sorted((r.kafka_partition, r.kafka_offset) for r in traffic.bounce_entries(spark, src).collect())
+    got = sorted((r.mid, r.ts, r.page_id) for r in spark.read.parquet(out).collect())
+    want = sorted((r.mid, r.ts, r.page_id) for r in traffic.bounce_entries(spark, src).collect())
     assert got == want
     _run_twice(spark, os.path.join(work, "v"), parts, visits)
     got = sorted((r.mid, r.dt, r.ts) for r in spark.read.parquet(vout).collect())
@@ -119,3 +119,52 @@ def test_batch_once_writer_replays_without_duplicates(spark, tmp_path):
     sinks.write_batch_once(df, 7, path)
     sinks.write_batch_once(df.limit(1), 8, path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_new_flag_stream_equals_batch(spark, replay):
+    root, src, parts = replay
+    work = tempfile.mkdtemp(prefix="flag-", dir=root)
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+
+    def flags(stream):
+        q = sapplog.fix_new_flag_stream(sapplog.parse_stream(stream, "30 days"))
+        return (q.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+                .trigger(availableNow=True).start())
+
+    _run_twice(spark, os.path.join(work, "f"), parts, flags)
+    # A stream keeps the first copy of a repeated line to arrive, the batch job the
+    # lowest (partition, offset); the events themselves are the same.
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("mid") != "sentinel")
+                 .select("mid", "ts", "is_new").collect())
+    want = sorted(tuple(r) for r in traffic.fix_new_flag(spark, src).select("mid", "ts", "is_new").collect())
+    assert got == want
+
+
+def test_fraud_alert_stream_equals_batch(spark, data_root):
+    from martflow.plans import accounts
+    from martflow.streaming.accounts import fraud_alert_stream
+
+    src = os.path.join(data_root, "sf0.01")
+    t = pq.read_table(tables.table_path(src, "account_txns")).sort_by([("transaction_time", "ascending")])
+    # Made up for the test: one later charge that pushes the watermark past all data.
+    late = pa.table({"txn_id": [-1], "account_id": [-1], "amount": [1.0],
+                     "transaction_time": pa.array([dt.datetime(2026, 4, 30)], t.schema.field("transaction_time").type),
+                     "channel": [None]}).select(t.schema.names).cast(t.schema)
+    n = t.num_rows
+    parts = [t.slice(0, n // 2), t.slice(n // 2, n - n // 2), late]
+    work = tempfile.mkdtemp(prefix="fraud-", dir="/tmp")
+    inbox, out, ck = (os.path.join(work, x) for x in ("inbox", "out", "ck"))
+    schema = "txn_id bigint, account_id bigint, amount double, transaction_time timestamp, channel string"
+
+    def run():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        (fraud_alert_stream(s, delay="30 days").writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
+
+    _land(inbox, [(0, parts[0])])
+    run()
+    _land(inbox, [(1, parts[1]), (2, parts[2])])
+    run()
+    got = sorted((r.txn_id, r.small_txn_id) for r in spark.read.parquet(out).collect())
+    want = sorted((r.txn_id, r.small_txn_id) for r in accounts.fraud_alerts(spark, src).collect())
+    assert got == want and len(want) > 0
