@@ -44,7 +44,9 @@ events AS (
     CASE WHEN json_type(j, '$.displays') = 'ARRAY'
          THEN json_array_length(j, '$.displays') ELSE 0 END AS display_count,
     json_type(j, '$.err') IS NOT NULL AND json_type(j, '$.err') <> 'NULL' AS has_err,
-    json_extract(j, '$.displays') AS displays
+    json_extract(j, '$.displays') AS displays,
+    json_extract_string(j, '$.start.entry') AS entry,
+    TRY_CAST(json_extract_string(j, '$.start.loading_time') AS BIGINT) AS loading_time
   FROM lines_json
   WHERE json_type(j, '$.common.mid') = 'VARCHAR'
     AND json_extract_string(j, '$.common.mid') <> ''
@@ -335,13 +337,22 @@ ranked AS (
   FROM orders o LEFT JOIN user_status s ON o.user_id = s.user_id)
 SELECT id, user_id, create_ts, unknown AND rn = 1 AS is_first_order FROM ranked""")
 
-PROVINCE_STATS_SQL = _with(FACTS_CTE, f"""
+PROVINCE_STATS_CTE = FACTS_CTE.strip().rstrip(",") + f""",
+province_stats AS (
 SELECT {_stt('w.create_ts')}, w.province_id, any_value(bp.name) AS province_name,
   any_value(bp.area_code) AS area_code, any_value(bp.iso_code) AS iso_code,
   any_value(bp.iso_3166_2) AS iso_3166_2,
   sum(w.split_total_amount)::DECIMAL(18,2) AS order_amount, count(DISTINCT w.order_id)::BIGINT AS order_count
 FROM wide w LEFT JOIN base_province bp ON w.province_id = bp.id
-GROUP BY 1, 2, w.province_id""")
+GROUP BY 1, 2, w.province_id),
+"""
+
+PROVINCE_STATS_SQL = _with(PROVINCE_STATS_CTE, "SELECT * FROM province_stats")
+
+PROVINCE_REVENUE_SQL = _with(PROVINCE_STATS_CTE, """
+SELECT province_id, any_value(province_name) AS province_name,
+       sum(order_amount)::DECIMAL(18,2) AS order_amount, sum(order_count)::BIGINT AS order_count
+FROM province_stats WHERE substr(stt, 1, 10) = '2026-03-05' GROUP BY province_id""")
 
 PRODUCT_STATS_CTE = EVENTS_CTE + ",\n" + FACTS_CTE.strip().removeprefix(CHANGES_CTE.strip()).strip().lstrip(",") + f""",
 display_rows AS (
@@ -483,11 +494,11 @@ SELECT o.id AS order_id, l.id AS detail_id, o.arrival AS order_arrival, l.arriva
 FROM orders o JOIN lines l ON l.order_id = o.id
   AND abs(floor(epoch(o.arrival) / 10) - floor(epoch(l.arrival) / 10)) <= 5""")
 
-ALLOCATE_PAYMENT_SQL = _with(FACTS_CTE, """
+ALLOCATION_CTE = FACTS_CTE.strip().rstrip(",") + """,
 pairs AS (
   SELECT l.id AS detail_id, o.id AS order_id, l.sku_id,
     CAST(l.order_price * l.sku_num AS DECIMAL(18,2)) AS line_amount,
-    o.original_total_amount, o.total_amount
+    o.original_total_amount, o.total_amount, greatest(o.arrival, l.arrival) AS arrival
   FROM orders o JOIN lines l ON l.order_id = o.id
     AND abs(epoch_us(o.arrival) - epoch_us(l.arrival)) <= 600000000),
 run AS (
@@ -502,14 +513,145 @@ shares AS (
     ELSE CAST(sign(num) * ((2 * abs(num) + den) // (2 * den)) AS DECIMAL(38,0)) / 100 END AS share,
     min(CASE WHEN running = original_total_amount THEN detail_id END)
       OVER (PARTITION BY order_id) AS hit
-  FROM run)
-SELECT detail_id, order_id, sku_id, line_amount, original_total_amount, total_amount,
+  FROM run),
+allocated AS (
+SELECT detail_id, order_id, sku_id, line_amount, original_total_amount, total_amount, arrival,
   CAST(CASE WHEN original_total_amount IS NULL OR original_total_amount = 0
             THEN CASE WHEN pos = 1 THEN total_amount ELSE 0 END
             WHEN detail_id = hit THEN total_amount - coalesce(sum(share) OVER (
               PARTITION BY order_id ORDER BY detail_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
             ELSE share END AS DECIMAL(18,2)) AS final_detail_amount
-FROM shares""")
+FROM shares),
+"""
+
+ALLOCATE_PAYMENT_SQL = _with(ALLOCATION_CTE, "SELECT * EXCLUDE (arrival) FROM allocated")
+
+BRAND_REVENUE_SQL = _with(ALLOCATION_CTE, """
+SELECT time_bucket(INTERVAL 3 SECOND, a.arrival::TIMESTAMP, TIMESTAMP '1970-01-01 00:00:00') AS stt,
+  time_bucket(INTERVAL 3 SECOND, a.arrival::TIMESTAMP, TIMESTAMP '1970-01-01 00:00:00') + INTERVAL 3 SECOND AS edt,
+  f.tm_id, any_value(f.tm_name) AS tm_name, sum(a.final_detail_amount)::DECIMAL(18,2) AS amount
+FROM allocated a LEFT JOIN flat_sku f ON a.sku_id = f.id GROUP BY 1, 2, f.tm_id""")
+
+SPLIT_START_LOG_SQL = _with(EVENTS_CTE, """
+SELECT kafka_partition, kafka_offset, mid, uid, ar, ch, vc, is_new, ts, entry, loading_time
+FROM fixed WHERE kind = 'start'""")
+
+SPLIT_PAGE_LOG_SQL = _with(EVENTS_CTE, """
+SELECT kafka_partition, kafka_offset, mid, uid, ar, ch, vc, is_new, ts, page_id, last_page_id,
+       item, item_type, during_time FROM pages""")
+
+PAGES_WITH_DISPLAYS_OUTER_SQL = _with(EVENTS_CTE, """
+d AS (
+  SELECT kafka_partition, kafka_offset, page_id, CAST(i + 1 AS INTEGER) AS position,
+    json_extract_string(displays, '$[' || i || '].item') AS item,
+    json_extract_string(displays, '$[' || i || '].item_type') AS item_type
+  FROM events, range(CAST(display_count AS BIGINT)) t(i)
+  WHERE kind = 'page' AND json_type(displays, '$[' || i || ']') = 'OBJECT')
+SELECT * FROM d
+UNION ALL
+SELECT kafka_partition, kafka_offset, page_id, NULL, NULL, NULL FROM events e
+WHERE kind = 'page' AND NOT EXISTS (
+  SELECT 1 FROM d WHERE d.kafka_partition = e.kafka_partition AND d.kafka_offset = e.kafka_offset)""")
+
+VISITOR_RATIOS_SQL = _with(VISITOR_STATS_CTE, """
+f AS (
+  SELECT is_new, sum(uv_ct) AS uv, sum(pv_ct) AS pv, sum(sv_ct) AS sv, sum(uj_ct) AS uj,
+         sum(dur_sum) AS dur
+  FROM visitor_stats WHERE substr(stt, 1, 10) = '2026-03-05' GROUP BY is_new)
+SELECT is_new,
+  CAST(CASE WHEN sv = 0 OR uv = 0 THEN 0 ELSE ((uj * 10000 * 2 + sv) // (2 * sv)) END AS DECIMAL(20,2)) / 100 AS bounce_rate,
+  CAST(CASE WHEN sv = 0 OR uv = 0 THEN 0 ELSE ((pv * 100 * 2 + sv) // (2 * sv)) END AS DECIMAL(20,2)) / 100 AS depth,
+  CAST(CASE WHEN sv = 0 OR uv = 0 THEN 0
+       ELSE (((dur * 2 + sv) // (2 * sv)) * 2 + 100) // 200 END AS DECIMAL(20,1)) / 10 AS avg_session_sec
+FROM f""")
+
+CURRENT_ORDERS_SQL = _with(CHANGES_CTE, f"""
+oc AS (
+  SELECT TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) AS id, *
+  FROM changes WHERE tbl = 'order_info'),
+last AS (
+  SELECT id,
+    {", ".join(f"arg_max(struct_pack(v := json_extract_string(data, '$.{c}')), struct_pack(a := ts, b := xid, c := kafka_offset)) FILTER (WHERE json_exists(data, '$.{c}')) AS {c}" for c in ["user_id", "province_id", "order_status", "total_amount", "create_time", "operate_time"])},
+    arg_max(op, struct_pack(a := ts, b := xid, c := kafka_offset)) AS last_op
+  FROM oc WHERE id IS NOT NULL GROUP BY id)
+SELECT id, TRY_CAST(user_id.v AS BIGINT) AS user_id, TRY_CAST(province_id.v AS BIGINT) AS province_id,
+  order_status.v AS order_status, TRY_CAST(total_amount.v AS DECIMAL(18,2)) AS total_amount,
+  create_time.v AS create_time, operate_time.v AS operate_time
+FROM last WHERE last_op <> 'delete'""")
+
+CURRENT_SKU_DIMENSION_SQL = _with(CHANGES_CTE, f"""
+sc AS (
+  SELECT TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) AS id, *
+  FROM changes WHERE tbl = 'sku_info'),
+last AS (
+  SELECT id,
+    {", ".join(f"arg_max(struct_pack(v := json_extract_string(data, '$.{c}')), struct_pack(a := ts, b := xid, c := kafka_offset)) FILTER (WHERE json_exists(data, '$.{c}')) AS {c}" for c in ["spu_id", "price", "sku_name", "tm_id", "category3_id"])},
+    arg_max(op, struct_pack(a := ts, b := xid, c := kafka_offset)) AS last_op
+  FROM sc WHERE id IS NOT NULL GROUP BY id)
+SELECT coalesce(s.id, l.id) AS id,
+  CASE WHEN l.spu_id IS NOT NULL THEN TRY_CAST(l.spu_id.v AS BIGINT) ELSE s.spu_id END AS spu_id,
+  CASE WHEN l.price IS NOT NULL THEN TRY_CAST(l.price.v AS DECIMAL(18,2)) ELSE s.price END AS price,
+  CASE WHEN l.sku_name IS NOT NULL THEN l.sku_name.v ELSE s.sku_name END AS sku_name,
+  CASE WHEN l.tm_id IS NOT NULL THEN TRY_CAST(l.tm_id.v AS BIGINT) ELSE s.tm_id END AS tm_id,
+  CASE WHEN l.category3_id IS NOT NULL THEN TRY_CAST(l.category3_id.v AS BIGINT) ELSE s.category3_id END AS category3_id,
+  coalesce(l.last_op = 'delete', false) AS deleted
+FROM sku_info s FULL OUTER JOIN last l ON s.id = l.id""")
+
+PAYMENT_RUNNING_CHANGELOG_SQL = _with(FACTS_CTE, """
+p AS (
+  SELECT user_id, total_amount,
+    row_number() OVER (PARTITION BY user_id ORDER BY create_time NULLS FIRST, id) AS k,
+    sum(total_amount) OVER (PARTITION BY user_id ORDER BY create_time NULLS FIRST, id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM payments)
+SELECT user_id, 1 AS seq, '+I' AS row_kind, run::DECIMAL(18,2) AS total FROM p WHERE k = 1
+UNION ALL SELECT user_id, CAST(2 * k - 2 AS INTEGER), '-U', (run - total_amount)::DECIMAL(18,2) FROM p WHERE k > 1
+UNION ALL SELECT user_id, CAST(2 * k - 1 AS INTEGER), '+U', run::DECIMAL(18,2) FROM p WHERE k > 1""")
+
+SKU_PRICE_AS_OF_SQL = _with(FACTS_CTE, """
+versions AS (
+  SELECT id AS sku, CAST(price AS DECIMAL(18,2)) AS price, NULL::TIMESTAMP AS vts, NULL::BIGINT AS xid,
+         NULL::BIGINT AS off FROM sku_info
+  UNION ALL
+  SELECT TRY_CAST(json_extract_string(data, '$.id') AS BIGINT),
+         TRY_CAST(json_extract_string(data, '$.price') AS DECIMAL(18,2)), ts, xid, kafka_offset
+  FROM changes WHERE tbl = 'sku_info' AND op = 'update'
+    AND TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) IS NOT NULL),
+m AS (
+  SELECT l.id AS detail_id, l.sku_id, l.line_ts, l.order_price, v.price AS price_at_time,
+    v.vts AS version_ts,
+    row_number() OVER (PARTITION BY l.id ORDER BY v.vts DESC NULLS LAST, v.xid DESC NULLS LAST,
+                       v.off DESC NULLS LAST) AS rn
+  FROM lines l JOIN versions v ON l.sku_id = v.sku AND (v.vts IS NULL OR v.vts <= l.line_ts))
+SELECT detail_id, sku_id, line_ts, order_price, price_at_time, version_ts FROM m WHERE rn = 1""")
+
+ORDERS_SOON_AFTER_SIGNUP_SQL = _with(FACTS_CTE, """
+user_inserts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) AS id,
+      json_extract_string(data, '$.create_time') AS create_time,
+      row_number() OVER (PARTITION BY TRY_CAST(json_extract_string(data, '$.id') AS BIGINT)
+                         ORDER BY kafka_partition, kafka_offset) AS rn
+    FROM changes WHERE tbl = 'user_info' AND op = 'insert'
+      AND TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) IS NOT NULL) WHERE rn = 1),
+regs AS (
+  SELECT id, TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') AS registered_at FROM user_info
+  UNION ALL
+  SELECT id, TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') FROM user_inserts
+  WHERE id NOT IN (SELECT id FROM user_info))
+SELECT o.user_id, o.id AS order_id, r.registered_at, o.create_ts AS order_ts, o.total_amount
+FROM orders o JOIN regs r ON o.user_id = r.id
+  AND o.create_ts BETWEEN r.registered_at AND r.registered_at + INTERVAL 5 MINUTE""")
+
+LAKE_HOURLY_INGEST_SQL = _with(CHANGES_CTE, """
+SELECT strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS hr, count(*)::BIGINT AS rows,
+  date_trunc('hour', min(ts)) + INTERVAL 3660 SECOND
+    <= (SELECT max(ts) FROM changes) - INTERVAL 10 SECOND AS closed
+FROM changes GROUP BY 1, 2""")
+
+COMPACT_PARTITIONS_SQL = _with(CHANGES_CTE, """
+SELECT kafka_partition, kafka_offset, strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS hr
+FROM changes""")
 
 # --- Transaction jobs -------------------------------------------------------------
 
@@ -604,6 +746,19 @@ def all_sql() -> dict[str, str]:
         "enrich_order_lines": ENRICH_ORDER_LINES_SQL,
         "first_orders": FIRST_ORDERS_SQL,
         "province_stats": PROVINCE_STATS_SQL,
+        "province_revenue": PROVINCE_REVENUE_SQL,
+        "brand_revenue": BRAND_REVENUE_SQL,
+        "split_start_log": SPLIT_START_LOG_SQL,
+        "split_page_log": SPLIT_PAGE_LOG_SQL,
+        "pages_with_displays_outer": PAGES_WITH_DISPLAYS_OUTER_SQL,
+        "visitor_ratios": VISITOR_RATIOS_SQL,
+        "current_orders": CURRENT_ORDERS_SQL,
+        "current_sku_dimension": CURRENT_SKU_DIMENSION_SQL,
+        "payment_running_changelog": PAYMENT_RUNNING_CHANGELOG_SQL,
+        "sku_price_as_of": SKU_PRICE_AS_OF_SQL,
+        "orders_soon_after_signup": ORDERS_SOON_AFTER_SIGNUP_SQL,
+        "lake_hourly_ingest": LAKE_HOURLY_INGEST_SQL,
+        "compact_partitions": COMPACT_PARTITIONS_SQL,
         "product_stats": PRODUCT_STATS_SQL,
         "gmv_of_day": GMV_OF_DAY_SQL,
         "top_spu": TOP_SPU_SQL,
