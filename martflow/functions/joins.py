@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be shipped to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks a lookup table for broadcast only after checking its size.
+
+    Counting at most ``max_rows + 1`` rows is one small job. A table within the bound
+    is broadcast; a larger one is returned unmarked, so Spark plans a shuffle join
+    (or adaptive execution broadcasts it if its runtime size proves small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
