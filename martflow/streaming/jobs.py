@@ -148,3 +148,44 @@ def route_with_rule_refresh(change_stream: DataFrame, rules_path: str, out_path:
         sinks.write_batch_once(routed.withColumn("data", F.to_json("data")), batch_id, out_path)
     return (change_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def refresh_touched_days(rows: DataFrame, detail_path: str, out_path: str, checkpoint: str,
+                         rollup, day_col: str = "dt", trigger: dict | None = None) -> StreamingQuery:
+    """A rollup stored by event day that counts late rows and survives restarts.
+
+    Each micro-batch is appended to a detail table as partition ``batch_id`` (a
+    replayed batch replaces its own partition). The rollup of every event day the
+    batch touched is then recomputed from the detail rows of those days, and those
+    day partitions of the output are replaced (dynamic partition overwrite). A late
+    row, however late, is counted when its day is recomputed. ``rollup`` maps the
+    detail rows of some days to their rollup rows, which carry ``day_col``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            sinks.write_batch_once(batch, batch_id, detail_path)
+            # The distinct event days of one micro-batch: a handful of values.
+            days = [r[0] for r in batch.select(day_col).distinct().collect()]
+        finally:
+            batch.unpersist()
+        if not days:
+            return
+        detail = spark.read.parquet(detail_path).where(F.col(day_col).isin(days)).drop("batch_id")
+        out = rollup(detail)
+        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            out.repartition(day_col).write.mode("overwrite").partitionBy(day_col).parquet(out_path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def visitor_rollup_by_day(measures: DataFrame) -> DataFrame:
+    """Visitor rollup of aligned measure rows, with the event day ``dt`` of ``stt``
+    for storage."""
+    out = rollups.visitor_stats(measures.drop("dt"))
+    return out.withColumn("dt", F.substring("stt", 1, 10))

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import applog
+from martflow.operators import applog, rollups
 from martflow.plans import traffic
 from martflow.sources import sinks, tables
 from martflow.streaming import applog as sapplog
@@ -168,3 +168,37 @@ def test_fraud_alert_stream_equals_batch(spark, data_root):
     got = sorted((r.txn_id, r.small_txn_id) for r in spark.read.parquet(out).collect())
     want = sorted((r.txn_id, r.small_txn_id) for r in accounts.fraud_alerts(spark, src).collect())
     assert got == want and len(want) > 0
+
+
+def test_day_refresh_rollup_counts_late_rows(spark, data_root):
+    from martflow.plans.inputs import Layers
+
+    src = os.path.join(data_root, "sf0.001")
+    ev = Layers(spark, src).fixed_events
+    m = rollups.visitor_measures(applog.page_events(ev), applog.daily_unique_visits(ev),
+                                 applog.bounce_entries(ev))
+    m = m.withColumn("dt", F.date_format("_t", "yyyy-MM-dd"))
+    rows = m.collect()
+    days = sorted({r.dt for r in rows})
+    # Arrival order: all days but the first, then the first day's rows arrive late.
+    batches = [[r for r in rows if r.dt == d] for d in days[1:]] + [[r for r in rows if r.dt == days[0]]]
+    work = tempfile.mkdtemp(prefix="dayrefresh-", dir="/tmp")
+    inbox, detail, out, ck = (os.path.join(work, x) for x in ("inbox", "detail", "out", "ck"))
+    schema = m.schema
+
+    def run():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        jobs.refresh_touched_days(s, detail, out, ck, jobs.visitor_rollup_by_day).awaitTermination()
+
+    pa_schema = pa.schema([("_t", pa.timestamp("us", tz="UTC")), ("vc", pa.string()), ("ch", pa.string()),
+                           ("ar", pa.string()), ("is_new", pa.string())]
+                          + [(c, pa.int64()) for c in rollups.VISITOR_MEASURES] + [("dt", pa.string())])
+    os.makedirs(inbox)
+    for i, b in enumerate(batches):
+        table = pa.Table.from_pylist([r.asDict() for r in b], schema=pa_schema)
+        pq.write_table(table, os.path.join(inbox, f"b{i:03d}.parquet"))
+        if i in (1, len(batches) - 1):
+            run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
+    want = sorted(tuple(r) for r in traffic.visitor_stats(spark, src).collect())
+    assert got == want
