@@ -56,8 +56,18 @@ class Layers:
 
     @cached_property
     def fixed_events(self) -> DataFrame:
-        """Parsed events with the corrected new-visitor flag."""
-        return applog.fix_new_flag(self.events)
+        """Parsed events with the corrected new-visitor flag (kept as its own layer in
+        shared jobs, so the flag join runs once for all branches)."""
+        base = self.__dict__.get("events")
+        if base is None:
+            base = applog.parse_events(tables.log_lines(self.spark, self.base_dir))
+        return self._keep(applog.fix_new_flag(base), "fixed-events")
+
+    @property
+    def any_events(self) -> DataFrame:
+        """The event layer already built (flag-fixed or not), for branches that do
+        not read the new-visitor flag."""
+        return self.__dict__.get("fixed_events") or self.events
 
     # Change data ---------------------------------------------------------------
 
@@ -94,8 +104,8 @@ class Layers:
     @cached_property
     def order_wide(self) -> DataFrame:
         """Order-wide rows with the internal ``create_ts`` and arrival columns."""
-        return commerce.order_wide(self.orders, self.lines, self.current_users, self.provinces,
-                                   self.flat_sku, self.as_of)
+        return self._keep(commerce.order_wide(self.orders, self.lines, self.current_users,
+                                              self.provinces, self.flat_sku, self.as_of), "order-wide")
 
     @cached_property
     def payment_wide(self) -> DataFrame:

@@ -93,8 +93,11 @@ def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir, shared=True)
-    ev = L.events
+    return _product_stats(Layers(spark, base_dir, shared=True))
+
+
+def _product_stats(L: Layers) -> DataFrame:
+    ev = L.any_events
     impressions = applog.product_impressions(applog.split_display_log(ev))
     clicks = applog.product_clicks(ev)
     return rollups.product_stats(
@@ -132,7 +135,7 @@ def province_revenue(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DA
 def daily_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir, shared=True)
     ev = L.fixed_events
-    return reports.daily_overview(product_stats(spark, base_dir), L.order_wide,
+    return reports.daily_overview(_product_stats(L), L.order_wide,
                                   applog.daily_unique_visits(ev), applog.page_events(ev))
 
 
