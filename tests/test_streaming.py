@@ -202,3 +202,37 @@ def test_day_refresh_rollup_counts_late_rows(spark, data_root):
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
     want = sorted(tuple(r) for r in traffic.visitor_stats(spark, src).collect())
     assert got == want
+
+
+def test_product_rollup_by_day_refresh_equals_batch(spark, data_root):
+    from martflow.plans import orders
+    from martflow.plans.inputs import Layers
+
+    src = os.path.join(data_root, "sf0.001")
+    L = Layers(spark, src)
+    ev = L.events
+    rows = rollups.product_feed_rows(
+        applog.product_impressions(applog.split_display_log(ev)), applog.product_clicks(ev),
+        L.favors, L.carts, L.order_wide, L.payment_wide, L.refunds, L.comments)
+    work = tempfile.mkdtemp(prefix="product-", dir="/tmp")
+    staged, inbox, detail, out, ck = (os.path.join(work, x) for x in ("staged", "inbox", "detail", "out", "ck"))
+    rows.write.partitionBy("dt").parquet(staged)
+    days = sorted(d.name.split("=", 1)[1] for d in os.scandir(staged) if d.name.startswith("dt="))
+    schema = spark.read.parquet(staged).schema
+    flat = L.flat_sku
+
+    def run():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        jobs.refresh_touched_days(s, detail, out, ck,
+                                  lambda d: rollups.product_stats_from_rows(d, flat)).awaitTermination()
+
+    # The first day's rows arrive last, after a restart.
+    order = days[1:] + days[:1]
+    for i, day in enumerate(order):
+        (spark.read.parquet(staged).where(F.col("dt") == day).coalesce(1)
+         .write.mode("append").parquet(inbox))
+        if i in (len(order) - 2, len(order) - 1):
+            run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
+    want = sorted(tuple(r) for r in orders.product_stats(spark, src).collect())
+    assert got == want
