@@ -1,0 +1,48 @@
+"""Streaming forms of the order joins.
+
+Order and line inserts are read from the change stream, deduplicated per id within
+the watermark, and joined stream-to-stream with a time-range condition. The
+watermark tells Spark when an order or line can no longer match, so join state is
+dropped after the range has passed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martflow.functions import layouts
+from martflow.functions.casting import money, to_id
+
+
+def insert_stream(messages: DataFrame, table: str, delay: str = "10 minutes") -> DataFrame:
+    """Insert images of one table from a stream of change messages, one per id
+    within the watermark on arrival time, with ``arrival`` and typed ``id``."""
+    env = F.from_json("value", layouts.MAXWELL_CHANGE)
+    m = messages.select("kafka_ts", env.alias("_m"))
+    op = F.lower("_m.type")
+    m = m.where((F.col("_m.table") == table) & op.isin("insert", "bootstrap-insert")
+                & F.coalesce(F.size("_m.data") > 0, F.lit(False)))
+    rows = m.select(F.col("kafka_ts").alias("arrival"), to_id(F.col("_m.data")["id"]).alias("id"),
+                    F.col("_m.data").alias("data")).where(F.col("id").isNotNull())
+    return rows.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(["id"])
+
+
+def buffered_order_join_stream(messages: DataFrame, ttl_seconds: int = 600,
+                               delay: str = "10 minutes") -> DataFrame:
+    """Orders and lines arriving within ``ttl`` of each other, in either order; only
+    matches are emitted. The two sides are read from the same change stream."""
+    o = insert_stream(messages, "order_info", delay).select(
+        F.col("id").alias("order_id_"), F.col("arrival").alias("order_arrival"),
+        money(F.col("data")["total_amount"]).alias("total_amount"),
+        money(F.col("data")["original_total_amount"]).alias("original_total_amount"))
+    ln = insert_stream(messages, "order_detail", delay).select(
+        F.col("id").alias("detail_id"), to_id(F.col("data")["order_id"]).alias("order_id"),
+        to_id(F.col("data")["sku_id"]).alias("sku_id"),
+        money(F.col("data")["order_price"]).alias("order_price"),
+        to_id(F.col("data")["sku_num"]).alias("sku_num"), F.col("arrival").alias("line_arrival"))
+    span = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    cond = ((F.col("order_id") == F.col("order_id_"))
+            & (F.col("line_arrival") >= F.col("order_arrival") - span)
+            & (F.col("line_arrival") <= F.col("order_arrival") + span))
+    return ln.join(o, cond, "inner").drop("order_id_")

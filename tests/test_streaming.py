@@ -236,3 +236,39 @@ def test_product_rollup_by_day_refresh_equals_batch(spark, data_root):
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
     want = sorted(tuple(r) for r in orders.product_stats(spark, src).collect())
     assert got == want
+
+
+def test_buffered_order_join_stream_equals_batch(spark, data_root):
+    from martflow.plans import orders
+    from martflow.streaming.commerce import buffered_order_join_stream
+
+    src = os.path.join(data_root, "sf0.01")
+    t = pq.read_table(tables.table_path(src, "db_messages")).sort_by([("kafka_ts", "ascending")])
+    n = t.num_rows
+    work = tempfile.mkdtemp(prefix="orderjoin-", dir="/tmp")
+    inbox, out, ck = (os.path.join(work, x) for x in ("inbox", "out", "ck"))
+    os.makedirs(inbox)
+    # Spark writes the slices so that their timestamps keep microsecond precision.
+    full = spark.read.parquet(tables.table_path(src, "db_messages"))
+
+    def land(lo, hi):
+        (full.where((F.col("kafka_ts") >= lo) & (F.col("kafka_ts") < hi)).coalesce(1)
+         .write.mode("append").parquet(inbox))
+
+    cut = t.column("kafka_ts")[n // 2].as_py()
+    end = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    start = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
+
+    def run():
+        s = spark.readStream.schema(sources.DB_MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
+        (buffered_order_join_stream(s, delay="30 days").select("order_id", "detail_id")
+         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    land(start, cut)
+    run()
+    land(cut, end)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in orders.buffered_order_join(spark, src).select("order_id", "detail_id").collect())
+    assert got == want
