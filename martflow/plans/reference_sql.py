@@ -653,6 +653,37 @@ COMPACT_PARTITIONS_SQL = _with(CHANGES_CTE, """
 SELECT kafka_partition, kafka_offset, strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS hr
 FROM changes""")
 
+def _as_map(obj: str, keys: str | None = None) -> str:
+    """DuckDB MAP of a JSON object's keys to their values as text."""
+    keys = keys or f"json_keys({obj})"
+    return (f"map_from_entries(list_transform({keys}, lambda k: struct_pack(key := k, "
+            f"value := json_extract_string({obj}, '$.\"' || k || '\"'))))")
+
+
+NORMALIZE_CHANGES_SQL = _with(CHANGES_CTE, f"""
+SELECT kafka_partition, kafka_offset, kafka_ts, database, tbl AS "table", op, ts, xid,
+  {_as_map('data')} AS data,
+  CASE WHEN json_type(old) = 'OBJECT' THEN {_as_map('old')} ELSE MAP {{}} END AS old
+FROM changes""")
+
+ROUTE_BY_TABLE_SQL = _with(CHANGES_CTE, f"""
+SELECT kafka_partition, kafka_offset, 'ods_' || tbl AS topic, op, ts, {_as_map('data')} AS data
+FROM changes
+WHERE tbl IN ('order_info', 'order_detail', 'user_info', 'base_province', 'base_category3',
+              'base_trademark', 'spu_info', 'sku_info')
+  AND op <> 'delete' AND (tbl <> 'order_info' OR op = 'insert')""")
+
+ROUTE_CHANGES_SQL = _with(CHANGES_CTE, f"""
+SELECT c.kafka_partition, c.kafka_offset, c.tbl AS "table", c.op, c.ts, r.sink_type, r.sink_table,
+  r.sink_pk,
+  {_as_map('c.data', "list_filter(json_keys(c.data), lambda k: coalesce(trim(r.sink_columns), '') = '' OR list_contains(list_transform(string_split(r.sink_columns, ','), lambda x: trim(x)), k))")} AS data
+FROM changes c JOIN table_process r ON c.tbl = r.source_table AND c.op = r.operate_type""")
+
+LOOKUP_CURRENT_USER_SQL = _with(FACTS_CTE, """
+SELECT p.id AS payment_id, p.order_id, p.user_id, p.total_amount, p.create_time AS payment_create_time,
+  u.login_name, u.user_level, u.gender, u.birthday
+FROM payments p LEFT JOIN users_current u ON p.user_id = u.id""")
+
 # --- Transaction jobs -------------------------------------------------------------
 
 TXNS_CTE = """
@@ -723,6 +754,11 @@ def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
         "parse_app_log": PARSE_APP_LOG_SQL,
+        "normalize_changes": NORMALIZE_CHANGES_SQL,
+        "route_by_table": ROUTE_BY_TABLE_SQL,
+        "route_changes": ROUTE_CHANGES_SQL,
+        "route_with_rule_refresh": ROUTE_CHANGES_SQL,
+        "lookup_current_user": LOOKUP_CURRENT_USER_SQL,
         "fix_new_flag": FIX_NEW_FLAG_SQL,
         "daily_unique_visits": DAILY_UNIQUE_VISITS_SQL,
         "bounce_entries": BOUNCE_ENTRIES_SQL,

@@ -40,6 +40,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, int):
         return v
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     return str(v)
 
 
