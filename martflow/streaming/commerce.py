@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from martflow.functions import layouts
 from martflow.functions.casting import money, to_id
@@ -46,3 +47,66 @@ def buffered_order_join_stream(messages: DataFrame, ttl_seconds: int = 600,
             & (F.col("line_arrival") >= F.col("order_arrival") - span)
             & (F.col("line_arrival") <= F.col("order_arrival") + span))
     return ln.join(o, cond, "inner").drop("order_id_")
+
+
+FIRST_ORDER_FIELDS = ["id", "user_id", "create_ts", "is_first_order"]
+FIRST_ORDER_SCHEMA = "id bigint, user_id bigint, create_ts timestamp, is_first_order boolean"
+
+
+def _first_order_fn(key, batches, state):
+    import json
+
+    import pandas as pd
+
+    st = json.loads(state.get[0]) if state.exists else {"seen": False, "held": []}
+    out = []
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            # An order without a time sorts first, as in the batch form.
+            t = -(2 ** 62) if pd.isna(r["create_ts"]) else int(pd.Timestamp(r["create_ts"]).value // 1000)
+            row = {"id": int(r["id"]), "t": t, "known": bool(r["_known"])}
+            if st["seen"] or row["known"]:
+                st["seen"] = st["seen"] or row["known"]
+                out.append((row, False))
+            else:
+                st["held"].append(row)
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    held = sorted(st["held"], key=lambda r: (r["t"], r["id"]))
+    # The earliest held order is final once the watermark has passed it: no order
+    # with an earlier time can still arrive.
+    if held and not st["seen"] and held[0]["t"] < wm_us:
+        out.append((held[0], True))
+        out.extend((r, False) for r in held[1:])
+        st["seen"], held = True, []
+    elif st["seen"]:
+        out.extend((r, False) for r in held)
+        held = []
+    st["held"] = held
+    state.update((json.dumps(st),))
+    if held:
+        state.setTimeoutTimestamp(held[0]["t"] // 1000 + 1)
+    if out:
+        df = pd.DataFrame([{"id": r["id"], "user_id": key[0],
+                            "create_ts": None if r["t"] == -(2 ** 62) else r["t"], "is_first_order": f}
+                           for r, f in out])
+        df["create_ts"] = pd.to_datetime(df["create_ts"], unit="us")
+        yield df[FIRST_ORDER_FIELDS]
+
+
+def first_order_stream(orders: DataFrame, user_status: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Flags each user's first order in a stream of orders (``id``, ``user_id``,
+    ``create_ts``). Users in the status table are known and never flagged. Per
+    user, orders wait until the watermark passes the earliest of them, which then
+    gets the flag; later orders of a flagged user are not first. Orders without a
+    user are never first. The flagged rows are the status table's new users."""
+    from martflow.functions.joins import small_side
+
+    known = user_status.select(F.col("user_id").alias("_k")).distinct().withColumn("_known", F.lit(True))
+    o = (orders.withWatermark("create_ts", delay)
+         .join(small_side(known), F.col("user_id") == F.col("_k"), "left")
+         .select("id", "user_id", "create_ts", F.coalesce("_known", F.lit(False)).alias("_known")))
+    no_user = o.where(F.col("user_id").isNull()).select("id", "user_id", "create_ts",
+                                                        F.lit(False).alias("is_first_order"))
+    flagged = o.where(F.col("user_id").isNotNull()).groupBy("user_id").applyInPandasWithState(
+        _first_order_fn, FIRST_ORDER_SCHEMA, "st string", "append", GroupStateTimeout.EventTimeTimeout)
+    return flagged.unionByName(no_user)

@@ -272,3 +272,38 @@ def test_buffered_order_join_stream_equals_batch(spark, data_root):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in orders.buffered_order_join(spark, src).select("order_id", "detail_id").collect())
     assert got == want
+
+
+def test_first_order_stream_equals_batch(spark, data_root):
+    from martflow.plans import orders
+    from martflow.plans.inputs import Layers
+    from martflow.streaming.commerce import first_order_stream
+
+    src = os.path.join(data_root, "sf0.01")
+    facts = Layers(spark, src).orders.select("id", "user_id", "create_ts")
+    work = tempfile.mkdtemp(prefix="firstorders-", dir="/tmp")
+    staged, inbox, out, ck = (os.path.join(work, x) for x in ("staged", "inbox", "out", "ck"))
+    facts.write.parquet(staged)
+    staged_df = spark.read.parquet(staged)
+    cut = staged_df.selectExpr("percentile_approx(create_ts, 0.5)").first()[0]
+    status = tables.read_table(spark, src, "user_status")
+    schema = staged_df.schema
+
+    def run():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        (first_order_stream(s, status, delay="30 days").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True)
+         .start().awaitTermination())
+
+    staged_df.where(F.col("create_ts") < cut).coalesce(1).write.mode("append").parquet(inbox)
+    run()
+    staged_df.where((F.col("create_ts") >= cut) | F.col("create_ts").isNull()).coalesce(1) \
+        .write.mode("append").parquet(inbox)
+    # Made up for the test: one much later order that moves the watermark past all data.
+    spark.createDataFrame([(-1, -1, dt.datetime(2026, 4, 30))], schema).coalesce(1) \
+        .write.mode("append").parquet(inbox)
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("id <> -1")
+                 .select("id", "is_first_order").collect())
+    want = sorted(tuple(r) for r in orders.first_orders(spark, src).select("id", "is_first_order").collect())
+    assert got == want
