@@ -110,3 +110,82 @@ def first_order_stream(orders: DataFrame, user_status: DataFrame, delay: str = "
     flagged = o.where(F.col("user_id").isNotNull()).groupBy("user_id").applyInPandasWithState(
         _first_order_fn, FIRST_ORDER_SCHEMA, "st string", "append", GroupStateTimeout.EventTimeTimeout)
     return flagged.unionByName(no_user)
+
+
+ALLOCATED_FIELDS = ["detail_id", "order_id", "sku_id", "line_amount", "original_total_amount",
+                    "total_amount", "final_detail_amount"]
+ALLOCATED_SCHEMA = ("detail_id bigint, order_id bigint, sku_id bigint, line_amount decimal(18,2), "
+                    "original_total_amount decimal(18,2), total_amount decimal(18,2), "
+                    "final_detail_amount decimal(18,2)")
+
+
+def _cents(v) -> int | None:
+    from decimal import Decimal
+
+    return None if v is None else int((Decimal(str(v)) * 100).to_integral_value())
+
+
+def _allocate(lines: list[dict]) -> list[dict]:
+    """Shares of one order's lines in integer cents, half-up; the line at which the
+    running line sum first equals the original total takes the remainder."""
+    from decimal import Decimal
+
+    lines = sorted(lines, key=lambda r: r["detail_id"])
+    total, orig = _cents(lines[0]["total_amount"]), _cents(lines[0]["original_total_amount"])
+    running, earlier, hit_done, out = 0, 0, False, []
+    for i, r in enumerate(lines):
+        lc = _cents(r["line_amount"])
+        running += lc if lc is not None else 0
+        if orig is None or orig == 0:
+            share = total if i == 0 else 0
+        elif not hit_done and running == orig:
+            share, hit_done = total - earlier, True
+        else:
+            num = lc * total
+            share = (1 if num >= 0 else -1) * ((2 * abs(num) + orig) // (2 * orig))
+        earlier += share
+        out.append({**r, "final_detail_amount": Decimal(share) / 100})
+    return out
+
+
+def _allocation_fn(ttl_ms: int):
+    def fn(key, batches, state):
+        import json
+        from decimal import Decimal
+
+        import pandas as pd
+
+        st = json.loads(state.get[0]) if state.exists else {"lines": [], "arrival": None}
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                st["arrival"] = int(pd.Timestamp(r["order_arrival"]).value // 1_000_000)
+                st["lines"].append({k: (str(v) if isinstance(v, Decimal) else v)
+                                    for k, v in r.items() if k != "order_arrival"})
+        # No line can match the order once the watermark passes its arrival plus ttl.
+        if state.getCurrentWatermarkMs() > st["arrival"] + ttl_ms:
+            state.remove()
+            rows = [{**r, "line_amount": Decimal(r["line_amount"]) if r["line_amount"] is not None else None}
+                    for r in st["lines"]]
+            out = _allocate(rows)
+            df = pd.DataFrame(out)
+            for c in ("line_amount", "original_total_amount", "total_amount"):
+                df[c] = df[c].map(lambda v: None if v is None else Decimal(str(v)))
+            yield df[ALLOCATED_FIELDS]
+        else:
+            state.update((json.dumps(st),))
+            state.setTimeoutTimestamp(st["arrival"] + ttl_ms + 1)
+    return fn
+
+
+def allocate_payment_stream(pairs: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """Allocation of a stream of matched order and line pairs (from
+    ``buffered_order_join_stream``), with per-order state. An order is allocated
+    once the watermark passes its arrival plus ``ttl``, when no more of its lines
+    can match."""
+    rows = pairs.select(
+        "detail_id", "order_id", "sku_id",
+        (F.col("order_price") * F.col("sku_num")).cast("decimal(18,2)").alias("line_amount"),
+        "original_total_amount", "total_amount", "order_arrival")
+    return rows.groupBy("order_id").applyInPandasWithState(
+        _allocation_fn(ttl_seconds * 1000), ALLOCATED_SCHEMA, "st string", "append",
+        GroupStateTimeout.EventTimeTimeout)

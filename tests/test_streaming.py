@@ -240,13 +240,13 @@ def test_product_rollup_by_day_refresh_equals_batch(spark, data_root):
 
 def test_buffered_order_join_stream_equals_batch(spark, data_root):
     from martflow.plans import orders
-    from martflow.streaming.commerce import buffered_order_join_stream
+    from martflow.streaming.commerce import allocate_payment_stream, buffered_order_join_stream
 
     src = os.path.join(data_root, "sf0.01")
     t = pq.read_table(tables.table_path(src, "db_messages")).sort_by([("kafka_ts", "ascending")])
     n = t.num_rows
     work = tempfile.mkdtemp(prefix="orderjoin-", dir="/tmp")
-    inbox, out, ck = (os.path.join(work, x) for x in ("inbox", "out", "ck"))
+    inbox, out, ck, aout, ack = (os.path.join(work, x) for x in ("inbox", "out", "ck", "aout", "ack"))
     os.makedirs(inbox)
     # Spark writes the slices so that their timestamps keep microsecond precision.
     full = spark.read.parquet(tables.table_path(src, "db_messages"))
@@ -261,17 +261,34 @@ def test_buffered_order_join_stream_equals_batch(spark, data_root):
 
     def run():
         s = spark.readStream.schema(sources.DB_MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
-        (buffered_order_join_stream(s, delay="30 days").select("order_id", "detail_id")
+        pairs = buffered_order_join_stream(s, delay="30 days")
+        (pairs.select("order_id", "detail_id")
          .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
          .trigger(availableNow=True).start().awaitTermination())
+        (allocate_payment_stream(pairs).writeStream.format("parquet").option("path", aout)
+         .option("checkpointLocation", ack).trigger(availableNow=True).start().awaitTermination())
 
     land(start, cut)
     run()
     land(cut, end)
+    # Made up for the test: a much later order and line that move the watermark of
+    # both join sides past all data.
+    later = dt.datetime(2026, 4, 30)
+    spark.createDataFrame(
+        [("ods_base_db_m", 9, 0, later, '{"table":"order_info","type":"insert","data":{"id":-1,'
+          '"total_amount":1,"original_total_amount":1}}'),
+         ("ods_base_db_m", 9, 1, later, '{"table":"order_detail","type":"insert","data":{"id":-1,'
+          '"order_id":-1,"order_price":1,"sku_num":1}}')],
+        sources.DB_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("order_id <> -1").collect())
     want = sorted(tuple(r) for r in orders.buffered_order_join(spark, src).select("order_id", "detail_id").collect())
     assert got == want
+    got = sorted(tuple(r) for r in spark.read.parquet(aout).where("order_id <> -1")
+                 .select("detail_id", "final_detail_amount").collect())
+    want = sorted(tuple(r) for r in orders.allocate_payment(spark, src)
+                  .select("detail_id", "final_detail_amount").collect())
+    assert got == want
 
 
 def test_first_order_stream_equals_batch(spark, data_root):
