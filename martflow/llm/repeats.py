@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martflow.llm.common import settle
+
 LENGTH = 200
 #: Bytes of the short strings whose hashes mark a window.
 SHORT = 32
@@ -164,21 +166,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies of a string go. Missing texts are empty, and repeated rows are copies like any others.
     Equal strings are told by 64-bit hashes.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    stretches = docs.mapInPandas(_stretches, "content long, mark long, doc long, twice boolean")
-    contents = stretches.groupBy("content").agg(
-        F.max("mark").alias("mark"), F.count("*").alias("n"), F.max("twice").alias("twice"),
-        F.min("doc").alias("one"))
-    # Marks under which a stretch occurs once, but single windows may still repeat.
-    open_marks = contents.groupBy("mark").agg(
-        F.count("*").alias("contents"), F.min("n").alias("least"), F.max("twice").alias("again")).where(
-        "least = 1 and (contents > 1 or again)").select("mark", F.lit(True).alias("open"))
-    known = contents.join(open_marks, "mark", "left").where("n > 1 or open").select(
-        "content", (F.col("n") > 1).alias("whole"), F.when(F.col("open"), F.col("one")).alias("one"))
-    # Of a stretch that occurs often, one copy stands for all in the comparison of windows.
-    marked = stretches.select("doc", "content").join(known, "content").groupBy("doc").agg(
-        F.collect_set(F.when(F.col("whole"), F.col("content"))).alias("whole"),
-        F.collect_set(F.when(F.col("one") == F.col("doc"), F.col("content"))).alias("edges"))
+    # Never null, so that Spark adds no filter and one exchange of the texts serves both joins.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), "text")
+    marked = settle(_marked(docs.mapInPandas(
+        _stretches, "content long, mark long, doc long, twice boolean")))
     texts = docs.join(marked, "doc", "left")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partly = texts.where(F.size("edges") > 0).select("doc", "text", "edges").mapInPandas(
@@ -190,6 +181,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _marked(stretches: DataFrame) -> DataFrame:
+    """Per document: its stretches that repeat as a whole, and those to compare by window."""
+    contents = stretches.groupBy("content").agg(
+        F.max("mark").alias("mark"), F.count("*").alias("n"), F.max("twice").alias("twice"),
+        F.min("doc").alias("one"))
+    # Marks under which a stretch occurs once, but single windows may still repeat. All columns
+    # are read here and below, so that Spark counts the stretches once for both.
+    open_marks = contents.groupBy("mark").agg(
+        F.count("content").alias("contents"), F.min("n").alias("least"),
+        F.max("twice").alias("again"), F.max("one").alias("last"), F.max("content").alias("top")).where(
+        "least = 1 and (contents > 1 or again)").select(
+        "mark", F.expr("last is not null and top is not null").alias("open"))
+    known = contents.join(open_marks, "mark", "left").where(
+        "n > 1 or open or (open and twice)").select(
+        "content", (F.col("n") > 1).alias("whole"), F.when(F.col("open"), F.col("one")).alias("one"))
+    # Of a stretch that occurs often, one copy stands for all in the comparison of windows.
+    return stretches.select("doc", "content").join(known, "content").groupBy("doc").agg(
+        F.collect_set(F.when(F.col("whole"), F.col("content"))).alias("whole"),
+        F.collect_set(F.when(F.col("one") == F.col("doc"), F.col("content"))).alias("edges"))
+
+
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats, and a digest of what is left."""
     found = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
