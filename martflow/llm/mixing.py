@@ -14,6 +14,8 @@ from martflow.llm.common import SPACE, settle
 
 #: Key ranges per source. Only the range in which a target ends is sorted by row.
 RANGES = 1 << 14
+#: Slices of a source's rows that are joined with its plan apart from each other.
+SLICES = 64
 
 
 def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
@@ -66,7 +68,11 @@ def takes(docs: DataFrame, size: Column, quality: Column, seed: int = 17) -> Dat
         "source").agg(F.min(F.struct("range", "before")).alias("end"))
     plan = targets.alias("t").join(ends.alias("e"), F.expr("t.source <=> e.source"), "left").select(
         F.col("t.source").alias("of"), "source_size", "target", "passes", "rest", "end")
-    rows = keyed.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    # A source may hold a third of all rows, so its plan is copied for slices of them.
+    plan = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    rows = keyed.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int")).join(
+        plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part"))).drop(
+        "of", "slice", "part")
     inside = rows.where(F.col("range") == F.col("end.range"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
