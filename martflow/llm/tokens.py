@@ -9,9 +9,11 @@ bit; keys alone on theirs are placed, the others go on to the next, smaller leve
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -26,9 +28,11 @@ from martflow.session import fresh_dir
 #: Ids after which a block ends; a document is never split.
 BLOCK_IDS = 1 << 20
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 #: How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A space next to other white space.
+WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s\s))")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -52,34 +56,43 @@ class Encoder(dict):
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.pieces: dict[str, bytes] = {}
+        self.letter = "H" if self.width == "<u2" else "I"
 
     def _raw(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.width).tobytes()
+        return struct.pack(f"<{len(ids)}{self.letter}", *ids)
 
     def _piece(self, piece: str) -> bytes:
-        if (raw := self.pieces.get(piece)) is None:
-            shown = piece.encode().decode("latin-1").translate(self.letters)
-            raw = self.pieces[piece] = self._raw([t.id for t in self.model.tokenize(shown)])
-        return raw
+        shown = piece.encode().decode("latin-1").translate(self.letters)
+        return self._raw([t.id for t in self.model.tokenize(shown)])
 
     def __missing__(self, word: str) -> bytes:
-        raw = self[word] = b"".join(map(self._piece, PIECES.findall(" " + word)))
+        if word.isalpha():
+            raw = self._piece(" " + word)
+        elif word[-1] in ".," and word[:-1].isalpha():
+            raw = self[word[:-1]] + self._piece(word[-1])
+        else:
+            raw = b"".join(map(self._piece, PIECES.findall(" " + word)))
+        self[word] = raw
         return raw
 
     def encode(self, text: str) -> bytes:
         """All ids of a text as raw integers."""
         words = text.split(" ")
-        if ("" in words or any(s in text for s in self.special)
-                or any(w[0].isspace() or w[-1].isspace() for w in words)):
+        if (text[0].isspace() or text[-1].isspace() or WIDE_SPACE.search(text)
+                or any(s in text for s in self.special)):
             return self._raw(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) + len(self.pieces) > REMEMBERED:
+        if len(self) > REMEMBERED:
             self.clear()
-            self.pieces.clear()
         first = b"".join(map(self._piece, PIECES.findall(words[0])))
         return first + b"".join(map(self.__getitem__, words[1:]))
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that words stay known."""
+    return Encoder(path)
+
+
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
     """A well-spread 64-bit hash of each key."""
     x = keys.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
@@ -137,19 +150,19 @@ def _block(number: int, width: str, keys: list[int], raw: list[bytes]) -> dict:
 
 
 def _encode(path: str, end_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    encoder, number = Encoder(path), 0
-    end = np.array([end_id], encoder.width).tobytes()
+    words, number = encoder(path), 0
+    end = np.array([end_id], words.width).tobytes()
     keys, raw, held = [], [], 0
     for batch in batches:
         for key, text in zip(batch["doc_id"].tolist(), batch["text"]):
             keys.append(key)
-            raw.append(encoder.encode(text) + end if text else end)
+            raw.append(words.encode(text) + end if text else end)
             held += len(raw[-1])
             if held >= BLOCK_IDS * len(end):
-                yield pd.DataFrame([_block(number, encoder.width, keys, raw)])
+                yield pd.DataFrame([_block(number, words.width, keys, raw)])
                 keys, raw, held, number = [], [], 0, number + 1
     if keys:
-        yield pd.DataFrame([_block(number, encoder.width, keys, raw)])
+        yield pd.DataFrame([_block(number, words.width, keys, raw)])
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
