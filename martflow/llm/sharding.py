@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
@@ -34,7 +35,7 @@ def pack_evenly(sizes: Sequence[int], n_bins: int) -> list[int]:
     """The bin of each item, in ``n_bins`` bins of as equal a size as whole items allow.
 
     An item larger than an even share gets a bin for itself. The others are packed with the
-    smallest capacity that needs no more bins than are left.
+    smallest capacity, to a 4096th, that needs no more bins than are left.
     """
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
     bins, alone, rest = [0] * len(sizes), 0, sum(sizes)
@@ -45,15 +46,19 @@ def pack_evenly(sizes: Sequence[int], n_bins: int) -> list[int]:
     items, left = order[alone:], n_bins - alone
     if not items:
         return bins
-    low = max(-(-rest // left), sizes[items[0]])
-    high = 2 * low
-    while low < high:
+    held = [sizes[i] for i in items]
+    high = max(-(-rest // left), held[0])
+    low, near = high - 1, high // 4096
+    step = near + 1
+    while max(packed := pack(held, high)) >= left:
+        low, high, step = high, high + step, 2 * step
+    while high - low > near + 1:
         middle = (low + high) // 2
-        if max(pack([sizes[i] for i in items], middle)) < left:
-            high = middle
+        if max(tried := pack(held, middle)) < left:
+            high, packed = middle, tried
         else:
-            low = middle + 1
-    for i, b in zip(items, pack([sizes[i] for i in items], high)):
+            low = middle
+    for i, b in zip(items, packed):
         bins[i] = alone + b
     return bins
 
@@ -71,16 +76,15 @@ def shard(docs: DataFrame, n_shards: int, size: Column, group: Column, key: Colu
     units = docs.groupBy(unit.alias("unit")).agg(
         F.sum(size).alias("size"), F.count("*").alias("rows")).orderBy("unit").collect()
     bins = pack_evenly([u["size"] for u in units], n_shards)
-    shard_of = [0] * UNITS
-    for u, b in zip(units, bins):
-        shard_of[u["unit"]] = b
     slices = 64 + sum(u["rows"] for u in units) // 200_000
     # Names of its own, which no column of the table can have.
     own = lambda name: f"__{name}_of_packing"
-    placed = docs.drop("shard", "slot").withColumns({
-        "shard": F.element_at(F.lit(shard_of), unit + 1),
-        own("key"): key,
-        own("slice"): F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")})
+    shard_of = spark.createDataFrame(  # UNITS rows at most, so it can always be broadcast
+        pd.DataFrame({own("unit"): [u["unit"] for u in units], "shard": bins}, dtype="int32"),
+        f"`{own('unit')}` int, shard int")
+    placed = docs.withColumns({own("unit"): unit, own("key"): key}).drop("shard", "slot").join(
+        F.broadcast(shard_of), own("unit")).drop(own("unit")).withColumn(
+        own("slice"), F.pmod(F.xxhash64(own("key")), F.lit(slices)).cast("int"))
     by_slice = ["shard", own("slice")]
     before = placed.groupBy(by_slice).count().select(
         *by_slice, (F.sum("count").over(Window.partitionBy("shard").orderBy(own("slice")))
@@ -90,7 +94,7 @@ def shard(docs: DataFrame, n_shards: int, size: Column, group: Column, key: Colu
                 Window.partitionBy(by_slice).orderBy(own("key"))))
             .join(before, by_slice)
             .withColumn("slot", F.col(own("before")) + F.col(own("row")) - 1)
-            .select(*placed.columns[:-2], "slot"))
+            .select(*(c for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))
 
 
 def shard_documents(spark: SparkSession, sf_dir: str, n_shards: int = 24) -> DataFrame:
