@@ -1,8 +1,8 @@
 """User-defined pandas aggregates (grouped-aggregate pandas UDFs).
 
-Each returns a partial moment of a group's values. Summing the partial moments of a
-group's slices gives the moment of the whole group, so these aggregates run on
-salted slices and never need a whole group in one task.
+Each returns a partial moment of a group's values. The moments of a group's slices
+combine to those of the whole group, so these aggregates run on salted slices and
+never need a whole group in one task.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ def count_of(v: pd.Series) -> float:
 
 
 @pandas_udf(DoubleType())
-def sum_of(v: pd.Series) -> float:
-    return float(v.sum())
+def mean_of(v: pd.Series) -> float:
+    return float(v.mean())
 
 
 @pandas_udf(DoubleType())
-def sum_of_squares(v: pd.Series) -> float:
-    return float((v * v).sum())
+def squared_deviations_of(v: pd.Series) -> float:
+    return float(((v - v.mean()) ** 2).sum())

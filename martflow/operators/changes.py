@@ -312,13 +312,15 @@ def running_changelog(df: DataFrame, keys: list[str], order: list[str], value: s
                       bucket: Column, block_rows: int = 100_000) -> DataFrame:
     """A running sum per key emitted as a changelog: the first row is an insert
     (``+I``), and each later row retracts the previous total (``-U``) and emits the
-    new one (``+U``). ``seq`` numbers a key's changelog rows from 1.
+    new one (``+U``). ``seq`` numbers a key's changelog rows from 1. A missing value adds
+    nothing to the total.
 
     Positions and running sums come from the bucketed helpers, so a key with many
     rows (one corporate buyer) is not gathered into one task.
     """
     from martflow.operators.ordered import running_totals, with_sequence
 
+    df = df.withColumn(value, F.coalesce(value, F.lit(0).cast(df.schema[value].dataType)))
     n = with_sequence(df, keys, order, bucket, name="_k")
     blk = F.floor((F.col("_k") - 1) / F.lit(block_rows)).cast("bigint")
     r = running_totals(n, keys, "_k", blk, sums=[value])

@@ -82,7 +82,8 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, bucket: Colum
     out = _null_safe_join(local, prefix, keys + ["_b"])
     result = []
     for c in sums:
-        result.append((F.col(f"_ls_{c}") + F.coalesce(F.col(f"_ps_{c}"), F.lit(0))).alias(f"run_sum_{c}"))
+        here, earlier = F.col(f"_ls_{c}"), F.col(f"_ps_{c}")
+        result.append(F.coalesce(here + earlier, here, earlier).alias(f"run_sum_{c}"))
     for c in maxes:
         result.append(F.greatest(F.col(f"_lx_{c}"), F.col(f"_px_{c}")).alias(f"run_max_{c}"))
     for c in mins:

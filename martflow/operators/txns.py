@@ -159,19 +159,21 @@ def distinct_value_spread(txns: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Population standard deviation of each account's distinct amounts, computed by
     a user-defined pandas aggregate applied to distinct values.
 
-    The aggregate returns partial moments (count, sum, sum of squares) per salted
-    slice of an account's distinct values; Spark sums the slices, so no account's
-    values are ever gathered in one task.
+    The aggregate returns the count, mean and squared deviations of a salted slice of an
+    account's distinct values. Spark merges the slices, of which an account has at most
+    ``salt_buckets``, so no account's values are ever gathered in one task.
     """
-    from martflow.functions.aggregates import count_of, sum_of, sum_of_squares
+    from martflow.functions.aggregates import count_of, mean_of, squared_deviations_of
 
     distinct = unique_txns(txns).select("account_id", "amount").dropDuplicates()
     salted = distinct.withColumn("_salt", F.pmod(F.xxhash64("amount"), F.lit(salt_buckets)))
     part = salted.groupBy("account_id", "_salt").agg(
-        count_of("amount").alias("_n"), sum_of("amount").alias("_s"),
-        sum_of_squares("amount").alias("_q"))
-    tot = part.groupBy("account_id").agg(F.sum("_n").alias("n"), F.sum("_s").alias("s"),
-                                         F.sum("_q").alias("q"))
-    var = F.greatest(F.col("q") / F.col("n") - F.pow(F.col("s") / F.col("n"), 2), F.lit(0.0))
-    return tot.select("account_id", F.col("n").cast("bigint").alias("distinct_amounts"),
-                      F.sqrt(var).alias("amount_spread"))
+        count_of("amount").alias("n"), mean_of("amount").alias("m"),
+        squared_deviations_of("amount").alias("q"))
+    merged = F.expr("""aggregate(parts, struct(0D as n, 0D as m, 0D as q), (a, p) -> struct(
+        a.n + p.n as n, a.m + (p.m - a.m) * p.n / (a.n + p.n) as m,
+        a.q + p.q + pow(p.m - a.m, 2) * a.n * p.n / (a.n + p.n) as q))""")
+    tot = part.where("n > 0").groupBy("account_id").agg(
+        F.collect_list(F.struct("n", "m", "q")).alias("parts")).select("account_id", merged.alias("t"))
+    return tot.select("account_id", F.col("t.n").cast("bigint").alias("distinct_amounts"),
+                      F.sqrt(F.col("t.q") / F.col("t.n")).alias("amount_spread"))

@@ -22,11 +22,11 @@ def write_hourly(df: DataFrame, path: str, time_col: str = "ts", fmt: str = "par
                  mode: str = "append") -> None:
     """Lands rows under ``dt=yyyy-MM-dd/hr=HH``, one file set per hour partition.
 
-    Rows are shuffled by (dt, hr) first so that each hour is written by few tasks
-    instead of one small file per input partition and hour.
+    Rows are gathered by (dt, hr) first, which avoids one small file per input partition
+    and hour. Spark splits a large hour over several tasks by its measured size.
     """
     out = hourly_partition_columns(df, time_col)
-    (out.repartition("dt", "hr").write.mode(mode).format(fmt)
+    (out.hint("rebalance", "dt", "hr").write.mode(mode).format(fmt)
      .partitionBy("dt", "hr").save(path))
 
 
@@ -55,13 +55,14 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, partitions: list
     src_df = (spark.read.option("basePath", src).parquet(src).where(cond)
               .withColumn("dt", F.col("dt").cast("string"))
               .withColumn("hr", F.format_string("%02d", F.col("hr").cast("int"))))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (src_df.repartition(files_per_partition * len(partitions), "dt", "hr")
-         .write.mode("overwrite").partitionBy("dt", "hr").parquet(dst))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # Files are numbered over all partitions, and each number is a task of its own.
+    order = F.array_position(F.array(*(F.lit(f"{dt}/{int(hr):02d}") for dt, hr in partitions)),
+                             F.concat_ws("/", "dt", "hr")) - 1
+    part = F.pmod(F.xxhash64(*src_df.columns), F.lit(files_per_partition))
+    (src_df.repartitionById(files_per_partition * len(partitions),
+                            (order * files_per_partition + part).cast("int"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt", "hr").parquet(dst))
 
 
 def write_routed(df: DataFrame, path: str, route_col: str = "sink_table") -> None:
@@ -115,26 +116,15 @@ def fan_out(batch: DataFrame, branches: dict) -> None:
 def write_daily_documents(df: DataFrame, path: str, day_col: str = "dt") -> None:
     """JSON documents in one collection (folder) per day. Re-running a day replaces
     that day's collection, so documents keyed by device are not duplicated."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(day_col).write.mode("overwrite").partitionBy(day_col).json(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (df.hint("rebalance", day_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).json(path))
 
 
 def archive_lines(df: DataFrame, path: str, day_col: str = "dt", text_col: str = "line") -> None:
     """Raw lines as text files, one folder per day; a day is replaced as a whole on
     re-run, so the archive never holds a line twice."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.select(day_col, text_col).repartition(day_col).write.mode("overwrite")
-         .partitionBy(day_col).text(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (df.select(day_col, text_col).hint("rebalance", day_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).text(path))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, exclude: list[str] = (),
