@@ -58,7 +58,8 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, partitions: list
     # Files are numbered over all partitions, and each number is a task of its own.
     order = F.array_position(F.array(*(F.lit(f"{dt}/{int(hr):02d}") for dt, hr in partitions)),
                              F.concat_ws("/", "dt", "hr")) - 1
-    part = F.pmod(F.xxhash64(*src_df.columns), F.lit(files_per_partition))
+    hashed = [c for c, kind in src_df.dtypes if "map<" not in kind]  # maps have no hash
+    part = F.pmod(F.xxhash64(*hashed), F.lit(files_per_partition))
     (src_df.repartitionById(files_per_partition * len(partitions),
                             (order * files_per_partition + part).cast("int"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
