@@ -10,11 +10,12 @@ window over a whole device's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import layouts
 from martflow.functions.casting import to_id, to_int
+from martflow.functions.messages import with_message
 from martflow.functions.timefmt import epoch_micros, from_epoch_ms, time_bucket
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
@@ -28,35 +29,35 @@ PARSED_COLUMNS = (["kafka_partition", "kafka_offset", "kafka_ts"] + DEVICE_FIELD
 def first_copy_per_text(messages: DataFrame, text_col: str) -> DataFrame:
     """One row per distinct message text, keeping the lowest (partition, offset).
 
-    A hash aggregate with partial aggregation: repeated deliveries collapse on the
-    map side, so a text repeated many times never lands whole in one task.
+    Repeated deliveries collapse on the map side, so a text repeated many times never
+    lands whole in one task. Texts are compared by digest, which keeps sorting cheap
+    for long texts that begin alike.
     """
-    first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_ts")).alias("_first")
+    first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_ts", text_col)).alias("_first")
     return (messages.where(F.col(text_col).isNotNull())
-            .groupBy(text_col).agg(first)
-            .select("_first.*", text_col))
+            .groupBy(F.unhex(F.sha2(text_col, 256)).alias("_digest")).agg(first)
+            .select("_first.*"))
 
 
-def _event_struct(line: Column) -> Column:
-    return F.from_json(line, layouts.APP_LOG_EVENT)
+def _with_event(lines: DataFrame) -> DataFrame:
+    """Adds the parsed line ``_ev``, its device id ``_mid`` and whether it is ``_valid``: a
+    JSON object with a non-empty text as ``common.mid`` and an integer ``ts``."""
+    read = with_message(lines, F.col("line"), layouts.APP_LOG_EVENT, "_ev")
+    mid = F.col("_ev.common.mid")
+    text = F.when(F.schema_of_variant(mid) == "STRING", F.try_variant_get(mid, "$", "string"))
+    return (read.withColumn("_mid", text)
+            .withColumn("_valid", F.coalesce((F.length("_mid") > 0) & F.col("_ev.ts").isNotNull(),
+                                             F.lit(False))))
 
 
-def _is_valid_event(ev: Column) -> Column:
-    mid = ev["common"]["mid"]
-    return (mid.isNotNull() & (F.length(mid) > 0) & ev["ts"].isNotNull())
-
-
-def parse_events(lines: DataFrame) -> DataFrame:
-    """Typed events with the parse columns plus the internal ``displays``, ``entry``
-    and ``loading_time`` used by the log split."""
-    first = first_copy_per_text(lines, "line")
-    ev = first.select("kafka_partition", "kafka_offset", "kafka_ts",
-                      _event_struct(F.col("line")).alias("_ev"))
-    ev = ev.where(_is_valid_event(F.col("_ev")))
+def typed_events(lines: DataFrame, *keep: str) -> DataFrame:
+    """Valid events of log lines, repeats included: the parse columns, the ``displays``,
+    ``entry`` and ``loading_time`` used by the log split, and the input columns ``keep``."""
+    ev = _with_event(lines).where("_valid")
     displays = F.col("_ev.displays")
     return ev.select(
         "kafka_partition", "kafka_offset", "kafka_ts",
-        *[F.col(f"_ev.common.{c}").alias(c) for c in DEVICE_FIELDS],
+        *[(F.col("_mid") if c == "mid" else F.col(f"_ev.common.{c}")).alias(c) for c in DEVICE_FIELDS],
         from_epoch_ms(F.col("_ev.ts")).alias("ts"),
         F.when(F.col("_ev.start").isNotNull(), F.lit("start")).otherwise(F.lit("page")).alias("kind"),
         *[F.col(f"_ev.page.{c}").alias(c) for c in PAGE_FIELDS],
@@ -65,9 +66,15 @@ def parse_events(lines: DataFrame) -> DataFrame:
         displays.alias("displays"),
         F.col("_ev.start")["entry"].alias("entry"),
         F.col("_ev.start")["loading_time"].try_cast("bigint").alias("loading_time"),
+        *keep,
     )
 
 
+def parse_events(lines: DataFrame) -> DataFrame:
+    """Typed events, one per distinct line text (see ``typed_events``)."""
+    return typed_events(first_copy_per_text(lines, "line"))
+
+
 def parse_app_log(lines: DataFrame) -> DataFrame:
     """Valid app-log events, one per distinct line text (see ``parse_events``)."""
     return parse_events(lines).select(*PARSED_COLUMNS)
@@ -75,8 +82,7 @@ def parse_app_log(lines: DataFrame) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Every message whose line is not a valid event, with its partition and offset."""
-    ev = _event_struct(F.col("line"))
-    return (lines.where(F.col("line").isNull() | ~F.coalesce(_is_valid_event(ev), F.lit(False)))
+    return (_with_event(lines).where(~F.col("_valid"))
             .select("kafka_partition", "kafka_offset", "kafka_ts", "line"))
 
 
@@ -195,7 +201,7 @@ def first_seen_devices(events: DataFrame) -> DataFrame:
 
 
 def bounce_entries(events: DataFrame, within_seconds: int = 10,
-                   bucket_seconds: int = 600) -> DataFrame:
+                   bucket_seconds: int = 60) -> DataFrame:
     """Session entries after which the device sends no page event within ``within``.
 
     Page events of a device are ordered by (ts, partition, offset). An entry bounces
@@ -220,7 +226,6 @@ def bounce_entries(events: DataFrame, within_seconds: int = 10,
              .select("kafka_partition", "kafka_offset", "mid", "ts")
              .withColumn("_b", bucket - 1).withColumn("_native", F.lit(False)))
     both = native.unionByName(ahead, allowMissingColumns=True)
-    from pyspark.sql import Window
     w = Window.partitionBy("mid", "_b").orderBy("ts", "kafka_partition", "kafka_offset")
     nxt = F.lead(epoch_micros("ts")).over(w)
     bounced = nxt.isNull() | (nxt - epoch_micros("ts") >= within_us)

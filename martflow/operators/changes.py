@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martflow.functions.joins import small_side
 from martflow.functions import layouts
 from martflow.functions.casting import money, to_id
+from martflow.functions.messages import quoted_numbers, with_message
 from martflow.functions.timefmt import from_epoch_ms, from_epoch_s
 from martflow.operators.applog import first_copy_per_text
 
@@ -28,9 +29,14 @@ def _empty_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def _maxwell_valid(env: Column) -> Column:
-    return (F.coalesce(F.length(env["table"]) > 0, F.lit(False))
-            & F.coalesce(F.size(env["data"]) > 0, F.lit(False)))
+def with_envelope(messages: DataFrame, layout: str) -> DataFrame:
+    """Adds the parsed change message ``_m``; numbers of row images keep their spelling."""
+    return with_message(messages, quoted_numbers(F.col("value")), layout, "_m")
+
+
+def _maxwell_valid() -> Column:
+    return (F.coalesce(F.length("_m.table") > 0, F.lit(False))
+            & F.coalesce(F.size("_m.data") > 0, F.lit(False)))
 
 
 def _op(type_col: Column) -> Column:
@@ -38,32 +44,34 @@ def _op(type_col: Column) -> Column:
     return F.when(op == "bootstrap-insert", F.lit("insert")).otherwise(op)
 
 
-def normalize_changes(messages: DataFrame) -> DataFrame:
-    """Valid Maxwell change messages as the normalised change table.
+def maxwell_changes(messages: DataFrame) -> DataFrame:
+    """Valid Maxwell change messages, repeats included, as the normalised change table.
 
     A message is valid when it is a JSON object with a non-empty table and a data
-    object with at least one key. Identical message texts are kept once, at the
-    lowest (partition, offset). ``bootstrap-insert`` replays become inserts; the
-    bootstrap start and end markers carry no data and are invalid.
+    object with at least one key. ``bootstrap-insert`` replays become inserts; the
+    bootstrap start and end markers carry no data and are invalid. Numbers inside an
+    object that is itself a column's value read back as text.
     """
-    first = first_copy_per_text(messages, "value")
-    env = F.from_json(F.col("value"), layouts.MAXWELL_CHANGE)
-    m = first.select("kafka_partition", "kafka_offset", "kafka_ts", env.alias("_m"))
-    return (m.where(_maxwell_valid(F.col("_m")))
+    return (with_envelope(messages, layouts.MAXWELL_CHANGE).where(_maxwell_valid())
             .select("kafka_partition", "kafka_offset", "kafka_ts",
                     F.col("_m.database").alias("database"),
                     F.col("_m.table").alias("table"),
                     _op(F.col("_m.type")).alias("op"),
-                    from_epoch_s(F.col("_m.ts")).alias("ts"),
-                    F.col("_m.xid").alias("xid"),
+                    from_epoch_s(to_id("_m.ts")).alias("ts"),
+                    to_id("_m.xid").alias("xid"),
                     F.col("_m.data").alias("data"),
                     F.coalesce(F.col("_m.old"), _empty_map()).alias("old")))
 
 
+def normalize_changes(messages: DataFrame) -> DataFrame:
+    """The change table with identical message texts kept once, at the lowest
+    (partition, offset); see ``maxwell_changes``."""
+    return maxwell_changes(first_copy_per_text(messages, "value"))
+
+
 def quarantined_changes(messages: DataFrame) -> DataFrame:
     """Every message that is not a valid change, with its partition and offset."""
-    env = F.from_json(F.col("value"), layouts.MAXWELL_CHANGE)
-    return (messages.where(F.col("value").isNull() | ~_maxwell_valid(env))
+    return (with_envelope(messages, layouts.MAXWELL_CHANGE).where(~_maxwell_valid())
             .select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
 
 
@@ -79,17 +87,15 @@ def canal_changes(messages: DataFrame) -> DataFrame:
     matched to ``data`` by position. Canal's ``ts`` is epoch milliseconds.
     """
     first = first_copy_per_text(messages, "value")
-    env = F.from_json(F.col("value"), layouts.CANAL_CHANGE)
-    m = first.select("kafka_partition", "kafka_offset", "kafka_ts", env.alias("_m"))
-    m = m.where(F.coalesce(F.length("_m.table") > 0, F.lit(False)))
+    m = with_envelope(first, layouts.CANAL_CHANGE).where(F.coalesce(F.length("_m.table") > 0, F.lit(False)))
     rows = m.select("*", F.posexplode("_m.data").alias("_pos", "_data"))
     old = F.try_element_at(F.col("_m.old"), (F.col("_pos") + 1).cast("int"))
     return (rows.where(F.coalesce(F.size("_data") > 0, F.lit(False)))
             .select("kafka_partition", "kafka_offset", "kafka_ts",
                     F.col("_m.database").alias("database"), F.col("_m.table").alias("table"),
                     _op(F.col("_m.type")).alias("op"),
-                    from_epoch_ms(F.col("_m.ts")).alias("ts"),
-                    F.col("_m.id").alias("xid"),
+                    from_epoch_ms(to_id("_m.ts")).alias("ts"),
+                    to_id("_m.id").alias("xid"),
                     F.col("_data").alias("data"),
                     F.coalesce(old, _empty_map()).alias("old"),
                     F.col("_pos").cast("int").alias("position")))
@@ -105,8 +111,7 @@ def debezium_changes(messages: DataFrame) -> DataFrame:
     image is ``after``, or ``before`` for a delete. Operations are named read,
     create, update and delete; ``ts`` is ``ts_ms``. ``old`` holds the before image.
     """
-    env = F.from_json(F.col("value"), layouts.DEBEZIUM_CHANGE)
-    m = messages.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", env.alias("_m"))
+    m = with_envelope(messages, layouts.DEBEZIUM_CHANGE)
     op_name = F.col("_m.op")
     for code, name in DEBEZIUM_OPS.items():
         op_name = F.when(F.col("_m.op") == code, F.lit(name)).otherwise(op_name)
@@ -116,7 +121,7 @@ def debezium_changes(messages: DataFrame) -> DataFrame:
                     F.split_part(F.col("topic"), F.lit("."), F.lit(2)).alias("database"),
                     F.split_part(F.col("topic"), F.lit("."), F.lit(3)).alias("table"),
                     op_name.alias("op"),
-                    from_epoch_ms(F.col("_m.ts_ms")).alias("ts"),
+                    from_epoch_ms(to_id("_m.ts_ms")).alias("ts"),
                     F.lit(None).cast("bigint").alias("xid"),
                     image.alias("data"),
                     F.coalesce(F.col("_m.before"), _empty_map()).alias("old")))

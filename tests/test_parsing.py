@@ -32,6 +32,31 @@ def test_parse_app_log_validity_and_fields(spark):
     assert bad == [3, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_only_whole_objects_with_a_text_device_id_are_events(spark):
+    good = '{"common":{"mid":"m"},"ts":1}'
+    lines = _lines(spark, [good, good + " junk", good + "]", good + "," + good, good.replace('"', "'"),
+                           '{"common":{"mid":123},"ts":1}', '{"common":{"mid":"123"},"ts":1}'])
+    assert sorted(r.kafka_offset for r in applog.parse_events(lines).collect()) == [0, 6]
+    assert sorted(r.kafka_offset for r in applog.quarantined_lines(lines).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_each_message_is_parsed_once(spark):
+    def parses(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("from_json") + plan.count("JsonToStructs")
+    assert parses(applog.parse_app_log(_lines(spark, [GOOD]))) == 1
+    assert parses(changes.normalize_changes(_msgs(spark, ["{}"]))) == 1
+
+
+def test_numbers_keep_their_spelling(spark):
+    text = ('{"table":"t","type":"insert","ts":1772409600,"xid":3,"data":{"a":5.10,"b":10000000.5,'
+            '"c":123456789012345678901234567890.12,"d":"x:5, \\"y\\":6","e":[1,2],"f":-1e5, "g" : 7 }}')
+    row = changes.normalize_changes(_msgs(spark, [text, text + "}"])).collect()
+    assert len(row) == 1 and row[0].xid == 3 and row[0].ts == dt.datetime(2026, 3, 2)
+    assert row[0].data == {"a": "5.10", "b": "10000000.5", "c": "123456789012345678901234567890.12",
+                           "d": 'x:5, "y":6', "e": "[1,2]", "f": "-1e5", "g": "7"}
+
+
 def test_display_positions_skip_non_objects(spark):
     ev = applog.parse_events(_lines(spark, [GOOD]))
     got = [(r.position, r.item, r.item_type, r.display_order, r.pos_id)
