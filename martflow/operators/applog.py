@@ -95,13 +95,14 @@ def first_new_day(events: DataFrame) -> DataFrame:
             .groupBy("mid").agg(F.min(F.to_date("ts")).alias("_first_new_day")))
 
 
-def fix_new_flag(events: DataFrame) -> DataFrame:
+def fix_new_flag(events: DataFrame, first_days: DataFrame | None = None) -> DataFrame:
     """A device is new only on the date of its first flagged event; later ``'1'``
-    flags become ``'0'``. Devices never flagged keep their values."""
+    flags become ``'0'``. Devices never flagged keep their values. Pass ``first_days``
+    (see ``first_new_day``) when ``events`` are only a part of the history."""
     fixed = (F.when((F.col("is_new") == "1")
                     & (F.to_date("ts") != F.col("_first_new_day")), F.lit("0"))
              .otherwise(F.col("is_new")))
-    return (events.join(first_new_day(events), "mid", "left")
+    return (events.join(first_new_day(events) if first_days is None else first_days, "mid", "left")
             .withColumn("is_new", fixed).drop("_first_new_day"))
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.joins import small_side
 from martflow.functions import layouts
 from martflow.functions.casting import money, to_id
 from martflow.functions.messages import quoted_numbers, with_message
@@ -285,14 +284,11 @@ def prune_payload(data: Column, sink_columns: Column) -> Column:
 
 def route_by_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Route each change by the rules matching its table and operation; one output
-    row per matching rule, unmatched changes dropped, every sink type kept.
-
-    The rule table has a fixed, small size; it is broadcast after a size check.
-    """
+    row per matching rule, unmatched changes dropped, every sink type kept."""
     r = check_rules(rules).select(
         F.col("source_table").alias("_src"), F.col("operate_type").alias("_opt"),
         "sink_type", "sink_table", "sink_columns", "sink_pk")
-    joined = changes.join(small_side(r), (changes["table"] == r["_src"]) & (changes["op"] == r["_opt"]))
+    joined = changes.join(r, (changes["table"] == r["_src"]) & (changes["op"] == r["_opt"]))
     return joined.select("kafka_partition", "kafka_offset", "table", "op", "ts", "sink_type",
                          "sink_table", "sink_pk",
                          prune_payload(F.col("data"), F.col("sink_columns")).alias("data"))

@@ -2,11 +2,9 @@
 order-wide and payment-wide joins, first-order flags, arrival-time joins and payment
 allocation.
 
-Joins to dimensions that grow with the data (users, SKUs, SPUs) are plain joins.
-Adaptive execution broadcasts them when their runtime size is small and splits
-skewed partitions otherwise (SKU 1 or one corporate buyer can hold a large share of
-lines). Only fixed-size tables (provinces, brands, categories) are broadcast
-explicitly, and only after ``small_side`` has checked their row count.
+Joins to dimensions are plain joins. Adaptive execution broadcasts a dimension when its
+measured size is small and splits skewed partitions otherwise (SKU 1 or one corporate
+buyer can hold a large share of lines).
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.joins import small_side
 from martflow.functions.casting import money, to_id
 from martflow.functions.timefmt import parse_time
 from martflow.operators.changes import first_insert_per_id
@@ -103,8 +100,8 @@ def enrich_lines(lines: DataFrame, flat_sku: DataFrame) -> DataFrame:
 def enrich_orders(orders: DataFrame, provinces: DataFrame, users: DataFrame,
                   as_of: str) -> DataFrame:
     """Orders with province codes, age band and gender, by inner lookups."""
-    prov = small_side(provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
-                                        "area_code", "iso_code", "iso_3166_2"))
+    prov = provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
+                                        "area_code", "iso_code", "iso_3166_2")
     prof = user_profile(users, as_of)
     return (orders.join(prov, F.col("province_id") == F.col("_pid"), "inner")
             .join(prof.withColumnRenamed("user_id", "_uid"), F.col("user_id") == F.col("_uid"), "inner")
@@ -134,8 +131,8 @@ def order_wide(orders: DataFrame, lines: DataFrame, users: DataFrame, provinces:
     for downstream rollups."""
     j = join_order_lines(orders, lines, within_seconds)
     prof = user_profile(users, as_of).select(F.col("user_id").alias("_uid"), "user_age", "user_gender")
-    prov = small_side(provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
-                                        F.col("area_code").alias("province_area_code")))
+    prov = provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
+                                        F.col("area_code").alias("province_area_code"))
     sku = flat_sku.select(F.col("id").alias("_sku"), F.col("sku_name").alias("_sku_name"),
                           "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
     w = (j.join(prof, F.col("user_id") == F.col("_uid"), "left")

@@ -8,7 +8,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.joins import small_side
 from martflow.functions.casting import money, to_id
 from martflow.operators.changes import apply_changes, table_changes
 
@@ -42,13 +41,12 @@ def flatten_sku(sku: DataFrame, spu: DataFrame, trademark: DataFrame,
     """SKU rows with product family, brand and category names; unknown or null
     references keep the SKU with a null name.
 
-    Brands and categories have a fixed size and are broadcast after a size check. The SPU table grows
-    with the catalogue, so its join strategy is left to adaptive execution.
+    Join strategies are left to adaptive execution, which knows the measured sizes.
     """
     spu_names = spu.select(F.col("id").alias("_spu_id"), "spu_name")
-    tm = small_side(trademark.select(F.col("id").alias("_tm_id"), "tm_name"))
-    c3 = small_side(category3.select(F.col("id").alias("_c3_id"),
-                                      F.col("name").alias("category3_name")))
+    tm = trademark.select(F.col("id").alias("_tm_id"), "tm_name")
+    c3 = category3.select(F.col("id").alias("_c3_id"),
+                                      F.col("name").alias("category3_name"))
     out = (sku.select("id", "spu_id", "price", "sku_name", "tm_id", "category3_id")
            .join(spu_names, F.col("spu_id") == F.col("_spu_id"), "left")
            .join(tm, F.col("tm_id") == F.col("_tm_id"), "left")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.joins import small_side
 from martflow.functions.timefmt import window_text
 from martflow.operators.applog import is_entry
 
@@ -117,12 +116,12 @@ def product_stats(impressions: DataFrame, clicks: DataFrame, favors: DataFrame,
 
 def province_stats(wide: DataFrame, provinces: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
     """Ten-second province rollup of ordered amount and distinct orders, by the
-    order's time, with province names and codes (broadcast after a size check)."""
+    order's time, with province names and codes."""
     agg = (wide.groupBy(F.window("create_ts", size).alias("window"), "province_id")
            .agg(F.sum("split_total_amount").cast("decimal(18,2)").alias("order_amount"),
                 F.count_distinct("order_id").alias("order_count")))
-    prov = small_side(provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
-                                        "area_code", "iso_code", "iso_3166_2"))
+    prov = provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
+                                        "area_code", "iso_code", "iso_3166_2")
     return (agg.join(prov, F.col("province_id") == F.col("_pid"), "left")
             .select(*window_text(), "province_id", "province_name", "area_code", "iso_code",
                     "iso_3166_2", "order_amount", "order_count"))

@@ -40,7 +40,7 @@ def route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_with_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the refreshing router: the rules are read when the job runs.
-    The streaming form (``martflow.streaming.changes``) re-reads them per batch."""
+    The continuous job (``martflow.streaming.jobs.route_changes``) reads them again for each batch."""
     return route_changes(spark, base_dir)
 
 
@@ -317,7 +317,7 @@ def sku_price_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_current_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment with the user row current when the job runs (left lookup; a miss
-    keeps the payment). The streaming form re-reads the dimension every batch."""
+    keeps the payment)."""
     L = Layers(spark, base_dir, shared=True)
     pays = commerce.payments(L.changes)
     users = L.current_users.select(

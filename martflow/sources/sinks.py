@@ -66,52 +66,12 @@ def compact_partitions(spark: SparkSession, src: str, dst: str, partitions: list
      .partitionBy("dt", "hr").parquet(dst))
 
 
-def write_routed(df: DataFrame, path: str, route_col: str = "sink_table") -> None:
-    """Writes each row's payload as JSON under one folder per route value."""
-    payload = F.to_json(F.struct(*[c for c in df.columns if c != route_col]))
-    (df.select(route_col, payload.alias("value"))
-     .write.mode("append").partitionBy(route_col).text(path))
-
-
 def write_batch_once(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet") -> None:
     """Writes one micro-batch as partition ``batch_id=<id>`` with overwrite, so a
     replayed batch (same id after a restart) replaces its earlier output instead of
     adding to it."""
-    spark = batch.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .format(fmt).partitionBy("batch_id").save(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def upsert_by_key(spark: SparkSession, current_path: str | None, updates: DataFrame,
-                  keys: list[str], new_path: str, buckets: int = 64) -> DataFrame:
-    """Publishes ``current`` with ``updates`` replacing rows of the same key, as a new
-    table version at ``new_path``: old rows whose key is updated are removed with a
-    ``left_anti`` join and the updates are added. The result is bucketed by key hash
-    so the next upsert's join is local. Returns the new table."""
-    if current_path:
-        cur = spark.read.parquet(current_path)
-        keep = cur.join(updates.select(*keys), keys, "left_anti")
-        out = keep.unionByName(updates.select(*cur.columns))
-    else:
-        out = updates
-    out.repartition(buckets, *keys).write.mode("errorifexists").parquet(new_path)
-    return spark.read.parquet(new_path)
-
-
-def fan_out(batch: DataFrame, branches: dict) -> None:
-    """Feeds several writers from one input: the input is persisted once and each
-    branch (a function of the DataFrame) writes from it."""
-    batch.persist()
-    try:
-        for write in branches.values():
-            write(batch)
-    finally:
-        batch.unpersist()
+    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").format(fmt)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").save(path))
 
 
 def write_daily_documents(df: DataFrame, path: str, day_col: str = "dt") -> None:

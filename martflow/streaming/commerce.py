@@ -1,10 +1,4 @@
-"""Streaming forms of the order joins.
-
-Order and line inserts are read from the change stream, deduplicated per id within
-the watermark, and joined stream-to-stream with a time-range condition. The
-watermark tells Spark when an order or line can no longer match, so join state is
-dropped after the range has passed.
-"""
+"""First orders of a stream of orders, with state per user."""
 
 from __future__ import annotations
 
@@ -12,43 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from martflow.functions import layouts
-from martflow.functions.casting import money, to_id
-
-
-def insert_stream(messages: DataFrame, table: str, delay: str = "10 minutes") -> DataFrame:
-    """Insert images of one table from a stream of change messages, one per id
-    within the watermark on arrival time, with ``arrival`` and typed ``id``."""
-    env = F.from_json("value", layouts.MAXWELL_CHANGE)
-    m = messages.select("kafka_ts", env.alias("_m"))
-    op = F.lower("_m.type")
-    m = m.where((F.col("_m.table") == table) & op.isin("insert", "bootstrap-insert")
-                & F.coalesce(F.size("_m.data") > 0, F.lit(False)))
-    rows = m.select(F.col("kafka_ts").alias("arrival"), to_id(F.col("_m.data")["id"]).alias("id"),
-                    F.col("_m.data").alias("data")).where(F.col("id").isNotNull())
-    return rows.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(["id"])
-
-
-def buffered_order_join_stream(messages: DataFrame, ttl_seconds: int = 600,
-                               delay: str = "10 minutes") -> DataFrame:
-    """Orders and lines arriving within ``ttl`` of each other, in either order; only
-    matches are emitted. The two sides are read from the same change stream."""
-    o = insert_stream(messages, "order_info", delay).select(
-        F.col("id").alias("order_id_"), F.col("arrival").alias("order_arrival"),
-        money(F.col("data")["total_amount"]).alias("total_amount"),
-        money(F.col("data")["original_total_amount"]).alias("original_total_amount"))
-    ln = insert_stream(messages, "order_detail", delay).select(
-        F.col("id").alias("detail_id"), to_id(F.col("data")["order_id"]).alias("order_id"),
-        to_id(F.col("data")["sku_id"]).alias("sku_id"),
-        money(F.col("data")["order_price"]).alias("order_price"),
-        to_id(F.col("data")["sku_num"]).alias("sku_num"), F.col("arrival").alias("line_arrival"))
-    span = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    cond = ((F.col("order_id") == F.col("order_id_"))
-            & (F.col("line_arrival") >= F.col("order_arrival") - span)
-            & (F.col("line_arrival") <= F.col("order_arrival") + span))
-    return ln.join(o, cond, "inner").drop("order_id_")
-
-
 FIRST_ORDER_FIELDS = ["id", "user_id", "create_ts", "is_first_order"]
 FIRST_ORDER_SCHEMA = "id bigint, user_id bigint, create_ts timestamp, is_first_order boolean"
 
@@ -99,93 +56,13 @@ def first_order_stream(orders: DataFrame, user_status: DataFrame, delay: str = "
     user, orders wait until the watermark passes the earliest of them, which then
     gets the flag; later orders of a flagged user are not first. Orders without a
     user are never first. The flagged rows are the status table's new users."""
-    from martflow.functions.joins import small_side
 
     known = user_status.select(F.col("user_id").alias("_k")).distinct().withColumn("_known", F.lit(True))
     o = (orders.withWatermark("create_ts", delay)
-         .join(small_side(known), F.col("user_id") == F.col("_k"), "left")
+         .join(known, F.col("user_id") == F.col("_k"), "left")
          .select("id", "user_id", "create_ts", F.coalesce("_known", F.lit(False)).alias("_known")))
     no_user = o.where(F.col("user_id").isNull()).select("id", "user_id", "create_ts",
                                                         F.lit(False).alias("is_first_order"))
     flagged = o.where(F.col("user_id").isNotNull()).groupBy("user_id").applyInPandasWithState(
         _first_order_fn, FIRST_ORDER_SCHEMA, "st string", "append", GroupStateTimeout.EventTimeTimeout)
     return flagged.unionByName(no_user)
-
-
-ALLOCATED_FIELDS = ["detail_id", "order_id", "sku_id", "line_amount", "original_total_amount",
-                    "total_amount", "final_detail_amount"]
-ALLOCATED_SCHEMA = ("detail_id bigint, order_id bigint, sku_id bigint, line_amount decimal(18,2), "
-                    "original_total_amount decimal(18,2), total_amount decimal(18,2), "
-                    "final_detail_amount decimal(18,2)")
-
-
-def _cents(v) -> int | None:
-    from decimal import Decimal
-
-    return None if v is None else int((Decimal(str(v)) * 100).to_integral_value())
-
-
-def _allocate(lines: list[dict]) -> list[dict]:
-    """Shares of one order's lines in integer cents, half-up; the line at which the
-    running line sum first equals the original total takes the remainder."""
-    from decimal import Decimal
-
-    lines = sorted(lines, key=lambda r: r["detail_id"])
-    total, orig = _cents(lines[0]["total_amount"]), _cents(lines[0]["original_total_amount"])
-    running, earlier, hit_done, out = 0, 0, False, []
-    for i, r in enumerate(lines):
-        lc = _cents(r["line_amount"])
-        running += lc if lc is not None else 0
-        if orig is None or orig == 0:
-            share = total if i == 0 else 0
-        elif not hit_done and running == orig:
-            share, hit_done = total - earlier, True
-        else:
-            num = lc * total
-            share = (1 if num >= 0 else -1) * ((2 * abs(num) + orig) // (2 * orig))
-        earlier += share
-        out.append({**r, "final_detail_amount": Decimal(share) / 100})
-    return out
-
-
-def _allocation_fn(ttl_ms: int):
-    def fn(key, batches, state):
-        import json
-        from decimal import Decimal
-
-        import pandas as pd
-
-        st = json.loads(state.get[0]) if state.exists else {"lines": [], "arrival": None}
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                st["arrival"] = int(pd.Timestamp(r["order_arrival"]).value // 1_000_000)
-                st["lines"].append({k: (str(v) if isinstance(v, Decimal) else v)
-                                    for k, v in r.items() if k != "order_arrival"})
-        # No line can match the order once the watermark passes its arrival plus ttl.
-        if state.getCurrentWatermarkMs() > st["arrival"] + ttl_ms:
-            state.remove()
-            rows = [{**r, "line_amount": Decimal(r["line_amount"]) if r["line_amount"] is not None else None}
-                    for r in st["lines"]]
-            out = _allocate(rows)
-            df = pd.DataFrame(out)
-            for c in ("line_amount", "original_total_amount", "total_amount"):
-                df[c] = df[c].map(lambda v: None if v is None else Decimal(str(v)))
-            yield df[ALLOCATED_FIELDS]
-        else:
-            state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(st["arrival"] + ttl_ms + 1)
-    return fn
-
-
-def allocate_payment_stream(pairs: DataFrame, ttl_seconds: int = 600) -> DataFrame:
-    """Allocation of a stream of matched order and line pairs (from
-    ``buffered_order_join_stream``), with per-order state. An order is allocated
-    once the watermark passes its arrival plus ``ttl``, when no more of its lines
-    can match."""
-    rows = pairs.select(
-        "detail_id", "order_id", "sku_id",
-        (F.col("order_price") * F.col("sku_num")).cast("decimal(18,2)").alias("line_amount"),
-        "original_total_amount", "total_amount", "order_arrival")
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _allocation_fn(ttl_seconds * 1000), ALLOCATED_SCHEMA, "st string", "append",
-        GroupStateTimeout.EventTimeTimeout)

@@ -1,31 +1,23 @@
-"""Continuous jobs: each reads a message stream, applies the batch operators or their
-stateful streaming forms, and writes with a checkpoint, so a restart resumes
-without duplicates.
+"""Continuous jobs that land and route messages, each with a checkpoint.
 
-Each layer is its own query with its own checkpoint, and hands its rows to the next
-layer through a table. A stateful Python operator cannot feed a windowed aggregate
-in the same query.
+They keep no state and use no watermark, so a message is never too late. A message that is
+delivered twice lands twice; the fact readers keep one insert per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martflow.functions.timefmt import window_text
-from martflow.operators import applog, changes, rollups
-from martflow.sources import sinks
+from martflow.operators import changes
+from martflow.sources import sinks, versions
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-           partition_by: list[str] | None = None, trigger: dict | None = None,
-           mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
-    w = w.outputMode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def _start(df: DataFrame, path: str, checkpoint: str, fmt: str, partition_by: list[str],
+           trigger: dict | None) -> StreamingQuery:
+    return (df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+            .partitionBy(*partition_by).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def archive_logs(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -36,156 +28,34 @@ def archive_logs(lines: DataFrame, path: str, checkpoint: str, trigger: dict | N
 
 
 def land_changes_hourly(messages: DataFrame, path: str, checkpoint: str,
-                        trigger: dict | None = None, repeat_delay: str = "1 hour") -> StreamingQuery:
-    """Valid changes of a message stream landed as Parquet under dt=/hr= of ``ts``."""
-    deduped = (messages.where(F.col("value").isNotNull()).withWatermark("kafka_ts", repeat_delay)
-               .dropDuplicatesWithinWatermark(["value"]))
-    env = F.from_json("value", "database string, table string, type string, ts bigint, xid bigint, "
-                               "data map<string,string>, old map<string,string>")
-    ch = deduped.select("kafka_partition", "kafka_offset", "kafka_ts", env.alias("_m"))
-    ch = ch.where(F.coalesce(F.length("_m.table") > 0, F.lit(False))
-                  & F.coalesce(F.size("_m.data") > 0, F.lit(False)))
-    ch = ch.select("kafka_partition", "kafka_offset", "kafka_ts", F.col("_m.table").alias("table"),
-                   F.timestamp_seconds("_m.ts").alias("ts"), F.col("_m.data").alias("data"))
-    return _start(sinks.hourly_partition_columns(ch), path, checkpoint, "parquet", ["dt", "hr"], trigger)
-
-
-def log_split(events: DataFrame, base_path: str, checkpoint: str,
-              trigger: dict | None = None) -> StreamingQuery:
-    """Writes launches, page views and displays of a parsed event stream to three
-    tables from one read of the input (``foreachBatch`` fan-out)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.fan_out(batch, {
-            "start": lambda b: sinks.write_batch_once(applog.split_start_log(b), batch_id, f"{base_path}/start"),
-            "page": lambda b: sinks.write_batch_once(applog.split_page_log(b), batch_id, f"{base_path}/page"),
-            "display": lambda b: sinks.write_batch_once(
-                applog.split_display_log(b.withColumn("displays", F.col("displays"))), batch_id,
-                f"{base_path}/display"),
-        })
-    return (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def visitor_rollup(measures: DataFrame, path: str, checkpoint: str, delay: str = "40 seconds",
-                   size: str = rollups.ROLLUP_WINDOW, trigger: dict | None = None) -> StreamingQuery:
-    """Ten-second visitor rollup of a stream of aligned measures (page views, first
-    visits and bounces, each with ``_t``), appended once each window closes, stored
-    by event day. The delay must cover the slowest input: bounces are decided only
-    after their own timeout."""
-    agg = (measures.withWatermark("_t", delay)
-           .groupBy(F.window("_t", size).alias("window"), *rollups.VISITOR_KEYS)
-           .agg(*[F.sum(m).cast("bigint").alias(m) for m in rollups.VISITOR_MEASURES]))
-    out = agg.select(*window_text(), *rollups.VISITOR_KEYS, *rollups.VISITOR_MEASURES,
-                     F.substring(F.date_format("window.start", "yyyy-MM-dd"), 1, 10).alias("dt"))
-    return _start(out, path, checkpoint, "parquet", ["dt"], trigger)
-
-
-def hourly_pv_uv_upsert(pages: DataFrame, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Page views and exact distinct devices per hour, kept as one current row per
-    hour. Each micro-batch's updated hours replace their rows in a new version of
-    the result table (``<path>/v=<batch_id>``); ``<path>/_current`` names it."""
-    agg = (pages.withColumn("dt", F.date_format("ts", "yyyy-MM-dd HH:00"))
-           .groupBy("dt").agg(F.count(F.lit(1)).alias("pv"),
-                              F.size(F.collect_set("mid")).cast("bigint").alias("uv")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, batch_id, path, ["dt"])
-    return (agg.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the current version of a versioned result table, or None."""
-    try:
-        rows = spark.read.text(f"{path}/_current").collect()
-    except Exception:
-        return None
-    return rows[-1][0].strip() if rows else None
-
-
-def upsert_version(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
-    """Writes the previous version with ``batch``'s keys replaced as version
-    ``batch_id`` and then points ``_current`` at it. A replayed batch rewrites its
-    own version from the previous one, so replaying changes nothing."""
-    spark = batch.sparkSession
-    prev = None
-    cur = current_version(spark, path)
-    if cur and not cur.endswith(f"v={batch_id}"):
-        prev = cur
-    elif cur:
-        prev = current_version(spark, f"{path}/v={batch_id}/_prev")
-    new = f"{path}/v={batch_id}"
-    if prev:
-        old = spark.read.parquet(prev)
-        out = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
-    else:
-        out = batch
-    out.write.mode("overwrite").parquet(f"{new}/data")
-    spark.createDataFrame([(prev or "",)], "v string").write.mode("overwrite").text(f"{new}/_prev/_current")
-    spark.createDataFrame([(f"{new}/data",)], "v string").coalesce(1).write.mode("overwrite").text(f"{path}/_current")
-
-
-def brand_revenue_once(allocated: DataFrame, flat_sku: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Allocated revenue per brand of each micro-batch, written with the batch id: a
-    replayed batch overwrites its own partition, so it adds nothing."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_once(rollups.brand_revenue(batch, flat_sku), batch_id, path)
-    return (allocated.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def route_with_rule_refresh(change_stream: DataFrame, rules_path: str, out_path: str,
-                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Routes each micro-batch of changes by the rule table as it is when the batch
-    runs, so rule edits apply without a restart. Facts go to one folder per sink
-    table; an empty rule table stops the job with an error."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.sparkSession.read.parquet(rules_path)
-        routed = changes.route_by_rules(batch, rules)
-        sinks.write_batch_once(routed.withColumn("data", F.to_json("data")), batch_id, out_path)
-    return (change_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    """Valid changes of a message stream landed as Parquet under dt=/hr= of ``ts``."""
+    landed = sinks.hourly_partition_columns(changes.maxwell_changes(messages))
+    return _start(landed, path, checkpoint, "parquet", ["dt", "hr"], trigger)
 
 
-def refresh_touched_days(rows: DataFrame, detail_path: str, out_path: str, checkpoint: str,
-                         rollup, day_col: str = "dt", trigger: dict | None = None) -> StreamingQuery:
-    """A rollup stored by event day that counts late rows and survives restarts.
+def route_changes(messages: DataFrame, rules_path: str, folder: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Routes each micro-batch by the rule table as it is when the batch runs, so rule edits
+    apply without a restart; an empty rule table stops the job with an error.
 
-    Each micro-batch is appended to a detail table as partition ``batch_id`` (a
-    replayed batch replaces its own partition). The rollup of every event day the
-    batch touched is then recomputed from the detail rows of those days, and those
-    day partitions of the output are replaced (dynamic partition overwrite). A late
-    row, however late, is counted when its day is recomputed. ``rollup`` maps the
-    detail rows of some days to their rollup rows, which carry ``day_col``.
+    Rules of sink type ``hbase`` keep the last row per key in ``<folder>/dimensions``, where
+    ``row_key`` is the value of ``sink_pk`` (``id`` if empty). Other rows go to
+    ``<folder>/facts``, stored by ``sink_table``. Read both with ``versions.current``, by
+    ``bucket`` and by ``batch``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            sinks.write_batch_once(batch, batch_id, detail_path)
-            # The distinct event days of one micro-batch: a handful of values.
-            days = [r[0] for r in batch.select(day_col).distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not days:
-            return
-        detail = spark.read.parquet(detail_path).where(F.col(day_col).isin(days)).drop("batch_id")
-        out = rollup(detail)
-        prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rules = batch.sparkSession.read.parquet(rules_path)
+        routed = changes.route_by_rules(changes.maxwell_changes(batch), rules).persist()
         try:
-            out.repartition(day_col).write.mode("overwrite").partitionBy(day_col).parquet(out_path)
+            is_dimension = F.coalesce(F.col("sink_type") == "hbase", F.lit(False))
+            versions.publish(routed.where(~is_dimension).withColumn("batch", F.lit(batch_id)),
+                             f"{folder}/facts", "batch", [batch_id], batch_id, within=("sink_table",))
+            key = F.coalesce(F.nullif("sink_pk", F.lit("")), F.lit("id"))
+            dimensions = routed.where(is_dimension).withColumn("row_key", F.col("data")[key])
+            versions.upsert(dimensions.where(F.col("row_key").isNotNull()), f"{folder}/dimensions",
+                            ["sink_table", "row_key"], ["ts", "kafka_offset"], batch_id)
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            routed.unpersist()
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def visitor_rollup_by_day(measures: DataFrame) -> DataFrame:
-    """Visitor rollup of aligned measure rows, with the event day ``dt`` of ``stt``
-    for storage."""
-    out = rollups.visitor_stats(measures.drop("dt"))
-    return out.withColumn("dt", F.substring("stt", 1, 10))

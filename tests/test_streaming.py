@@ -1,8 +1,7 @@
 """Streaming forms equal their batch forms, including after a restart.
 
 The app log of sf0.001 is replayed as four files in arrival order. The first query
-run sees half of them; a restart from the same checkpoint sees the rest. A made-up
-sentinel line far in the future closes every pending window and entry.
+run sees half of them; a restart from the same checkpoint sees the rest.
 """
 
 import datetime as dt
@@ -14,15 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import applog, rollups
-from martflow.plans import traffic
-from martflow.sources import sinks, tables
-from martflow.streaming import applog as sapplog
-from martflow.streaming import jobs, sources
-
-# Made up for the test: one later page view that pushes the watermark past all data.
-SENTINEL = ('{"common":{"mid":"sentinel"},"page":{"page_id":"home","last_page_id":"x"},'
-            '"ts":1777507200000}')
+from martflow.plans import orders, traffic
+from martflow.plans.inputs import Layers
+from martflow.sources import sinks, tables, versions
+from martflow.streaming import jobs, refresh, sources
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +26,7 @@ def replay(data_root):
     root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
     n = t.num_rows
     parts = [t.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4) for i in range(4)]
-    sentinel = pa.table({"topic": ["ods_base_log"], "kafka_partition": pa.array([9], pa.int32()),
-                         "kafka_offset": [0], "kafka_ts": pa.array([dt.datetime(2026, 4, 30)], t.schema.field("kafka_ts").type),
-                         "line": [SENTINEL]}).select(t.schema.names).cast(t.schema)
-    return root, src, parts + [sentinel]
+    return root, src, parts
 
 
 def _land(folder, parts):
@@ -55,61 +46,94 @@ def _run_twice(spark, root, parts, make_query):
     make_query(sources.message_files_stream(spark, inbox, sources.LOG_LINE_SCHEMA, 1)).awaitTermination()
 
 
-def test_bounce_and_visit_streams_equal_batch(spark, replay):
-    root, src, parts = replay
-    work = tempfile.mkdtemp(prefix="bounce-", dir=root)
-    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    vout, vck = os.path.join(work, "vout"), os.path.join(work, "vck")
-
-    def bounces(stream):
-        pages = applog.page_events(sapplog.parse_stream(stream, "30 days"))
-        q = sapplog.bounce_stream(pages, 10)
-        return (q.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-                .trigger(availableNow=True).start())
-
-    def visits(stream):
-        pages = applog.page_events(sapplog.parse_stream(stream, "30 days"))
-        q = sapplog.unique_visit_stream(pages)
-        return (q.writeStream.format("parquet").option("path", vout).option("checkpointLocation", vck)
-                .trigger(availableNow=True).start())
-
-    _run_twice(spark, os.path.join(work, "b"), parts, bounces)
-    got = sorted((r.mid, r.ts, r.page_id) for r in spark.read.parquet(out).collect())
-    want = sorted((r.mid, r.ts, r.page_id) for r in traffic.bounce_entries(spark, src).collect())
-    assert got == want
-    _run_twice(spark, os.path.join(work, "v"), parts, visits)
-    got = sorted((r.mid, r.dt, r.ts) for r in spark.read.parquet(vout).collect())
-    want = sorted((r.mid, r.dt, r.ts) for r in traffic.daily_unique_visits(spark, src).collect())
-    assert got == want
+def _rows(df, columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
 
 
-def test_hourly_upsert_and_archive_survive_restart(spark, replay):
+def test_traffic_tables_equal_batch_after_restart(spark, replay):
+    """Default settings; the files arrive out of order, so many lines are days late."""
     root, src, parts = replay
-    work = tempfile.mkdtemp(prefix="upsert-", dir=root)
-    res, ck = os.path.join(work, "hourly"), os.path.join(work, "ck")
-    arc, ack = os.path.join(work, "archive"), os.path.join(work, "ack")
-
-    def hourly(stream):
-        ev = sapplog.parse_stream(stream, "30 days").where(F.col("mid") != "sentinel")
-        return jobs.hourly_pv_uv_upsert(applog.page_events(ev), res, ck)
-
-    _run_twice(spark, os.path.join(work, "h"), parts, hourly)
-    current = jobs.current_version(spark, res)
-    got = sorted(tuple(r) for r in spark.read.parquet(current).select("dt", "pv", "uv").collect())
-    want = sorted(tuple(r) for r in traffic.hourly_pv_uv(spark, src).select("dt", "pv", "uv").collect())
-    assert got == want
+    work = tempfile.mkdtemp(prefix="traffic-", dir=root)
+    words = tables.read_table(spark, src, "keyword_dict")
+    _run_twice(spark, work, [parts[1], parts[0], parts[3], parts[2]],
+               lambda s: refresh.refresh_traffic(s, words, f"{work}/out", f"{work}/ck"))
+    for name, job in {"start_log": traffic.split_start_log, "page_log": traffic.split_page_log,
+                      "display_log": traffic.split_display_log, "unique_visits": traffic.daily_unique_visits,
+                      "bounces": traffic.bounce_entries, "active_devices": traffic.daily_active_devices,
+                      "hourly_pv_uv": traffic.hourly_pv_uv, "visitor_stats": traffic.visitor_stats,
+                      "keyword_stats": traffic.keyword_stats}.items():
+        want = job(spark, src)
+        got = versions.current(spark, f"{work}/out/{name}", "day")
+        assert _rows(got, want.columns) == _rows(want, want.columns), name
+
+
+def test_archive_survives_restart(spark, replay):
+    root, src, parts = replay
+    work = tempfile.mkdtemp(prefix="archive-", dir=root)
+    _run_twice(spark, work, parts, lambda s: jobs.archive_logs(s, f"{work}/out", f"{work}/ck"))
+    got = spark.read.text(f"{work}/out").select(F.col("dt").cast("string"), "value")
+    want = traffic.archive_raw_logs(spark, src).where(F.col("line").isNotNull())
+    assert _rows(got, ["dt", "value"]) == _rows(want, ["dt", "line"])
 
-    def archive(stream):
-        return jobs.archive_logs(stream.where(F.col("kafka_partition") != 9), arc, ack)
 
-    _run_twice(spark, os.path.join(work, "a"), parts, archive)
-    archive(sources.message_files_stream(spark, os.path.join(work, "a", "inbox"),
-                                         sources.LOG_LINE_SCHEMA)).awaitTermination()
-    got = sorted((r.dt, r.value) for r in spark.read.text(arc).collect())
-    raw = traffic.archive_raw_logs(spark, src).where(F.col("line").isNotNull())
-    want = sorted((dt.date.fromisoformat(r.dt), r.line) for r in raw.collect())
-    assert [(d.isoformat() if hasattr(d, "isoformat") else str(d), v) for d, v in got] == \
-        [(d.isoformat(), v) for d, v in want]
+def _land_changes(spark, src, inbox, late):
+    """Lands the change messages with odd offsets (``late``) or those with even ones."""
+    half = F.col("kafka_offset") % 2 == int(late)
+    (spark.read.parquet(tables.table_path(src, "db_messages")).where(half)
+     .coalesce(1).write.mode("append").parquet(inbox))
+
+
+def test_order_tables_equal_batch_after_restart(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="orders-", dir="/tmp")
+    L = Layers(spark, src)
+    for late in (True, False):
+        _land_changes(spark, src, f"{work}/inbox", late)
+        messages = sources.message_files_stream(spark, f"{work}/inbox", sources.DB_MESSAGE_SCHEMA, 1)
+        refresh.refresh_orders(messages, L.current_users, L.provinces, L.flat_sku, L.as_of,
+                               f"{work}/out", f"{work}/ck").awaitTermination()
+    for name, job in {"order_wide": orders.order_wide, "payment_wide": orders.payment_wide,
+                      "province_stats": orders.province_stats,
+                      "allocated_payments": orders.allocate_payment}.items():
+        want = job(spark, src)
+        got = versions.current(spark, f"{work}/out/{name}", "day")
+        assert _rows(got, want.columns) == _rows(want, want.columns), name
+
+
+def test_edited_rules_apply_to_later_batches(spark, tmp_path):
+    # The messages and rules are made up for the test.
+    def land(n, ts, price):
+        text = f'{{"table":"sku_info","type":"update","ts":{ts},"data":{{"id":1,"price":{price}}}}}'
+        spark.createDataFrame([("t", 0, n, dt.datetime(2026, 3, 2), text)],
+                              sources.DB_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+
+    def run(rules_path, sink_type):
+        spark.createDataFrame([("sku_info", "update", sink_type, "dim_sku", "", "id", None)],
+                              "source_table string, operate_type string, sink_type string, sink_table string,"
+                              " sink_columns string, sink_pk string, sink_extend string").write.parquet(rules_path)
+        s = sources.message_files_stream(spark, f"{tmp_path}/in", sources.DB_MESSAGE_SCHEMA, 1)
+        jobs.route_changes(s, rules_path, f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+
+    land(0, 200, "2.50")
+    land(1, 100, "9.99")  # older than the row it follows
+    run(f"{tmp_path}/rules1", "hbase")
+    rows = versions.current(spark, f"{tmp_path}/out/dimensions", "bucket").collect()
+    assert [r.data for r in rows] == [{"id": "1", "price": "2.50"}]
+    land(2, 300, "3.10")
+    run(f"{tmp_path}/rules2", "kafka")
+    rows = versions.current(spark, f"{tmp_path}/out/facts", "batch").collect()
+    assert [(r.sink_table, r.data["price"]) for r in rows] == [("dim_sku", "3.10")]
+
+
+def test_upsert_rewrites_only_touched_buckets_and_replays(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k int, v string, at int"
+    versions.upsert(spark.createDataFrame([(i, "a", 1) for i in range(50)], schema), path, ["k"], ["at"], 0, 8)
+    for _ in range(2):  # the second run repeats the version
+        versions.upsert(spark.createDataFrame([(7, "b", 2), (8, "old", 0)], schema), path, ["k"], ["at"], 1, 8)
+    rows = versions.current(spark, path, "bucket").collect()
+    assert sorted((r.k, r.v) for r in rows) == [(i, "b" if i == 7 else "a") for i in range(50)]
+    written = sorted(len(list(attempt.glob("bucket=*"))) for attempt in (tmp_path / "t" / "data").iterdir())
+    assert written[0] == written[1] <= 2 and written[2] == 8
 
 
 def test_batch_once_writer_replays_without_duplicates(spark, tmp_path):
@@ -121,25 +145,6 @@ def test_batch_once_writer_replays_without_duplicates(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_new_flag_stream_equals_batch(spark, replay):
-    root, src, parts = replay
-    work = tempfile.mkdtemp(prefix="flag-", dir=root)
-    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-
-    def flags(stream):
-        q = sapplog.fix_new_flag_stream(sapplog.parse_stream(stream, "30 days"))
-        return (q.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-                .trigger(availableNow=True).start())
-
-    _run_twice(spark, os.path.join(work, "f"), parts, flags)
-    # A stream keeps the first copy of a repeated line to arrive, the batch job the
-    # lowest (partition, offset); the events themselves are the same.
-    got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("mid") != "sentinel")
-                 .select("mid", "ts", "is_new").collect())
-    want = sorted(tuple(r) for r in traffic.fix_new_flag(spark, src).select("mid", "ts", "is_new").collect())
-    assert got == want
-
-
 def test_fraud_alert_stream_equals_batch(spark, data_root):
     from martflow.plans import accounts
     from martflow.streaming.accounts import fraud_alert_stream
@@ -170,127 +175,6 @@ def test_fraud_alert_stream_equals_batch(spark, data_root):
     assert got == want and len(want) > 0
 
 
-def test_day_refresh_rollup_counts_late_rows(spark, data_root):
-    from martflow.plans.inputs import Layers
-
-    src = os.path.join(data_root, "sf0.001")
-    ev = Layers(spark, src).fixed_events
-    m = rollups.visitor_measures(applog.page_events(ev), applog.daily_unique_visits(ev),
-                                 applog.bounce_entries(ev))
-    m = m.withColumn("dt", F.date_format("_t", "yyyy-MM-dd"))
-    rows = m.collect()
-    days = sorted({r.dt for r in rows})
-    # Arrival order: all days but the first, then the first day's rows arrive late.
-    batches = [[r for r in rows if r.dt == d] for d in days[1:]] + [[r for r in rows if r.dt == days[0]]]
-    work = tempfile.mkdtemp(prefix="dayrefresh-", dir="/tmp")
-    inbox, detail, out, ck = (os.path.join(work, x) for x in ("inbox", "detail", "out", "ck"))
-    schema = m.schema
-
-    def run():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        jobs.refresh_touched_days(s, detail, out, ck, jobs.visitor_rollup_by_day).awaitTermination()
-
-    pa_schema = pa.schema([("_t", pa.timestamp("us", tz="UTC")), ("vc", pa.string()), ("ch", pa.string()),
-                           ("ar", pa.string()), ("is_new", pa.string())]
-                          + [(c, pa.int64()) for c in rollups.VISITOR_MEASURES] + [("dt", pa.string())])
-    os.makedirs(inbox)
-    for i, b in enumerate(batches):
-        table = pa.Table.from_pylist([r.asDict() for r in b], schema=pa_schema)
-        pq.write_table(table, os.path.join(inbox, f"b{i:03d}.parquet"))
-        if i in (1, len(batches) - 1):
-            run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
-    want = sorted(tuple(r) for r in traffic.visitor_stats(spark, src).collect())
-    assert got == want
-
-
-def test_product_rollup_by_day_refresh_equals_batch(spark, data_root):
-    from martflow.plans import orders
-    from martflow.plans.inputs import Layers
-
-    src = os.path.join(data_root, "sf0.001")
-    L = Layers(spark, src)
-    ev = L.events
-    rows = rollups.product_feed_rows(
-        applog.product_impressions(applog.split_display_log(ev)), applog.product_clicks(ev),
-        L.favors, L.carts, L.order_wide, L.payment_wide, L.refunds, L.comments)
-    work = tempfile.mkdtemp(prefix="product-", dir="/tmp")
-    staged, inbox, detail, out, ck = (os.path.join(work, x) for x in ("staged", "inbox", "detail", "out", "ck"))
-    rows.write.partitionBy("dt").parquet(staged)
-    days = sorted(d.name.split("=", 1)[1] for d in os.scandir(staged) if d.name.startswith("dt="))
-    schema = spark.read.parquet(staged).schema
-    flat = L.flat_sku
-
-    def run():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        jobs.refresh_touched_days(s, detail, out, ck,
-                                  lambda d: rollups.product_stats_from_rows(d, flat)).awaitTermination()
-
-    # The first day's rows arrive last, after a restart.
-    order = days[1:] + days[:1]
-    for i, day in enumerate(order):
-        (spark.read.parquet(staged).where(F.col("dt") == day).coalesce(1)
-         .write.mode("append").parquet(inbox))
-        if i in (len(order) - 2, len(order) - 1):
-            run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).drop("dt").collect())
-    want = sorted(tuple(r) for r in orders.product_stats(spark, src).collect())
-    assert got == want
-
-
-def test_buffered_order_join_stream_equals_batch(spark, data_root):
-    from martflow.plans import orders
-    from martflow.streaming.commerce import allocate_payment_stream, buffered_order_join_stream
-
-    src = os.path.join(data_root, "sf0.01")
-    t = pq.read_table(tables.table_path(src, "db_messages")).sort_by([("kafka_ts", "ascending")])
-    n = t.num_rows
-    work = tempfile.mkdtemp(prefix="orderjoin-", dir="/tmp")
-    inbox, out, ck, aout, ack = (os.path.join(work, x) for x in ("inbox", "out", "ck", "aout", "ack"))
-    os.makedirs(inbox)
-    # Spark writes the slices so that their timestamps keep microsecond precision.
-    full = spark.read.parquet(tables.table_path(src, "db_messages"))
-
-    def land(lo, hi):
-        (full.where((F.col("kafka_ts") >= lo) & (F.col("kafka_ts") < hi)).coalesce(1)
-         .write.mode("append").parquet(inbox))
-
-    cut = t.column("kafka_ts")[n // 2].as_py()
-    end = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-    start = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
-
-    def run():
-        s = spark.readStream.schema(sources.DB_MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
-        pairs = buffered_order_join_stream(s, delay="30 days")
-        (pairs.select("order_id", "detail_id")
-         .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-         .trigger(availableNow=True).start().awaitTermination())
-        (allocate_payment_stream(pairs).writeStream.format("parquet").option("path", aout)
-         .option("checkpointLocation", ack).trigger(availableNow=True).start().awaitTermination())
-
-    land(start, cut)
-    run()
-    land(cut, end)
-    # Made up for the test: a much later order and line that move the watermark of
-    # both join sides past all data.
-    later = dt.datetime(2026, 4, 30)
-    spark.createDataFrame(
-        [("ods_base_db_m", 9, 0, later, '{"table":"order_info","type":"insert","data":{"id":-1,'
-          '"total_amount":1,"original_total_amount":1}}'),
-         ("ods_base_db_m", 9, 1, later, '{"table":"order_detail","type":"insert","data":{"id":-1,'
-          '"order_id":-1,"order_price":1,"sku_num":1}}')],
-        sources.DB_MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
-    run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).where("order_id <> -1").collect())
-    want = sorted(tuple(r) for r in orders.buffered_order_join(spark, src).select("order_id", "detail_id").collect())
-    assert got == want
-    got = sorted(tuple(r) for r in spark.read.parquet(aout).where("order_id <> -1")
-                 .select("detail_id", "final_detail_amount").collect())
-    want = sorted(tuple(r) for r in orders.allocate_payment(spark, src)
-                  .select("detail_id", "final_detail_amount").collect())
-    assert got == want
-
-
 def test_first_order_stream_equals_batch(spark, data_root):
     from martflow.plans import orders
     from martflow.plans.inputs import Layers
