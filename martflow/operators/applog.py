@@ -75,6 +75,20 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return typed_events(first_copy_per_text(lines, "line"))
 
 
+def parse_events_between(lines: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The events of ``parse_events`` from ``start`` up to ``end``. Repeats are removed
+    after the time filter, so only these events are shuffled."""
+    events = typed_events(lines.withColumn("digest", F.unhex(F.sha2("line", 256))), "digest")
+    return first_copy_per_digest(events.where((F.col("ts") >= start) & (F.col("ts") < end)))
+
+
+def first_copy_per_digest(events: DataFrame) -> DataFrame:
+    """One event per line ``digest``, keeping the lowest (partition, offset)."""
+    first = F.min_by(F.struct(*[c for c in events.columns if c != "digest"]),
+                     F.struct(*MESSAGE_ID)).alias("_first")
+    return events.groupBy("digest").agg(first).select("_first.*")
+
+
 def parse_app_log(lines: DataFrame) -> DataFrame:
     """Valid app-log events, one per distinct line text (see ``parse_events``)."""
     return parse_events(lines).select(*PARSED_COLUMNS)

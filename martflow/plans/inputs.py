@@ -9,16 +9,21 @@ that copy instead of parsing the raw JSON again. The change table is partitioned
 source table, so each fact branch reads only its own partition and only the columns
 it uses. This is the in-job form of the warehouse's cleaned-detail layer, and it
 cuts the lineage, so a lost executor never forces the raw parse to run again.
+
+A job about one ``day`` gets layers with only that day's events and facts, and those close
+enough to matter: orders up to half an hour before a payment, order lines within 5 seconds
+of their order, and page views within 10 seconds of an entry.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.casting import money, to_id
+from martflow.functions.timefmt import parse_time
 from martflow.operators import applog, changes, commerce, dims
 from martflow.session import fresh_dir, pin_utc
 from martflow.sources import tables
@@ -26,12 +31,17 @@ from martflow.sources import tables
 # Date at which user ages are computed.
 AGE_AS_OF = "2026-03-09"
 
+# Tables whose rows count on the day of their ``create_time``.
+DATED_TABLES = ["order_info", "order_detail", "payment_info", "cart_info", "favor_info",
+                "order_refund_info", "comment_info"]
+
 
 class Layers:
     def __init__(self, spark: SparkSession, base_dir: str, shared: bool = False,
-                 as_of: str = AGE_AS_OF):
+                 as_of: str = AGE_AS_OF, day: str | None = None):
         pin_utc(spark)
         self.spark, self.base_dir, self.shared, self.as_of = spark, base_dir, shared, as_of
+        self.day = day
 
     def _keep(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Writes a layer once to a fresh shared folder and reads it back."""
@@ -44,6 +54,17 @@ class Layers:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def _range(self, before: int, after: int) -> tuple[Column, Column]:
+        """The day's start and end, moved outwards by some seconds."""
+        start = F.to_timestamp(F.lit(self.day))
+        return (start - F.expr(f"INTERVAL {before} SECONDS"),
+                start + F.expr(f"INTERVAL {86_400 + after} SECONDS"))
+
+    def _parsed_events(self) -> DataFrame:
+        lines = tables.log_lines(self.spark, self.base_dir)
+        return (applog.parse_events_between(lines, *self._range(0, 10)) if self.day
+                else applog.parse_events(lines))
+
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return tables.read_table(self.spark, self.base_dir, name, columns)
 
@@ -52,7 +73,7 @@ class Layers:
     @cached_property
     def events(self) -> DataFrame:
         """Parsed app-log events (with the internal display and launch columns)."""
-        return self._keep(applog.parse_events(tables.log_lines(self.spark, self.base_dir)), "events")
+        return self._keep(self._parsed_events(), "events")
 
     @cached_property
     def fixed_events(self) -> DataFrame:
@@ -60,8 +81,11 @@ class Layers:
         shared jobs, so the flag join runs once for all branches)."""
         base = self.__dict__.get("events")
         if base is None:
-            base = applog.parse_events(tables.log_lines(self.spark, self.base_dir))
-        return self._keep(applog.fix_new_flag(base), "fixed-events")
+            base = self._parsed_events()
+        # The flag needs every day's events, but of them only the device, flag and time.
+        firsts = applog.first_new_day(applog.typed_events(
+            tables.log_lines(self.spark, self.base_dir))) if self.day else None
+        return self._keep(applog.fix_new_flag(base, firsts), "fixed-events")
 
     @property
     def any_events(self) -> DataFrame:
@@ -73,8 +97,16 @@ class Layers:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return self._keep(changes.normalize_changes(tables.db_messages(self.spark, self.base_dir)),
-                          "changes", partition_by="table")
+        messages = tables.db_messages(self.spark, self.base_dir)
+        if self.day:
+            # Facts keep one insert per id and dimensions the last write, so repeats can stay.
+            start, end = self._range(1805, 5)
+            created = parse_time(F.col("data")["create_time"])
+            near = ~F.col("table").isin(DATED_TABLES) | ((created >= start) & (created < end))
+            table = changes.maxwell_changes(messages).where(near)
+        else:
+            table = changes.normalize_changes(messages)
+        return self._keep(table, "changes", partition_by="table")
 
     @cached_property
     def orders(self) -> DataFrame:

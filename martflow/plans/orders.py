@@ -92,8 +92,9 @@ def payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.payment_wide.drop("pay_ts")
 
 
-def product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _product_stats(Layers(spark, base_dir, shared=True))
+def product_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Ten-second product rollup. With ``day``, only that day's windows are complete."""
+    return _product_stats(Layers(spark, base_dir, shared=True, day=day))
 
 
 def _product_stats(L: Layers) -> DataFrame:
@@ -107,29 +108,30 @@ def _product_stats(L: Layers) -> DataFrame:
         L.flat_sku)
 
 
-def province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir, shared=True)
+def province_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Ten-second province rollup. With ``day``, only that day's windows are complete."""
+    L = Layers(spark, base_dir, shared=True, day=day)
     return rollups.province_stats(L.order_wide, L.provinces)
 
 
 def gmv_of_day(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.gmv(product_stats(spark, base_dir), day)
+    return reports.gmv(product_stats(spark, base_dir, day), day)
 
 
 def top_spu(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_spu(product_stats(spark, base_dir), day)
+    return reports.top_spu(product_stats(spark, base_dir, day), day)
 
 
 def top_categories(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_categories(product_stats(spark, base_dir), day)
+    return reports.top_categories(product_stats(spark, base_dir, day), day)
 
 
 def top_brands(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_brands(product_stats(spark, base_dir), day)
+    return reports.top_brands(product_stats(spark, base_dir, day), day)
 
 
 def province_revenue(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.province_revenue(province_stats(spark, base_dir), day)
+    return reports.province_revenue(province_stats(spark, base_dir, day), day)
 
 
 def daily_overview(spark: SparkSession, base_dir: str) -> DataFrame:

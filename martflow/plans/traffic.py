@@ -73,23 +73,24 @@ def first_seen_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return applog.first_seen_devices(L.events)
 
 
-def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten-second visitor rollup by version, channel, area and corrected new flag."""
-    L = Layers(spark, base_dir, shared=True)
+def visitor_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Ten-second visitor rollup by version, channel, area and corrected new flag. With
+    ``day``, only that day's windows are complete."""
+    L = Layers(spark, base_dir, shared=True, day=day)
     ev = L.fixed_events
     pages = applog.page_events(ev)
     m = rollups.visitor_measures(pages, applog.daily_unique_visits(ev), applog.bounce_entries(ev))
     return rollups.visitor_stats(m)
 
 
-def extract_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir)
+def extract_keywords(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    L = Layers(spark, base_dir, day=day)
     phrases = applog.search_phrases(L.events)
     return keywords.extract_keywords(phrases, tables.read_table(spark, base_dir, "keyword_dict"))
 
 
-def keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollups.keyword_stats(extract_keywords(spark, base_dir))
+def keyword_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    return rollups.keyword_stats(extract_keywords(spark, base_dir, day))
 
 
 def search_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def archive_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visitors_by_new_flag(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.visitors_by_new_flag(visitor_stats(spark, base_dir), day)
+    return reports.visitors_by_new_flag(visitor_stats(spark, base_dir, day), day)
 
 
 def visitor_ratios(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
@@ -134,12 +135,12 @@ def visitor_comparison(spark: SparkSession, base_dir: str, day: str = DASHBOARD_
 
 
 def visitors_by_hour(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.visitors_by_hour(visitor_stats(spark, base_dir), day)
+    return reports.visitors_by_hour(visitor_stats(spark, base_dir, day), day)
 
 
 def daily_pv_uv(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.daily_pv_uv(visitor_stats(spark, base_dir), day)
+    return reports.daily_pv_uv(visitor_stats(spark, base_dir, day), day)
 
 
 def top_keywords(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_keywords(keyword_stats(spark, base_dir), day)
+    return reports.top_keywords(keyword_stats(spark, base_dir, day), day)

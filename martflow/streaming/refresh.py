@@ -94,12 +94,9 @@ def _moved_flags(path: str, events: DataFrame) -> DataFrame:
 
 def _fixed_events(path: str, stored: DataFrame) -> DataFrame:
     """Received events, one per distinct line, with the corrected new-visitor flag."""
-    first = F.min_by(F.struct(*[c for c in stored.columns if c != "digest"]),
-                     F.struct(*applog.MESSAGE_ID)).alias("_first")
-    events = stored.groupBy("digest").agg(first).select("_first.*")
     firsts = (stored.sparkSession.read.parquet(path).groupBy("mid")
               .agg(F.min("flagged").alias("_first_new_day")))
-    return applog.fix_new_flag(events, firsts)
+    return applog.fix_new_flag(applog.first_copy_per_digest(stored), firsts)
 
 
 def _visitor_stats(events: DataFrame) -> DataFrame:
