@@ -191,65 +191,3 @@ def segmented_uv(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("uv"),
                  F.count(F.when(new, 1)).alias("new_uv"),
                  F.count(F.when(F.col("_login"), 1)).alias("login_uv")))
-
-
-FEED_ROW_COUNTS = ["display_ct", "click_ct", "favor_ct", "cart_ct", "comment_ct", "good_comment_ct",
-                   "order_sku_num"]
-FEED_ROW_AMOUNTS = ["order_amount", "payment_amount", "refund_amount"]
-FEED_ROW_IDS = ["order_id", "paid_order_id", "refund_order_id"]
-
-
-def _feed_rows(df: DataFrame, time_col: str, values: dict) -> DataFrame:
-    cols = [F.col(time_col).alias("_t"), F.col("sku_id")]
-    for m in FEED_ROW_COUNTS:
-        cols.append((values.get(m, F.lit(0))).cast("bigint").alias(m))
-    for m in FEED_ROW_AMOUNTS:
-        cols.append((values.get(m, F.lit(0))).cast("decimal(18,2)").alias(m))
-    for m in FEED_ROW_IDS:
-        cols.append((values.get(m, F.lit(None))).cast("bigint").alias(m))
-    return df.select(*cols)
-
-
-def product_feed_rows(impressions: DataFrame, clicks: DataFrame, favors: DataFrame,
-                      carts: DataFrame, wide: DataFrame, pay_wide: DataFrame, refunds: DataFrame,
-                      comments: DataFrame) -> DataFrame:
-    """The eight product feeds aligned as detail rows (time ``_t``, SKU, measures and
-    the order ids behind the distinct counts), with their event day ``dt``. Stored,
-    these rows let a streaming job recompute any day's product rollup."""
-    one = F.lit(1)
-    rows = [
-        _feed_rows(impressions, "ts", {"display_ct": one}),
-        _feed_rows(clicks, "ts", {"click_ct": one}),
-        _feed_rows(favors, "create_ts", {"favor_ct": one}),
-        _feed_rows(carts, "create_ts", {"cart_ct": one}),
-        _feed_rows(comments, "create_ts", {"comment_ct": one,
-                                           "good_comment_ct": F.when(F.col("appraise") == "1201", 1).otherwise(0)}),
-        _feed_rows(wide, "create_ts", {"order_sku_num": F.col("sku_num"),
-                                       "order_amount": F.col("split_total_amount"),
-                                       "order_id": F.col("order_id")}),
-        _feed_rows(pay_wide, "pay_ts", {"payment_amount": F.col("split_total_amount"),
-                                        "paid_order_id": F.col("order_id")}),
-        _feed_rows(refunds, "create_ts", {"refund_amount": F.col("refund_amount"),
-                                          "refund_order_id": F.col("order_id")}),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("dt", F.date_format("_t", "yyyy-MM-dd"))
-
-
-def product_stats_from_rows(rows: DataFrame, flat_sku: DataFrame,
-                            size: str = ROLLUP_WINDOW) -> DataFrame:
-    """The product rollup of aligned feed rows (see ``product_feed_rows``), with the
-    storage day ``dt`` of ``stt``."""
-    total = (rows.groupBy(F.window("_t", size).alias("window"), "sku_id")
-             .agg(*[F.sum(m).cast("bigint").alias(m) for m in FEED_ROW_COUNTS],
-                  *[F.sum(m).cast("decimal(18,2)").alias(m) for m in FEED_ROW_AMOUNTS],
-                  F.count_distinct("order_id").alias("order_ct"),
-                  F.count_distinct("paid_order_id").alias("paid_order_ct"),
-                  F.count_distinct("refund_order_id").alias("refund_order_ct")))
-    sku = flat_sku.select(F.col("id").alias("_sku"), F.col("sku_name"),
-                          F.col("price").cast("decimal(18,2)").alias("sku_price"), "spu_id",
-                          "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
-    out = total.join(sku, F.col("sku_id") == F.col("_sku"), "left")
-    return out.select(*window_text(), *PRODUCT_COLUMNS[2:]).withColumn("dt", F.substring("stt", 1, 10))
