@@ -282,16 +282,39 @@ def prune_payload(data: Column, sink_columns: Column) -> Column:
     return F.when(F.coalesce(F.length(F.trim(sink_columns)), F.lit(0)) == 0, data).otherwise(pruned)
 
 
-def route_by_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Route each change by the rules matching its table and operation; one output
-    row per matching rule, unmatched changes dropped, every sink type kept."""
+def match_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per change and rule for its table and operation: the change with the rule's
+    sink, its ``data`` cut to the rule's columns."""
     r = check_rules(rules).select(
         F.col("source_table").alias("_src"), F.col("operate_type").alias("_opt"),
         "sink_type", "sink_table", "sink_columns", "sink_pk")
     joined = changes.join(r, (changes["table"] == r["_src"]) & (changes["op"] == r["_opt"]))
-    return joined.select("kafka_partition", "kafka_offset", "table", "op", "ts", "sink_type",
-                         "sink_table", "sink_pk",
-                         prune_payload(F.col("data"), F.col("sink_columns")).alias("data"))
+    return joined.withColumn("data", prune_payload(F.col("data"), F.col("sink_columns")))
+
+
+def route_by_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Route each change by the rules matching its table and operation; one output
+    row per matching rule, unmatched changes dropped, every sink type kept."""
+    return match_rules(changes, rules).select(
+        "kafka_partition", "kafka_offset", "table", "op", "ts", "sink_type", "sink_table",
+        "sink_pk", "data")
+
+
+def routed_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The current row of every key in every dimension table that the rules fill.
+
+    ``pk`` is the value of the rule's key column, ``id`` if it names none. For each column the
+    last change that carries it wins, an explicit null included, so a change without a column
+    leaves its value and repeated changes have no effect. Deletes are applied like updates.
+    """
+    routed = match_rules(changes, rules).where(F.col("sink_type") == "hbase")
+    pk = F.col("data")[F.coalesce("sink_pk", F.lit("id"))]
+    cells = routed.withColumn("pk", pk).where(F.col("pk").isNotNull()).select(
+        "sink_table", "pk", *CHANGE_ORDER, F.explode("data").alias("column", "value"))
+    last = cells.groupBy("sink_table", "pk", "column").agg(
+        F.max_by("value", F.struct(*CHANGE_ORDER)).alias("value"))
+    return last.groupBy("sink_table", "pk").agg(  # as many entries as the table has columns
+        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("data"))
 
 
 def typed_changes(changes: DataFrame, columns: dict) -> DataFrame:

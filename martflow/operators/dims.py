@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.casting import money, to_id
-from martflow.operators.changes import apply_changes, table_changes
+from martflow.functions.timefmt import time_bucket
+from martflow.operators.changes import CHANGE_ORDER, apply_changes, table_changes
+from martflow.operators.ordered import running_totals, with_neighbour
 
 USER_TEXT_COLUMNS = ["login_name", "nick_name", "user_level", "birthday", "gender",
                      "create_time", "operate_time"]
@@ -27,6 +29,35 @@ def upsert_user_dimension(users: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(snap, table_changes(changes, "user_info"), cols)
 
 
+def user_history(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each user with the time span in which it held.
+
+    The snapshot row is a user's first version, without ``valid_from``. Each change gives the
+    state that ``upsert_user_dimension`` would have after it; of changes at the same time the
+    last one counts, and a state equal to the one before opens no version. ``valid_to`` is null
+    for the current version.
+    """
+    names = USER_TEXT_COLUMNS
+    snapshot = users.select(
+        "id", *(F.lit(None).cast("bigint" if c != "ts" else "timestamp").alias(c) for c in CHANGE_ORDER),
+        F.lit("snapshot").alias("op"), F.create_map(*(
+            part for c in names for part in (F.lit(c), F.col(c)))).alias("data"))
+    rows = snapshot.unionByName(table_changes(changes, "user_info").select(*snapshot.columns))
+    rows = rows.withColumn("at", F.struct(*CHANGE_ORDER))
+    carried = rows.select("id", "ts", "at", "op", *(
+        F.when(F.map_contains_key("data", F.lit(c)), F.struct("at", F.col("data")[c].alias("v"))).alias(c)
+        for c in names))
+    day = time_bucket("ts", 86_400)
+    states = running_totals(carried, ["id"], "at", day, maxes=names).select("id", "ts", "at", F.struct(
+        *(F.col(f"run_max_{c}.v").alias(c) for c in names),
+        (F.col("op") == "delete").alias("deleted")).alias("state"))
+    states = states.groupBy("id", "ts").agg(F.max_by("state", "at").alias("state"))
+    states = with_neighbour(states, ["id"], "ts", day, "state", "before")
+    versions = states.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+    return with_neighbour(versions, ["id"], "ts", day, "ts", "valid_to", following=True).select(
+        "id", F.col("ts").alias("valid_from"), "valid_to", "state.*")
+
+
 def current_sku_dimension(skus: DataFrame, changes: DataFrame) -> DataFrame:
     """Current SKUs: the snapshot with price and attribute changes applied."""
     cols = {"spu_id": to_id, "price": money, "sku_name": _text, "tm_id": to_id,

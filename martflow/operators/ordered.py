@@ -10,6 +10,8 @@ inside ``(key, bucket)`` partitions and carry what a bucket needs from its neigh
 * ``running_totals``: cumulative sum, count, max and min up to each row, all rows of
   equal order value included. Local running values, plus prefix totals of earlier
   buckets.
+* ``with_neighbour``: a value of the row before or after. The bucket's outermost row comes
+  from the small table of one edge row per bucket.
 * ``range_frame``: aggregates over a trailing time span. Rows near a bucket's end
   are copied into the next bucket as look-back rows.
 * ``row_frame``: aggregates over a frame of neighbouring rows by sequence number,
@@ -94,6 +96,25 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, bucket: Colum
     return out.select("*", *result).drop(*helper, "_lc", "_pc", "_b")
 
 
+def with_neighbour(df: DataFrame, keys: list[str], order: str, bucket: Column, value: str,
+                   name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` of the key's row before each one in ``order``, or of the row
+    ``following`` it; null where there is none. Nulls come first in ``order``, and ``bucket``
+    must not decrease along it."""
+    def towards(c: str) -> Column:
+        return F.col(c).desc_nulls_last() if following else F.col(c).asc_nulls_first()
+
+    b = df.withColumn("_b", bucket)
+    outermost = F.min_by if following else F.max_by
+    edges = b.groupBy(*keys, "_b").agg(outermost(F.struct(value), F.struct(order)).alias("_edge"))
+    edges = edges.select(*keys, "_b", F.lag("_edge").over(
+        Window.partitionBy(*keys).orderBy(towards("_b"))).alias("_beyond"))
+    inside = F.lag(F.struct(value)).over(Window.partitionBy(*keys, "_b").orderBy(towards(order)))
+    return (_null_safe_join(b.withColumn("_inside", inside), edges, keys + ["_b"])
+            .withColumn(name, F.coalesce("_inside", "_beyond")[value])
+            .drop("_b", "_inside", "_beyond"))
+
+
 def range_frame(df: DataFrame, keys: list[str], time_col: str, span_seconds: int,
                 bucket_seconds: int, aggs: dict) -> DataFrame:
     """Aggregates over the rows of the same key with time in

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.timefmt import window_text
 from martflow.operators.applog import is_entry
+from martflow.operators.keywords import extract_keywords
 
 ROLLUP_WINDOW = "10 seconds"
 
@@ -147,6 +148,47 @@ def brand_revenue(allocated: DataFrame, flat_sku: DataFrame, size: str = "3 seco
                     "amount"))
 
 
+def product_keyword_stats(names: DataFrame, dictionary: DataFrame,
+                          size: str = ROLLUP_WINDOW) -> DataFrame:
+    """Keywords of product names per ten-second window and source, in the layout of
+    ``keyword_stats``. ``names`` has ``ts``, ``sku_name`` and ``source``, one row per event.
+
+    Names repeat with every order and click, so each distinct name is split once and its
+    keywords are joined to the names' counts.
+    """
+    counts = (names.where(F.col("ts").isNotNull() & F.col("sku_name").isNotNull())
+              .groupBy(F.window("ts", size).alias("window"), "sku_name", "source")
+              .agg(F.count(F.lit(1)).alias("_events")))
+    tokens = extract_keywords(names.where(F.col("sku_name").isNotNull()).select("sku_name").distinct(),
+                              dictionary, "sku_name", keys=("sku_name",), carry=())
+    tokens = tokens.groupBy("sku_name", "keyword").agg(F.count(F.lit(1)).alias("_times"))
+    return (counts.join(tokens, "sku_name").groupBy("window", "keyword", "source")
+            .agg(F.sum(F.col("_events") * F.col("_times")).alias("ct"))
+            .select(*window_text(), "keyword", "source", "ct"))
+
+
+def brand_daily_revenue(allocated: DataFrame, orders: DataFrame, flat_sku: DataFrame) -> DataFrame:
+    """Allocated revenue per brand and UTC day of the order. Orders without a readable time,
+    and SKUs that are unknown or have no brand, form groups of their own."""
+    sku = flat_sku.select(F.col("id").alias("_sku"), "tm_id", "tm_name")
+    created = orders.select(F.col("id").alias("order_id"), F.to_date("create_ts").alias("dt"))
+    return (allocated.join(created, "order_id", "left").join(sku, F.col("sku_id") == F.col("_sku"), "left")
+            .groupBy("dt", "tm_id")
+            .agg(F.max("tm_name").alias("tm_name"),
+                 F.coalesce(F.sum("final_detail_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount")))
+
+
+def spu_distinct_orders(joined: DataFrame, flat_sku: DataFrame) -> DataFrame:
+    """Distinct orders per product family and UTC day, from lines joined to their orders. An
+    order with several SKUs of one family counts once there."""
+    sku = flat_sku.select(F.col("id").alias("_sku"), "spu_id", "spu_name")
+    return (joined.join(sku, F.col("sku_id") == F.col("_sku"), "left")
+            .groupBy(F.to_date("create_ts").alias("dt"), "spu_id", "order_id")
+            .agg(F.max("spu_name").alias("spu_name"))
+            .groupBy("dt", "spu_id")
+            .agg(F.max("spu_name").alias("spu_name"), F.count(F.lit(1)).alias("order_ct")))
+
+
 def hourly_pv_uv(pages: DataFrame) -> DataFrame:
     """Page views and exact distinct devices per ``yyyy-MM-dd HH:00`` hour."""
     per_device = (pages.withColumn("dt", F.date_format("ts", "yyyy-MM-dd HH:00"))
@@ -164,15 +206,6 @@ def daily_distinct_devices(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("devices"), F.sum("_n").cast("bigint").alias("events")))
 
 
-def bucketed_distinct(df: DataFrame, keys: list[str], col: str, buckets: int = 1024) -> DataFrame:
-    """Exact distinct count of ``col`` per key, split by value hash so that one hot
-    key is counted by many tasks, then summed."""
-    b = F.pmod(F.xxhash64(col), F.lit(buckets))
-    part = (df.where(F.col(col).isNotNull()).groupBy(*keys, b.alias("_bucket"))
-            .agg(F.count_distinct(col).alias("_n")))
-    return part.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(f"distinct_{col}"))
-
-
 def segmented_uv(events: DataFrame) -> DataFrame:
     """Total, new and logged-in distinct devices per UTC day, in one pass.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.casting import money
 from martflow.functions.timefmt import time_bucket
-from martflow.operators import applog, changes, commerce, dims, relational, reports, rollups
+from martflow.operators import (applog, changes, commerce, dims, journeys, relational, reports,
+                                rollups)
 from martflow.plans.inputs import AGE_AS_OF, Layers
 from martflow.plans.traffic import DASHBOARD_DAY
 from martflow.session import pin_utc
@@ -54,6 +55,19 @@ def upsert_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.current_users
 
 
+def routed_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension tables that the routing rules build from the change stream.
+    ``martflow.streaming.jobs.route_changes`` keeps them as tables."""
+    L = Layers(spark, base_dir)
+    return changes.routed_dimensions(L.changes, L.table("table_process"))
+
+
+def user_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each user with the time span in which it held."""
+    L = Layers(spark, base_dir)
+    return dims.user_history(L.table("user_info"), L.changes)
+
+
 def current_sku_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     skus = tables.read_table(spark, base_dir, "sku_info")
@@ -152,20 +166,51 @@ def buffered_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("order_id", "detail_id", "order_arrival", "line_arrival")
 
 
-def _allocated(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir, shared=True)
-    o = L.orders
-    pairs = commerce.buffered_order_join(o, L.lines)
-    return commerce.allocate_payment(pairs, o)
+def _allocated(L: Layers) -> DataFrame:
+    return commerce.allocate_payment(commerce.buffered_order_join(L.orders, L.lines), L.orders)
 
 
 def allocate_payment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _allocated(spark, base_dir).drop("order_arrival", "line_arrival")
+    L = Layers(spark, base_dir, shared=True)
+    return _allocated(L).drop("order_arrival", "line_arrival")
 
 
 def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    L = Layers(spark, base_dir)
-    return rollups.brand_revenue(_allocated(spark, base_dir), L.flat_sku)
+    L = Layers(spark, base_dir, shared=True)
+    return rollups.brand_revenue(_allocated(L), L.flat_sku)
+
+
+def brand_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allocated revenue per brand and UTC day, for the daily brand dashboard."""
+    L = Layers(spark, base_dir, shared=True)
+    return rollups.brand_daily_revenue(_allocated(L), L.orders, L.flat_sku)
+
+
+def spu_distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders per product family and UTC day."""
+    L = Layers(spark, base_dir, shared=True)
+    return rollups.spu_distinct_orders(commerce.join_order_lines(L.orders, L.lines), L.flat_sku)
+
+
+def product_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-second keyword rollup from the names of ordered, carted and clicked SKUs. Its rows
+    have the layout of the search keywords' rollup and go into the same table."""
+    L = Layers(spark, base_dir, shared=True)
+    carts = commerce.simple_inserts(L.changes, "cart_info", {"sku_name": None})
+    skus = L.table("sku_info", ["id", "sku_name"]).withColumnRenamed("id", "sku_id")
+    names = [L.lines.select(F.col("line_ts").alias("ts"), "sku_name", F.lit("ORDER").alias("source")),
+             carts.select(F.col("create_ts").alias("ts"), "sku_name", F.lit("CART").alias("source")),
+             applog.product_clicks(L.events).join(skus, "sku_id").select(
+                 "ts", "sku_name", F.lit("CLICK").alias("source"))]
+    return rollups.product_keyword_stats(names[0].unionByName(names[1]).unionByName(names[2]),
+                                         L.table("keyword_dict"))
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User and SKU pairs that go from viewing to carting, ordering and paying, per day of the
+    first view and category."""
+    L = Layers(spark, base_dir, shared=True)
+    return journeys.purchase_funnel(L.events, L.carts, L.order_wide, L.payment_wide, L.flat_sku)
 
 
 def lake_hourly_ingest(spark: SparkSession, base_dir: str, delay_seconds: int = 60,
@@ -280,6 +325,13 @@ def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.current_rows(L.changes, "order_info", ORDER_STATE)
 
 
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order once, with the times of its payment, cancellation, end and refund."""
+    L = Layers(spark, base_dir, shared=True)
+    current = changes.current_rows(L.changes, "order_info", ORDER_STATE)
+    return journeys.order_lifecycle(L.changes, current, L.refunds)
+
+
 def payment_running_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     pays = commerce.payments(L.changes)

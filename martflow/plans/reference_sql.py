@@ -684,6 +684,114 @@ SELECT p.id AS payment_id, p.order_id, p.user_id, p.total_amount, p.create_time
   u.login_name, u.user_level, u.gender, u.birthday
 FROM payments p LEFT JOIN users_current u ON p.user_id = u.id""")
 
+# --- Journeys, histories and daily product figures ---------------------------------
+
+VISIT_SESSIONS_SQL = _with(EVENTS_CTE, """
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE coalesce(last_page_id, '') = '') OVER (
+    PARTITION BY mid ORDER BY ts, kafka_partition, kafka_offset) AS visit FROM pages),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY mid, visit ORDER BY ts, kafka_partition, kafka_offset) AS pos,
+    count(*) OVER (PARTITION BY mid, visit) AS n FROM numbered)
+SELECT max(kafka_partition) FILTER (WHERE pos = 1) AS kafka_partition,
+  max(kafka_offset) FILTER (WHERE pos = 1) AS kafka_offset, mid, min(ts) AS start_ts, max(ts) AS end_ts,
+  max(page_id) FILTER (WHERE pos = 1) AS entry_page, max(page_id) FILTER (WHERE pos = n) AS exit_page,
+  count(*)::BIGINT AS page_ct, coalesce(sum(during_time), 0)::BIGINT AS duration_ms,
+  count(*) FILTER (WHERE page_id = 'payment') > 0 AS reached_payment
+FROM placed GROUP BY mid, visit""")
+
+DEVICE_RETENTION_SQL = _with(EVENTS_CTE, """
+cohort AS (SELECT DISTINCT mid, CAST(ts AS DATE) AS cohort_dt FROM fixed WHERE is_new = '1'),
+sizes AS (SELECT cohort_dt, count(*) AS new_devices FROM cohort GROUP BY 1)
+SELECT cohort_dt, CAST(CAST(f.ts AS DATE) - cohort_dt AS INTEGER) AS day_no, any_value(new_devices) AS new_devices,
+  count(DISTINCT mid)::BIGINT AS returned_devices
+FROM fixed f JOIN cohort USING (mid) JOIN sizes USING (cohort_dt)
+WHERE CAST(f.ts AS DATE) >= cohort_dt GROUP BY 1, 2""")
+
+PURCHASE_FUNNEL_SQL = _with(EVENTS_CTE + "," + FACTS_CTE, """
+clicks AS (
+  SELECT TRY_CAST(uid AS BIGINT) AS u, TRY_CAST(item AS BIGINT) AS s, min(ts) AS t1
+  FROM pages WHERE page_id = 'good_detail' GROUP BY 1, 2),
+cart AS (
+  SELECT u, s, t1, (SELECT min(TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S')) FROM carts
+    WHERE user_id = u AND sku_id = s AND TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') >= t1) AS t2
+  FROM clicks WHERE u IS NOT NULL AND s IS NOT NULL),
+bought AS (
+  SELECT *, (SELECT min(create_ts) FROM wide WHERE user_id = u AND sku_id = s AND create_ts >= t2) AS t3 FROM cart),
+paid AS (
+  SELECT *, (SELECT min(pay_ts) FROM pay_wide WHERE user_id = u AND sku_id = s AND pay_ts >= t3) AS t4 FROM bought)
+SELECT CAST(t1 AS DATE) AS dt, category3_id, any_value(category3_name) AS category3_name,
+  count(t1) AS viewed, count(t2) AS carted, count(t3) AS ordered, count(t4) AS paid
+FROM paid LEFT JOIN flat_sku f ON s = f.id GROUP BY 1, 2""")
+
+ORDER_LIFECYCLE_SQL = CURRENT_ORDERS_SQL.replace("SELECT id, TRY_CAST(user_id.v", """, current AS (
+SELECT id, TRY_CAST(user_id.v""") + f"""),
+refunds AS (
+  SELECT order_id, sum(refund_amount) AS refund_amount
+  FROM ({_inserts('order_refund_info', {'order_id': 'id', 'refund_amount': 'money'})}) GROUP BY 1),
+stations AS (
+  SELECT id, min(ts) FILTER (WHERE s = '1002') AS paid_ts, min(ts) FILTER (WHERE s = '1003') AS cancelled_ts,
+    min(ts) FILTER (WHERE s = '1004') AS finished_ts, min(ts) FILTER (WHERE s = '1005') AS refund_ts,
+    min(ts) FILTER (WHERE s = '1006') AS refunded_ts
+  FROM (SELECT *, json_extract_string(data, '$.order_status') AS s FROM oc WHERE op IN ('insert', 'update'))
+  GROUP BY id)
+SELECT c.id, user_id, order_status, total_amount, TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S') AS create_ts,
+  paid_ts, cancelled_ts, finished_ts, refund_ts, refunded_ts,
+  epoch(paid_ts)::BIGINT - epoch(TRY_STRPTIME(create_time, '%Y-%m-%d %H:%M:%S'))::BIGINT AS seconds_to_pay,
+  coalesce(refund_amount, 0)::DECIMAL(18,2) AS refund_amount
+FROM current c LEFT JOIN stations s ON c.id = s.id LEFT JOIN refunds r ON c.id = r.order_id"""
+
+ROUTED_DIMENSIONS_SQL = _with(CHANGES_CTE, """
+routed AS (
+  SELECT r.sink_table, json_extract_string(c.data, '$.' || coalesce(r.sink_pk, 'id')) AS pk, c.ts, c.xid,
+    c.kafka_offset, c.data, unnest(json_keys(c.data)) AS k, r.sink_columns, coalesce(r.sink_pk, 'id') AS pk_name
+  FROM changes c JOIN table_process r ON c.tbl = r.source_table AND c.op = r.operate_type
+  WHERE r.sink_type = 'hbase'),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY sink_table, pk, k
+    ORDER BY ts DESC NULLS LAST, xid DESC NULLS LAST, kafka_offset DESC) AS rn
+  FROM (SELECT *, list_transform(string_split(sink_columns, ','), lambda x: trim(x)) AS names FROM routed)
+  WHERE pk IS NOT NULL AND (coalesce(trim(sink_columns), '') = ''
+    OR (list_contains(names, k) AND list_contains(names, pk_name))))
+SELECT sink_table, pk, map_from_entries(list(struct_pack(key := k,
+  value := json_extract_string(data, '$."' || k || '"')))) AS data
+FROM kept WHERE rn = 1 GROUP BY 1, 2""")
+
+_USER_COLUMNS = ["login_name", "nick_name", "user_level", "birthday", "gender", "create_time", "operate_time"]
+
+# The state after each change, found by a search backwards for the last value of each column.
+USER_HISTORY_SQL = _with(FACTS_CTE, f"""
+steps AS (
+  SELECT id, NULL::TIMESTAMP AS ts, false AS deleted, 0 AS pos,
+    {", ".join(f"struct_pack(v := {c}) AS {c}" for c in _USER_COLUMNS)} FROM user_info
+  UNION ALL
+  SELECT id, ts, op = 'delete', row_number() OVER (PARTITION BY id ORDER BY ts, xid, kafka_offset),
+    {", ".join(f"CASE WHEN json_exists(data, '$.{c}') THEN struct_pack(v := json_extract_string(data, '$.{c}')) END" for c in _USER_COLUMNS)}
+  FROM user_changes WHERE id IS NOT NULL),
+states AS (
+  SELECT id, ts, deleted, pos,
+    {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _USER_COLUMNS)}
+  FROM steps WINDOW w AS (PARTITION BY id ORDER BY pos ROWS UNBOUNDED PRECEDING)),
+last_at AS (SELECT * FROM states QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY pos DESC) = 1),
+flat AS (SELECT id, ts, pos, deleted, {", ".join(f"{c}.v AS {c}" for c in _USER_COLUMNS)} FROM last_at),
+opened AS (
+  SELECT * FROM flat WINDOW w AS (PARTITION BY id ORDER BY pos)
+  QUALIFY lag(pos) OVER w IS NULL
+    OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in [*_USER_COLUMNS, "deleted"])})
+SELECT id, ts AS valid_from, lead(ts) OVER (PARTITION BY id ORDER BY pos) AS valid_to,
+  {", ".join(_USER_COLUMNS)}, deleted
+FROM opened""")
+
+BRAND_DAILY_REVENUE_SQL = _with(ALLOCATION_CTE, """
+SELECT CAST(o.create_ts AS DATE) AS dt, f.tm_id, any_value(f.tm_name) AS tm_name,
+  coalesce(sum(a.final_detail_amount), 0)::DECIMAL(18,2) AS amount
+FROM allocated a JOIN orders o ON a.order_id = o.id LEFT JOIN flat_sku f ON a.sku_id = f.id GROUP BY 1, 2""")
+
+SPU_DISTINCT_ORDERS_SQL = _with(FACTS_CTE, """
+SELECT CAST(create_ts AS DATE) AS dt, spu_id, any_value(spu_name) AS spu_name,
+  count(DISTINCT order_id)::BIGINT AS order_ct
+FROM wide GROUP BY 1, 2""")
+
 # --- Transaction jobs -------------------------------------------------------------
 
 TXNS_CTE = """
@@ -815,6 +923,14 @@ def all_sql() -> dict[str, str]:
         "buffered_order_join": BUFFERED_ORDER_JOIN_SQL,
         "sliding_window_order_join": SLIDING_WINDOW_ORDER_JOIN_SQL,
         "allocate_payment": ALLOCATE_PAYMENT_SQL,
+        "visit_sessions": VISIT_SESSIONS_SQL,
+        "device_retention": DEVICE_RETENTION_SQL,
+        "purchase_funnel": PURCHASE_FUNNEL_SQL,
+        "order_lifecycle": ORDER_LIFECYCLE_SQL,
+        "routed_dimensions": ROUTED_DIMENSIONS_SQL,
+        "user_history": USER_HISTORY_SQL,
+        "brand_daily_revenue": BRAND_DAILY_REVENUE_SQL,
+        "spu_distinct_orders": SPU_DISTINCT_ORDERS_SQL,
         "spend_report": SPEND_REPORT_SQL,
         "hourly_txn_averages": HOURLY_TXN_AVERAGES_SQL,
         "fraud_alerts": FRAUD_ALERTS_SQL,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import applog, keywords, reports, rollups
+from martflow.operators import applog, journeys, keywords, reports, rollups
 from martflow.plans.inputs import Layers
 from martflow.session import pin_utc
 from martflow.sources import tables
@@ -73,6 +73,16 @@ def first_seen_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return applog.first_seen_devices(L.events)
 
 
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visit as one row: pages, duration, landing and exit page."""
+    return journeys.visit_sessions(Layers(spark, base_dir).events)
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's new devices come back on the days after."""
+    return journeys.device_retention(Layers(spark, base_dir).events)
+
+
 def visitor_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
     """Ten-second visitor rollup by version, channel, area and corrected new flag. With
     ``day``, only that day's windows are complete."""

@@ -7,7 +7,7 @@ import unicodedata
 
 import regex
 
-from martflow.plans import reference_sql, traffic
+from martflow.plans import orders, reference_sql, traffic
 from tests.compare import duck
 
 RUNS = regex.compile(r"[a-z0-9]+|\p{Han}+")
@@ -28,14 +28,18 @@ def segment(phrase, words, longest):
     return out
 
 
+def dictionary(con):
+    words = {unicodedata.normalize("NFKC", w).lower() for (w,) in con.execute("SELECT word FROM keyword_dict").fetchall()}
+    return words, max(len(w) for w in words)
+
+
 def test_keywords_and_top_keywords_match_brute_force(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     con = duck(sf)
     phrases = con.execute("WITH " + reference_sql.EVENTS_CTE.strip() + """
         SELECT kafka_partition, kafka_offset, ts, item FROM events
         WHERE kind = 'page' AND page_id = 'good_list' AND item IS NOT NULL""").fetchall()
-    words = {unicodedata.normalize("NFKC", w).lower() for (w,) in con.execute("SELECT word FROM keyword_dict").fetchall()}
-    longest = max(len(w) for w in words)
+    words, longest = dictionary(con)
     want = []
     for kp, ko, ts, item in phrases:
         for pos, tok in enumerate(segment(item, words, longest), start=1):
@@ -51,3 +55,26 @@ def test_keywords_and_top_keywords_match_brute_force(spark, data_root):
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
     top = [(r.keyword, r.ct, r.score, r.rank) for r in traffic.top_keywords(spark, sf).orderBy("rank").collect()]
     assert top == [(k, c, 10 * c, i) for i, (k, c) in enumerate(ranked, start=1)]
+
+
+def test_product_keywords_match_brute_force(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    con = duck(sf)
+    created = "TRY_STRPTIME(json_extract_string(data, '$.create_time'), '%Y-%m-%d %H:%M:%S')"
+    inserts = """SELECT {source}, arg_min({created}, (kafka_partition, kafka_offset)),
+            arg_min(json_extract_string(data, '$.sku_name'), (kafka_partition, kafka_offset))
+        FROM changes WHERE tbl = '{table}' AND op = 'insert' GROUP BY json_extract_string(data, '$.id')"""
+    names = con.execute("WITH " + reference_sql.CHANGES_CTE.strip().rstrip(",")
+                        + inserts.format(source="'ORDER'", table="order_detail", created=created)
+                        + " UNION ALL " + inserts.format(source="'CART'", table="cart_info", created=created)).fetchall()
+    names += con.execute("WITH " + reference_sql.EVENTS_CTE.strip() + """
+        SELECT 'CLICK', e.ts, s.sku_name FROM events e JOIN sku_info s ON s.id = TRY_CAST(e.item AS BIGINT)
+        WHERE kind = 'page' AND page_id = 'good_detail'""").fetchall()
+    words, longest = dictionary(con)
+    want = collections.Counter()
+    for source, ts, name in names:
+        if ts is not None and name is not None:
+            start = ts.replace(second=ts.second // 10 * 10, microsecond=0)
+            want.update((str(start), source, token) for token in segment(name, words, longest))
+    got = {(r.stt, r.source, r.keyword): r.ct for r in orders.product_keyword_stats(spark, sf).collect()}
+    assert got == want and {source for _, source, _ in got} == {"ORDER", "CART", "CLICK"}

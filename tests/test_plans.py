@@ -12,7 +12,8 @@ from martflow.plans import accounts, orders, traffic
 
 # Jobs whose plans may evaluate Python: NFKC normalisation of search phrases and the
 # pandas aggregate.
-PYTHON_ALLOWED = {"extract_keywords", "keyword_stats", "top_keywords", "distinct_udaf"}
+PYTHON_ALLOWED = {"extract_keywords", "keyword_stats", "top_keywords", "product_keyword_stats",
+                  "distinct_udaf"}
 # Jobs whose final ranking runs a window without partitions over at most a page of
 # already aggregated or limited rows, and the lake report's window over one row
 # per hour.

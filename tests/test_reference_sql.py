@@ -67,6 +67,14 @@ JOBS = {
     "buffered_order_join": orders.buffered_order_join,
     "sliding_window_order_join": orders.sliding_window_order_join,
     "allocate_payment": orders.allocate_payment,
+    "visit_sessions": traffic.visit_sessions,
+    "device_retention": traffic.device_retention,
+    "purchase_funnel": orders.purchase_funnel,
+    "order_lifecycle": orders.order_lifecycle,
+    "routed_dimensions": orders.routed_dimensions,
+    "user_history": orders.user_history,
+    "brand_daily_revenue": orders.brand_daily_revenue,
+    "spu_distinct_orders": orders.spu_distinct_orders,
     "spend_report": accounts.spend_report,
     "hourly_txn_averages": accounts.hourly_txn_averages,
     "fraud_alerts": accounts.fraud_alerts,
