@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -18,7 +17,3 @@ def nfkc_lower(s: pd.Series) -> pd.Series:
     pandas UDF; everything else in keyword extraction stays in the JVM.
     """
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFKC", x).lower())
-
-
-def normalized(c: Column) -> Column:
-    return nfkc_lower(c)

@@ -74,11 +74,6 @@ def quarantined_changes(messages: DataFrame) -> DataFrame:
             .select("kafka_partition", "kafka_offset", "kafka_ts", "value"))
 
 
-def valid_changes(changes: DataFrame) -> DataFrame:
-    """Rows with a non-empty table name and a non-empty row image."""
-    return changes.where((F.length("table") > 0) & (F.size("data") > 0))
-
-
 def canal_changes(messages: DataFrame) -> DataFrame:
     """Canal envelopes (``data`` is an array of row images) to the change table.
 

@@ -78,12 +78,20 @@ def payments(changes: DataFrame) -> DataFrame:
     return p.withColumn("pay_ts", parse_time("create_time"))
 
 
-def simple_inserts(changes: DataFrame, table: str, extra: dict | None = None) -> DataFrame:
-    """Inserts of the small behaviour tables (carts, favourites, refunds, comments)
-    with ``user_id``, ``sku_id``, ``create_ts`` and any ``extra`` typed columns."""
-    spec = {"user_id": to_id, "sku_id": to_id, "create_time": None, **(extra or {})}
-    r = inserted_rows(changes, table, spec)
-    return r.withColumn("create_ts", parse_time("create_time"))
+#: Columns of the behaviour tables beside user, SKU and time.
+BEHAVIOURS = {
+    "cart_info": {"sku_name": None},
+    "favor_info": {},
+    "comment_info": {"appraise": None, "order_id": to_id},
+    "order_refund_info": {"order_id": to_id, "refund_amount": money},
+}
+
+
+def behaviour(changes: DataFrame, table: str) -> DataFrame:
+    """Inserts of a behaviour table (carts, favourites, refunds, comments) with ``user_id``,
+    ``sku_id``, ``create_ts`` and the table's own columns."""
+    spec = {"user_id": to_id, "sku_id": to_id, "create_time": None, **BEHAVIOURS[table]}
+    return inserted_rows(changes, table, spec).withColumn("create_ts", parse_time("create_time"))
 
 
 def enrich_lines(lines: DataFrame, flat_sku: DataFrame) -> DataFrame:
@@ -176,27 +184,27 @@ def payment_wide(pays: DataFrame, wide: DataFrame, within_seconds: int = 1800) -
                     "category3_id", "pay_ts")
 
 
-def first_orders(orders: DataFrame, user_status: DataFrame) -> DataFrame:
-    """Flag each unknown user's earliest order by (create_ts, id).
-
-    Known users (any status row) and null users are never first. The earliest order
-    per user is a grouped ``min`` (partial aggregation keeps a hot buyer cheap) and
-    is joined back on the order id, which is unique.
-    """
+def earliest_orders(orders: DataFrame, user_status: DataFrame) -> DataFrame:
+    """The earliest order by (create_ts, id) of each user without a status row. A grouped
+    ``min``, so partial aggregation keeps a hot buyer cheap."""
     known = user_status.select(F.col("user_id").alias("_known")).distinct()
-    unknown = (orders.where(F.col("user_id").isNotNull())
-               .join(known, F.col("user_id") == F.col("_known"), "left_anti"))
-    firsts = (unknown.groupBy("user_id").agg(F.min(F.struct("create_ts", "id")).alias("_f"))
-              .select(F.col("_f.id").alias("_first_id")))
-    return (orders.join(firsts, F.col("id") == F.col("_first_id"), "left")
+    return (orders.where(F.col("user_id").isNotNull())
+            .join(known, F.col("user_id") == F.col("_known"), "left_anti")
+            .groupBy("user_id").agg(F.min(F.struct("create_ts", "id")).alias("_f"))
+            .select("user_id", "_f.create_ts", "_f.id"))
+
+
+def flag_first_orders(orders: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Orders with ``is_first_order``, true for those in ``earliest``."""
+    return (orders.join(earliest.select(F.col("id").alias("_first_id")), F.col("id") == F.col("_first_id"), "left")
             .select("id", "user_id", "create_ts",
                     F.col("_first_id").isNotNull().alias("is_first_order")))
 
 
-def newly_seen_users(flagged: DataFrame) -> DataFrame:
-    """Status rows to append for users whose first order was just flagged."""
-    return (flagged.where("is_first_order")
-            .select("user_id", F.lit(True).alias("is_consumed")).distinct())
+def first_orders(orders: DataFrame, user_status: DataFrame) -> DataFrame:
+    """Flag each unknown user's earliest order. Known users (any status row) and null users
+    are never first."""
+    return flag_first_orders(orders, earliest_orders(orders, user_status))
 
 
 def sliding_window_order_join(orders: DataFrame, lines: DataFrame, batch_seconds: int = 10,

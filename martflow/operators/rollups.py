@@ -9,6 +9,8 @@ side, and a second one counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,18 +78,21 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def product_stats(impressions: DataFrame, clicks: DataFrame, favors: DataFrame, carts: DataFrame,
-                  wide: DataFrame, pay_wide: DataFrame, refunds: DataFrame, comments: DataFrame,
-                  flat_sku: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
-    """Ten-second product rollup per SKU from eight feeds, then SKU names and price.
+def _together(feeds: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, feeds)
 
-    Each feed is timed by its own event time: impressions and clicks by the page
-    event, behaviour inserts by ``create_ts``, orders by the order's time and
-    payments by the payment's time. Distinct order counts are exact.
-    """
-    feeds = [
-        _feed(impressions, "ts", {"display_ct": _count()}, size),
-        _feed(clicks, "ts", {"click_ct": _count()}, size),
+
+def product_traffic(impressions: DataFrame, clicks: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
+    """Measures of the feeds from the app log, timed by the page event."""
+    return _together([_feed(impressions, "ts", {"display_ct": _count()}, size),
+                      _feed(clicks, "ts", {"click_ct": _count()}, size)])
+
+
+def product_sales(favors: DataFrame, carts: DataFrame, wide: DataFrame, pay_wide: DataFrame,
+                  refunds: DataFrame, comments: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
+    """Measures of the feeds from the change stream: behaviour inserts by ``create_ts``, orders
+    by the order's time and payments by the payment's. Distinct order counts are exact."""
+    return _together([
         _feed(favors, "create_ts", {"favor_ct": _count()}, size),
         _feed(carts, "create_ts", {"cart_ct": _count()}, size),
         _feed(comments, "create_ts", {"comment_ct": _count(),
@@ -100,11 +105,13 @@ def product_stats(impressions: DataFrame, clicks: DataFrame, favors: DataFrame,
                                    "paid_order_ct": F.count_distinct("order_id")}, size),
         _feed(refunds, "create_ts", {"refund_amount": F.sum("refund_amount"),
                                      "refund_order_ct": F.count_distinct("order_id")}, size),
-    ]
-    allf = feeds[0]
-    for f in feeds[1:]:
-        allf = allf.unionByName(f)
-    total = (allf.groupBy("window", "sku_id")
+    ])
+
+
+def product_stats(traffic: DataFrame, sales: DataFrame, flat_sku: DataFrame) -> DataFrame:
+    """Ten-second product rollup per SKU from ``product_traffic`` and ``product_sales``, with
+    SKU names and price."""
+    total = (traffic.unionByName(sales).groupBy("window", "sku_id")
              .agg(*[F.sum(m).cast("bigint").alias(m) for m in PRODUCT_COUNTS],
                   *[F.coalesce(F.sum(m), F.lit(0)).cast("decimal(18,2)").alias(m)
                     for m in PRODUCT_AMOUNTS]))

@@ -22,7 +22,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.casting import money, to_id
 from martflow.functions.timefmt import parse_time
 from martflow.operators import applog, changes, commerce, dims
 from martflow.session import fresh_dir, pin_utc
@@ -145,21 +144,19 @@ class Layers:
 
     @cached_property
     def carts(self) -> DataFrame:
-        return commerce.simple_inserts(self.changes, "cart_info")
+        return commerce.behaviour(self.changes, "cart_info")
 
     @cached_property
     def favors(self) -> DataFrame:
-        return commerce.simple_inserts(self.changes, "favor_info")
+        return commerce.behaviour(self.changes, "favor_info")
 
     @cached_property
     def comments(self) -> DataFrame:
-        return commerce.simple_inserts(self.changes, "comment_info",
-                                       {"appraise": None, "order_id": to_id})
+        return commerce.behaviour(self.changes, "comment_info")
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return commerce.simple_inserts(self.changes, "order_refund_info",
-                                       {"order_id": to_id, "refund_amount": money})
+        return commerce.behaviour(self.changes, "order_refund_info")
 
     @cached_property
     def lines_with_user(self) -> DataFrame:

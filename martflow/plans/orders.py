@@ -114,11 +114,9 @@ def product_stats(spark: SparkSession, base_dir: str, day: str | None = None) ->
 def _product_stats(L: Layers) -> DataFrame:
     ev = L.any_events
     impressions = applog.product_impressions(applog.split_display_log(ev))
-    clicks = applog.product_clicks(ev)
     return rollups.product_stats(
-        impressions, clicks, L.favors, L.carts,
-        L.order_wide, L.payment_wide,
-        L.refunds, L.comments,
+        rollups.product_traffic(impressions, applog.product_clicks(ev)),
+        rollups.product_sales(L.favors, L.carts, L.order_wide, L.payment_wide, L.refunds, L.comments),
         L.flat_sku)
 
 
@@ -196,10 +194,9 @@ def product_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second keyword rollup from the names of ordered, carted and clicked SKUs. Its rows
     have the layout of the search keywords' rollup and go into the same table."""
     L = Layers(spark, base_dir, shared=True)
-    carts = commerce.simple_inserts(L.changes, "cart_info", {"sku_name": None})
     skus = L.table("sku_info", ["id", "sku_name"]).withColumnRenamed("id", "sku_id")
     names = [L.lines.select(F.col("line_ts").alias("ts"), "sku_name", F.lit("ORDER").alias("source")),
-             carts.select(F.col("create_ts").alias("ts"), "sku_name", F.lit("CART").alias("source")),
+             L.carts.select(F.col("create_ts").alias("ts"), "sku_name", F.lit("CART").alias("source")),
              applog.product_clicks(L.events).join(skus, "sku_id").select(
                  "ts", "sku_name", F.lit("CLICK").alias("source"))]
     return rollups.product_keyword_stats(names[0].unionByName(names[1]).unionByName(names[2]),

@@ -30,17 +30,6 @@ def write_hourly(df: DataFrame, path: str, time_col: str = "ts", fmt: str = "par
      .partitionBy("dt", "hr").save(path))
 
 
-def closed_partitions(df: DataFrame, watermark, delay_seconds: int = 60,
-                      time_col: str = "ts") -> DataFrame:
-    """(dt, hr) partitions whose hour end plus ``delay`` is at or before
-    ``watermark`` (a timestamp column or literal), with their row counts."""
-    out = hourly_partition_columns(df, time_col)
-    per = out.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.min(F.date_trunc("hour", time_col)).alias("_hour"))
-    end = F.col("_hour") + F.expr(f"INTERVAL {3600 + delay_seconds} SECONDS")
-    return per.select("dt", "hr", "rows", (end <= watermark).alias("closed"))
-
-
 def compact_partitions(spark: SparkSession, src: str, dst: str, partitions: list[tuple],
                        files_per_partition: int = 1) -> None:
     """Rewrites the named (dt, hr) partitions of ``src`` into ``dst`` as few large

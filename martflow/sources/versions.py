@@ -52,9 +52,9 @@ def current(spark: SparkSession, path: str, part: str, before: int | None = None
 
 
 def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str], version: int,
-           buckets: int = 256) -> None:
-    """Keeps one row per key, the last by ``order``, and rewrites only the key buckets that
-    ``updates`` touches. A late update never replaces a newer row."""
+           buckets: int = 256, keep_first: bool = False) -> None:
+    """Keeps one row per key, the last by ``order`` or the first, and rewrites only the key
+    buckets that ``updates`` touches. Rows may arrive in any order."""
     spark = updates.sparkSession
     new = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most ``buckets``
@@ -63,6 +63,7 @@ def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str], ver
     old = current(spark, path, "bucket", before=version)
     if old is not None:
         new = new.unionByName(old.where(F.col("bucket").isin(touched)))
-    last = F.max_by(F.struct(*new.columns), F.struct(*order)).alias("_last")
-    publish(new.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(last).select("_last.*"),
+    pick = F.min_by if keep_first else F.max_by
+    kept = pick(F.struct(*new.columns), F.struct(*order)).alias("_kept")
+    publish(new.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(kept).select("_kept.*"),
             path, "bucket", touched, version)

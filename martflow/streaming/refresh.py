@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martflow.operators import applog, changes, commerce, keywords, rollups
+from martflow.operators import applog, changes, commerce, keywords, rollups, txns
 from martflow.sources import versions
 
 Tables = dict[str, Callable[[DataFrame], DataFrame]]
 
 #: Tables whose inserts are stored by the day of their ``create_time``.
-FACTS = ["order_info", "order_detail", "payment_info"]
+FACTS = ["order_info", "order_detail", "payment_info", *commerce.BEHAVIOURS]
 
 
 def _day(time: str | Column) -> Column:
@@ -107,7 +107,8 @@ def _visitor_stats(events: DataFrame) -> DataFrame:
 def refresh_traffic(lines: DataFrame, dictionary: DataFrame, folder: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """The app-log tables of a stream of log lines: launches, page views, displays, first
-    visits, bounces, active devices, hourly views and devices, visitor and keyword rollups.
+    visits, bounces, active devices, hourly views and devices, visitor and keyword rollups,
+    and ``product_traffic``, the app log's part of the product rollup.
     ``dictionary`` holds the words for search phrases."""
     flags = f"{folder}/flagged"
 
@@ -117,6 +118,10 @@ def refresh_traffic(lines: DataFrame, dictionary: DataFrame, folder: str, checkp
     def keyword_stats(events: DataFrame) -> DataFrame:
         return rollups.keyword_stats(keywords.extract_keywords(applog.search_phrases(events), dictionary))
 
+    def product_traffic(events: DataFrame) -> DataFrame:
+        return rollups.product_traffic(applog.product_impressions(applog.split_display_log(events)),
+                                       applog.product_clicks(events))
+
     by_time, by_window = _day("ts"), F.substring("stt", 1, 10)
     return refresh_days(lines, _received_events, {
         "start_log": table(applog.split_start_log, by_time),
@@ -128,6 +133,7 @@ def refresh_traffic(lines: DataFrame, dictionary: DataFrame, folder: str, checkp
         "hourly_pv_uv": table(lambda e: rollups.hourly_pv_uv(applog.page_events(e)), F.substring("dt", 1, 10)),
         "visitor_stats": table(_visitor_stats, by_window),
         "keyword_stats": table(keyword_stats, by_window),
+        "product_traffic": table(product_traffic, _day("window.start")),
     }, folder, checkpoint, reach_seconds=10, also_touched=partial(_moved_flags, flags), trigger=trigger)
 
 
@@ -140,7 +146,9 @@ def refresh_orders(messages: DataFrame, users: DataFrame, provinces: DataFrame,
                    as_of: str, folder: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Order-wide and payment-wide rows and the province rollup of a stream of change
-    messages, and each order's payment shared out over its lines. Lines lie within 5 seconds of their order, payments half an hour behind it."""
+    messages, each order's payment shared out over its lines, and ``product_sales``. The product
+    rollup is ``rollups.product_stats`` over that table and ``product_traffic``. Lines lie
+    within 5 seconds of their order, payments half an hour behind it."""
     def wide(stored: DataFrame) -> DataFrame:
         return commerce.order_wide(commerce.order_facts(stored), commerce.order_lines(stored), users,
                                    provinces, flat_sku, as_of)
@@ -158,9 +166,43 @@ def refresh_orders(messages: DataFrame, users: DataFrame, provinces: DataFrame,
     def province_stats(stored: DataFrame) -> DataFrame:
         return rollups.province_stats(wide(stored), provinces).withColumn("day", F.substring("stt", 1, 10))
 
+    def product_sales(stored: DataFrame) -> DataFrame:
+        favors, carts, refunds, comments = (commerce.behaviour(stored, t) for t in (
+            "favor_info", "cart_info", "order_refund_info", "comment_info"))
+        lines = wide(stored)
+        paid = commerce.payment_wide(commerce.payments(stored), lines)
+        return rollups.product_sales(favors, carts, lines, paid, refunds, comments)
+
     return refresh_days(messages, _received_facts, {
         "order_wide": lambda stored: wide(stored).withColumn("day", _day("create_ts")),
         "allocated_payments": allocated,
         "payment_wide": payments,
         "province_stats": province_stats,
+        "product_sales": lambda stored: product_sales(stored).withColumn("day", _day("window.start")),
     }, folder, checkpoint, reach_seconds=1805, trigger=trigger)
+
+
+def refresh_accounts(payments: DataFrame, folder: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Fraud alerts and hourly spend of a stream of card payments. An alert depends on the
+    minute before a charge."""
+    return refresh_days(payments, lambda rows: rows.withColumn("at", F.col("transaction_time")), {
+        "fraud_alerts": lambda stored: txns.fraud_alerts(stored).withColumn("day", _day("transaction_time")),
+        "spend_report": lambda stored: txns.spend_report(stored).withColumn("day", _day("log_ts")),
+    }, folder, checkpoint, reach_seconds=60, trigger=trigger)
+
+
+def keep_first_orders(messages: DataFrame, user_status: DataFrame, path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the earliest order of every user that ``user_status`` does not know, one row each.
+
+    ``commerce.flag_first_orders`` flags orders with this table, and its users are those to add
+    to the status table. An earlier order that arrives late takes the place of the later one.
+    Read the table with ``versions.current``, by ``bucket``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        orders = commerce.order_facts(changes.maxwell_changes(batch))
+        versions.upsert(commerce.earliest_orders(orders, user_status), path, ["user_id"],
+                        ["create_ts", "id"], batch_id, keep_first=True)
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -8,12 +8,12 @@ import datetime as dt
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.plans import orders, traffic
+from martflow.operators import applog, commerce, rollups
+from martflow.plans import accounts, orders, traffic
 from martflow.plans.inputs import Layers
 from martflow.sources import sinks, tables, versions
 from martflow.streaming import jobs, refresh, sources
@@ -65,6 +65,11 @@ def test_traffic_tables_equal_batch_after_restart(spark, replay):
         want = job(spark, src)
         got = versions.current(spark, f"{work}/out/{name}", "day")
         assert _rows(got, want.columns) == _rows(want, want.columns), name
+    L = Layers(spark, src)
+    want = rollups.product_traffic(applog.product_impressions(applog.split_display_log(L.events)),
+                                   applog.product_clicks(L.events))
+    got = versions.current(spark, f"{work}/out/product_traffic", "day")
+    assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
 def test_archive_survives_restart(spark, replay):
@@ -98,6 +103,12 @@ def test_order_tables_equal_batch_after_restart(spark, data_root):
         want = job(spark, src)
         got = versions.current(spark, f"{work}/out/{name}", "day")
         assert _rows(got, want.columns) == _rows(want, want.columns), name
+    seen = rollups.product_traffic(applog.product_impressions(applog.split_display_log(L.events)),
+                                   applog.product_clicks(L.events))
+    sales = versions.current(spark, f"{work}/out/product_sales", "day").drop("day")
+    got = rollups.product_stats(seen, sales, L.flat_sku)
+    want = orders.product_stats(spark, src)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
 def test_edited_rules_apply_to_later_batches(spark, tmp_path):
@@ -145,66 +156,29 @@ def test_batch_once_writer_replays_without_duplicates(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_fraud_alert_stream_equals_batch(spark, data_root):
-    from martflow.plans import accounts
-    from martflow.streaming.accounts import fraud_alert_stream
-
+def test_account_tables_count_late_payments(spark, data_root, tmp_path):
+    """The later half of the payments arrives first."""
     src = os.path.join(data_root, "sf0.01")
     t = pq.read_table(tables.table_path(src, "account_txns")).sort_by([("transaction_time", "ascending")])
-    # Made up for the test: one later charge that pushes the watermark past all data.
-    late = pa.table({"txn_id": [-1], "account_id": [-1], "amount": [1.0],
-                     "transaction_time": pa.array([dt.datetime(2026, 4, 30)], t.schema.field("transaction_time").type),
-                     "channel": [None]}).select(t.schema.names).cast(t.schema)
-    n = t.num_rows
-    parts = [t.slice(0, n // 2), t.slice(n // 2, n - n // 2), late]
-    work = tempfile.mkdtemp(prefix="fraud-", dir="/tmp")
-    inbox, out, ck = (os.path.join(work, x) for x in ("inbox", "out", "ck"))
-    schema = "txn_id bigint, account_id bigint, amount double, transaction_time timestamp, channel string"
-
-    def run():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        (fraud_alert_stream(s, delay="30 days").writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
-
-    _land(inbox, [(0, parts[0])])
-    run()
-    _land(inbox, [(1, parts[1]), (2, parts[2])])
-    run()
-    got = sorted((r.txn_id, r.small_txn_id) for r in spark.read.parquet(out).collect())
-    want = sorted((r.txn_id, r.small_txn_id) for r in accounts.fraud_alerts(spark, src).collect())
-    assert got == want and len(want) > 0
-
-
-def test_first_order_stream_equals_batch(spark, data_root):
-    from martflow.plans import orders
-    from martflow.plans.inputs import Layers
-    from martflow.streaming.commerce import first_order_stream
-
+    schema = spark.read.parquet(tables.table_path(src, "account_txns")).schema
+    n = t.num_rows // 2
+    for i, part in enumerate([t.slice(n), t.slice(0, n)]):
+        _land(tmp_path / "in", [(i, part)])
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        refresh.refresh_accounts(stream, f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    for name, job in {"fraud_alerts": accounts.fraud_alerts, "spend_report": accounts.spend_report}.items():
+        want = job(spark, src).withColumn("amount", F.round("amount", 2))
+        got = versions.current(spark, f"{tmp_path}/out/{name}", "day").withColumn("amount", F.round("amount", 2))
+        assert want.count() > 0 and _rows(got, want.columns) == _rows(want, want.columns), name
+
+
+def test_first_orders_count_late_orders(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.01")
-    facts = Layers(spark, src).orders.select("id", "user_id", "create_ts")
-    work = tempfile.mkdtemp(prefix="firstorders-", dir="/tmp")
-    staged, inbox, out, ck = (os.path.join(work, x) for x in ("staged", "inbox", "out", "ck"))
-    facts.write.parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    cut = staged_df.selectExpr("percentile_approx(create_ts, 0.5)").first()[0]
     status = tables.read_table(spark, src, "user_status")
-    schema = staged_df.schema
-
-    def run():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
-        (first_order_stream(s, status, delay="30 days").writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True)
-         .start().awaitTermination())
-
-    staged_df.where(F.col("create_ts") < cut).coalesce(1).write.mode("append").parquet(inbox)
-    run()
-    staged_df.where((F.col("create_ts") >= cut) | F.col("create_ts").isNull()).coalesce(1) \
-        .write.mode("append").parquet(inbox)
-    # Made up for the test: one much later order that moves the watermark past all data.
-    spark.createDataFrame([(-1, -1, dt.datetime(2026, 4, 30))], schema).coalesce(1) \
-        .write.mode("append").parquet(inbox)
-    run()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).where("id <> -1")
-                 .select("id", "is_first_order").collect())
-    want = sorted(tuple(r) for r in orders.first_orders(spark, src).select("id", "is_first_order").collect())
-    assert got == want
+    for late in (True, False):
+        _land_changes(spark, src, f"{tmp_path}/in", late)
+        messages = sources.message_files_stream(spark, f"{tmp_path}/in", sources.DB_MESSAGE_SCHEMA, 1)
+        refresh.keep_first_orders(messages, status, f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    want = orders.first_orders(spark, src)
+    got = commerce.flag_first_orders(Layers(spark, src).orders, versions.current(spark, f"{tmp_path}/out", "bucket"))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
