@@ -5,7 +5,8 @@ that list is many times the corpus. Here only strings that may repeat are compar
 of ``LENGTH`` bytes has a mark: the least hash of the short strings in it. Equal windows have
 equal marks, and neighbouring windows mostly share theirs, so a text falls into stretches of
 windows with one mark. A stretch that occurs twice repeats as a whole. Only where a mark repeats
-but a stretch does not, at the edges of copied passages, are single windows compared.
+but a stretch does not, at the edges of copied passages, are single windows compared. These are
+counted by hash over the whole corpus, after those whose middle occurs only once are left out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from martflow.llm.common import settle
 LENGTH = 200
 #: Bytes of the short strings whose hashes mark a window.
 SHORT = 32
+#: Neighbouring windows that are first looked up together, by the bytes that all of them hold.
+TOGETHER = 22
 #: Bytes hashed at once; the tables of powers below are as long.
 PIECE = 1 << 20
 
@@ -68,7 +71,7 @@ class Stretches:
     def __init__(self, text: bytes) -> None:
         if len(text) < LENGTH:
             self.first = self.last = np.zeros(0, np.int64)
-            self.mark = self.content = np.zeros(0, np.int64)
+            self.mark = self.content = self.windows = np.zeros(0, np.int64)
             self.twice = np.zeros(0, bool)
             return
         short = window_hashes(text, SHORT)
@@ -83,6 +86,7 @@ class Stretches:
         for i in np.flatnonzero(sizes > LENGTH):
             digest = hashlib.blake2b(text[self.first[i]:self.last[i] + LENGTH], digest_size=8)
             mixed[i] = int.from_bytes(digest.digest(), "little")
+        self.windows = windows.view(np.int64)
         self.content = (mixed + sizes.astype(np.uint64)).view(np.int64)
         slides = np.zeros(len(marks), bool)
         slides[:-1] = (short[:len(marks) - 1] == marks[:-1]) & (marks[1:] == marks[:-1])
@@ -107,49 +111,96 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of the stretches whose windows must be compared one by one."""
+    """The marks and bytes of each text's stretches whose windows must be compared one by one."""
     for batch in batches:
         rows = []
         for doc, text, edges in zip(batch["doc"], _bytes(batch["text"]), batch["edges"]):
-            if edges is not None and len(edges):
-                s = Stretches(text)
-                for i in np.flatnonzero(np.isin(s.content, edges)):
-                    rows.append((doc, s.content[i], s.mark[i],
-                                 text[s.first[i]:s.last[i] + LENGTH]))
-        yield pd.DataFrame(rows, columns=["doc", "content", "mark", "bytes"])
+            s = Stretches(text)
+            # Stretches with one content repeat as a whole; one of them is enough to compare with.
+            content, found = np.unique(s.content, return_index=True)
+            found = found[np.isin(content, edges)]
+            rows.append((doc, s.mark[found],
+                         [text[s.first[i]:s.last[i] + LENGTH] for i in found]))
+        yield pd.DataFrame(rows, columns=["doc", "marks", "parts"])
+
+
+def _middles(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of some texts' stretches: each window's hash, its row, and place and hash of its middle.
+
+    The middle is what a window shares with its neighbours that have their first marking string
+    at about the same distance. It depends on the window's bytes only, so equal windows have
+    equal middles.
+    """
+    held = [(row, m, p) for row, (marks, parts) in enumerate(zip(batch["marks"], batch["parts"]))
+            for m, p in zip(marks, parts)]
+    at = 0
+    while at < len(held):
+        end, size = at, 0
+        while end < len(held) and size < PIECE:
+            size += len(held[end][2])
+            end += 1
+        rows, marks, parts = zip(*held[at:end])
+        at, sizes = end, np.array([len(p) for p in parts])
+        text = b"".join(parts)
+        short = window_hashes(text, SHORT).view(np.int64)
+        places = np.arange(len(short))
+        marked = np.where(short == np.repeat(np.array(marks, np.int64), sizes)[:len(short)],
+                          places, len(text))
+        following = np.minimum.accumulate(marked[::-1])[::-1]
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        windows = np.flatnonzero(left >= LENGTH)
+        ahead = following[windows] - windows
+        middle = windows + ahead % TOGETHER
+        yield (window_hashes(text, LENGTH)[windows].view(np.int64),
+               np.repeat(np.array(rows), sizes)[windows], middle,
+               window_hashes(text, LENGTH - TOGETHER + 1)[middle].view(np.int64))
+
+
+def _middle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        docs = batch["doc"].to_numpy()
+        for _, row, place, middle in _middles(batch):
+            one = np.flatnonzero(np.diff(place, prepend=-1))
+            yield pd.DataFrame({"key": middle[one], "doc": docs[row[one]]})
 
 
-def _compare(part: pd.DataFrame) -> pd.DataFrame:
-    """First and last repeated window of each stretch, of all stretches with some marks."""
-    hashes = [window_hashes(b, LENGTH) for b in part["bytes"]]
-    _, same, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    again = counts[same] > 1
-    found = [np.flatnonzero(x) for x in np.split(again, np.cumsum([len(h) for h in hashes])[:-1])]
-    return pd.DataFrame(
-        [(d, c, f[0], f[-1]) for d, c, f in zip(part["doc"], part["content"], found) if len(f)],
-        columns=["doc", "content", "first", "last"])
+def _window_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows whose middles occur more than once."""
+    for batch in batches:
+        docs = batch["doc"].to_numpy()
+        again = np.unique(np.concatenate([np.zeros(0, np.int64), *batch["again"]]))
+        for window, row, _, middle in _middles(batch):
+            found = np.isin(middle, again)
+            yield pd.DataFrame({"key": window[found], "doc": docs[row[found]]})
+
+
+def _again(keys: DataFrame) -> DataFrame:
+    """Per document, those of its keys that occur more than once in all.
+
+    Counts are summed before they are exchanged, and the join has one row for a key on its other
+    side, so a key that most documents have can be split between tasks.
+    """
+    repeated = keys.groupBy("key").count().where("count > 1").select("key")
+    return keys.join(repeated, "key", "left_semi").groupBy("doc").agg(
+        F.collect_set("key").alias("again"))
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, text, whole, partly in zip(
-                batch["doc"], _bytes(batch["text"]), batch["whole"], batch["partly"]):
+        for doc, text, whole, again in zip(
+                batch["doc"], _bytes(batch["text"]), batch["whole"], batch["again"]):
             edges = np.zeros(len(text) + 1, np.int64)
-            if whole is not None or partly is not None:
+            if whole is not None or again is not None:
                 s = Stretches(text)
-                first, last = [], []
                 if whole is not None:
                     i = np.isin(s.content, whole)
-                    first, last = [s.first[i]], [s.last[i]]
-                found = {p["content"]: p for p in (partly if partly is not None else [])}
-                for i in np.flatnonzero(np.isin(s.content, list(found))) if found else ():
-                    p = found[s.content[i]]
-                    first.append([s.first[i] + p["first"]])
-                    last.append([s.first[i] + p["last"]])
-                if first:
-                    np.add.at(edges, np.concatenate(first).astype(np.int64), 1)
-                    np.add.at(edges, np.concatenate(last).astype(np.int64) + LENGTH, -1)
+                    np.add.at(edges, s.first[i], 1)
+                    np.add.at(edges, s.last[i] + LENGTH, -1)
+                if again is not None:
+                    i = np.flatnonzero(np.isin(s.windows, again))
+                    edges[i] += 1
+                    edges[i + LENGTH] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             rows.append((doc, len(text), len(text) - len(kept),
@@ -171,13 +222,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marked = settle(_marked(docs.mapInPandas(
         _stretches, "content long, mark long, doc long, twice boolean")))
     texts = docs.join(marked, "doc", "left")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partly = texts.where(F.size("edges") > 0).select("doc", "text", "edges").mapInPandas(
-        _edges, "doc long, content long, mark long, bytes binary").groupBy(
-        F.pmod("mark", F.lit(8 * parts))).applyInPandas(
-        _compare, "doc long, content long, first long, last long").groupBy("doc").agg(
-        F.collect_list(F.struct("content", "first", "last")).alias("partly"))
-    return texts.join(partly, "doc", "left").select("doc", "text", "whole", "partly").mapInPandas(
+    edges = settle(texts.where(F.size("edges") > 0).select("doc", "text", "edges").mapInPandas(
+        _edges, "doc long, marks array<long>, parts array<binary>"))
+    middles = _again(edges.mapInPandas(_middle_keys, "key long, doc long"))
+    windows = _again(edges.join(settle(middles), "doc").mapInPandas(
+        _window_keys, "key long, doc long"))
+    return texts.join(windows, "doc", "left").select("doc", "text", "whole", "again").mapInPandas(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

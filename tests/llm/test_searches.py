@@ -65,14 +65,7 @@ def test_license_phrases(documents):
     assert found[0]["score"] == 0 and found[2]["base_labels"] == "cc-by,reserved"
 
 
-def test_repeated_strings(spark):
-    rng = random.Random(3)
-    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
-    shared = [noise(n) for n in (199, 200, 201, 230, 300, 900)]
-    rows = [(i, "".join(rng.choice([noise(rng.randint(0, 150)), rng.choice(shared),
-                                    rng.choice(shared)[rng.randint(0, 60):], "a" * rng.randint(1, 450),
-                                    "ab" * rng.randint(1, 180)]) for _ in range(rng.randint(0, 5))))
-            for i in range(80)] + [(100, None), (101, "é" * 150), (102, "")]
+def check_repeats(spark, rows):
     places = {}
     for i, text in rows:
         b = (text or "").encode()
@@ -88,6 +81,29 @@ def test_repeated_strings(spark):
         assert r["n_spans"] == sum(at - 1 not in gone[r["doc_id"]] for at in gone[r["doc_id"]])
 
 
+def test_repeated_strings(spark):
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = [noise(n) for n in (199, 200, 201, 230, 300, 900)]
+    check_repeats(spark, [
+        (i, "".join(rng.choice([noise(rng.randint(0, 150)), rng.choice(shared),
+                                rng.choice(shared)[rng.randint(0, 60):], "a" * rng.randint(1, 450),
+                                "ab" * rng.randint(1, 180)]) for _ in range(rng.randint(0, 5))))
+        for i in range(80)] + [(100, None), (101, "é" * 150), (102, "")])
+
+
+def test_unique_text_between_repeated_rows_of_a_list_stays(spark):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    rows = []
+    for i in range(0, 120, 2):  # made-up lists whose lines begin alike, and near copies of them
+        start = noise(70)
+        text = "".join(f"{start}{noise(rng.randint(5, 40))}\n" for _ in range(8))
+        at = rng.randint(250, len(text) - 250)
+        rows += [(i, text), (i + 1, text[:at] + "X" * rng.choice([1, 1, 30]) + text[at + 1:])]
+    check_repeats(spark, rows)
+
+
 def test_token_files_round_trip(spark, documents, tokenizer, tmp_path):
     texts = ["Hello  world", None, "", "it's\n fine ", "日本 x", "same words, same words.", "\r\n\t a\n"]
     folder = str(tmp_path / "ids")
