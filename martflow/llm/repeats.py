@@ -156,12 +156,23 @@ def _middles(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
                window_hashes(text, LENGTH - TOGETHER + 1)[middle].view(np.int64))
 
 
+def _counted(keys: np.ndarray, rows: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
+    """Each text's distinct keys, and how often it has them."""
+    order = np.lexsort((keys, rows))
+    keys, rows = keys[order], rows[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    first = np.flatnonzero(new)
+    return pd.DataFrame({"key": keys[first], "doc": docs[rows[first]],
+                         "n": np.diff(first, append=len(keys))})
+
+
 def _middle_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         docs = batch["doc"].to_numpy()
         for _, row, place, middle in _middles(batch):
             one = np.flatnonzero(np.diff(place, prepend=-1))
-            yield pd.DataFrame({"key": middle[one], "doc": docs[row[one]]})
+            yield _counted(middle[one], row[one], docs)
 
 
 def _window_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +182,7 @@ def _window_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         again = np.unique(np.concatenate([np.zeros(0, np.int64), *batch["again"]]))
         for window, row, _, middle in _middles(batch):
             found = np.isin(middle, again)
-            yield pd.DataFrame({"key": window[found], "doc": docs[row[found]]})
+            yield _counted(window[found], row[found], docs)
 
 
 def _again(keys: DataFrame) -> DataFrame:
@@ -180,8 +191,8 @@ def _again(keys: DataFrame) -> DataFrame:
     Counts are summed before they are exchanged, and the join has one row for a key on its other
     side, so a key that most documents have can be split between tasks.
     """
-    repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    return keys.join(repeated, "key", "left_semi").groupBy("doc").agg(
+    repeated = keys.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
+    return keys.select("key", "doc").join(repeated, "key", "left_semi").groupBy("doc").agg(
         F.collect_set("key").alias("again"))
 
 
@@ -222,11 +233,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marked = settle(_marked(docs.mapInPandas(
         _stretches, "content long, mark long, doc long, twice boolean")))
     texts = docs.join(marked, "doc", "left")
-    edges = settle(texts.where(F.size("edges") > 0).select("doc", "text", "edges").mapInPandas(
-        _edges, "doc long, marks array<long>, parts array<binary>"))
-    middles = _again(edges.mapInPandas(_middle_keys, "key long, doc long"))
-    windows = _again(edges.join(settle(middles), "doc").mapInPandas(
-        _window_keys, "key long, doc long"))
+    # Dealt out by document here, so that one exchange serves all that reads the edges.
+    edges = texts.where(F.size("edges") > 0).select("doc", "text", "edges").mapInPandas(
+        _edges, "doc long not null, marks array<long>, parts array<binary>").repartition("doc")
+    middles = _again(edges.mapInPandas(_middle_keys, "key long, doc long, n long"))
+    windows = _again(edges.join(middles, "doc").mapInPandas(
+        _window_keys, "key long, doc long, n long"))
     return texts.join(windows, "doc", "left").select("doc", "text", "whole", "again").mapInPandas(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

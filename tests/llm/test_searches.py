@@ -104,6 +104,11 @@ def test_unique_text_between_repeated_rows_of_a_list_stays(spark):
     check_repeats(spark, rows)
 
 
+def test_no_task_gathers_all_texts_with_one_passage(spark, documents):
+    plan = repeats.remove_repeats(documents("x"))._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "MapGroupsInPandas" not in plan
+
+
 def test_token_files_round_trip(spark, documents, tokenizer, tmp_path):
     texts = ["Hello  world", None, "", "it's\n fine ", "日本 x", "same words, same words.", "\r\n\t a\n"]
     folder = str(tmp_path / "ids")
