@@ -1,8 +1,10 @@
 """Find licence notices in texts with a positional index of rare licence words.
 
-A licence notice is a known run of words. Of each notice and each phrase it must contain, the
-word that the fewest documents have is the one looked up in a text; where it stands fixes where
-all other words must stand, so the rest is a comparison by relative position.
+A licence notice is a known run of words. Of each phrase that it must contain, the word that the
+fewest documents have is the one looked up in a text; where it stands fixes where all other words
+must stand, so the rest is a comparison by relative position. In texts with that phrase, every
+word of the notice says where the notice would start, and the start that most words agree on is
+its best match, whichever words are missing or altered.
 """
 
 from __future__ import annotations
@@ -99,14 +101,32 @@ class Run:
         return starts, (inside & (text[np.where(inside, at, 0)] == self.words)).sum(axis=1)
 
 
+def most_in_place(notice: np.ndarray, places: dict[int, np.ndarray], text_of: np.ndarray,
+                  wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Possible starts of a notice in the ``wanted`` texts: each one's text, and how many of the
+    notice's words stand in place for it."""
+    texts, starts = [], []
+    for i, word in enumerate(notice.tolist()):
+        at = places.get(word, np.zeros(0, np.int64))
+        at = at[wanted[text_of[at]]]
+        texts.append(text_of[at])
+        starts.append(at - i + len(notice))  # a cut notice may start before its text
+    span = len(text_of) + len(notice) + 1
+    found, in_place = np.unique(np.concatenate(texts) * span + np.concatenate(starts),
+                                return_counts=True)
+    return found // span, in_place
+
+
 def _scan(rarity: dict[int, float], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     phrases = {label: Run(words, rarity) for label, words in PHRASES.items()}
-    notices = [(label, Run(key, rarity), Run(text, rarity)) for label, key, text in NOTICES]
+    notices = [(label, Run(key, rarity), np.array([NUMBERS[w] for w in plain_words(text)]))
+               for label, key, text in NOTICES]
     for batch in batches:
         at = 0
         for texts in chunks(batch["text"]):
             words, ends = _numbers(texts)
             begins = np.concatenate([[0], ends[:-1]])
+            text_of = np.repeat(np.arange(len(texts)), ends - begins)
             held = np.flatnonzero(words)
             places = {int(n): held[words[held] == n] for n in np.unique(words[held])}
 
@@ -132,10 +152,11 @@ def _scan(rarity: dict[int, float], batches: Iterator[pd.DataFrame]) -> Iterator
                 verified = np.unique(texts_with(key)[1])
                 for t in verified.tolist():
                     labels[t].add(label)
-                starts, in_place = notice.align(words, places)
-                owner = np.searchsorted(ends, starts + notice.rare, "right")
-                known = np.isin(owner, verified)
-                np.maximum.at(score, owner[known], in_place[known] / len(notice.words))
+                if len(verified):
+                    wanted = np.zeros(len(texts), bool)
+                    wanted[verified] = True
+                    owner, in_place = most_in_place(notice, places, text_of, wanted)
+                    np.maximum.at(score, owner, in_place / len(notice))
             part = batch.iloc[at:at + len(texts)]
             at += len(texts)
             yield pd.DataFrame({

@@ -65,6 +65,21 @@ def test_license_phrases(documents):
     assert found[0]["score"] == 0 and found[2]["base_labels"] == "cc-by,reserved"
 
 
+def test_incomplete_license_notices_are_scored(documents):
+    texts = ["Distributed under the MIT License", "the MIT License", "released", "mit license " * 3,
+             "Licensed under the GNU General Public License, version 3", "No licence: the"]
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(documents(*texts)).collect()}
+    for i, text in enumerate(texts):
+        w, best = words(text), 0
+        for _, key, notice in licenses.NOTICES:
+            n = notice.split()
+            if f" {key} " in f" {' '.join(w)} ":
+                best = max(best, *(sum(0 <= s + k < len(w) and w[s + k] == x for k, x in enumerate(n))
+                                   / len(n) for s in range(-len(n), len(w))))
+        assert found[i]["score"] == best
+    assert found[0]["score"] == 0.8
+
+
 def check_repeats(spark, rows):
     places = {}
     for i, text in rows:
