@@ -154,3 +154,18 @@ def test_page_texts(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{i: own(i) for i in range(3)}, 10: "A & B\none two\nthree", 11: "", 12: "",
                      13: "5 < 6"}
+
+
+def test_articles_inside_named_elements_stay():
+    article = "<article><p>The whole story of the hill.</p></article>"
+    for page in (f'<body class="single has-sidebar">{article}</body>',
+                 f'<html class="search"><head><title>x</title><body id="widget">{article}',
+                 f'<div>menu</div><div class="content no-sidebar">{article}</div>',
+                 f'<main><h1>Hill</h1><div class="sidebar-layout"><p>x</p>{article}</div></main>',
+                 f'<svg width="1"/>{article}<svg><path d="m"/></svg>',
+                 f'<div class="ad"/>{article}',
+                 f'{article}<div class="related"><article>{"Another story. " * 9}</article></div>'):
+        assert pages._best(pages.blocks(page)) == ["The whole story of the hill."], page
+    teaser = '<div class="related"><article>Other</article></div>'
+    assert pages._best(pages.blocks(f"<div>A long text.</div>{teaser}")) == ["A long text."]
+    assert pages._best(pages.blocks('<div class="no-sidebar">Text</div><div class="sidebar">x</div>')) == ["Text"]
