@@ -27,6 +27,8 @@ from martflow.session import fresh_dir
 
 #: Ids after which a block ends; a document is never split.
 BLOCK_IDS = 1 << 20
+#: The key of documents without an id.
+NO_ID = -2 ** 63
 #: Words whose ids a task remembers.
 REMEMBERED = 1_500_000
 #: How byte-level tokenizers cut a text into pieces before merging.
@@ -132,7 +134,7 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 BLOCK = ("part int, number int, width string, n_ids long, keys binary, levels array<binary>, "
-         "fingerprints binary, places binary, ids binary")
+         "fingerprints binary, places binary, ends binary, ids binary")
 
 
 def _block(number: int, width: str, keys: list[int], raw: list[bytes]) -> dict:
@@ -146,7 +148,8 @@ def _block(number: int, width: str, keys: list[int], raw: list[bytes]) -> dict:
     marks[slot] = fingerprints(distinct)
     return {"part": TaskContext.get().partitionId(), "number": number, "width": width,
             "n_ids": int(ends[-1]), "keys": keys.tobytes(), "levels": levels,
-            "fingerprints": marks.tobytes(), "places": places.tobytes(), "ids": b"".join(raw)}
+            "fingerprints": marks.tobytes(), "places": places.tobytes(),
+            "ends": ends.astype("<i8").tobytes(), "ids": b"".join(raw)}
 
 
 def _encode(path: str, end_id: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,9 +172,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     """Write the ids of all documents to a new folder, in ascending ``doc_id`` order.
 
     Every document ends with ``end_id``; missing and empty texts consist of it alone. If a
-    ``doc_id`` is repeated, all its texts are written and the index finds the first.
+    ``doc_id`` is repeated, all its texts are written and the index finds the first. Missing ids
+    come first, under the key ``NO_ID``.
     """
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    (docs.select(key.alias("doc_id"), "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id").mapInPandas(partial(_encode, tokenizer, end_id), BLOCK)
      .write.option("compression", "zstd").parquet(folder))
 
@@ -191,6 +196,10 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, block in batch.iterrows():
             keys = np.frombuffer(block["keys"], "<i8")
             ids = look_up(block, keys)
+            # The index knows the first text of a repeated key; the others are read by place.
+            ends, held = np.frombuffer(block["ends"], "<i8"), np.frombuffer(block["ids"], block["width"])
+            for i in np.flatnonzero(keys[1:] == keys[:-1]) + 1:
+                ids[i] = held[ends[i - 1]:ends[i]]
             sizes = np.array([len(x) for x in ids], np.int64)
             yield pd.DataFrame({
                 "part": block["part"], "number": block["number"], "doc_id": keys,
@@ -206,7 +215,7 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
     rows = blocks.mapInPandas(
         _read, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long")
     return rows.join(starts, ["part", "number"]).select(
-        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_files(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -138,6 +138,19 @@ def test_token_files_round_trip(spark, documents, tokenizer, tmp_path):
     assert tokens.look_up(block, np.array([10 ** 12])) == [None]
 
 
+def test_token_files_with_repeated_and_missing_ids(spark, tokenizer, tmp_path):
+    rows = [(None, "no id"), (None, "none here either"), (4, "one"), (4, "one two three"), (5, "last")]
+    folder, encode = str(tmp_path / "ids"), tokens.Encoder(tokenizer).tokenizer.encode
+    tokens.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), folder, tokenizer)
+    found = tokens.read_digests(spark, folder).collect()
+    crc = lambda t: zlib.crc32(np.array(encode(t, add_special_tokens=False).ids + [0], "<u4").tobytes())
+    assert {(r["doc_id"], r["ids_crc32"]) for r in found} == {(i, crc(t)) for i, t in rows}
+    at = 0
+    for r in sorted(found, key=lambda r: r["start"]):
+        assert r["start"] == at
+        at += r["n_tokens"]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(5).integers(-2 ** 60, 2 ** 60, 20_000))
     assert sorted(tokens.slots(tokens.build_index(keys), keys)) == list(range(len(keys)))
