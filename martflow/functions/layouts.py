@@ -27,9 +27,9 @@ MAXWELL_CHANGE = (
     " data map<string,string>, old map<string,string>"
 )
 
-# Canal change envelope: several row images per message.
+# Canal change envelope: several row images per message, changed at ``es``.
 CANAL_CHANGE = (
-    "database string, table string, type string, ts string, id string,"
+    "database string, table string, type string, es string,"
     " data array<map<string,string>>, old array<map<string,string>>"
 )
 

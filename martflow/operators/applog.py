@@ -82,11 +82,12 @@ def parse_events_between(lines: DataFrame, start: Column, end: Column) -> DataFr
     return first_copy_per_digest(events.where((F.col("ts") >= start) & (F.col("ts") < end)))
 
 
-def first_copy_per_digest(events: DataFrame) -> DataFrame:
-    """One event per line ``digest``, keeping the lowest (partition, offset)."""
+def first_copy_per_digest(events: DataFrame, keep: bool = False) -> DataFrame:
+    """One event per line ``digest``, keeping the lowest (partition, offset). The digest is
+    dropped unless ``keep`` is set."""
     first = F.min_by(F.struct(*[c for c in events.columns if c != "digest"]),
                      F.struct(*MESSAGE_ID)).alias("_first")
-    return events.groupBy("digest").agg(first).select("_first.*")
+    return events.groupBy("digest").agg(first).select(*(["digest"] if keep else []), "_first.*")
 
 
 def parse_app_log(lines: DataFrame) -> DataFrame:
@@ -127,6 +128,37 @@ def split_start_log(events: DataFrame) -> DataFrame:
                     "is_new", "ts", "entry", "loading_time"))
 
 
+def event_messages(events: DataFrame) -> DataFrame:
+    """The JSON messages that other jobs read: one per event, at position 0, and one per display.
+
+    ``events`` carry their ``line`` and the corrected new-visitor flag. In the event's object only
+    ``common.is_new`` is replaced; unknown fields, nulls and numbers stay. A display's object gets
+    the ``page_id``, ``common`` and ``ts`` of its event. Values pass through as variants, so
+    nothing needs a declared layout.
+    """
+    objects = "map<string,variant>"
+    flag = F.col("is_new").cast("variant")
+    read = events.withColumn("_all", F.from_json("line", objects))
+    common = F.transform_values(F.try_variant_get(F.col("_all")["common"], "$", objects), lambda k, v: F.when(
+        (k == "is_new") & F.col("is_new").isNotNull(), flag).otherwise(v))
+    read = read.withColumn("_common", F.to_variant_object(common))
+    own = _with_fields(F.col("_all"), F.create_map(F.lit("common"), F.col("_common")))
+    topic = F.when(F.col("kind") == "start", "dwd_start_log").otherwise("dwd_page_log")
+    whole = read.select(*MESSAGE_ID, F.lit(0).alias("position"), topic.alias("topic"), F.to_json(own).alias("value"))
+    context = F.map_filter(F.create_map(
+        F.lit("page_id"), F.col("page_id").cast("variant"), F.lit("common"), F.col("_common"),
+        F.lit("ts"), F.col("_all")["ts"]), lambda k, v: v.isNotNull())
+    shown = display_elements(page_events(read).where(F.col("displays").isNotNull()))
+    displays = shown.select(*MESSAGE_ID, "position", F.lit("dwd_display_log").alias("topic"),
+                            F.to_json(_with_fields(F.from_json("raw_display", objects), context)).alias("value"))
+    return whole.unionByName(displays).withColumn("is_new", F.get_json_object("value", "$.common.is_new"))
+
+
+def _with_fields(fields: Column, new: Column) -> Column:
+    """A map of fields with ``new`` ones in place of those of the same name."""
+    return F.map_concat(F.map_filter(fields, lambda k, v: ~F.map_contains_key(new, k)), new)
+
+
 def page_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("kind") == "page")
 
@@ -160,6 +192,7 @@ def display_elements(pages: DataFrame, keep_pages_without: bool = False) -> Data
             .withColumn("d_item_type", F.col("_el.item_type"))
             .withColumn("display_order", to_int(F.col("_el.order")))
             .withColumn("pos_id", to_int(F.col("_el.pos_id")))
+            .withColumn("raw_display", F.col("_d.raw"))
             .drop("_objs", "_d", "_el"))
 
 

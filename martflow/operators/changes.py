@@ -43,8 +43,9 @@ def _op(type_col: Column) -> Column:
     return F.when(op == "bootstrap-insert", F.lit("insert")).otherwise(op)
 
 
-def maxwell_changes(messages: DataFrame) -> DataFrame:
-    """Valid Maxwell change messages, repeats included, as the normalised change table.
+def maxwell_changes(messages: DataFrame, *extra: Column) -> DataFrame:
+    """Valid Maxwell change messages, repeats included, as the normalised change table, with
+    ``extra`` columns of the message or its envelope ``_m``.
 
     A message is valid when it is a JSON object with a non-empty table and a data
     object with at least one key. ``bootstrap-insert`` replays become inserts; the
@@ -59,7 +60,7 @@ def maxwell_changes(messages: DataFrame) -> DataFrame:
                     from_epoch_s(to_id("_m.ts")).alias("ts"),
                     to_id("_m.xid").alias("xid"),
                     F.col("_m.data").alias("data"),
-                    F.coalesce(F.col("_m.old"), _empty_map()).alias("old")))
+                    F.coalesce(F.col("_m.old"), _empty_map()).alias("old"), *extra))
 
 
 def normalize_changes(messages: DataFrame) -> DataFrame:
@@ -75,50 +76,39 @@ def quarantined_changes(messages: DataFrame) -> DataFrame:
 
 
 def canal_changes(messages: DataFrame) -> DataFrame:
-    """Canal envelopes (``data`` is an array of row images) to the change table.
+    """Canal envelopes (``data`` is an array of row images), one change per array element.
 
-    One change per array element; the operation is case-insensitive. ``old`` is
-    matched to ``data`` by position. Canal's ``ts`` is epoch milliseconds.
+    ``position`` is the element's place, from 0, and ``old`` is matched to ``data`` by it. The
+    operation is case-insensitive. ``es``, the time of the change, is epoch milliseconds.
     """
-    first = first_copy_per_text(messages, "value")
-    m = with_envelope(first, layouts.CANAL_CHANGE).where(F.coalesce(F.length("_m.table") > 0, F.lit(False)))
-    rows = m.select("*", F.posexplode("_m.data").alias("_pos", "_data"))
-    old = F.try_element_at(F.col("_m.old"), (F.col("_pos") + 1).cast("int"))
-    return (rows.where(F.coalesce(F.size("_data") > 0, F.lit(False)))
-            .select("kafka_partition", "kafka_offset", "kafka_ts",
-                    F.col("_m.database").alias("database"), F.col("_m.table").alias("table"),
-                    _op(F.col("_m.type")).alias("op"),
-                    from_epoch_ms(to_id("_m.ts")).alias("ts"),
-                    to_id("_m.id").alias("xid"),
-                    F.col("_data").alias("data"),
-                    F.coalesce(old, _empty_map()).alias("old"),
-                    F.col("_pos").cast("int").alias("position")))
+    m = with_envelope(messages, layouts.CANAL_CHANGE).where(F.coalesce(F.length("_m.table") > 0, F.lit(False)))
+    rows = m.select("*", F.posexplode("_m.data").alias("position", "data"))
+    old = F.try_element_at(F.col("_m.old"), (F.col("position") + 1).cast("int"))
+    return (rows.where(F.coalesce(F.size("data") > 0, F.lit(False)))
+            .select("kafka_partition", "kafka_offset", "position", "_m.database", "_m.table",
+                    F.lower("_m.type").alias("op"), from_epoch_ms(to_id("_m.es")).alias("ts"), "data",
+                    F.coalesce(old, _empty_map()).alias("old")))
 
 
 DEBEZIUM_OPS = {"r": "read", "c": "create", "u": "update", "d": "delete"}
 
 
 def debezium_changes(messages: DataFrame) -> DataFrame:
-    """Debezium before/after envelopes to the change table.
+    """Debezium before/after envelopes, one change per message.
 
-    Database and table are the second and third dotted parts of the topic. The row
-    image is ``after``, or ``before`` for a delete. Operations are named read,
-    create, update and delete; ``ts`` is ``ts_ms``. ``old`` holds the before image.
+    Database and table are the second and third dotted parts of the topic. ``data`` is the
+    image ``after`` the change, or the one before a delete; ``before`` is null if the message
+    has no such image. ``ts_ms`` is epoch milliseconds.
     """
     m = with_envelope(messages, layouts.DEBEZIUM_CHANGE)
-    op_name = F.col("_m.op")
-    for code, name in DEBEZIUM_OPS.items():
-        op_name = F.when(F.col("_m.op") == code, F.lit(name)).otherwise(op_name)
+    names = F.create_map(*(F.lit(x) for pair in DEBEZIUM_OPS.items() for x in pair))
     image = F.coalesce(F.col("_m.after"), F.col("_m.before"))
     return (m.where(F.coalesce(F.size(image) > 0, F.lit(False)))
-            .select("kafka_partition", "kafka_offset", "kafka_ts",
+            .select("kafka_partition", "kafka_offset",
                     F.split_part(F.col("topic"), F.lit("."), F.lit(2)).alias("database"),
                     F.split_part(F.col("topic"), F.lit("."), F.lit(3)).alias("table"),
-                    op_name.alias("op"),
-                    from_epoch_ms(to_id("_m.ts_ms")).alias("ts"),
-                    F.lit(None).cast("bigint").alias("xid"),
-                    image.alias("data"),
-                    F.coalesce(F.col("_m.before"), _empty_map()).alias("old")))
+                    names[F.col("_m.op")].alias("operation"),
+                    from_epoch_ms(to_id("_m.ts_ms")).alias("ts"), image.alias("data"), "_m.before"))
 
 
 # Row kinds of a changelog and their sign in a retraction sum.
@@ -126,16 +116,6 @@ ROW_KIND_SIGNS = {"INSERT": 1, "UPDATE_BEFORE": -1, "UPDATE_AFTER": 1, "DELETE":
                   "+I": 1, "-U": -1, "+U": 1, "-D": -1}
 
 
-def csv_changelog(lines: DataFrame, schema: str, sep: str = "|",
-                  text_col: str = "value") -> DataFrame:
-    """Delimited changelog lines to typed rows. The first field is the row kind
-    (INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE or +I, -U, +U, -D); the rest follow
-    ``schema`` (a DDL string)."""
-    full = f"row_kind string, {schema}"
-    parsed = lines.select(F.from_csv(F.col(text_col), full, {"sep": sep}).alias("_r"))
-    return parsed.select("_r.*").where(F.col("row_kind").isNotNull())
-
-
 def row_kind_sign(kind_col: str = "row_kind") -> Column:
     sign = F.lit(None).cast("int")
     for kind, s in ROW_KIND_SIGNS.items():
@@ -279,39 +259,60 @@ def prune_payload(data: Column, sink_columns: Column) -> Column:
 
 def match_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per change and rule for its table and operation: the change with the rule's
-    sink, its ``data`` cut to the rule's columns."""
+    sink, its ``data`` cut to the rule's columns.
+
+    A rule table with the columns ``valid_from`` and ``valid_to`` holds edited rules beside the
+    older ones. A change then meets the rules in force when it arrived (``kafka_ts``), the end
+    excluded; null means without limit.
+    """
+    spans = [c for c in ("valid_from", "valid_to") if c in rules.columns]
     r = check_rules(rules).select(
         F.col("source_table").alias("_src"), F.col("operate_type").alias("_opt"),
-        "sink_type", "sink_table", "sink_columns", "sink_pk")
-    joined = changes.join(r, (changes["table"] == r["_src"]) & (changes["op"] == r["_opt"]))
+        "sink_type", "sink_table", "sink_columns", "sink_pk", *spans)
+    meets = (changes["table"] == r["_src"]) & (changes["op"] == r["_opt"])
+    if spans:
+        meets &= (F.coalesce(F.col("kafka_ts") >= F.col("valid_from"), F.lit(True))
+                  & F.coalesce(F.col("kafka_ts") < F.col("valid_to"), F.lit(True)))
+    joined = changes.join(r, meets).drop(*spans)
     return joined.withColumn("data", prune_payload(F.col("data"), F.col("sink_columns")))
 
 
+ROUTED_COLUMNS = ["kafka_partition", "kafka_offset", "table", "op", "ts", "sink_type", "sink_table",
+                  "sink_pk", "data"]
+
+
 def route_by_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Route each change by the rules matching its table and operation; one output
     row per matching rule, unmatched changes dropped, every sink type kept."""
-    return match_rules(changes, rules).select(
-        "kafka_partition", "kafka_offset", "table", "op", "ts", "sink_type", "sink_table",
-        "sink_pk", "data")
+    return match_rules(changes, rules).select(*ROUTED_COLUMNS)
 
 
-def routed_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The current row of every key in every dimension table that the rules fill.
+def dimension_cells(routed: DataFrame) -> DataFrame:
+    """Changes of ``match_rules`` for dimension tables, one row per change and column.
 
-    ``pk`` is the value of the rule's key column, ``id`` if it names none. For each column the
-    last change that carries it wins, an explicit null included, so a change without a column
-    leaves its value and repeated changes have no effect. Deletes are applied like updates.
+    ``pk`` is the value of the rule's key column, ``id`` if it names none.
     """
-    routed = match_rules(changes, rules).where(F.col("sink_type") == "hbase")
-    pk = F.col("data")[F.coalesce("sink_pk", F.lit("id"))]
-    cells = routed.withColumn("pk", pk).where(F.col("pk").isNotNull()).select(
-        "sink_table", "pk", *CHANGE_ORDER, F.explode("data").alias("column", "value"))
+    pk = F.col("data")[F.coalesce(F.nullif("sink_pk", F.lit("")), F.lit("id"))]
+    return (routed.where(F.col("sink_type") == "hbase").withColumn("pk", pk).where(F.col("pk").isNotNull())
+            .select("sink_table", "pk", *CHANGE_ORDER, F.explode("data").alias("column", "value")))
+
+
+def dimension_rows(cells: DataFrame) -> DataFrame:
+    """The current row of every key, from cells of which some may be outdated. For each column
+    the last change that carries it wins, an explicit null included."""
     last = cells.groupBy("sink_table", "pk", "column").agg(
         F.max_by("value", F.struct(*CHANGE_ORDER)).alias("value"))
     return last.groupBy("sink_table", "pk").agg(  # as many entries as the table has columns
         F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("data"))
 
 
+def routed_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The current row of every key in every dimension table that the rules fill. A change
+    without a column leaves its value, repeated changes have no effect, and deletes are applied
+    like updates."""
+    return dimension_rows(dimension_cells(match_rules(changes, rules)))
+
+
 def typed_changes(changes: DataFrame, columns: dict) -> DataFrame:
     """Spread ``data`` into typed columns beside the operation and time.
 

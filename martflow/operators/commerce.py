@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.casting import money, to_id
-from martflow.functions.timefmt import parse_time
+from martflow.functions.timefmt import parse_time, time_bucket
 from martflow.operators.changes import first_insert_per_id
 from martflow.operators.dims import user_profile
+from martflow.operators.ordered import running_totals, with_neighbour
 
 ORDER_INFO = {
     "user_id": to_id, "province_id": to_id, "order_status": None,
@@ -165,9 +166,18 @@ ORDER_WIDE_COLUMNS = [
     "tm_id", "tm_name", "category3_id", "category3_name"]
 
 
+def sold_lines(joined: DataFrame, flat_sku: DataFrame) -> DataFrame:
+    """Lines joined to their orders, with the product keys: what ``payment_wide`` reads of
+    order-wide rows, without the user and province joins."""
+    sku = flat_sku.select(F.col("id").alias("_sku"), "spu_id", "tm_id", "category3_id")
+    return joined.join(sku, F.col("sku_id") == F.col("_sku"), "left").select(
+        F.col("id").alias("detail_id"), "order_id", "sku_id", "split_total_amount", "province_id",
+        F.col("_o_create_time").alias("create_time"), "create_ts", "spu_id", "tm_id", "category3_id")
+
+
 def payment_wide(pays: DataFrame, wide: DataFrame, within_seconds: int = 1800) -> DataFrame:
-    """Payments joined to the order-wide lines of orders created between ``within``
-    before the payment and the payment itself (bounds included). The payment's
+    """Payments joined to the lines (``sold_lines`` or ``order_wide``) of orders created between
+    ``within`` before the payment and the payment itself (bounds included). The payment's
     ``user_id`` and ``total_amount`` take precedence. Keeps ``pay_ts``."""
     p = pays.select(F.col("id").alias("payment_id"), F.col("order_id").alias("_poid"),
                     F.col("user_id").alias("_pay_user"), F.col("total_amount").alias("_pay_total"),
@@ -231,6 +241,49 @@ def buffered_order_join(orders: DataFrame, lines: DataFrame, ttl_seconds: int =
     return ln.join(o, cond, "inner").drop("order_id_")
 
 
+LINE_ARRIVAL = ["kafka_partition", "kafka_offset", "order_id", "detail_id", "arrival"]
+
+
+def line_arrivals(changes: DataFrame) -> DataFrame:
+    """Every arrival of an order line's insert, repeats included; ``arrival`` is ``kafka_ts``.
+    Rows without a readable order or line id are left out."""
+    lines = changes.where((F.col("table") == "order_detail") & (F.col("op") == "insert"))
+    return lines.select("kafka_partition", "kafka_offset", to_id(F.col("data")["order_id"]).alias("order_id"),
+                        to_id(F.col("data")["id"]).alias("detail_id"), F.col("kafka_ts").alias("arrival")).dropna()
+
+
+def first_of_each_burst(rows: DataFrame, quiet_seconds: int = 180) -> DataFrame:
+    """The first arrival of each line in each burst of its order.
+
+    A burst ends when an order's next row comes ``quiet_seconds`` or more after the one before.
+    ``last_arrival`` is that of any row in the burst, and ``is_last`` marks the order's last
+    burst. Other columns are those of the first arrival. Rows are ordered by arrival, then
+    partition and offset. An order with very many rows is spread over its hours.
+    """
+    hour, gap = time_bucket("arrival", 3600), F.lit(quiet_seconds * 1_000_000)
+    rows = rows.withColumn("at", F.struct("arrival", "kafka_partition", "kafka_offset"))
+    rows = with_neighbour(rows, ["order_id"], "at", hour, "arrival", "previous")
+    quiet = F.unix_micros("arrival") - F.unix_micros("previous") >= gap
+    rows = rows.withColumn("start", F.when(F.col("previous").isNull() | quiet, F.col("at")))
+    bursts = running_totals(rows, ["order_id"], "at", hour, maxes=["start"]).withColumnRenamed("run_max_start", "burst")
+    ends = bursts.groupBy("order_id", "burst").agg(F.max("arrival").alias("last_arrival"))
+    latest = bursts.groupBy("order_id").agg(F.max("burst").alias("latest"))
+    kept = [c for c in rows.columns if c not in ("at", "previous", "start", "order_id", "detail_id")]
+    first = bursts.groupBy("order_id", "burst", "detail_id").agg(
+        F.min_by(F.struct(*kept), "at").alias("first")).select("order_id", "burst", "detail_id", "first.*")
+    return (first.join(ends, ["order_id", "burst"]).join(latest, "order_id")
+            .withColumn("is_last", F.col("burst") == F.col("latest")).drop("burst", "latest"))
+
+
+def with_current_user(pays: DataFrame, users: DataFrame) -> DataFrame:
+    """Payments with their user's row in ``users``; a payment without one is kept."""
+    users = users.select(F.col("id").alias("_uid"), "login_name", "user_level", "gender", "birthday")
+    return (pays.join(users, F.col("user_id") == F.col("_uid"), "left")
+            .select(F.col("id").alias("payment_id"), "order_id", "user_id", "total_amount",
+                    F.col("create_time").alias("payment_create_time"), "login_name", "user_level",
+                    "gender", "birthday"))
+
+
 def _half_up_div(num: str, den: str) -> Column:
     """Integer ``num / den`` rounded half away from zero, on DECIMAL(38,0) values."""
     return F.expr(f"sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) div (2 * abs({den})))")

@@ -86,6 +86,15 @@ def flatten_sku(sku: DataFrame, spu: DataFrame, trademark: DataFrame,
                       "tm_name", "category3_name")
 
 
+def changed_rows(fresh: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
+    """Rows of ``fresh`` that ``stored`` lacks or holds with another value; nulls are equal."""
+    names = [c for c in fresh.columns if c != key]
+    old = stored.select(F.col(key).alias("_key"), F.struct(
+        *(F.col(c).cast(fresh.schema[c].dataType).alias(c) for c in names)).alias("_old"))
+    same = (F.col(key) == F.col("_key")) & F.struct(*names).eqNullSafe(F.col("_old"))
+    return fresh.join(old, same, "left_anti")
+
+
 def age_years(birthday: Column, as_of: str) -> Column:
     """Whole days from birthday to ``as_of`` divided by 365, truncated; null when the
     birthday is null or not a ``yyyy-MM-dd`` date."""

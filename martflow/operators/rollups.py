@@ -88,6 +88,13 @@ def product_traffic(impressions: DataFrame, clicks: DataFrame, size: str = ROLLU
                       _feed(clicks, "ts", {"click_ct": _count()}, size)])
 
 
+def product_orders(lines: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
+    """Measures of the order feed: lines joined to their orders, by the order's time."""
+    return _feed(lines, "create_ts", {"order_sku_num": F.sum("sku_num"),
+                                      "order_amount": F.sum("split_total_amount"),
+                                      "order_ct": F.count_distinct("order_id")}, size)
+
+
 def product_sales(favors: DataFrame, carts: DataFrame, wide: DataFrame, pay_wide: DataFrame,
                   refunds: DataFrame, comments: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
     """Measures of the feeds from the change stream: behaviour inserts by ``create_ts``, orders
@@ -98,9 +105,7 @@ def product_sales(favors: DataFrame, carts: DataFrame, wide: DataFrame, pay_wide
         _feed(comments, "create_ts", {"comment_ct": _count(),
                                       "good_comment_ct": F.count(F.when(F.col("appraise") == "1201", 1))},
               size),
-        _feed(wide, "create_ts", {"order_sku_num": F.sum("sku_num"),
-                                  "order_amount": F.sum("split_total_amount"),
-                                  "order_ct": F.count_distinct("order_id")}, size),
+        product_orders(wide, size),
         _feed(pay_wide, "pay_ts", {"payment_amount": F.sum("split_total_amount"),
                                    "paid_order_ct": F.count_distinct("order_id")}, size),
         _feed(refunds, "create_ts", {"refund_amount": F.sum("refund_amount"),
@@ -115,6 +120,11 @@ def product_stats(traffic: DataFrame, sales: DataFrame, flat_sku: DataFrame) ->
              .agg(*[F.sum(m).cast("bigint").alias(m) for m in PRODUCT_COUNTS],
                   *[F.coalesce(F.sum(m), F.lit(0)).cast("decimal(18,2)").alias(m)
                     for m in PRODUCT_AMOUNTS]))
+    return with_products(total, flat_sku)
+
+
+def with_products(total: DataFrame, flat_sku: DataFrame) -> DataFrame:
+    """Measures per window and SKU in the layout of ``product_stats``, with names and price."""
     sku = flat_sku.select(F.col("id").alias("_sku"), F.col("sku_name"),
                           F.col("price").cast("decimal(18,2)").alias("sku_price"), "spu_id",
                           "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
@@ -142,17 +152,25 @@ def keyword_stats(tokens: DataFrame, source: str = "SEARCH", size: str = ROLLUP_
             .select(*window_text(), "keyword", F.lit(source).alias("source"), "ct"))
 
 
-def brand_revenue(allocated: DataFrame, flat_sku: DataFrame, size: str = "3 seconds") -> DataFrame:
+def brand_revenue(allocated: DataFrame, flat_sku: DataFrame, by: list[str] = (),
+                  size: str = "3 seconds") -> DataFrame:
     """Allocated revenue per brand within each arrival batch (the later arrival of
-    the order and the line); not cumulative across batches."""
+    the order and the line); not cumulative across batches. ``by`` names further columns to
+    group by."""
     sku = flat_sku.select(F.col("id").alias("_sku"), "tm_id", "tm_name")
     a = (allocated.join(sku, F.col("sku_id") == F.col("_sku"), "left")
          .withColumn("_arrival", F.greatest("order_arrival", "line_arrival")))
-    return (a.groupBy(F.window("_arrival", size).alias("w"), "tm_id")
+    return (a.groupBy(F.window("_arrival", size).alias("w"), "tm_id", *by)
             .agg(F.any_value("tm_name").alias("tm_name"),
                  F.sum("final_detail_amount").cast("decimal(18,2)").alias("amount"))
             .select(F.col("w.start").alias("stt"), F.col("w.end").alias("edt"), "tm_id", "tm_name",
-                    "amount"))
+                    "amount", *by))
+
+
+def whole_batches(revenue: DataFrame) -> DataFrame:
+    """``brand_revenue`` rows that were summed in parts, one row per arrival batch and brand."""
+    return revenue.groupBy("stt", "edt", "tm_id").agg(
+        F.max("tm_name").alias("tm_name"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
 
 
 def product_keyword_stats(names: DataFrame, dictionary: DataFrame,
@@ -196,6 +214,17 @@ def spu_distinct_orders(joined: DataFrame, flat_sku: DataFrame) -> DataFrame:
             .agg(F.max("spu_name").alias("spu_name"), F.count(F.lit(1)).alias("order_ct")))
 
 
+def hourly_traffic(events: DataFrame) -> DataFrame:
+    """Launches, page views, exact distinct devices and time on pages per UTC hour."""
+    is_page = F.col("kind") == "page"
+    per_device = events.groupBy(F.to_date("ts").alias("dt"), F.date_format("ts", "HH").alias("hour"), "mid").agg(
+        F.count_if(F.col("kind") == "start").alias("launches"), F.count_if(is_page).alias("pages"),
+        F.sum(F.when(is_page, F.col("during_time"))).alias("duration_ms"))
+    return per_device.groupBy("dt", "hour").agg(
+        F.sum("launches").alias("launches"), F.sum("pages").alias("pages"), F.count("*").alias("devices"),
+        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("duration_ms"))
+
+
 def hourly_pv_uv(pages: DataFrame) -> DataFrame:
     """Page views and exact distinct devices per ``yyyy-MM-dd HH:00`` hour."""
     per_device = (pages.withColumn("dt", F.date_format("ts", "yyyy-MM-dd HH:00"))

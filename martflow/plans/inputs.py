@@ -12,7 +12,8 @@ cuts the lineage, so a lost executor never forces the raw parse to run again.
 
 A job about one ``day`` gets layers with only that day's events and facts, and those close
 enough to matter: orders up to half an hour before a payment, order lines within 5 seconds
-of their order, and page views within 10 seconds of an entry.
+of their order, and page views within 10 seconds of an entry. A job that needs few source
+tables names them in ``sources``, and the change table keeps only their rows.
 """
 
 from __future__ import annotations
@@ -37,10 +38,10 @@ DATED_TABLES = ["order_info", "order_detail", "payment_info", "cart_info", "favo
 
 class Layers:
     def __init__(self, spark: SparkSession, base_dir: str, shared: bool = False,
-                 as_of: str = AGE_AS_OF, day: str | None = None):
+                 as_of: str = AGE_AS_OF, day: str | None = None, sources: list[str] | None = None):
         pin_utc(spark)
         self.spark, self.base_dir, self.shared, self.as_of = spark, base_dir, shared, as_of
-        self.day = day
+        self.day, self.sources = day, sources
 
     def _keep(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Writes a layer once to a fresh shared folder and reads it back."""
@@ -105,6 +106,8 @@ class Layers:
             table = changes.maxwell_changes(messages).where(near)
         else:
             table = changes.normalize_changes(messages)
+        if self.sources:
+            table = table.where(F.col("table").isin(self.sources))
         return self._keep(table, "changes", partition_by="table")
 
     @cached_property
@@ -138,9 +141,14 @@ class Layers:
         return self._keep(commerce.order_wide(self.orders, self.lines, self.current_users,
                                               self.provinces, self.flat_sku, self.as_of), "order-wide")
 
+    @cached_property
+    def joined_lines(self) -> DataFrame:
+        """Order lines joined to their orders, for rollups that need no names."""
+        return self._keep(commerce.join_order_lines(self.orders, self.lines), "joined-lines")
+
     @cached_property
     def payment_wide(self) -> DataFrame:
-        return commerce.payment_wide(self.payments, self.order_wide)
+        return commerce.payment_wide(self.payments, commerce.sold_lines(self.joined_lines, self.flat_sku))
 
     @cached_property
     def carts(self) -> DataFrame:

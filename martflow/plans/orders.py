@@ -17,6 +17,10 @@ from martflow.session import pin_utc
 from martflow.sources import tables
 
 
+#: Source tables of orders with their lines.
+ORDER_TABLES = ["order_info", "order_detail"]
+
+
 def normalize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     return L.changes.select(*changes.CHANGE_COLUMNS)
@@ -39,12 +43,6 @@ def route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.route_by_rules(L.changes, rules)
 
 
-def route_with_rule_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch form of the refreshing router: the rules are read when the job runs.
-    The continuous job (``martflow.streaming.jobs.route_changes``) reads them again for each batch."""
-    return route_changes(spark, base_dir)
-
-
 def route_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
     return changes.route_by_table(L.changes)
@@ -116,30 +114,36 @@ def _product_stats(L: Layers) -> DataFrame:
     impressions = applog.product_impressions(applog.split_display_log(ev))
     return rollups.product_stats(
         rollups.product_traffic(impressions, applog.product_clicks(ev)),
-        rollups.product_sales(L.favors, L.carts, L.order_wide, L.payment_wide, L.refunds, L.comments),
+        rollups.product_sales(L.favors, L.carts, L.joined_lines, L.payment_wide, L.refunds, L.comments),
         L.flat_sku)
 
 
 def province_stats(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
     """Ten-second province rollup. With ``day``, only that day's windows are complete."""
-    L = Layers(spark, base_dir, shared=True, day=day)
-    return rollups.province_stats(L.order_wide, L.provinces)
+    L = Layers(spark, base_dir, day=day, sources=ORDER_TABLES)
+    return rollups.province_stats(L.joined_lines, L.provinces)
+
+
+def _ordered_products(spark: SparkSession, base_dir: str, day: str) -> DataFrame:
+    """The day's order part of the product rollup, which is all that ordered amounts need."""
+    L = Layers(spark, base_dir, day=day, sources=ORDER_TABLES)
+    return rollups.with_products(rollups.product_orders(L.joined_lines), L.flat_sku)
 
 
 def gmv_of_day(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.gmv(product_stats(spark, base_dir, day), day)
+    return reports.gmv(_ordered_products(spark, base_dir, day), day)
 
 
 def top_spu(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_spu(product_stats(spark, base_dir, day), day)
+    return reports.top_spu(_ordered_products(spark, base_dir, day), day)
 
 
 def top_categories(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_categories(product_stats(spark, base_dir, day), day)
+    return reports.top_categories(_ordered_products(spark, base_dir, day), day)
 
 
 def top_brands(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
-    return reports.top_brands(product_stats(spark, base_dir, day), day)
+    return reports.top_brands(_ordered_products(spark, base_dir, day), day)
 
 
 def province_revenue(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DAY) -> DataFrame:
@@ -149,7 +153,7 @@ def province_revenue(spark: SparkSession, base_dir: str, day: str = DASHBOARD_DA
 def daily_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir, shared=True)
     ev = L.fixed_events
-    return reports.daily_overview(_product_stats(L), L.order_wide,
+    return reports.daily_overview(_product_stats(L), L.joined_lines,
                                   applog.daily_unique_visits(ev), applog.page_events(ev))
 
 
@@ -370,10 +374,12 @@ def lookup_current_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment with the user row current when the job runs (left lookup; a miss
     keeps the payment)."""
     L = Layers(spark, base_dir, shared=True)
-    pays = commerce.payments(L.changes)
-    users = L.current_users.select(
-        F.col("id").alias("_uid"), "login_name", "user_level", "gender", "birthday")
-    return (pays.join(users, F.col("user_id") == F.col("_uid"), "left")
-            .select(F.col("id").alias("payment_id"), "order_id", "user_id", "total_amount",
-                    F.col("create_time").alias("payment_create_time"), "login_name", "user_level",
-                    "gender", "birthday"))
+    return commerce.with_current_user(commerce.payments(L.changes), L.current_users)
+
+
+def dedupe_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order line when it first arrives, and again after its order was quiet for three
+    minutes. ``martflow.streaming.jobs.dedupe_order_lines`` does it continuously."""
+    pin_utc(spark)
+    arrivals = commerce.line_arrivals(changes.maxwell_changes(tables.db_messages(spark, base_dir)))
+    return commerce.first_of_each_burst(arrivals).select(*commerce.LINE_ARRIVAL)

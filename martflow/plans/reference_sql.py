@@ -865,7 +865,6 @@ def all_sql() -> dict[str, str]:
         "normalize_changes": NORMALIZE_CHANGES_SQL,
         "route_by_table": ROUTE_BY_TABLE_SQL,
         "route_changes": ROUTE_CHANGES_SQL,
-        "route_with_rule_refresh": ROUTE_CHANGES_SQL,
         "lookup_current_user": LOOKUP_CURRENT_USER_SQL,
         "fix_new_flag": FIX_NEW_FLAG_SQL,
         "daily_unique_visits": DAILY_UNIQUE_VISITS_SQL,
@@ -910,7 +909,6 @@ def all_sql() -> dict[str, str]:
         "top_brands": TOP_BRANDS_SQL,
         "daily_overview": DAILY_OVERVIEW_SQL,
         "order_status_totals": ORDER_STATUS_TOTALS_SQL,
-        "csv_changelog": ORDER_STATUS_TOTALS_SQL,
         "skus_carted_and_ordered": SKUS_CARTED_AND_ORDERED_SQL,
         "skus_carted_never_ordered": SKUS_CARTED_NEVER_ORDERED_SQL,
         "cart_order_pairs_all": CART_ORDER_PAIRS_ALL_SQL,

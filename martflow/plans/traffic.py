@@ -15,6 +15,15 @@ from martflow.sources import tables
 DASHBOARD_DAY = "2026-03-05"
 
 
+def event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log split as JSON messages with the corrected new-visitor flag.
+    ``martflow.sources.sinks.write_messages`` writes them by topic."""
+    pin_utc(spark)
+    lines = applog.first_copy_per_text(tables.log_lines(spark, base_dir), "line")
+    return applog.event_messages(applog.fix_new_flag(applog.typed_events(lines, "line"))).select(
+        "kafka_partition", "kafka_offset", "position", "topic", "is_new", "value")
+
+
 def parse_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid app-log events, one per distinct line (invalid lines: ``quarantine``)."""
     L = Layers(spark, base_dir)

@@ -30,28 +30,40 @@ def write_hourly(df: DataFrame, path: str, time_col: str = "ts", fmt: str = "par
      .partitionBy("dt", "hr").save(path))
 
 
+def of_hours(rows: DataFrame, hours: list[tuple]) -> DataFrame:
+    """The rows of the named (dt, hr) partitions. The days prune the scan, and the hours are
+    joined as a table, so a long list doesn't grow the plan. The list, which the caller holds in
+    memory, is broadcast, so that no hour is gathered in one task."""
+    wanted = rows.sparkSession.createDataFrame([(str(dt), int(hr)) for dt, hr in hours], "_dt string, _hr int")
+    days = sorted({str(dt) for dt, _ in hours})
+    return rows.where(F.col("dt").cast("string").isin(days)).join(
+        F.broadcast(wanted), (F.col("dt").cast("string") == F.col("_dt")) & (F.col("hr").cast("int") == F.col("_hr")), "left_semi")
+
+
 def compact_partitions(spark: SparkSession, src: str, dst: str, partitions: list[tuple],
-                       files_per_partition: int = 1) -> None:
-    """Rewrites the named (dt, hr) partitions of ``src`` into ``dst`` as few large
-    files. Only those partitions of ``dst`` are replaced (dynamic partition
-    overwrite), and each one is swapped in when its files are complete."""
+                       files_per_partition: int | None = None) -> None:
+    """Rewrites the named (dt, hr) partitions of ``src`` into ``dst`` as few large files.
+
+    By default a small hour becomes one file, and Spark splits a large one over several tasks
+    by the size that it measures (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). Only
+    those partitions of ``dst`` are replaced, each when its files are complete.
+    """
     if not partitions:
         return
-    cond = None
-    for dt, hr in partitions:
-        c = (F.col("dt").cast("string") == str(dt)) & (F.col("hr").cast("int") == int(hr))
-        cond = c if cond is None else cond | c
-    src_df = (spark.read.option("basePath", src).parquet(src).where(cond)
-              .withColumn("dt", F.col("dt").cast("string"))
-              .withColumn("hr", F.format_string("%02d", F.col("hr").cast("int"))))
-    # Files are numbered over all partitions, and each number is a task of its own.
-    order = F.array_position(F.array(*(F.lit(f"{dt}/{int(hr):02d}") for dt, hr in partitions)),
-                             F.concat_ws("/", "dt", "hr")) - 1
-    hashed = [c for c, kind in src_df.dtypes if "map<" not in kind]  # maps have no hash
-    part = F.pmod(F.xxhash64(*hashed), F.lit(files_per_partition))
-    (src_df.repartitionById(files_per_partition * len(partitions),
-                            (order * files_per_partition + part).cast("int"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = (of_hours(spark.read.option("basePath", src).parquet(src), partitions)
+            .withColumn("dt", F.col("dt").cast("string"))
+            .withColumn("hr", F.format_string("%02d", F.col("hr").cast("int"))))
+    if files_per_partition:
+        # Files are numbered over all partitions, and each number is a task of its own.
+        order = F.array_position(F.array(*(F.lit(f"{dt}/{int(hr):02d}") for dt, hr in partitions)),
+                                 F.concat_ws("/", "dt", "hr")) - 1
+        hashed = [c for c, kind in rows.dtypes if "map<" not in kind]  # maps have no hash
+        part = F.pmod(F.xxhash64(*hashed), F.lit(files_per_partition))
+        rows = rows.repartitionById(files_per_partition * len(partitions),
+                                    (order * files_per_partition + part).cast("int"))
+    else:
+        rows = rows.hint("rebalance", "dt", "hr")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "hr").parquet(dst))
 
 
@@ -87,6 +99,11 @@ def append_jdbc(df: DataFrame, url: str, table: str, exclude: list[str] = (),
     w.save()
 
 
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Adds messages (``topic``, ``value``) as text lines to one folder per topic."""
+    messages.select("topic", "value").write.mode("append").partitionBy("topic").text(path)
+
+
 def write_topic(df: DataFrame, topic: str | None = None, servers: str | None = None,
                 path: str | None = None, topic_col: str | None = None) -> None:
     """Publishes each row as one JSON message: to Kafka when ``servers`` is given

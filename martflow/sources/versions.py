@@ -52,11 +52,12 @@ def current(spark: SparkSession, path: str, part: str, before: int | None = None
 
 
 def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str], version: int,
-           buckets: int = 256, keep_first: bool = False) -> None:
+           buckets: int = 256, keep_first: bool = False, together: list[str] | None = None) -> None:
     """Keeps one row per key, the last by ``order`` or the first, and rewrites only the key
-    buckets that ``updates`` touches. Rows may arrive in any order."""
+    buckets that ``updates`` touches. Rows that agree in ``together``, by default the whole key,
+    share a bucket. Rows may arrive in any order."""
     spark = updates.sparkSession
-    new = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    new = updates.withColumn("bucket", F.pmod(F.xxhash64(*(together or keys)), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most ``buckets``
     if not touched:
         return

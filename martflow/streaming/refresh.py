@@ -137,6 +137,27 @@ def refresh_traffic(lines: DataFrame, dictionary: DataFrame, folder: str, checkp
     }, folder, checkpoint, reach_seconds=10, also_touched=partial(_moved_flags, flags), trigger=trigger)
 
 
+def backfill_traffic(lines: DataFrame, folder: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Hourly traffic of archived log files, whose text lines are the column ``value``.
+
+    New files in the watched folder (``sources.watch_text``) are taken up while the job runs, and
+    a restart reads none twice. A line that is in several files counts once, in the hour of its
+    event. Read ``<folder>/hourly_traffic`` with ``versions.current``, by ``day``.
+    """
+    def receive(batch: DataFrame) -> DataFrame:
+        # An archive keeps the text alone; the place in a topic is unknown.
+        return _received_events(batch.select(
+            F.lit(0).alias("kafka_partition"), F.lit(0).cast("bigint").alias("kafka_offset"),
+            F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("value").alias("line")))
+
+    def table(stored: DataFrame) -> DataFrame:
+        traffic = rollups.hourly_traffic(applog.first_copy_per_digest(stored))
+        return traffic.withColumn("day", F.col("dt").cast("string"))
+
+    return refresh_days(lines, receive, {"hourly_traffic": table}, folder, checkpoint, reach_seconds=0, trigger=trigger)
+
+
 def _received_facts(messages: DataFrame) -> DataFrame:
     rows = changes.maxwell_changes(messages).where(F.col("table").isin(FACTS) & (F.col("op") == "insert"))
     return rows.withColumn("at", commerce.parse_time(F.col("data")["create_time"]))
@@ -148,7 +169,11 @@ def refresh_orders(messages: DataFrame, users: DataFrame, provinces: DataFrame,
     """Order-wide and payment-wide rows and the province rollup of a stream of change
     messages, each order's payment shared out over its lines, and ``product_sales``. The product
     rollup is ``rollups.product_stats`` over that table and ``product_traffic``. Lines lie
-    within 5 seconds of their order, payments half an hour behind it."""
+    within 5 seconds of their order, payments half an hour behind it.
+
+    ``brand_revenue`` is summed by arrival batch within each day of orders. A batch that runs
+    again replaces its days, so nothing is added twice; ``rollups.whole_batches`` adds up the
+    days of one arrival batch."""
     def wide(stored: DataFrame) -> DataFrame:
         return commerce.order_wide(commerce.order_facts(stored), commerce.order_lines(stored), users,
                                    provinces, flat_sku, as_of)
@@ -176,6 +201,7 @@ def refresh_orders(messages: DataFrame, users: DataFrame, provinces: DataFrame,
     return refresh_days(messages, _received_facts, {
         "order_wide": lambda stored: wide(stored).withColumn("day", _day("create_ts")),
         "allocated_payments": allocated,
+        "brand_revenue": lambda stored: rollups.brand_revenue(allocated(stored), flat_sku, ["day"]),
         "payment_wide": payments,
         "province_stats": province_stats,
         "product_sales": lambda stored: product_sales(stored).withColumn("day", _day("window.start")),

@@ -39,7 +39,10 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str | None = None,
         F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias(text_col))
 
 
-def watch_text(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 lines of new files appearing in a folder (existing files are read once,
+def watch_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """UTF-8 lines of new files appearing in a folder or below it (existing files are read once,
     later changes to a file are not seen)."""
-    return spark.readStream.text(path)
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)

@@ -24,6 +24,23 @@ def test_a_large_hour_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(Path(tmp_path).rglob("dt=2026-03-02/hr=05/part-*"))) > 1
 
 
+def test_a_large_hour_is_compacted_by_several_tasks(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    rows = hour_of_rows(spark, 40_000)
+    other = rows.limit(5).withColumn("ts", F.lit("2026-03-03 07:00:00").cast("timestamp"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.files.maxPartitionBytes": "256k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        sinks.write_hourly(rows.unionByName(other), src)
+        sinks.compact_partitions(spark, src, dst, [("2026-03-02", 5), ("2026-03-03", 7)])
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert len(list(Path(dst).rglob("hr=05/part-*"))) > 1 == len(list(Path(dst).rglob("hr=07/part-*")))
+    assert spark.read.parquet(dst).count() == 40_005
+
+
 def test_compaction_makes_the_files_asked_for(spark, tmp_path):
     src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
     sinks.write_hourly(hour_of_rows(spark, 2_000), src)

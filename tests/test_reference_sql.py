@@ -10,7 +10,6 @@ JOBS = {
     "normalize_changes": orders.normalize_changes,
     "route_by_table": orders.route_by_table,
     "route_changes": orders.route_changes,
-    "route_with_rule_refresh": orders.route_with_rule_refresh,
     "lookup_current_user": orders.lookup_current_user,
     "fix_new_flag": traffic.fix_new_flag,
     "daily_unique_visits": traffic.daily_unique_visits,

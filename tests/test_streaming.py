@@ -103,6 +103,9 @@ def test_order_tables_equal_batch_after_restart(spark, data_root):
         want = job(spark, src)
         got = versions.current(spark, f"{work}/out/{name}", "day")
         assert _rows(got, want.columns) == _rows(want, want.columns), name
+    want = orders.brand_revenue(spark, src)
+    got = rollups.whole_batches(versions.current(spark, f"{work}/out/brand_revenue", "day"))
+    assert want.count() > 0 and _rows(got, want.columns) == _rows(want, want.columns)
     seen = rollups.product_traffic(applog.product_impressions(applog.split_display_log(L.events)),
                                    applog.product_clicks(L.events))
     sales = versions.current(spark, f"{work}/out/product_sales", "day").drop("day")
@@ -128,7 +131,7 @@ def test_edited_rules_apply_to_later_batches(spark, tmp_path):
     land(0, 200, "2.50")
     land(1, 100, "9.99")  # older than the row it follows
     run(f"{tmp_path}/rules1", "hbase")
-    rows = versions.current(spark, f"{tmp_path}/out/dimensions", "bucket").collect()
+    rows = jobs.routed_dimensions(spark, f"{tmp_path}/out").collect()
     assert [r.data for r in rows] == [{"id": "1", "price": "2.50"}]
     land(2, 300, "3.10")
     run(f"{tmp_path}/rules2", "kafka")
