@@ -17,6 +17,7 @@ from martflow.functions import layouts
 from martflow.functions.casting import to_id, to_int
 from martflow.functions.messages import with_message
 from martflow.functions.timefmt import epoch_micros, from_epoch_ms, time_bucket
+from martflow.operators.ordered import running_totals
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 DEVICE_FIELDS = ["mid", "uid", "ar", "ba", "ch", "md", "os", "vc", "is_new"]
@@ -159,6 +160,20 @@ def _with_fields(fields: Column, new: Column) -> Column:
     return F.map_concat(F.map_filter(fields, lambda k, v: ~F.map_contains_key(new, k)), new)
 
 
+def watermark_losses(events: DataFrame, delays: tuple[int, ...] = (0, 2, 5, 10, 20)) -> DataFrame:
+    """How many events of each UTC day would arrive behind a watermark, for each delay in seconds.
+
+    An event's lag is the newest event time that arrived up to it, minus its own.
+    """
+    rows = events.select("ts", "kafka_ts", F.struct("kafka_ts", *MESSAGE_ID).alias("at"), F.lit(0).alias("all"))
+    newest = running_totals(rows, ["all"], "at", time_bucket("kafka_ts", 600), maxes=["ts"])
+    lags = newest.select(F.to_date("ts").alias("dt"), (F.unix_millis("run_max_ts") - F.unix_millis("ts")).alias("lag"))
+    days = lags.groupBy("dt").agg(F.count("*").alias("events"), F.max("lag").alias("max_lag_ms"), F.array(*(
+        F.struct(F.lit(d).alias("delay_s"), F.count_if(F.col("lag") > d * 1000).alias("late")) for d in delays)).alias("x"))
+    return days.select("dt", "events", "max_lag_ms", F.inline("x")).select(
+        "dt", "delay_s", "events", "late", "max_lag_ms")
+
+
 def page_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("kind") == "page")
 

@@ -9,6 +9,8 @@ buyer can hold a large share of lines).
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -327,6 +329,29 @@ def allocate_payment(pairs: DataFrame, orders: DataFrame) -> DataFrame:
                     "order_arrival", "line_arrival")
 
 
+def order_differences(orders: DataFrame, lines: DataFrame, pays: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Orders whose lines, payments or refunds don't add up with the order's totals, and ids that
+    only those carry. Each feed is summed by order in one aggregate."""
+    amount = {"line_amount": (lines, F.col("order_price") * F.col("sku_num")),
+              "paid_amount": (pays, F.col("total_amount")), "refund_amount": (refunds, F.col("refund_amount"))}
+    feeds = [rows.select("order_id", value.cast("decimal(18,2)").alias(name), F.lit(name).alias("kind"))
+             for name, (rows, value) in amount.items()]
+    feeds.append(orders.select(F.col("id").alias("order_id"), "original_total_amount", "total_amount",
+                               F.lit("order").alias("kind")))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+    sums = rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("original_total_amount").alias("original_total_amount"), F.max("total_amount").alias("total_amount"),
+        *(F.coalesce(F.sum(name), F.lit(0)).cast("decimal(18,2)").alias(name) for name in amount),
+        (F.count_if(F.col("kind") == "order") == 0).alias("order_missing"),
+        (F.count_if(F.col("kind") == "paid_amount") > 0).alias("is_paid"))
+    flagged = sums.select(
+        "order_id", "original_total_amount", "line_amount", "total_amount", "paid_amount", "refund_amount",
+        "order_missing", (~F.col("line_amount").eqNullSafe(F.col("original_total_amount"))).alias("lines_differ"),
+        (F.col("is_paid") & ~F.col("paid_amount").eqNullSafe(F.col("total_amount"))).alias("payment_differs"),
+        (F.col("refund_amount") > F.col("paid_amount")).alias("refund_exceeds"))
+    return flagged.where("order_missing or lines_differ or payment_differs or refund_exceeds")
+
+
 def orders_soon_after_signup(orders: DataFrame, registrations: DataFrame,
                              within_seconds: int = 300) -> DataFrame:
     """Orders placed within ``within`` after the user registered, both ends included."""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.casting import to_id
+from martflow.functions.text import nfkc_lower
 from martflow.functions.timefmt import parse_time, time_bucket
 from martflow.operators.applog import is_entry, page_events, product_clicks
 from martflow.operators.changes import table_changes
-from martflow.operators.ordered import running_totals
+from martflow.operators.ordered import running_totals, counts_below
 
 
 def visit_sessions(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -96,3 +97,63 @@ def order_lifecycle(changes: DataFrame, current: DataFrame, refunds: DataFrame)
             .select("id", "user_id", "order_status", "total_amount", "create_ts", *ORDER_STATIONS,
                     (F.unix_seconds("paid_ts") - F.unix_seconds("create_ts")).alias("seconds_to_pay"),
                     F.coalesce("refund_amount", F.lit(0)).cast("decimal(18,2)").alias("refund_amount")))
+
+
+def channel_revenue(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders, buyers and amount per UTC day and app channel: that of the buyer's last event at or
+    before the order, on any device. Orders without such an event have no channel.
+
+    Events and orders of a user share one time line, and the last event is carried along it, so
+    no order is paired with all events of a busy user.
+    """
+    seen = F.struct("ts", "kafka_partition", "kafka_offset", "ch")
+    line = events.select(to_id("uid").alias("user_id"), F.col("ts").alias("at"), seen.alias("event"),
+                         F.lit(None).cast("decimal(18,2)").alias("total_amount"), F.lit(False).alias("is_order"))
+    line = line.where(F.col("user_id").isNotNull()).unionByName(orders.select(
+        "user_id", F.col("create_ts").alias("at"), F.lit(None).cast(line.schema["event"].dataType).alias("event"),
+        "total_amount", F.lit(True).alias("is_order")))
+    carried = running_totals(line, ["user_id"], "at", time_bucket("at", 86_400), maxes=["event"]).where("is_order")
+    per_buyer = carried.groupBy(F.to_date("at").alias("dt"), F.col("run_max_event.ch").alias("ch"), "user_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
+    return per_buyer.groupBy("dt", "ch").agg(
+        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"))
+
+
+def search_outcomes(events: DataFrame) -> DataFrame:
+    """Per search phrase: its searches and devices, and the searches that led to a product page or
+    to payment. A search owns the device's page views up to the next search or session entry."""
+    is_search = (F.col("page_id") == "good_list") & F.col("item").isNotNull()
+    starts = F.coalesce(is_search, F.lit(False))
+    views = page_events(events).select(
+        "mid", "ts", "page_id", F.struct("ts", "kafka_partition", "kafka_offset").alias("at"),
+        F.when(starts | is_entry(), F.struct(
+            "ts", "kafka_partition", "kafka_offset", F.when(starts, F.col("item")).alias("item"))).alias("start"))
+    owned = running_totals(views, ["mid"], "at", time_bucket("ts", 3600), maxes=["start"])
+    searches = owned.where(F.col("run_max_start.item").isNotNull()).groupBy("mid", "run_max_start").agg(
+        F.max(F.col("page_id") == "good_detail").alias("viewed"), F.max(F.col("page_id") == "payment").alias("paid"))
+    phrase = F.trim(F.regexp_replace(nfkc_lower("run_max_start.item"), r"(?U)\s+", " "))
+    per_device = searches.groupBy(phrase.alias("phrase"), "mid").agg(
+        F.count("*").alias("searches"), F.count_if("viewed").alias("viewed"), F.count_if("paid").alias("paid"))
+    return per_device.groupBy("phrase").agg(
+        F.sum("searches").alias("searches"), F.count("*").alias("devices"),
+        F.sum("viewed").alias("viewed"), F.sum("paid").alias("paid"))
+
+
+def customer_value(payments: DataFrame, as_of: str) -> DataFrame:
+    """Each buyer's last payment, order count and spend up to now, with scores from 1 to 5: the
+    share of buyers that do worse, in fifths. Equal values get equal scores."""
+    per_order = payments.where(F.col("user_id").isNotNull() & F.col("pay_ts").isNotNull()).groupBy(
+        "user_id", "order_id").agg(F.max("pay_ts").alias("last"), F.sum("total_amount").alias("amount"))
+    buyers = per_order.groupBy("user_id").agg(
+        F.to_date(F.max("last")).alias("last_paid"), F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"))
+    buyers = buyers.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), "last_paid"))
+    scored = buyers
+    for score, value in {"recency_score": -F.col("recency_days"), "orders_score": F.col("orders"),
+                         "amount_score": F.col("amount")}.items():
+        table = counts_below(buyers, value).select(
+            F.col("value").alias(f"_{score}"), F.expr("int(1 + 5 * below div all)").alias(score))
+        scored = scored.join(table, value == F.col(f"_{score}"))
+    return scored.select("user_id", "last_paid", "recency_days", "orders", "amount",
+                         "recency_score", "orders_score", "amount_score")

@@ -167,3 +167,18 @@ def row_frame(df: DataFrame, keys: list[str], seq_col: str, lower: int, upper: i
     w = Window.partitionBy(*keys, "_blk").orderBy(seq_col).rowsBetween(lower, upper)
     out = both.select("*", *[fn(w).alias(name) for name, fn in aggs.items()])
     return out.where(F.col("_native")).drop("_blk", "_native")
+
+
+def counts_below(df: DataFrame, value: Column, buckets: int = 1000) -> DataFrame:
+    """Per distinct ``value``: the number of rows ``below`` it and that of ``all`` rows.
+
+    Distinct values are counted first and their counts summed up within ``buckets`` ranges of
+    about equal size, so that no task sorts all values.
+    """
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = F.percentile_approx("value", F.array(*(F.lit(i / buckets) for i in range(1, buckets))))
+    summary = counts.agg(F.array_distinct(cuts).alias("_cuts"), F.sum("_n").alias("all"))  # one row
+    counts = counts.withColumn("_all", F.lit(0)).join(F.broadcast(summary.withColumn("_all", F.lit(0))), "_all")
+    place = F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))
+    summed = running_totals(counts, ["_all"], "value", place, sums=["_n"])
+    return summed.select("value", "all", (F.col("run_sum__n") - F.col("_n")).alias("below"))

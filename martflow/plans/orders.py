@@ -207,6 +207,24 @@ def product_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                                          L.table("keyword_dict"))
 
 
+def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that don't add up with their lines, payments or refunds, to find lost messages."""
+    L = Layers(spark, base_dir, shared=True)
+    return commerce.order_differences(L.orders, L.lines, L.payments, L.refunds)
+
+
+def channel_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which app channel the orders of each day come from."""
+    L = Layers(spark, base_dir)
+    return journeys.channel_revenue(L.orders, L.events)
+
+
+def customer_value(spark: SparkSession, base_dir: str, as_of: str = AGE_AS_OF) -> DataFrame:
+    """Recency, order count and spend of each buyer, with scores for customer segments."""
+    L = Layers(spark, base_dir, shared=True, sources=["payment_info"])
+    return journeys.customer_value(L.payments, as_of)
+
+
 def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """User and SKU pairs that go from viewing to carting, ordering and paying, per day of the
     first view and category."""

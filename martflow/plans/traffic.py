@@ -24,6 +24,16 @@ def event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "position", "topic", "is_new", "value")
 
 
+def search_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many searches of each phrase are followed by a product view or by payment."""
+    return journeys.search_outcomes(Layers(spark, base_dir).events)
+
+
+def watermark_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events behind the watermark per day and delay, to choose delays from facts."""
+    return applog.watermark_losses(Layers(spark, base_dir).events)
+
+
 def parse_app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid app-log events, one per distinct line (invalid lines: ``quarantine``)."""
     L = Layers(spark, base_dir)
