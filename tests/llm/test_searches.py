@@ -182,3 +182,9 @@ def test_articles_inside_named_elements_stay():
     teaser = '<div class="related"><article>Other</article></div>'
     assert pages._best(pages.blocks(f"<div>A long text.</div>{teaser}")) == ["A long text."]
     assert pages._best(pages.blocks('<div class="no-sidebar">Text</div><div class="sidebar">x</div>')) == ["Text"]
+
+
+def test_an_article_keeps_headings_with_any_id():
+    page = ('<article><h2 id="related-work">Related work</h2><section id="search-algorithms"><p class="share">Text.</p>'
+            '<div class="share">Share</div></section><div class="related-posts">More</div></article>')
+    assert pages._best(pages.blocks(page)) == ["Related work", "Text."]
