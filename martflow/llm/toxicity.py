@@ -1,10 +1,11 @@
 """Toxicity of texts by a weighted grammar over clauses.
 
 Small transducers read a clause word by word: a lexicon of insults, learned with weights from
-labelled rows, words of threat, words for the person addressed, negations and verbs of reported
-speech. Composed, they say of each insult how heavy it is and whether the clause denies it,
-reports it, or aims it at someone. A document's score is a logistic function of its heaviest
-clauses of each kind, so an insult that is only quoted can count less than a direct one.
+labelled rows, verbs of threat, words for the person addressed, negations and verbs of reported
+speech. Composed, they give the clause one weight. A direct insult counts in full, more if it is
+aimed at someone, less if it is reported, and least if it is denied. A threat against someone
+counts like the heaviest insult. A document's score is a logistic function, fitted to labelled
+rows, of its heaviest clause and of all clauses together.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ CLASSES = {word.encode(): kind for kind, words in (
 #: States of the context transducer and where each word class leads from them. Every clause
 #: starts plain; a denial inside reported speech leaves it reported.
 PLAIN, DENIED, REPORTED = 0, 1, 2
+#: How much an insult counts in each state, and how much more in a clause that addresses someone.
+COUNTS, AIMED = {PLAIN: 1.0, DENIED: 0.1, REPORTED: 0.3}, 1.2
 MOVES = {(PLAIN, DENIAL): DENIED, (PLAIN, REPORT): REPORTED, (DENIED, REPORT): REPORTED}
 
 
@@ -56,6 +59,7 @@ class Grammar(dict):
     def __init__(self, lexicon: dict[bytes, float]) -> None:
         super().__init__()
         self.lexicon = lexicon
+        self.threat = max(lexicon.values(), default=0.0)
 
     def __missing__(self, word: bytes) -> float:
         if len(self) > 500_000:
@@ -63,28 +67,26 @@ class Grammar(dict):
         weight = self[word] = max((self.lexicon.get(f, 0.0) for f in forms(word)), default=0.0)
         return weight
 
+    def clause(self, words: list[bytes]) -> float:
+        """The weight of one clause."""
+        state, aimed, threat, heaviest = PLAIN, False, False, 0.0
+        for word in words:
+            kind = CLASSES.get(word, 0)
+            state = MOVES.get((state, kind), state)
+            aimed |= kind == TARGET
+            threat |= kind == THREAT and state == PLAIN
+            heaviest = max(heaviest, self[word] * COUNTS[state])
+        if aimed and threat:
+            heaviest = max(heaviest, self.threat)
+        return heaviest * AIMED if aimed else heaviest
+
     def read(self, text: str | None) -> list[float]:
-        """Heaviest insult by context state, heaviest aimed one, threats, and insults in all."""
-        out = [0.0] * 6
+        """The heaviest clause of a text, and the logarithm of all clauses' sum."""
         words = plain_words(text)
         if not any(map(self.__getitem__, words)) and THREATS.isdisjoint(words):
-            return out
-        for clause in CLAUSE_END.split(text):
-            state, aimed, threat, heaviest = PLAIN, False, False, 0.0
-            for word in plain_words(clause):
-                kind = CLASSES.get(word, 0)
-                state = MOVES.get((state, kind), state)
-                aimed |= kind == TARGET
-                threat |= kind == THREAT
-                if weight := self[word]:
-                    out[state] = max(out[state], weight)
-                    heaviest = max(heaviest, weight)
-                    out[5] += weight
-            if aimed:
-                out[3] = max(out[3], heaviest)
-                out[4] += threat and state == PLAIN
-        out[4], out[5] = float(np.log1p(out[4])), float(np.log1p(out[5]))
-        return out
+            return [0.0, 0.0]
+        weights = [self.clause(plain_words(clause)) for clause in CLAUSE_END.split(text)]
+        return [max(weights), float(np.log1p(sum(weights)))]
 
 
 THREATS = {w for w, kind in CLASSES.items() if kind == THREAT}
@@ -149,7 +151,7 @@ def _score(lexicon: dict[bytes, float], weights: np.ndarray,
            batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     grammar = Grammar(lexicon)
     for batch in batches:
-        features = np.array([grammar.read(t) for t in batch["text"]]).reshape(-1, 6)
+        features = np.array([grammar.read(t) for t in batch["text"]]).reshape(-1, 2)
         linear = np.clip(features @ weights[:-1] + weights[-1], -30, 30)
         yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-linear))})
 
@@ -174,12 +176,13 @@ def learn(docs: DataFrame, labels: DataFrame,
     lexicon = learn_lexicon(rows.where("lexical"))
     found = rows.where("not lexical").select("text", "toxic").mapInPandas(
         partial(_features, lexicon), "toxic int, features array<double>").collect()  # bounded
-    return lexicon, fit(np.array([r["features"] for r in found]).reshape(-1, 6),
+    return lexicon, fit(np.array([r["features"] for r in found]).reshape(-1, 2),
                         np.array([r["toxic"] for r in found], float))
 
 
 def score(docs: DataFrame, lexicon: dict[bytes, float], weights: np.ndarray) -> DataFrame:
-    """Rows (``doc_id``, ``score``) for every whole text; missing and empty ones read alike."""
+    """Rows (``doc_id``, ``score``) for every whole text. Missing and empty ones get the score of a
+    text without insults, equal texts equal scores, and an empty table no rows."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         partial(_score, lexicon, weights), "doc_id long, score double")
 

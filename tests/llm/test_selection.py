@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+import numpy as np
 from martflow.llm import mixing, quality, sharding, simhash, toxicity
 from pyspark.sql import functions as F
 
@@ -114,3 +115,23 @@ def test_toxicity_on_held_out_rows(spark, documents):
     assert all((scores[i] >= 0.5) == t for i, t in enumerate(toxic)) and scores[600] == scores[601] < 0.5
     lexicon, weights = toxicity.learn(docs, labels.limit(0))
     assert {r["score"] for r in toxicity.score(docs, lexicon, weights).collect()} == {0.5}
+
+
+def test_the_grammar_weighs_clauses_not_words():
+    """Insults are invented words, so that only their place in a clause tells them apart."""
+    grammar = toxicity.Grammar({b"gronk$": 6.0, b"blarg$": 3.0})
+    direct, denied, reported, threat, mild, none = (grammar.read(t)[0] for t in (
+        "you are a gronk", "you are not a gronk", "she said you are a gronk", "I will hurt you",
+        "a blarg stands here", "I will hurt nothing. You may go."))
+    assert threat == direct > mild > reported > denied > none == 0
+    assert grammar.read("not today, you gronk")[0] == direct  # the denial ends with its clause
+    assert grammar.read(None) == grammar.read("") == [0, 0]
+    assert grammar.read("calm words " * 200_000 + "you gronk")[0] == direct
+
+
+def test_toxicity_of_odd_rows(spark, documents):
+    docs = documents("a gronk", "a gronk", None).withColumnRenamed("shard", "score")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(
+        docs, {b"gronk$": 5.0}, np.array([1.0, 0.0, -1.0])).collect()}
+    assert scores[0] == scores[1] > 0.5 > scores[2]
+    assert toxicity.score(docs.limit(0), {}, np.zeros(3)).count() == 0
