@@ -4,7 +4,8 @@ A tokenizer cuts a text into pre-tokens and no token spans two of them. Document
 blocks: a block lists its distinct pre-tokens, and for each document how often each of them
 occurs. Every distinct pre-token of the corpus is tokenised once, its number of tokens is
 joined to the blocks that list it, and a document's count is the sum over its frequencies.
-A frequent pre-token is thus one row a block, not one a document.
+A frequent pre-token is thus one row a block, not one a document. Frequencies are held as
+compressed differences, as they are most of what the job stores and shuffles.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from functools import cache, partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from martflow.session import fresh_dir
 
 #: Characters after which a block ends; a document is never split.
-BLOCK_CHARS = 4 << 20
+BLOCK_CHARS = 16 << 20
 #: A space next to other white space, and places before a single space between words.
 WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s\s))")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -35,9 +36,9 @@ WORD_START = re.compile(r"(?<=\S)(?= \S)")
 BLOCK = pa.schema([
     ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.list_(pa.int64())),
     ("whole", pa.list_(pa.int64())), ("words", pa.list_(pa.string())),
-    ("ends", pa.binary()), ("places", pa.binary()), ("times", pa.binary())])
+    ("ends", pa.binary()), ("steps", pa.binary()), ("times", pa.binary())])
 BLOCK_DDL = ("block long, doc_ids array<long>, n_bytes array<long>, whole array<long>, "
-             "words array<string>, ends binary, places binary, times binary")
+             "words array<string>, ends binary, steps binary, times binary")
 COUNTED = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -65,6 +66,8 @@ class PreTokenizer:
         return [first, *[" " + word for word in others]]
 
     def pre_tokens(self, word: str) -> list[str]:
+        if self.spaced and word[:1] == " " and word.isascii() and word[1:].isalpha():
+            return ["\u0120" + word[1:]]  # how byte-level tokenizers write a space
         if self.tokenizer.normalizer:
             word = self.tokenizer.normalizer.normalize_str(word)
         if not self.tokenizer.pre_tokenizer:
@@ -84,6 +87,14 @@ def pre_tokenizer(path: str) -> PreTokenizer:
     return PreTokenizer(path)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype("<i4").tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<i4").astype(np.int64)
+
+
 def _block(cutter: PreTokenizer, number: int, ids: list, texts: list[str]) -> pa.RecordBatch:
     words, pieces = defaultdict(count().__next__), defaultdict(count().__next__)
     held, times, ends = [], [], []
@@ -102,12 +113,17 @@ def _block(cutter: PreTokenizer, number: int, ids: list, texts: list[str]) -> pa
     many = sizes[held]
     after = np.concatenate([[0], np.cumsum(many)])
     first = (np.cumsum(sizes) - sizes)[held]
-    places = flat[np.repeat(first - after[:-1], many) + np.arange(after[-1])]
+    listed = sorted(pieces)  # neighbours share letters, which compresses well
+    rank = np.zeros(len(listed), np.int64)
+    rank[[pieces[p] for p in listed]] = np.arange(len(listed))
+    places = rank[flat[np.repeat(first - after[:-1], many) + np.arange(after[-1])]]
+    ends = after[np.array(ends)]
+    order = np.lexsort([places, np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))])
     return pa.RecordBatch.from_pylist([{
         "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": ids,
-        "n_bytes": [len(text.encode()) for text in texts], "whole": whole, "words": list(pieces),
-        "ends": after[np.array(ends)].astype("<i8").tobytes(), "places": places.astype("<i4").tobytes(),
-        "times": np.repeat(np.array(times, "<i4"), many).tobytes()}], schema=BLOCK)
+        "n_bytes": [len(text.encode()) for text in texts], "whole": whole, "words": listed,
+        "ends": ends.astype("<i8").tobytes(), "steps": _packed(np.diff(places[order], prepend=0)),
+        "times": _packed(np.repeat(np.array(times, np.int64), many)[order])}], schema=BLOCK)
 
 
 def _blocks(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,17 +140,24 @@ def _blocks(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _block(cutter, number, ids, texts)
 
 
-def _sizes(path: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    model = pre_tokenizer(path).tokenizer.model
+def _sizes(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The token count of each row's word; rows are sorted by word, and each is tokenised once."""
+    model, last, n = pre_tokenizer(path).tokenizer.model, None, 0
     for batch in batches:
-        yield batch.assign(n=[len(model.tokenize(word)) for word in batch["word"]])
+        sizes = []
+        for word in batch["word"].to_pylist():
+            if word != last:
+                last, n = word, len(model.tokenize(word))
+            sizes.append(n)
+        yield pa.RecordBatch.from_arrays([batch["block"], batch["place"], pa.array(sizes, pa.int64())],
+                                         ["block", "place", "n"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
-            sizes = np.array(block["sizes"] or [0], np.int64)
-            places, times = np.frombuffer(block["places"], "<i4"), np.frombuffer(block["times"], "<i4")
+            sizes = np.array(block["sizes"] or [], np.int64) & 0xFFFFFFFF
+            places, times = np.cumsum(_unpacked(block["steps"])), _unpacked(block["times"])
             sums = np.concatenate([[0], np.cumsum(sizes[places] * times)])
             counts = np.diff(sums[np.frombuffer(block["ends"], "<i8")], prepend=0).tolist()
             yield pa.RecordBatch.from_pydict({
@@ -154,11 +177,13 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .mapInArrow(partial(_blocks, tokenizer), BLOCK_DDL).write.option("compression", "zstd").parquet(folder))
     blocks = spark.read.parquet(folder)
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    sizes = listed.select("word").distinct().mapInPandas(partial(_sizes, tokenizer), "word string, n long")
-    by_block = listed.join(sizes, "word").groupBy("block").agg(  # as many as the block has words
-        F.array_sort(F.collect_list(F.struct("place", F.col("n").cast("int").alias("n")))).alias("sizes"))
-    return (blocks.drop("words").join(by_block.select("block", F.col("sizes.n").alias("sizes")), "block", "left")
+    # Each pre-token is one row for each block that lists it, however often it occurs there.
+    sizes = (blocks.select("block", F.posexplode("words").alias("place", "word"))
+             .repartition("word").sortWithinPartitions("word")
+             .mapInArrow(partial(_sizes, tokenizer), "block long, place int, n long"))
+    numbered = F.shiftleft(F.col("place").cast("long"), 32) + F.col("n")
+    by_block = sizes.groupBy("block").agg(F.sort_array(F.collect_list(numbered)).alias("sizes"))
+    return (blocks.drop("words").join(by_block, "block", "left")
             .mapInArrow(_sums, "doc_id long, n_bytes long, n_tokens long"))
 
 
