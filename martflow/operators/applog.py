@@ -166,7 +166,7 @@ def watermark_losses(events: DataFrame, delays: tuple[int, ...] = (0, 2, 5, 10,
     An event's lag is the newest event time that arrived up to it, minus its own.
     """
     rows = events.select("ts", "kafka_ts", F.struct("kafka_ts", *MESSAGE_ID).alias("at"), F.lit(0).alias("all"))
-    newest = running_totals(rows, ["all"], "at", time_bucket("kafka_ts", 600), maxes=["ts"])
+    newest = running_totals(rows, ["all"], "at", time_bucket("kafka_ts", 10), maxes=["ts"])
     lags = newest.select(F.to_date("ts").alias("dt"), (F.unix_millis("run_max_ts") - F.unix_millis("ts")).alias("lag"))
     days = lags.groupBy("dt").agg(F.count("*").alias("events"), F.max("lag").alias("max_lag_ms"), F.array(*(
         F.struct(F.lit(d).alias("delay_s"), F.count_if(F.col("lag") > d * 1000).alias("late")) for d in delays)).alias("x"))

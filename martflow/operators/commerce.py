@@ -286,6 +286,27 @@ def with_current_user(pays: DataFrame, users: DataFrame) -> DataFrame:
                     "gender", "birthday"))
 
 
+def order_and_line_arrivals(changes: DataFrame) -> DataFrame:
+    """Inserted orders and lines, one per id, as rows (``order_id``, ``kind``, ``id``, ``arrival``)."""
+    orders = inserted_rows(changes, "order_info", {}).select(
+        F.col("id").alias("order_id"), F.lit("order").alias("kind"), "id", "arrival")
+    lines = inserted_rows(changes, "order_detail", {"order_id": to_id}).select(
+        "order_id", F.lit("line").alias("kind"), "id", "arrival")
+    return orders.unionByName(lines.where(F.col("order_id").isNotNull()))
+
+
+def match_arrivals(rows: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """Pairs as in ``buffered_order_join``, from rows of both kinds, of which at least one
+    ``is_new``."""
+    orders = rows.where(F.col("kind") == "order").select(
+        "order_id", F.col("arrival").alias("order_arrival"), F.col("is_new").alias("_new_order"))
+    lines = rows.where(F.col("kind") == "line").select(
+        "order_id", F.col("id").alias("detail_id"), F.col("arrival").alias("line_arrival"), "is_new")
+    gap = F.abs(F.unix_micros("order_arrival") - F.unix_micros("line_arrival"))
+    return (lines.join(orders, "order_id").where((gap <= ttl_seconds * 1_000_000) & (F.col("is_new") | F.col("_new_order")))
+            .select("order_id", "detail_id", "order_arrival", "line_arrival"))
+
+
 def _half_up_div(num: str, den: str) -> Column:
     """Integer ``num / den`` rounded half away from zero, on DECIMAL(38,0) values."""
     return F.expr(f"sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den})) div (2 * abs({den})))")

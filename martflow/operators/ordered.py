@@ -177,8 +177,7 @@ def counts_below(df: DataFrame, value: Column, buckets: int = 1000) -> DataFrame
     """
     counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("_n"))
     cuts = F.percentile_approx("value", F.array(*(F.lit(i / buckets) for i in range(1, buckets))))
-    summary = counts.agg(F.array_distinct(cuts).alias("_cuts"), F.sum("_n").alias("all"))  # one row
-    counts = counts.withColumn("_all", F.lit(0)).join(F.broadcast(summary.withColumn("_all", F.lit(0))), "_all")
-    place = F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))
-    summed = running_totals(counts, ["_all"], "value", place, sums=["_n"])
-    return summed.select("value", "all", (F.col("run_sum__n") - F.col("_n")).alias("below"))
+    cuts, total = counts.agg(F.array_distinct(cuts), F.sum("_n")).first()  # at most ``buckets`` values
+    place = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < F.col("value")))
+    summed = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], "value", place, sums=["_n"])
+    return summed.select("value", F.lit(total or 0).alias("all"), (F.col("run_sum__n") - F.col("_n")).alias("below"))

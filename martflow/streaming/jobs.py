@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martflow.functions.casting import money
-from martflow.operators import changes, commerce, dims
-from martflow.operators.applog import first_copy_per_digest
+from martflow.operators import applog, changes, commerce, dims
 from martflow.sources import sinks, versions
 
 
@@ -47,7 +46,7 @@ def land_changes_hourly(messages: DataFrame, path: str, checkpoint: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         digest = F.unhex(F.sha2("value", 256))
-        rows = first_copy_per_digest(changes.maxwell_changes(batch, digest.alias("digest")), keep=True)
+        rows = applog.first_copy_per_digest(changes.maxwell_changes(batch, digest.alias("digest")), keep=True)
         rows = sinks.hourly_partition_columns(rows).persist(StorageLevel.DISK_ONLY)
         try:
             hours = [tuple(r) for r in rows.select("dt", "hr").distinct().collect()]
@@ -150,6 +149,44 @@ def dedupe_order_lines(messages: DataFrame, folder: str, checkpoint: str, quiet_
     return _for_each_batch(messages, write, checkpoint, trigger)
 
 
+def match_order_lines(messages: DataFrame, folder: str, checkpoint: str, ttl_seconds: int = 600,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Pairs of an order and its line that arrive within ``ttl_seconds`` of each other, in either
+    order, each pair once.
+
+    ``<folder>/waiting`` buffers the rows of both kinds by order; a batch reads and writes only
+    the buckets of its own orders and drops what has waited longer. Of a row that is delivered
+    again, the first arrival counts: ``<folder>/seen`` keeps the ids alone. Read
+    ``<folder>/pairs`` with ``versions.current``, by ``batch``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, bucket = batch.sparkSession, F.pmod(F.xxhash64("order_id"), F.lit(256)).cast("int")
+        rows = commerce.order_and_line_arrivals(changes.maxwell_changes(batch)).withColumn("bucket", bucket)
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]  # at most 256
+        seen, waiting = (versions.current(spark, f"{folder}/{name}", "bucket", before=batch_id)
+                         for name in ("seen", "waiting"))
+        ids = ["bucket", "kind", "id"]
+        if seen is not None:
+            seen = seen.where(F.col("bucket").isin(touched)).select(*ids)
+            rows = rows.join(seen, ids, "left_anti")
+        rows = rows.withColumn("is_new", F.lit(True)).persist(StorageLevel.DISK_ONLY)
+        try:
+            known = rows.select(*ids)
+            versions.publish(known if seen is None else known.unionByName(seen), f"{folder}/seen", "bucket",
+                             touched, batch_id)
+            held = rows
+            if waiting is not None:
+                held = rows.unionByName(waiting.where(F.col("bucket").isin(touched)).withColumn("is_new", F.lit(False)))
+            pairs = commerce.match_arrivals(held, ttl_seconds).withColumn("batch", F.lit(batch_id))
+            versions.publish(pairs, f"{folder}/pairs", "batch", [batch_id], batch_id)
+            newest = held.agg(F.max("arrival")).first()[0]
+            alive = held.where(F.col("arrival") >= F.lit(newest) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
+            versions.publish(alive.drop("is_new"), f"{folder}/waiting", "bucket", touched, batch_id)
+        finally:
+            rows.unpersist()
+    return _for_each_batch(messages, write, checkpoint, trigger)
+
+
 def refresh_sku_dimension(skus: DataFrame, families: DataFrame, brands: DataFrame, categories: DataFrame,
                           path: str, version: int) -> None:
     """Keeps the flattened SKU table at ``path``: only SKUs that changed, or whose family, brand or
@@ -162,3 +199,9 @@ def refresh_sku_dimension(skus: DataFrame, families: DataFrame, brands: DataFram
     stored = versions.current(skus.sparkSession, path, "bucket", before=version)
     changed = fresh if stored is None else dims.changed_rows(fresh, stored)
     versions.upsert(changed.withColumn("version", F.lit(version)), path, ["id"], ["version"], version)
+
+
+def write_active_devices(lines: DataFrame, path: str) -> None:
+    """Each day's active devices in a table of log lines as JSON documents, one collection per day.
+    A day that is written again replaces its collection."""
+    sinks.write_daily_documents(applog.daily_active_devices(applog.parse_events(lines)), path)

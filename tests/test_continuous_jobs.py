@@ -134,3 +134,31 @@ def test_archived_files_count_once_in_their_hour(spark, tmp_path):
         return sorted((r.hour, r.launches, r.pages, r.devices, r.duration_ms) for r in rows)
     assert drop("1.log", launch, page, page, '{"broken') == [("01", 1, 1, 1, 300)]
     assert drop("2.log", page, late, event("a", 2, start={})) == [("01", 1, 2, 2, 300), ("02", 1, 0, 1, 0)]
+
+
+def test_orders_and_lines_meet_within_ten_minutes(spark, run, tmp_path):
+    def job(messages):
+        return jobs.match_order_lines(messages, f"{tmp_path}/out", f"{tmp_path}/ck")
+
+    def order(seconds, number):
+        return seconds, "order_info", "insert", {"id": number}
+    run([order(0, 1), line(5, 1, 10), line(6, 2, 20), line(7, 3, 30)], job)
+    run([order(606, 2), order(608, 3), line(600, 1, 11), line(601, 1, 12)], job)  # the last two pairs are late
+    run([order(700, 1), line(701, 1, 10), line(702, 1, 12), line(5000, 1, 13)], job)  # repeats change nothing
+    columns = ["order_id", "detail_id", "order_arrival", "line_arrival"]
+    got = sorted(map(tuple, versions.current(spark, f"{tmp_path}/out/pairs", "batch").select(*columns).collect()))
+    assert [row[:2] for row in got] == [(1, 10), (1, 11), (2, 20)]
+    log = changes.normalize_changes(spark.read.parquet(f"{tmp_path}/in"))
+    want = commerce.buffered_order_join(commerce.order_facts(log), commerce.order_lines(log))
+    assert got == sorted(map(tuple, want.select(*columns).collect()))
+    waiting = versions.current(spark, f"{tmp_path}/out/waiting", "bucket").where("order_id = 1")
+    assert [r.id for r in waiting.collect()] == [13]
+
+
+def test_active_devices_are_documents_of_their_day(spark, tmp_path):
+    event = json.dumps({"common": {"mid": "a"}, "ts": 1772409600000, "start": {}})
+    lines = spark.createDataFrame([("t", 0, 0, START, event)], sources.LOG_LINE_SCHEMA)
+    for _ in range(2):  # the second run replaces the day
+        jobs.write_active_devices(lines, f"{tmp_path}/out")
+    (row,) = spark.read.json(f"{tmp_path}/out").collect()
+    assert (row.mid, row.kind, str(row.dt)) == ("a", "start", "2026-03-02")

@@ -13,12 +13,14 @@ from martflow.plans import accounts, orders, traffic
 # Jobs whose plans may evaluate Python: NFKC normalisation of search phrases and the
 # pandas aggregate.
 PYTHON_ALLOWED = {"extract_keywords", "keyword_stats", "top_keywords", "product_keyword_stats",
-                  "distinct_udaf"}
-# Jobs whose final ranking runs a window without partitions over at most a page of
-# already aggregated or limited rows, and the lake report's window over one row
-# per hour.
-GLOBAL_WINDOW_ALLOWED = {"top_spu", "top_categories", "top_brands", "top_keywords",
-                         "largest_orders_page", "lake_hourly_ingest"}
+                  "distinct_udaf", "search_outcomes"}
+# How many windows without partitions a job may run. The final rankings run one over at most a
+# page of already aggregated or limited rows, and the lake report over one row per hour. Late
+# events are found over one row per ten seconds of arrival, and each score of a buyer over a
+# thousand ranges of values.
+GLOBAL_WINDOW_ALLOWED = {"top_spu": 1, "top_categories": 1, "top_brands": 1, "top_keywords": 1,
+                         "largest_orders_page": 1, "lake_hourly_ingest": 1, "watermark_losses": 1,
+                         "customer_value": 3}
 
 JOBS = {f"{m.__name__.rsplit('.', 1)[1]}.{name}": fn
         for m in (accounts, orders, traffic)
@@ -48,6 +50,6 @@ def test_plan_shape(key, spark, data_root):
     global_windows = [n for n, k in zip(nodes, kinds)
                       if k == "WindowExec" and n.partitionSpec().size() == 0]
     if name in GLOBAL_WINDOW_ALLOWED:
-        assert len(global_windows) <= 1
+        assert len(global_windows) <= GLOBAL_WINDOW_ALLOWED[name]
     else:
         assert not global_windows, "window without partition keys"
