@@ -8,6 +8,7 @@ bit; keys alone on theirs are placed, the others go on to the next, smaller leve
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -59,6 +60,11 @@ class Encoder(dict):
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.letter = "H" if self.width == "<u2" else "I"
+        settings = json.loads(self.tokenizer.to_str())
+        cutting = settings["pre_tokenizer"] or {}
+        #: Whether the file cuts texts as ``PIECES`` does; texts of other files are encoded whole.
+        self.known = (settings["normalizer"] is None and cutting.get("type") == "ByteLevel"
+                      and cutting.get("use_regex", True) and not cutting["add_prefix_space"])
 
     def _raw(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.letter}", *ids)
@@ -80,7 +86,7 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         """All ids of a text as raw integers."""
         words = text.split(" ")
-        if (text[0].isspace() or text[-1].isspace() or WIDE_SPACE.search(text)
+        if (not self.known or text[0].isspace() or text[-1].isspace() or WIDE_SPACE.search(text)
                 or any(s in text for s in self.special)):
             return self._raw(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) > REMEMBERED:

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from martflow.llm import decontamination, licenses, pages, repeats, tokens
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -188,3 +189,11 @@ def test_an_article_keeps_headings_with_any_id():
     page = ('<article><h2 id="related-work">Related work</h2><section id="search-algorithms"><p class="share">Text.</p>'
             '<div class="share">Share</div></section><div class="related-posts">More</div></article>')
     assert pages._best(pages.blocks(page)) == ["Related work", "Text."]
+
+
+def test_a_tokenizer_that_cuts_otherwise_encodes_whole_texts(tokenizer):
+    path = tokenizer.replace("byte_bpe_50k", "word_bpe_49k")
+    words, known = tokens.Encoder(path), Tokenizer.from_file(path)
+    for text in ("It's a Word, and 12 more", "plain words here"):
+        ids = np.frombuffer(words.encode(text), words.width).tolist()
+        assert ids == known.encode(text, add_special_tokens=False).ids
