@@ -6,11 +6,14 @@ from bisect import bisect_left, insort
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.window import Window
 
-#: Groups are hashed into this many packing units, so that the packing's input has a fixed
-#: size however large the corpus is. A unit is a 1/32768th of the corpus, or one hot group.
+from martflow.llm.common import settle
+
+#: A group with more than one part in so many of the corpus is packed as an item of its own, of
+#: which there are fewer than this. The smaller ones are hashed into as many items, so that the
+#: packing's input has a fixed size however large the corpus is.
 UNITS = 1 << 15
 
 
@@ -63,6 +66,19 @@ def pack_evenly(sizes: Sequence[int], n_bins: int) -> list[int]:
     return bins
 
 
+def packing_items(rows: DataFrame) -> list[Row]:
+    """What is packed, from rows (``group``, ``size``): ``item``, ``large``, ``size`` and ``rows``.
+
+    A large item is one group, named by it; another one holds all small groups of a hash.
+    """
+    groups = settle(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    share = (groups.agg(F.sum("size")).first()[0] or 0) // UNITS
+    large = F.col("size") > share
+    item = F.when(large, F.col("group")).otherwise(F.pmod("group", F.lit(UNITS)))
+    return groups.groupBy(item.alias("item"), large.alias("large")).agg(
+        F.sum("size").alias("size"), F.sum("rows").alias("rows")).orderBy("large", "item").collect()
+
+
 def shard(docs: DataFrame, n_shards: int, size: Column, group: Column, key: Column) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, its gapless place in the shard.
 
@@ -71,20 +87,23 @@ def shard(docs: DataFrame, n_shards: int, size: Column, group: Column, key: Colu
     within slices of a shard; rows with equal keys take neighbouring slots in any order. An
     empty table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
-    spark = docs.sparkSession
-    unit = F.pmod(F.xxhash64(group), F.lit(UNITS)).cast("int")
-    units = docs.groupBy(unit.alias("unit")).agg(
-        F.sum(size).alias("size"), F.count("*").alias("rows")).orderBy("unit").collect()
-    bins = pack_evenly([u["size"] for u in units], n_shards)
-    slices = 64 + sum(u["rows"] for u in units) // 200_000
+    items = packing_items(docs.select(F.xxhash64(group).alias("group"), size.alias("size")))
+    bins = pack_evenly([i["size"] for i in items], n_shards)
+    slices = 64 + sum(i["rows"] for i in items) // 200_000
     # Names of its own, which no column of the table can have.
     own = lambda name: f"__{name}_of_packing"
-    shard_of = spark.createDataFrame(  # UNITS rows at most, so it can always be broadcast
-        pd.DataFrame({own("unit"): [u["unit"] for u in units], "shard": bins}, dtype="int32"),
-        f"`{own('unit')}` int, shard int")
-    placed = docs.withColumns({own("unit"): unit, own("key"): key}).drop("shard", "slot").join(
-        F.broadcast(shard_of), own("unit")).drop(own("unit")).withColumn(
-        own("slice"), F.pmod(F.xxhash64(own("key")), F.lit(slices)).cast("int"))
+
+    def shards_of(large: bool, name: str) -> DataFrame:  # fewer than UNITS rows, or as many
+        return F.broadcast(docs.sparkSession.createDataFrame(pd.DataFrame(
+            [(i["item"], b) for i, b in zip(items, bins) if i["large"] == large],
+            columns=["item", "bin"], dtype="int64"), f"`{own(name)}` long, `{own(name + '_shard')}` long"))
+
+    placed = (docs.withColumns({own("group"): F.xxhash64(group), own("key"): key}).drop("shard", "slot")
+              .withColumn(own("unit"), F.pmod(own("group"), F.lit(UNITS)))
+              .join(shards_of(True, "group"), own("group"), "left")
+              .join(shards_of(False, "unit"), own("unit"), "left")
+              .withColumn("shard", F.coalesce(own("group_shard"), own("unit_shard")).cast("int"))
+              .withColumn(own("slice"), F.pmod(F.xxhash64(own("key")), F.lit(slices)).cast("int")))
     by_slice = ["shard", own("slice")]
     before = placed.groupBy(by_slice).count().select(
         *by_slice, (F.sum("count").over(Window.partitionBy("shard").orderBy(own("slice")))
