@@ -14,6 +14,8 @@ from martflow.llm.common import SPACE, settle
 
 #: Key ranges per source. Only the range in which a target ends is sorted by row.
 RANGES = 1 << 14
+#: Quality of the texts with the most symbols; the best have 1.
+LEAST_QUALITY = 0.1
 #: Slices of a source's rows that are joined with its plan apart from each other.
 SLICES = 64
 
@@ -45,17 +47,22 @@ def sampling_key(seed: int, weight: Column) -> Column:
     return -F.log((hashed + 0.5) / F.lit(2.0 ** 53)) / weight
 
 
+def key_range(key: Column) -> Column:
+    """The range of a sampling key. Keys of the least quality spread evenly over all ranges, and
+    no range gets over ``1 / LEAST_QUALITY`` times an even share of the documents of any quality."""
+    return F.floor((1 - F.exp(-LEAST_QUALITY * key)) * RANGES).cast("int")
+
+
 def takes(docs: DataFrame, size: Column, quality: Column, seed: int = 17) -> DataFrame:
     """Each document with ``size``, ``source_size``, ``target`` and ``times``, how often it is taken.
 
-    ``docs`` has ``doc_id`` and ``source``. Rows are whole documents: a target is met to within
+    ``docs`` has ``doc_id`` and ``source``, and ``quality`` lies between ``LEAST_QUALITY`` and 1. Rows are whole documents: a target is met to within
     half of the document at which it ends. Documents without words are taken with no words.
     Repeated rows count as often as they occur. An empty table gives an empty result.
     """
     key = sampling_key(seed, quality)
     keyed = settle(docs.select("doc_id", "source", size.cast("long").alias("size"),
-                               key.alias("key")).withColumn(
-        "range", F.floor((1 - F.exp(-F.col("key"))) * RANGES).cast("int")))
+                               key.alias("key")).withColumn("range", key_range(F.col("key"))))
     targets = source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
     targets = targets.withColumn("passes", F.coalesce(whole, F.lit(0)).cast("int")).withColumn(
@@ -90,9 +97,9 @@ def _words() -> Column:
 
 
 def _quality(words: Column) -> Column:
-    """From 0.1 to 1: the fewer symbols a text has per word, the better."""
+    """From ``LEAST_QUALITY`` to 1: the fewer symbols a text has per word, the better."""
     symbols = F.expr("regexp_count(coalesce(text, ''), '[#*$%&|<>]')")
-    return F.greatest(F.lit(0.1), 1 - symbols / F.greatest(words, F.lit(1)))
+    return F.greatest(F.lit(LEAST_QUALITY), 1 - symbols / F.greatest(words, F.lit(1)))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
