@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from martflow.llm.common import chunks, plain_words, settle
 
 WINDOW = 10
-#: Benchmark text searched for at once; a larger benchmark takes more passes over the documents.
-PASS_BYTES = 32 << 20
+#: Benchmark words searched for at once, which bounds the patterns in memory: about 400 MB to build
+#: and 120 MB in every task. A larger benchmark takes more passes over the documents.
+PASS_WORDS = 1 << 19
+#: Windows of an item that stay together; a longer item is spread over passes.
+PIECE = 1 << 12
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -108,15 +112,38 @@ class Patterns:
                 [np.flatnonzero(hit[b:e]) for b, e in zip(begins, ends)], items)
 
 
-def read_patterns(benchmark: DataFrame, window: int = WINDOW) -> Iterator[Broadcast]:
-    """The benchmark's patterns, in as many parts as ``PASS_BYTES`` of text each make."""
-    spark = benchmark.sparkSession
-    held = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + held // PASS_BYTES
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield spark.sparkContext.broadcast(
-            Patterns(rows.select("item_id", "text").toLocalIterator(), window))
+def _pieces(window: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Items in pieces of ``PIECE`` windows; neighbours share words, so that no window is cut."""
+    for batch in batches:
+        rows = []
+        for item, text in zip(batch["item"], batch["text"]):
+            words = plain_words(text)
+            for i in range(0, max(1, len(words) - window + 1), PIECE):
+                piece = words[i:i + PIECE + window - 1]
+                rows.append((item, b" ".join(piece).decode(), len(piece)))
+        yield pd.DataFrame(rows, columns=["item", "text", "n_words"])
+
+
+def search_passes(docs: DataFrame, benchmark: DataFrame, window: int,
+                  search: Callable[[DataFrame, Broadcast, bool], DataFrame]) -> DataFrame:
+    """Apply ``search`` to ``docs`` with the benchmark's patterns, ``PASS_WORDS`` words at a time.
+
+    ``search`` also learns whether the pass is the last. Each pass is computed before the next
+    one's patterns are built, so one set of them is in memory at a time.
+    """
+    items = settle(benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
+                                    "text").mapInPandas(
+        partial(_pieces, window), "item string, text string, n_words long"))
+    passes = 1 + (items.agg(F.sum("n_words")).first()[0] or 0) // PASS_WORDS
+    for n in range(passes):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n)
+        patterns = docs.sparkSession.sparkContext.broadcast(
+            Patterns(rows.select("item", "text").toLocalIterator(), window))
+        docs = search(docs, patterns, n == passes - 1)
+        if n < passes - 1:
+            docs = settle(docs)
+            patterns.destroy()
+    return docs
 
 
 def _mark(patterns: Broadcast, keep_text: bool,
@@ -141,17 +168,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     ``row`` is the document's ``doc_id``; ``hits`` are the places of its words inside
     occurrences, ``items`` the text forms of the item ids whose windows occur, sorted. Missing
-    and empty texts have no words; benchmark items without words match nothing.
+    and empty texts have no words; benchmark items without words match nothing, and those without
+    an id go by an empty text.
     """
     state = docs.select(F.col("doc_id").alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<int>").alias("hits"),
                         F.array().cast("array<string>").alias("items"))
-    parts = list(read_patterns(benchmark, window))
-    for n, patterns in enumerate(parts, 1):
-        state = state.mapInArrow(partial(_mark, patterns, n < len(parts)), state.schema)
-        if n < len(parts):
-            state = settle(state)  # one set of patterns in memory at a time
-    return state.drop("text")
+    return search_passes(state, benchmark, window, lambda rows, patterns, last: rows.mapInArrow(
+        partial(_mark, patterns, not last), rows.schema)).drop("text")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -178,6 +202,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Repeated rows are judged alike. An empty benchmark keeps everything.
     """
-    for patterns in read_patterns(benchmark, window):
-        docs = docs.mapInArrow(partial(_clean, patterns), docs.schema)
-    return docs
+    return search_passes(docs, benchmark, window, lambda rows, patterns, last: rows.mapInArrow(
+        partial(_clean, patterns), rows.schema))
