@@ -37,14 +37,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Rows (``doc_id``, ``fp``) for the whole text of every document."""
+    """Rows (``doc_id``, ``same``, ``fp``) for the whole text of every document; ``same`` is a hash
+    of the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "same": batch["same"],
                                 "fp": [fingerprint(t, shingle) for t in batch["text"]]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("same"), "text").mapInPandas(
+        run, "doc_id long, same long, fp long")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -79,13 +80,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     and so form a group. Rows with one ``doc_id`` count as one document with several texts.
     """
     prints = settle(fingerprints(docs, shingle))
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
+    named = _named(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), max_distance)
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+
+
+def _named(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """The group of each distinct fingerprint, named by the group's smallest ``node``."""
     groups = components(
         link_fingerprints(distinct, max_distance) if max_distance != 1
         else within_one_bit(distinct))
-    named = distinct.join(groups, "node", "left").select(
+    return distinct.join(groups, "node", "left").select(
         "fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def within_one_bit(prints: DataFrame) -> DataFrame:
@@ -104,7 +109,19 @@ def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents without those that a smaller ``doc_id`` of their group stands for."""
-    copies = near_duplicates(docs, shingle, max_distance).where("component_id < doc_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns)
+    """One document of each near-duplicate group, with its own columns.
+
+    The one with the smallest ``doc_id`` stays, missing ids last. Groups are made of texts alone,
+    so repeated or missing ids neither keep copies nor take other texts away. Of rows that agree
+    in id and text any one stays.
+    """
+    prints = settle(fingerprints(docs, shingle))
+    named = _named(prints.select("fp", F.col("fp").alias("node")).distinct(), max_distance)
+    stays = prints.join(named, "fp").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "same")).alias("row"))
+    # Never null, so that one exchange of the texts serves the join and the choice among repeats.
+    own = ["__id_of_row", "__text_of_row"]
+    number = lambda doc_id: F.coalesce(F.col(doc_id).cast("long"), F.lit(-1))
+    stays = stays.select(number("row.doc_id").alias(own[0]), F.col("row.same").alias(own[1]))
+    return docs.withColumns({own[0]: number("doc_id"), own[1]: F.xxhash64("text")}).join(
+        stays, own, "left_semi").dropDuplicates(own).select(docs.columns)
