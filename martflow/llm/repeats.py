@@ -226,7 +226,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the
     remaining bytes; a cut may fall inside a character. Texts are judged as they come in, so all
     copies of a string go. Missing texts are empty, and repeated rows are copies like any others.
-    Equal strings are told by 64-bit hashes.
+    Equal strings are told by 64-bit hashes. A missing ``doc_id`` comes back as -1.
     """
     # Never null, so that Spark adds no filter and one exchange of the texts serves both joins.
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), "text")

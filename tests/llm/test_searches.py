@@ -45,11 +45,16 @@ def test_benchmark_passages(spark, documents):
 
 
 def test_a_large_benchmark_takes_several_passes(spark, documents, monkeypatch):
-    monkeypatch.setattr(decontamination, "PASS_BYTES", 40)
-    bench = spark.createDataFrame([(i, f"item number {i}") for i in range(12)],
+    monkeypatch.setattr(decontamination, "PASS_WORDS", 40)
+    monkeypatch.setattr(decontamination, "PIECE", 7)
+    book = " ".join(f"w{i}" for i in range(100))  # a long item, whose windows take several passes
+    bench = spark.createDataFrame([*((i, f"item number {i}") for i in range(12)), (None, "no id"), (99, book)],
                                   "item_id long, text string")
-    found = decontamination.find_passages(documents("item number 3, item number 7", "none"), bench)
-    assert {r["row"]: r["items"] for r in found.collect()} == {0: ["3", "7"], 1: []}
+    docs = documents("item number 3, item number 7", "none", "no id", book, book[book.index("w50"):])
+    found = {r["row"]: r for r in decontamination.find_passages(docs, bench).collect()}
+    assert {i: r["items"] for i, r in found.items()} == {0: ["3", "7"], 1: [], 2: [""], 3: ["99"], 4: ["99"]}
+    assert len(found[3]["hits"]) == 100 and len(found[4]["hits"]) == 50
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()] == [1]
 
 
 def test_license_phrases(documents):

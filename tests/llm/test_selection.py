@@ -59,6 +59,22 @@ def test_one_of_each_group_stays(documents):
     assert kept.columns == docs.columns
 
 
+def test_repeated_and_missing_ids_neither_keep_copies_nor_lose_texts(spark):
+    rows = [(1, "one text here"), (2, "one text here"), (2, "quite another one"), (None, "one text here"),
+            (None, "a third text stands"), (None, "a third text stands"), (3, "the fourth"), (3, "the fourth")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (1, "one text here"), (2, "quite another one"), (None, "a third text stands"), (3, "the fourth")]))
+
+
+@pytest.mark.parametrize("quality", [mixing.LEAST_QUALITY, 0.4, 1.0])
+def test_no_key_range_holds_much_of_a_source(spark, quality):
+    keys = spark.range(200_000).select(F.col("id").alias("doc_id")).select(
+        mixing.sampling_key(1, F.lit(quality)).alias("key"))
+    counts = keys.groupBy(mixing.key_range(F.col("key"))).count()
+    assert counts.agg(F.max("count")).first()[0] < 200
+
+
 def test_mix_meets_its_targets(documents, mixed_texts):
     docs = documents(*mixed_texts * 3)
     size = F.size(F.split(F.coalesce("text", F.lit("")), " ")).cast("long")
@@ -91,6 +107,13 @@ def test_packing():
     assert sharding.pack_evenly([], 3) == [] and sharding.pack_evenly([0, 0], 3)
 
 
+def test_large_groups_with_one_hash_bucket_are_packed_apart(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "UNITS", 4)  # so that large groups must share a bucket
+    few = spark.range(3 * 50).select("id", (F.col("id") % 3).alias("group"))
+    found = sharding.shard(few, 3, F.lit(10).cast("long"), F.col("group"), F.col("id"))
+    assert [r["count"] for r in found.groupBy("shard").count().collect()] == [50] * 3
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(documents, mixed_texts):
     docs = documents(*mixed_texts)
     found = sharding.shard_rows(docs, 4)
