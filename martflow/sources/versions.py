@@ -51,6 +51,16 @@ def current(spark: SparkSession, path: str, part: str, before: int | None = None
             .drop("attempt", "_attempt", "part"))
 
 
+def merge(spark: SparkSession, path: str, part: str, parts: list, version: int,
+          within: tuple[str, ...] = ()) -> None:
+    """Puts the rows of ``parts`` into the first of them, so that many small files become few.
+    ``version`` must be newer than that of any of the parts."""
+    rows = current(spark, path, part)
+    if rows is not None:
+        publish(rows.where(F.col(part).isin(parts)).withColumn(part, F.lit(parts[0])), path, part,
+                parts, version, within)
+
+
 def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str], version: int,
            buckets: int = 256, keep_first: bool = False, together: list[str] | None = None) -> None:
     """Keeps one row per key, the last by ``order`` or the first, and rewrites only the key
