@@ -1,15 +1,16 @@
-"""Find licence notices in texts with a positional index of rare licence words.
+"""Find licences in texts with a positional index of rare licence words.
 
-A licence notice is a known run of words. Of each phrase that it must contain, the word that the
-fewest documents have is the one looked up in a text; where it stands fixes where all other words
-must stand, so the rest is a comparison by relative position. In texts with that phrase, every
-word of the notice says where the notice would start, and the start that most words agree on is
-its best match, whichever words are missing or altered.
+A licence is a known wording with phrases that it must contain. Its words are ranked by how few
+licences share them. In a text, the rarest of a licence's words that the text holds are looked up;
+each place says where the wording would start, and the starts that these words agree on are compared
+word by word. A licence counts if all its phrases stand in the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martflow.llm.common import chunks, plain_words
+from martflow.llm.license_texts import LICENSES
 
 #: Phrases that are reported with their places: label and words.
 PHRASES = {
@@ -25,138 +27,122 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
-#: Label, the key phrase that a text must contain, and the whole notice.
-NOTICES = (
-    ("apache", "apache license", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms",
-     "redistribution and use in source and binary forms with or without modification are "
-     "permitted provided that the following conditions are met"),
-    ("cc-by", "cc by", "licensed under cc by 4 0"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nd", "cc by nd", "licensed under cc by nd 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    ("gpl", "general public license",
-     "this work is licensed under the gnu general public license version 3"),
-    ("lgpl", "lesser general public license",
-     "licensed under the gnu lesser general public license version 3"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge",
-     "permission is hereby granted free of charge to any person obtaining a copy of this "
-     "software and associated documentation files"),
-    ("mpl", "mozilla public license",
-     "subject to the terms of the mozilla public license v 2 0"),
-    ("reserved", "all rights reserved", "all rights reserved"),
-)
-
-#: Number of each licence word, from 1.
-NUMBERS = {w: n for n, w in enumerate(sorted(
-    {w for n in (*PHRASES.values(), *(x for _, *texts in NOTICES for x in texts))
-     for w in plain_words(n)}), 1)}
-
-
-def _numbers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The licence word at each place of the joined texts, or 0, and where each text ends.
-
-    A zero ends every text, so that nothing matches across two.
-    """
-    number, out, ends = NUMBERS.get, [], []
-    for text in texts:
-        out += [number(w, 0) for w in plain_words(text)]
-        out.append(0)
-        ends.append(len(out))
-    return np.array(out, np.int16), np.array(ends, np.int64)
-
-
-def word_rarity(docs: DataFrame) -> dict[int, float]:
-    """Inverse document frequency of every licence word, counted over all texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for texts in chunks(batch["text"]):
-                words, ends = _numbers(texts)
-                pairs = np.unique(np.searchsorted(ends, np.flatnonzero(words), "right")
-                                  * (len(NUMBERS) + 1) + words[words > 0])
-                counts = np.bincount(pairs % (len(NUMBERS) + 1), minlength=len(NUMBERS) + 1)
-                counts[0] = len(texts)
-                yield pd.DataFrame({"word": np.arange(len(counts)), "docs": counts})
-
-    found = docs.select("text").mapInPandas(count, "word int, docs long").groupBy("word").agg(
-        F.sum("docs").alias("docs")).collect()  # a row for each licence word
-    held = {r["word"]: r["docs"] for r in found}
-    return {n: float(np.log((1 + held.get(0, 0)) / (1 + held.get(n, 0))))
-            for n in NUMBERS.values()}
-
-
-class Run:
-    """Words that stand one after the other, found by the rarest of them."""
-
-    def __init__(self, words: str, rarity: dict[int, float]) -> None:
-        self.words = np.array([NUMBERS[w] for w in plain_words(words)], np.int16)
-        self.rare = max(range(len(self.words)), key=lambda i: rarity[int(self.words[i])])
-
-    def align(self, text: np.ndarray, places: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Where the run may start, and how many of its words stand in place there."""
-        starts = places.get(int(self.words[self.rare]), np.zeros(0, np.int64)) - self.rare
-        at = starts[:, None] + np.arange(len(self.words))
-        inside = (at >= 0) & (at < len(text))
-        return starts, (inside & (text[np.where(inside, at, 0)] == self.words)).sum(axis=1)
-
-
-def most_in_place(notice: np.ndarray, places: dict[int, np.ndarray], text_of: np.ndarray,
-                  wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Possible starts of a notice in the ``wanted`` texts: each one's text, and how many of the
-    notice's words stand in place for it."""
-    texts, starts = [], []
-    for i, word in enumerate(notice.tolist()):
-        at = places.get(word, np.zeros(0, np.int64))
-        at = at[wanted[text_of[at]]]
-        texts.append(text_of[at])
-        starts.append(at - i + len(notice))  # a cut notice may start before its text
-    span = len(text_of) + len(notice) + 1
-    found, in_place = np.unique(np.concatenate(texts) * span + np.concatenate(starts),
-                                return_counts=True)
-    return found // span, in_place
-
-
-def _scan(rarity: dict[int, float], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    phrases = {label: Run(words, rarity) for label, words in PHRASES.items()}
-    notices = [(label, Run(key, rarity), np.array([NUMBERS[w] for w in plain_words(text)]))
-               for label, key, text in NOTICES]
+#: How many of a passage's rarest words are looked up in a text.
+LOOKED_UP = 4
+
+
+class Passage:
+    """Words that stand one after the other, as numbers, and where each stands, rarest first."""
+
+    def __init__(self, numbers: list[int], rank: dict[int, float]) -> None:
+        self.words = np.array(numbers, np.int32)
+        self.rarest = {n: np.flatnonzero(self.words == n) for n in sorted(set(numbers), key=rank.get)}
+
+    def find(self, text: np.ndarray, places: dict[int, np.ndarray]) -> np.ndarray:
+        """All starts of the whole passage, found by its rarest word."""
+        word, offsets = next(iter(self.rarest.items()))
+        starts = places.get(word, np.zeros(0, np.int64)) - offsets[0]
+        starts = starts[(starts >= 0) & (starts + len(self.words) <= len(text))]
+        for i, number in enumerate(self.words):
+            starts = starts[text[starts + i] == number]
+        return starts
+
+    def most_in_place(self, text: np.ndarray, places: dict[int, np.ndarray], begin: int, end: int) -> int:
+        """How many words stand in place at the best start in ``text[begin:end]``.
+
+        Two of the rarest words must agree on a start, unless the text holds only one word.
+        """
+        starts = []
+        for word, offsets in self.rarest.items():
+            at = places.get(word, np.zeros(0, np.int64))
+            at = at[np.searchsorted(at, begin):np.searchsorted(at, end)]
+            if len(at):
+                starts.append(np.unique(at[:, None] - offsets))
+                if len(starts) == LOOKED_UP:
+                    break
+        if not starts:
+            return 0
+        found, agree = np.unique(np.concatenate(starts), return_counts=True)
+        found = found[agree >= min(2, len(starts))]
+        if not len(found):
+            return 0
+        in_place = np.zeros(len(found), np.int32)
+        for i, number in enumerate(self.words):
+            at = found + i  # a cut passage may start before its text or end after it
+            in_place += (at >= begin) & (at < end) & (text[np.clip(at, begin, end - 1)] == number)
+        return int(in_place.max())
+
+
+class Index:
+    """The words, phrases and wordings of licences, prepared for the search."""
+
+    def __init__(self, licenses: Iterable[tuple[str, tuple[str, ...], str]]) -> None:
+        split = [(label, [plain_words(p) for p in phrases],
+                  [w for part in re.split(r"\n\s*\n", text) if (w := plain_words(part))])
+                 for label, phrases, text in licenses]
+        base = {label: plain_words(p) for label, p in PHRASES.items()}
+        held = Counter(w for _, phrases, parts in split for w in {w for p in phrases + parts for w in p})
+        self.numbers = {w: n for n, w in enumerate(sorted({*held, *(w for p in base.values() for w in p)}), 1)}
+        common = {n: held[w] for w, n in self.numbers.items()}
+
+        def passage(words: list[bytes], first: Iterable[bytes] = ()) -> Passage:
+            """``first`` are words of required phrases, which a text is known to hold together."""
+            first = {self.numbers[w] for w in first}
+            return Passage([self.numbers[w] for w in words],
+                           {n: (n not in first, count) for n, count in common.items()})
+
+        self.base = {label: passage(words) for label, words in base.items()}
+        self.licenses = [
+            (label, [passage(p) for p in phrases],
+             [passage(part, [w for p in phrases if b" ".join(p) in b" ".join(part) for w in p]) for part in parts])
+            for label, phrases, parts in split]
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The licence word at each place of the joined texts, or 0, and where each text ends.
+
+        A zero ends every text, so that no phrase is found across two.
+        """
+        number, out, ends = self.numbers.get, [], []
+        for text in texts:
+            out += [number(w, 0) for w in plain_words(text)]
+            out.append(0)
+            ends.append(len(out))
+        return np.array(out, np.int32), np.array(ends, np.int64)
+
+
+def _scan(index: Index, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         at = 0
         for texts in chunks(batch["text"]):
-            words, ends = _numbers(texts)
+            words, ends = index.read(texts)
             begins = np.concatenate([[0], ends[:-1]])
-            text_of = np.repeat(np.arange(len(texts)), ends - begins)
             held = np.flatnonzero(words)
-            places = {int(n): held[words[held] == n] for n in np.unique(words[held])}
-
-            def texts_with(run: Run) -> tuple[np.ndarray, np.ndarray]:
-                starts, in_place = run.align(words, places)
-                starts = starts[in_place == len(run.words)]
-                return starts, np.searchsorted(ends, starts, "right")
+            held = held[np.argsort(words[held], kind="stable")]
+            numbers, first_of = np.unique(words[held], return_index=True)
+            places = dict(zip(numbers.tolist(), np.split(held, first_of[1:])))
 
             n_base = np.zeros(len(texts), np.int64)
             first = np.full(len(texts), np.iinfo(np.int64).max)
             last = np.full(len(texts), -1)
             base, labels = ([set() for _ in texts] for _ in range(2))
             score = np.zeros(len(texts))
-            for label, run in phrases.items():
-                starts, owner = texts_with(run)
+            for label, phrase in index.base.items():
+                starts = phrase.find(words, places)
+                owner = np.searchsorted(ends, starts, "right")
                 np.add.at(n_base, owner, 1)
                 np.minimum.at(first, owner, starts - begins[owner])
                 np.maximum.at(last, owner, starts - begins[owner])
                 for t in set(owner.tolist()):
                     base[t].add(label)
                     labels[t].add(label)
-            for label, key, notice in notices:
-                verified = np.unique(texts_with(key)[1])
-                for t in verified.tolist():
+            for label, phrases, parts in index.licenses:
+                size = sum(len(p.words) for p in parts)
+                verified = set.intersection(*(
+                    set(np.searchsorted(ends, p.find(words, places), "right").tolist()) for p in phrases))
+                for t in verified:
                     labels[t].add(label)
-                if len(verified):
-                    wanted = np.zeros(len(texts), bool)
-                    wanted[verified] = True
-                    owner, in_place = most_in_place(notice, places, text_of, wanted)
-                    np.maximum.at(score, owner, in_place / len(notice))
+                    in_place = sum(p.most_in_place(words, places, begins[t], ends[t] - 1) for p in parts)
+                    score[t] = max(score[t], in_place / size)
             part = batch.iloc[at:at + len(texts)]
             at += len(texts)
             yield pd.DataFrame({
@@ -168,17 +154,20 @@ def _scan(rarity: dict[int, float], batches: Iterator[pd.DataFrame]) -> Iterator
                 "labels": [",".join(sorted(x)) for x in labels], "score": score})
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence phrases and notices in every whole text of ``docs`` (``doc_id``, ``text``).
+def scan_licenses(docs: DataFrame,
+                  licenses: Iterable[tuple[str, tuple[str, ...], str]] = LICENSES) -> DataFrame:
+    """Licence phrases and licences in every whole text of ``docs`` (``doc_id``, ``text``).
+
+    ``licenses`` are labels, phrases that a text must contain, and wordings, such as whole licence
+    texts read from files; blank lines part a wording into passages that are placed one by one.
 
     ``n_base`` counts all places of the base phrases, ``first_word`` and ``last_word`` are the
-    first and last of them. ``labels`` has every licence whose key phrase occurs, ``score`` is
-    the share of the most complete notice's words that stand in place. Missing and empty texts
-    have no words and no labels; repeated rows give repeated results.
+    first and last of them. ``labels`` has every licence whose phrases all occur, ``score`` is the
+    share of words in place in the most complete licence. Missing and empty texts have no words
+    and no labels; repeated rows give repeated results.
     """
-    rarity = word_rarity(docs)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        partial(_scan, rarity), "doc_id long, n_words long, n_base long, first_word long, "
+        partial(_scan, Index(licenses)), "doc_id long, n_words long, n_base long, first_word long, "
         "last_word long, base_labels string, labels string, score double")
 
 

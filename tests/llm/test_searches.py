@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 from martflow.llm import decontamination, licenses, pages, repeats, tokens
+from martflow.llm.license_texts import LICENSES
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -71,19 +72,35 @@ def test_license_phrases(documents):
     assert found[0]["score"] == 0 and found[2]["base_labels"] == "cc-by,reserved"
 
 
-def test_incomplete_license_notices_are_scored(documents):
+def test_incomplete_licenses_are_scored(documents):
+    mit = next(text for label, phrases, text in LICENSES if label == "mit" and len(text) > 99)
+    zlib_text = next(text for label, _, text in LICENSES if label == "zlib")
     texts = ["Distributed under the MIT License", "the MIT License", "released", "mit license " * 3,
-             "Licensed under the GNU General Public License, version 3", "No licence: the"]
+             "Licensed under the GNU General Public License, version 3", "No licence: the",
+             f"Copyright 2001 A. Writer {mit} The end", mit.replace("\n\n", "\nAs A. Writer says:\n"),
+             mit.replace("sublicense", "lend"), zlib_text, zlib_text.replace("origin", "source"),
+             mit.split("\n\n")[0], "software copies " * 20_000 + mit]
     found = {r["doc_id"]: r for r in licenses.scan_licenses(documents(*texts)).collect()}
-    for i, text in enumerate(texts):
-        w, best = words(text), 0
-        for _, key, notice in licenses.NOTICES:
-            n = notice.split()
-            if f" {key} " in f" {' '.join(w)} ":
-                best = max(best, *(sum(0 <= s + k < len(w) and w[s + k] == x for k, x in enumerate(n))
-                                   / len(n) for s in range(-len(n), len(w))))
-        assert found[i]["score"] == best
-    assert found[0]["score"] == 0.8
+    for i, text in enumerate(texts[:-2]):
+        w, labels, best = words(text), set(found[i]["base_labels"].split(",")) - {""}, 0
+        for label, phrases, wording in LICENSES:
+            if all(f" {p} " in f" {' '.join(w)} " for p in phrases):
+                parts = [words(part) for part in re.split(r"\n\s*\n", wording)]
+                in_place = sum(max(sum(0 <= s + k < len(w) and w[s + k] == x for k, x in enumerate(n))
+                                   for s in range(-len(n), len(w))) for n in parts if n)
+                labels.add(label)
+                best = max(best, in_place / sum(map(len, parts)))
+        assert (found[i]["labels"], found[i]["score"]) == (",".join(sorted(labels)), best), i
+    assert found[0]["score"] == 0.8 and found[12]["score"] == 1
+    share = len(words(texts[11])) / len(words(mit))  # few other words stand in place by chance
+    assert share <= found[11]["score"] < share + 0.05
+    assert [found[i]["labels"] for i in (6, 7, 9, 10)] == ["mit", "mit", "zlib", ""]
+
+
+def test_a_whole_license_text_can_be_added(documents):
+    own = "You may sing this song at home.\n\nYou may not sell it to a choir."  # made up for the test
+    found = licenses.scan_licenses(documents(f"Song. {own}", "You may sing"), [("song", ("sing this song",), own)])
+    assert [(r["labels"], r["score"]) for r in found.orderBy("doc_id").collect()] == [("song", 1), ("", 0)]
 
 
 def check_repeats(spark, rows):
