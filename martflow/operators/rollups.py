@@ -88,6 +88,12 @@ def product_traffic(impressions: DataFrame, clicks: DataFrame, size: str = ROLLU
                       _feed(clicks, "ts", {"click_ct": _count()}, size)])
 
 
+def summed_traffic(parts: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
+    """``product_traffic`` from displays and clicks that were counted in parts, at times ``_t``."""
+    total = _feed(parts, "_t", {m: F.sum(m) for m in ("display_ct", "click_ct")}, size)
+    return total.where("display_ct > 0 or click_ct > 0")
+
+
 def product_orders(lines: DataFrame, size: str = ROLLUP_WINDOW) -> DataFrame:
     """Measures of the order feed: lines joined to their orders, by the order's time."""
     return _feed(lines, "create_ts", {"order_sku_num": F.sum("sku_num"),
