@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on ``keys`` treating null keys as equal, keeping the left key columns."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """The rows of each (key, bucket) and the one row carried into it, which is not ``_own``.
+
+    Carried rows take the rows' own way to a partition. There is one per bucket, so on a long
+    history they are too many to join from memory.
+    """
+    return rows.withColumn("_own", F.lit(True)).unionByName(
+        carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
 
 
 def with_sequence(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
@@ -41,13 +43,13 @@ def with_sequence(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     per-bucket count table has one row per (key, bucket).
     """
     b = df.withColumn("_b", bucket)
-    local = b.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(*keys, "_b").orderBy(*order)))
     counts = b.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = _null_safe_join(local, offsets, keys + ["_b"])
-    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")
+    inside = Window.partitionBy(*keys, "_b").orderBy("_own", *order)
+    number = F.max("_off").over(inside) + F.row_number().over(inside) - 1  # without the carried row
+    return (_with_carried(b, offsets).withColumn(name, number.cast("bigint"))
+            .where("_own").drop("_b", "_off", "_own"))
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, bucket: Column,
@@ -61,14 +63,6 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, bucket: Colum
     ``order_col`` must fall in one bucket.
     """
     b = df.withColumn("_b", bucket)
-    frame = (Window.partitionBy(*keys, "_b").orderBy(order_col)
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local_cols = ([F.sum(c).over(frame).alias(f"_ls_{c}") for c in sums]
-                  + [F.max(c).over(frame).alias(f"_lx_{c}") for c in maxes]
-                  + [F.min(c).over(frame).alias(f"_ln_{c}") for c in mins])
-    if count_name:
-        local_cols.append(F.count(F.lit(1)).over(frame).alias("_lc"))
-    local = b.select("*", *local_cols)
     totals = b.groupBy(*keys, "_b").agg(
         *[F.sum(c).alias(f"_ts_{c}") for c in sums],
         *[F.max(c).alias(f"_tx_{c}") for c in maxes],
@@ -81,19 +75,21 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, bucket: Colum
         *[F.max(f"_tx_{c}").over(before).alias(f"_px_{c}") for c in maxes],
         *[F.min(f"_tn_{c}").over(before).alias(f"_pn_{c}") for c in mins],
         F.sum("_tc").over(before).alias("_pc"))
-    out = _null_safe_join(local, prefix, keys + ["_b"])
+    frame = (Window.partitionBy(*keys, "_b").orderBy("_own", order_col)
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     result = []
     for c in sums:
-        here, earlier = F.col(f"_ls_{c}"), F.col(f"_ps_{c}")
+        here, earlier = F.sum(c).over(frame), F.max(f"_ps_{c}").over(frame)
         result.append(F.coalesce(here + earlier, here, earlier).alias(f"run_sum_{c}"))
     for c in maxes:
-        result.append(F.greatest(F.col(f"_lx_{c}"), F.col(f"_px_{c}")).alias(f"run_max_{c}"))
+        result.append(F.greatest(F.max(c).over(frame), F.max(f"_px_{c}").over(frame)).alias(f"run_max_{c}"))
     for c in mins:
-        result.append(F.least(F.col(f"_ln_{c}"), F.col(f"_pn_{c}")).alias(f"run_min_{c}"))
+        result.append(F.least(F.min(c).over(frame), F.min(f"_pn_{c}").over(frame)).alias(f"run_min_{c}"))
     if count_name:
-        result.append((F.col("_lc") + F.coalesce(F.col("_pc"), F.lit(0))).cast("bigint").alias(count_name))
-    helper = [c for c in out.columns if c.startswith(("_ls_", "_lx_", "_ln_", "_ps_", "_px_", "_pn_"))]
-    return out.select("*", *result).drop(*helper, "_lc", "_pc", "_b")
+        count = F.count_if("_own").over(frame) + F.coalesce(F.max("_pc").over(frame), F.lit(0))
+        result.append(count.cast("bigint").alias(count_name))
+    helper = [c for c in prefix.columns if c not in keys]
+    return _with_carried(b, prefix).select("*", *result).where("_own").drop(*helper, "_own")
 
 
 def with_neighbour(df: DataFrame, keys: list[str], order: str, bucket: Column, value: str,
@@ -109,10 +105,10 @@ def with_neighbour(df: DataFrame, keys: list[str], order: str, bucket: Column, v
     edges = b.groupBy(*keys, "_b").agg(outermost(F.struct(value), F.struct(order)).alias("_edge"))
     edges = edges.select(*keys, "_b", F.lag("_edge").over(
         Window.partitionBy(*keys).orderBy(towards("_b"))).alias("_beyond"))
-    inside = F.lag(F.struct(value)).over(Window.partitionBy(*keys, "_b").orderBy(towards(order)))
-    return (_null_safe_join(b.withColumn("_inside", inside), edges, keys + ["_b"])
-            .withColumn(name, F.coalesce("_inside", "_beyond")[value])
-            .drop("_b", "_inside", "_beyond"))
+    seen = F.lag(F.coalesce("_beyond", F.struct(value))).over(
+        Window.partitionBy(*keys, "_b").orderBy("_own", towards(order)))
+    return (_with_carried(b, edges).withColumn(name, seen[value])
+            .where("_own").drop("_b", "_beyond", "_own"))
 
 
 def range_frame(df: DataFrame, keys: list[str], time_col: str, span_seconds: int,

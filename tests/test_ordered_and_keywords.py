@@ -5,7 +5,8 @@ import random
 import re
 import unicodedata
 
-from martflow.operators import keywords, txns
+from martflow.operators import keywords, ordered, txns
+from pyspark.sql import functions as F
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -119,3 +120,24 @@ def test_search_words_split_on_ascii_space_only(spark):
     ph = spark.createDataFrame([(BASE, "a  b　c a")], "kafka_ts timestamp, item string")
     got = sorted((r.word, r.ct) for r in keywords.search_word_counts(ph).collect())
     assert got == [("a", 2), ("b　c", 1)]
+
+
+def test_carried_rows_are_not_joined_from_memory(spark):
+    rows = [(k, t, (t * 7) % 11 if t % 5 else None) for k in (1, None) for t in range(40)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    bucket = F.floor(F.col("t") / 4)
+    found = {
+        "sequence": ordered.with_sequence(df, ["k"], ["t"], bucket, "n"),
+        "totals": ordered.running_totals(df, ["k"], "t", bucket, ["v"], ["v"], ["v"], "n"),
+        "before": ordered.with_neighbour(df, ["k"], "t", bucket, "v", "n"),
+        "after": ordered.with_neighbour(df, ["k"], "t", bucket, "v", "n", following=True)}
+    results = {name: {(r.k, r.t): tuple(r)[3:] for r in result.collect()} for name, result in found.items()}
+    values = {(k, t): v for k, t, v in rows}
+    for k, t in values:
+        seen = [v for u in range(t + 1) if (v := values[k, u]) is not None]
+        assert results["sequence"][k, t] == (t + 1,)
+        assert results["totals"][k, t] == ((sum(seen), max(seen), min(seen), t + 1) if seen else (None, None, None, 1))
+        assert results["before"][k, t] == (values.get((k, t - 1)),)
+        assert results["after"][k, t] == (values.get((k, t + 1)),)
+    for name, result in found.items():
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString(), name
