@@ -1,10 +1,13 @@
-"""Main text of web pages: markup first, and a host's repeated token runs where markup is silent.
+"""Main text of web pages: what markup leaves, without what a host repeats on its pages.
 
-Markup names the article on most pages, and names what never belongs to it. On a page without an
-article element, what is left may still hold menus and notices. Those repeat on a host's other
-pages, so the pages' token streams are compared as in a suffix array: suffixes that begin with
-the same run of tokens are brought together, and a run that begins suffixes of two pages or more
-is boilerplate. Blocks mostly covered by such runs go, unique ones stay.
+Markup names the article on most pages, and names what never belongs to it. What is left may still
+hold menus and notices. Those repeat on a host's other pages, so the pages' token streams are
+compared as in a suffix array: suffixes that begin with the same run of tokens are brought together.
+
+* On a page without an article element, a run that begins suffixes of two pages or more is
+  boilerplate. Blocks mostly covered by such runs go, unique ones stay.
+* Inside an article, prose repeats too, as quotes and standing phrases. There a block goes if the
+  runs at its two ends are those of a block in over half of the host's different articles.
 """
 
 from __future__ import annotations
@@ -18,8 +21,13 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martflow.llm.common import settle
+from martflow.session import fresh_dir
+
 #: Tokens that a run must have to count as repeated.
 RUN = 8
+#: Different articles that a host must have before blocks inside them can count as its notices.
+ARTICLES = 8
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -147,10 +155,13 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     return out
 
 
+def _hash(tokens: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\0".join(tokens)) - (1 << 63)
+
+
 def _runs(tokens: list[str]) -> list[int]:
     """A hash of the run of ``RUN`` tokens that begins each suffix long enough to have one."""
-    return [xxhash.xxh64_intdigest("\0".join(tokens[i:i + RUN])) - (1 << 63)
-            for i in range(len(tokens) - RUN + 1)]
+    return [_hash(tokens[i:i + RUN]) for i in range(len(tokens) - RUN + 1)]
 
 
 def _best(found: list[tuple[int, str]]) -> list[str]:
@@ -173,10 +184,38 @@ def _streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"host": batch["host"], "page": batch["page"], "runs": runs})
 
 
+def _ends(block: str) -> int | None:
+    """A hash of the runs at a block's two ends, none for a block shorter than a run."""
+    tokens = block.split()
+    return _hash(tokens[:RUN] + tokens[-RUN:]) if len(tokens) >= RUN else None
+
+
+def _article_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ends of each article's blocks, after a null that stands for the article itself.
+
+    An article is known by its longest block, so copies under several addresses are one.
+    """
+    for batch in batches:
+        rows = []
+        for host, page in zip(batch["host"], batch["html"]):
+            if found := _best(blocks(page)):
+                longest = max(found, key=len)
+                ends = {_ends(b) for b in found if b != longest}
+                rows.append((host, _hash([longest]), [None, *(ends - {None})]))
+        yield pd.DataFrame(rows, columns=["host", "article", "ends"])
+
+
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Articles without their host's notices; the longest block always stays."""
     for batch in batches:
-        yield batch[["page_id", "url"]].assign(
-            text=["\n".join(_best(blocks(p))) for p in batch["html"]])
+        texts = []
+        for page, notices in zip(batch["html"], batch["notices"]):
+            found = _best(blocks(page))
+            if notices is not None and found:
+                longest, notices = max(found, key=len), set(notices)
+                found = [b for b in found if b == longest or _ends(b) not in notices]
+            texts.append("\n".join(found))
+        yield batch[["page_id", "url"]].assign(text=texts)
 
 
 def _open_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,13 +247,30 @@ def _uncovered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["page_id", "url"]].assign(text=texts)
 
 
+def _notices(articles: DataFrame) -> DataFrame:
+    """Per ``host``, the ends of blocks that stand in over half of its different articles.
+
+    A host has fewer of them than two articles have blocks. They are stored, so that Spark knows
+    their size and moves them to the pages, not the pages to them, unless they are many.
+    """
+    counts = settle(articles.mapInPandas(_article_ends, "host long, article long, ends array<long>")
+                    .select("host", "article", F.explode("ends").alias("end"))
+                    .groupBy("host", "end").agg(F.count_distinct("article").alias("n"))
+                    .where(F.col("n") > ARTICLES // 2))
+    hosts = counts.where(F.col("end").isNull() & (F.col("n") >= ARTICLES)).select("host", F.col("n").alias("all"))
+    found = counts.where(F.col("end").isNotNull()).join(hosts, "host").where(2 * F.col("n") > F.col("all"))
+    path = fresh_dir(articles.sparkSession, "notices")
+    found.groupBy("host").agg(F.collect_list("end").alias("notices")).write.parquet(path)
+    return articles.sparkSession.read.schema("host long, notices array<long>").parquet(path)
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """Rows (``page_id``, ``url``, ``text``) with the main text of every page, empty if none.
 
-    Takes ``page_id``, ``url`` and ``html``. Pages with an article or main element are decided by
-    markup; if that element is empty, their other blocks are kept. Of another page whose blocks all repeat elsewhere, as
-    with a page stored under two addresses, the blocks are kept. Missing pages have no text;
-    repeated rows count as one page of the host.
+    Takes ``page_id``, ``url`` and ``html``. Of pages with an article or main element, that element is
+    kept without the host's notices; if it is empty, their other blocks are. Of another page whose
+    blocks all repeat elsewhere, as with a page stored under two addresses, the blocks are kept.
+    Missing pages have no text; repeated rows count as one page of the host.
     """
     host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)))
     pages = pages.select("page_id", "url", "html", host.alias("host"),
@@ -225,8 +281,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     repeated = suffixes.groupBy("host", "run").agg(
         F.min("page").alias("one"), F.max("page").alias("other")).where("one <> other")
     silent = ~F.coalesce("html", F.lit("")).rlike(r"(?i)<(article|main)\b|role=.?main\b")
-    texts = pages.where(~silent).select("page_id", "url", "html").mapInPandas(
-        _texts, "page_id long, url string, text string")
+    articles = pages.where(~silent)
+    texts = articles.join(_notices(articles.select("host", "html")), "host", "left").select(
+        "page_id", "url", "html", "notices").mapInPandas(_texts, "page_id long, url string, text string")
     silent = pages.where(silent).mapInPandas(
         _open_blocks, "page_id long, url string, host long, page long, open array<string>")
     starts = silent.select("host", "page", "open").mapInPandas(

@@ -1,5 +1,6 @@
 """Searches over texts, each against a plain calculation on small made-up rows."""
 
+import itertools
 import random
 import re
 import zlib
@@ -192,6 +193,48 @@ def test_page_texts(spark):
                      13: "5 < 6"}
 
 
+def texts_of(spark, rows):
+    found = pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {r["page_id"]: r["text"].split("\n") for r in found}
+
+
+def test_articles_lose_what_their_host_repeats(spark):
+    # The notice, the quote and the stories are made up for this test.
+    notice = "Get our letter every week and never miss a story again"
+    quote = "The hill was green and the sheep were many that year"
+    story = lambda i: [" ".join(f"s{i}x{n}" for n in range(40)), "References"] + [quote] * (i < 5)
+    def page(blocks, at):
+        return "<article>" + "".join(f"<p>{b}</p>" for b in [*blocks[:at], notice, *blocks[at:]]) + "</article>"
+    rows = [(i, f"http://h.org/{i}", page(story(i), i % 3)) for i in range(10)]
+    copies = [(100 + i, f"http://copies.org/{i}", page(story(1), 1)) for i in range(10)]
+    found = texts_of(spark, rows + copies)
+    assert {i: found[i] for i in range(10)} == {i: story(i) for i in range(10)}
+    assert all(found[100 + i] == [story(1)[0], notice, *story(1)[1:]] for i in range(10))
+
+
+def test_repeated_runs_equal_sorted_suffixes(spark):
+    rng = np.random.default_rng(3)
+    phrases = [[f"p{i}w{n}" for n in range(rng.integers(3, 14))] for i in range(30)]
+    made = {i: [sum((phrases[p] for p in rng.integers(0, 30, 2)), []) + [f"u{i}b{b}n{n}" for n in range(rng.integers(0, 20))]
+                for b in range(4)] for i in range(12)}
+    streams = {i: sum(found, []) for i, found in made.items()}
+    suffixes = sorted((words[at:], i, at) for i, words in streams.items() for at in range(len(words) - 7))
+    covered = {i: set() for i in made}
+    for _, group in itertools.groupby(suffixes, lambda s: s[0][:8]):
+        group = list(group)
+        if len({i for _, i, _ in group}) > 1:
+            for _, i, at in group:
+                covered[i].update(range(at, at + 8))
+    expected = {}
+    for i, found in made.items():
+        ends = list(itertools.accumulate(map(len, found)))
+        kept = [b for b, end in zip(found, ends) if 2 * len(covered[i] & set(range(end - len(b), end))) < len(b)]
+        expected[i] = [" ".join(b) for b in kept or found]
+    assert any(len(e) < 4 for e in expected.values())
+    assert texts_of(spark, [(i, f"http://h.org/{i}", "".join(f"<div>{' '.join(b)}</div>" for b in found))
+                            for i, found in made.items()]) == expected
+
+
 def test_articles_inside_named_elements_stay():
     article = "<article><p>The whole story of the hill.</p></article>"
     for page in (f'<body class="single has-sidebar">{article}</body>',
