event_messages: move each log line once

Symptom: event_messages shuffled several times what it read, since whole lines went to their devices for the new-visitor flag and were read again for the displays.
Evidence: over 0.03 GB of log lines, 117 MB were written to shuffles and 351 MB read; three stages read the deduplicated lines, and once the devices are too many to broadcast, the lines are shuffled by device as well.
Fix: flags are corrected on line digests, devices and times alone and joined where the lines already are, and one pass over the events gives their own messages and those of their displays.
Effect: at 1 GB of input CPU 1361 -> 1478 s, shuffle 1.23 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.63 GB, longest task 32 -> 67 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7166 -> 7234 s, shuffle 18.43 -> 9.19 GB, spill 0.25 -> 0.00 GB, read 2.00 -> 3.77 GB, longest task 203 -> 44 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 1504 -> 1192 s, shuffle 1.23 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.63 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -27,8 +27,9 @@ PARSED_COLUMNS = (["kafka_partition", "kafka_offset", "kafka_ts"] + DEVICE_FIELD
                   + ["ts", "kind"] + PAGE_FIELDS + ["display_count", "has_err"])
 
 
-def first_copy_per_text(messages: DataFrame, text_col: str) -> DataFrame:
-    """One row per distinct message text, keeping the lowest (partition, offset).
+def first_copy_per_text(messages: DataFrame, text_col: str, keep: bool = False) -> DataFrame:
+    """One row per distinct message text, keeping the lowest (partition, offset). With ``keep``
+    the text's ``digest`` stays as a column.
 
     Repeated deliveries collapse on the map side, so a text repeated many times never
     lands whole in one task. Texts are compared by digest, which keeps sorting cheap
@@ -36,8 +37,8 @@ def first_copy_per_text(messages: DataFrame, text_col: str) -> DataFrame:
     """
     first = F.min(F.struct("kafka_partition", "kafka_offset", "kafka_ts", text_col)).alias("_first")
     return (messages.where(F.col(text_col).isNotNull())
-            .groupBy(F.unhex(F.sha2(text_col, 256)).alias("_digest")).agg(first)
-            .select("_first.*"))
+            .groupBy(F.unhex(F.sha2(text_col, 256)).alias("digest")).agg(first)
+            .select(*(["digest"] if keep else []), "_first.*"))
 
 
 def _with_event(lines: DataFrame) -> DataFrame:
@@ -122,6 +123,20 @@ def fix_new_flag(events: DataFrame, first_days: DataFrame | None = None) -> Data
             .withColumn("is_new", fixed).drop("_first_new_day"))
 
 
+def outdated_new_flags(lines: DataFrame) -> DataFrame:
+    """The ``digest`` of each distinct line whose new-visitor flag ``fix_new_flag`` takes back.
+
+    Only flagged events can lose their flag, and of them only the device and time matter, so
+    whole lines are never moved to their devices.
+    """
+    events = typed_events(lines.withColumn("digest", F.unhex(F.sha2("line", 256))), "digest")
+    # A join by digest asks for the null check; stated here, it holds for both uses of these
+    # events below, and they share one scan.
+    flagged = first_copy_per_digest(events.where((F.col("is_new") == "1") & F.col("digest").isNotNull()).select(
+        "digest", *MESSAGE_ID, "mid", "ts", "is_new"), keep=True)
+    return fix_new_flag(flagged).where(F.col("is_new") == "0").select("digest")
+
+
 def split_start_log(events: DataFrame) -> DataFrame:
     """Launch events with device fields and time."""
     return (events.where(F.col("kind") == "start")
@@ -143,16 +158,20 @@ def event_messages(events: DataFrame) -> DataFrame:
     common = F.transform_values(F.try_variant_get(F.col("_all")["common"], "$", objects), lambda k, v: F.when(
         (k == "is_new") & F.col("is_new").isNotNull(), flag).otherwise(v))
     read = read.withColumn("_common", F.to_variant_object(common))
+    # An empty object before the displays stands for the event itself, so one pass gives both.
+    own_first = F.concat(F.array(F.lit("{}")), F.coalesce("displays", F.array().cast("array<string>")))
+    parts = display_elements(page_events(read, blank_others="displays").withColumn("displays", own_first))
+    is_own = F.col("position") == 1
     own = _with_fields(F.col("_all"), F.create_map(F.lit("common"), F.col("_common")))
-    topic = F.when(F.col("kind") == "start", "dwd_start_log").otherwise("dwd_page_log")
-    whole = read.select(*MESSAGE_ID, F.lit(0).alias("position"), topic.alias("topic"), F.to_json(own).alias("value"))
     context = F.map_filter(F.create_map(
         F.lit("page_id"), F.col("page_id").cast("variant"), F.lit("common"), F.col("_common"),
         F.lit("ts"), F.col("_all")["ts"]), lambda k, v: v.isNotNull())
-    shown = display_elements(page_events(read).where(F.col("displays").isNotNull()))
-    displays = shown.select(*MESSAGE_ID, "position", F.lit("dwd_display_log").alias("topic"),
-                            F.to_json(_with_fields(F.from_json("raw_display", objects), context)).alias("value"))
-    return whole.unionByName(displays).withColumn("is_new", F.get_json_object("value", "$.common.is_new"))
+    display = _with_fields(F.from_json("raw_display", objects), context)
+    topic = (F.when(~is_own, "dwd_display_log").when(F.col("kind") == "start", "dwd_start_log")
+             .otherwise("dwd_page_log"))
+    return (parts.select(*MESSAGE_ID, (F.col("position") - 1).alias("position"), topic.alias("topic"),
+                         F.when(is_own, F.to_json(own)).otherwise(F.to_json(display)).alias("value"))
+            .withColumn("is_new", F.get_json_object("value", "$.common.is_new")))
 
 
 def _with_fields(fields: Column, new: Column) -> Column:
@@ -174,8 +193,12 @@ def watermark_losses(events: DataFrame, delays: tuple[int, ...] = (0, 2, 5, 10,
         "dt", "delay_s", "events", "late", "max_lag_ms")
 
 
-def page_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "page")
+def page_events(events: DataFrame, blank_others: str | None = None) -> DataFrame:
+    """Page views. With ``blank_others`` the other events stay too, but without a value in that column."""
+    is_page = F.col("kind") == "page"
+    if blank_others:
+        return events.withColumn(blank_others, F.when(is_page, F.col(blank_others)))
+    return events.where(is_page)
 
 
 def split_page_log(events: DataFrame) -> DataFrame:

@@ -19,8 +19,13 @@ def event_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log split as JSON messages with the corrected new-visitor flag.
     ``martflow.sources.sinks.write_messages`` writes them by topic."""
     pin_utc(spark)
-    lines = applog.first_copy_per_text(tables.log_lines(spark, base_dir), "line")
-    return applog.event_messages(applog.fix_new_flag(applog.typed_events(lines, "line"))).select(
+    received = tables.log_lines(spark, base_dir)
+    outdated = applog.outdated_new_flags(received).withColumn("outdated", F.lit(True))
+    # Lines are already dealt out by digest, so this join doesn't move them again.
+    lines = applog.first_copy_per_text(received, "line", keep=True).join(outdated, "digest", "left")
+    events = applog.typed_events(lines, "line", "outdated").withColumn(
+        "is_new", F.when(F.col("outdated"), "0").otherwise(F.col("is_new")))
+    return applog.event_messages(events).select(
         "kafka_partition", "kafka_offset", "position", "topic", "is_new", "value")
 
 

@@ -4,8 +4,10 @@ The message texts below are made up for the tests.
 """
 
 import datetime as dt
+import json
 
 from martflow.operators import applog, changes
+from martflow.plans import traffic
 
 GOOD = ('{"common":{"mid":"m1","is_new":"1","ch":"web"},"page":{"page_id":"home","during_time":5},'
         '"displays":[{"item":"3","item_type":"sku_id","order":1,"pos_id":"2"},7,null,'
@@ -89,3 +91,25 @@ def test_normalize_changes(spark):
     assert (b.op, b.old) == ("update", {"a": "0.0"})
     bad = sorted(r.kafka_offset for r in changes.quarantined_changes(msgs).collect())
     assert bad == [3, 4, 5, 6, 7]
+
+
+def test_event_messages_of_odd_lines(spark, tmp_path):
+    """Repeats count once, only pages show displays, and only a later day's flag is taken back."""
+    def at(day, flag, rest):
+        ms = 1772409600000 + day * 86_400_000
+        return '{"common":{"mid":"m","is_new":%s},"ts":%d,%s}' % (flag, ms, rest)
+
+    page = '"page":{"page_id":"home"},"displays":[7,{"item":"3"},null]'
+    texts = [at(0, '"1"', page), at(1, '"1"', page), at(1, '"1"', page), at(1, 'null', '"start":{},"displays":[{"item":"4"}]'),
+             None, '', '{"trunc']
+    _lines(spark, texts).write.parquet(str(tmp_path / "log_lines.parquet"))
+    got = {(r.kafka_offset, r.position): (r.topic, r.is_new, json.loads(r.value))
+           for r in traffic.event_messages(spark, str(tmp_path)).collect()}
+    assert sorted(got) == [(0, 0), (0, 2), (1, 0), (1, 2), (3, 0)]
+    assert [got[k][:2] for k in sorted(got)] == [
+        ("dwd_page_log", "1"), ("dwd_display_log", "1"), ("dwd_page_log", "0"), ("dwd_display_log", "0"),
+        ("dwd_start_log", None)]
+    assert got[0, 0][2] == json.loads(texts[0])
+    assert got[1, 2][2] == {"item": "3", "page_id": "home", "common": {"mid": "m", "is_new": "0"},
+                            "ts": 1772496000000}
+    assert got[3, 0][2] == json.loads(texts[3])

@@ -53,3 +53,19 @@ def test_plan_shape(key, spark, data_root):
         assert len(global_windows) <= GLOBAL_WINDOW_ALLOWED[name]
     else:
         assert not global_windows, "window without partition keys"
+
+
+def test_event_messages_move_each_line_once(spark, data_root):
+    """Also when the devices are too many to broadcast, only ids go to the flags, not whole lines."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = traffic.event_messages(spark, os.path.join(data_root, "sf0.001"))
+        moved = [n.schema().catalogString() for n in _nodes(df._jdf.queryExecution().executedPlan())
+                 if n.getClass().getSimpleName() in ("ShuffleExchangeExec", "ReusedExchangeExec")]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len([s for s in moved if "line:string" in s]) == 1, moved
