archive_backfill: read back only the rows that other files brought

Symptom: archive_backfill read its log lines several times over, although each file changes the hours of one or two days.
Evidence: over 0.03 GB, 3078081 rows were read; after every file the job read back the rows that it had just stored, and the days before and after, with all fields of the log.
Fix: a batch uses its own rows as they are and reads from the store only other batches' rows of the days it changes; the backfill stores only the fields that its hours need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 681 s, shuffle 4.21 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4288 -> 2052 s, shuffle 24.35 -> 10.96 GB, spill 2.92 -> 2.92 GB, read 42.01 -> 25.57 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1134 -> 611 s, shuffle 4.67 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 4.31 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -49,6 +49,7 @@ def refresh_days(stream: DataFrame, receive: Callable[[DataFrame], DataFrame], t
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, received = batch.sparkSession, f"{folder}/received"
         rows = receive(batch).where(F.col("at").isNotNull()).persist(StorageLevel.DISK_ONLY)
+        earlier = None
         try:
             touched = rows.select(F.explode(_days_near(reach_seconds)).alias("day"))
             if also_touched:
@@ -56,20 +57,25 @@ def refresh_days(stream: DataFrame, receive: Callable[[DataFrame], DataFrame], t
             days = [r.day for r in touched.distinct().collect()]  # one short text a day
             versions.publish(rows.withColumn("day", _day("at")).withColumn("batch", F.lit(batch_id)),
                              received, "batch", [batch_id], batch_id, within=("day",))
-        finally:
-            rows.unpersist()
-        if not days:
-            return
-        near = F.array(*(F.date_add(F.lit(d).cast("date"), n) for d in days for n in (-1, 0, 1)))
-        stored = (versions.current(spark, received, "batch").where(F.array_contains(near, F.col("day").cast("date")))
-                  .where(F.arrays_overlap(_days_near(reach_seconds), F.array(*map(F.lit, days))))
-                  .drop("day", "batch").persist(StorageLevel.DISK_ONLY))
-        try:
+            if not days:
+                return
+            near = F.array(*(F.date_add(F.lit(d).cast("date"), n) for d in days
+                             for n in ((-1, 0, 1) if reach_seconds else (0,))))
+            # The batch's own rows are at hand, so only those of other batches are read back.
+            earlier = (versions.current(spark, received, "batch").where(F.col("batch") != batch_id)
+                       .where(F.array_contains(near, F.col("day").cast("date")))
+                       .where(F.arrays_overlap(_days_near(reach_seconds), F.array(*map(F.lit, days))))
+                       .select(*rows.columns))
+            if len(tables) > 1:
+                earlier = earlier.persist(StorageLevel.DISK_ONLY)
+            stored = rows.unionByName(earlier)
             for name, table in tables.items():
                 versions.publish(table(stored).where(F.col("day").isin(days)), f"{folder}/{name}",
                                  "day", days, batch_id)
         finally:
-            stored.unpersist()
+            rows.unpersist()
+            if earlier is not None:
+                earlier.unpersist()
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -147,9 +153,10 @@ def backfill_traffic(lines: DataFrame, folder: str, checkpoint: str,
     """
     def receive(batch: DataFrame) -> DataFrame:
         # An archive keeps the text alone; the place in a topic is unknown.
-        return _received_events(batch.select(
+        events = _received_events(batch.select(
             F.lit(0).alias("kafka_partition"), F.lit(0).cast("bigint").alias("kafka_offset"),
             F.lit(None).cast("timestamp").alias("kafka_ts"), F.col("value").alias("line")))
+        return events.select("digest", *applog.MESSAGE_ID, "mid", "ts", "kind", "during_time", "at")
 
     def table(stored: DataFrame) -> DataFrame:
         traffic = rollups.hourly_traffic(applog.first_copy_per_digest(stored))

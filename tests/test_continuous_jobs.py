@@ -136,6 +136,27 @@ def test_archived_files_count_once_in_their_hour(spark, tmp_path):
     assert drop("2.log", page, late, event("a", 2, start={})) == [("01", 1, 2, 2, 300), ("02", 1, 0, 1, 0)]
 
 
+def test_an_archived_file_reads_back_only_rows_of_other_files(spark, tmp_path, monkeypatch):
+    """Neither its own rows nor other days nor unused fields. The events are made up for the test."""
+    def event(mid, hour):
+        return json.dumps({"common": {"mid": mid}, "ts": 1772409600000 + hour * 3_600_000, "start": {}, "err": {"code": 1}})
+
+    def drop(name, *lines):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join(lines) + "\n")
+        refresh.backfill_traffic(sources.watch_text(spark, f"{tmp_path}/in", 1), f"{tmp_path}/out",
+                                 f"{tmp_path}/ck").awaitTermination()
+    drop("1.log", event("a", 1), event("a", 25))
+    current = versions.current
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "current", lambda *a, **k: current(*a, **k).where("batch = 0"))
+        drop("2.log", event("b", 1), event("a", 1), event("b", 49))
+    rows = current(spark, f"{tmp_path}/out/hourly_traffic", "day").collect()
+    assert sorted((str(r.dt), r.hour, r.launches, r.devices) for r in rows) == [
+        ("2026-03-02", "01", 2, 2), ("2026-03-03", "01", 1, 1), ("2026-03-04", "01", 1, 1)]
+    assert not {"displays", "has_err", "page_id"} & {*current(spark, f"{tmp_path}/out/received", "batch").columns}
+
+
 def test_orders_and_lines_meet_within_ten_minutes(spark, run, tmp_path):
     def job(messages):
         return jobs.match_order_lines(messages, f"{tmp_path}/out", f"{tmp_path}/ck")
